@@ -1,0 +1,160 @@
+"""What a task does with one block of training rows in one boosting pass.
+
+Block b of n holds the rows at positions b, b + n, b + 2n and so on, in that order. Every block is
+therefore an even cross-section of the time line, and any fold is a prefix of every block.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from basketcast.kernels.arrays import to_matrix
+from basketcast.kernels.splits import Cells, find_leaves, grow_shape, occupied_cells
+
+# What a block adds up for a fit whose quality is asked for.
+TALLIES = ("tp", "fp", "fn", "tn", "train_loss", "train_weight", "valid_loss", "valid_weight")
+
+REPORT = pa.schema([("block", pa.int64()), ("sums", pa.binary()), ("proposals", pa.binary())])
+BLOCK = pa.schema(
+    [
+        *REPORT,
+        ("bins", pa.binary()),
+        ("labels", pa.binary()),
+        ("base_margins", pa.binary()),
+        # One entry per running fit.
+        ("margins", pa.list_(pa.binary())),
+        ("leaves", pa.list_(pa.binary())),
+    ]
+)
+
+
+class Pass(NamedTuple):
+    """The work of one pass. Lists have one entry per running fit.
+
+    Pass t adds the `steps` of tree t - 2 to the margins, sums gradients in the `shapes` proposed
+    for tree t - 1 and proposes the shapes of tree t.
+    """
+
+    number: int
+    n_blocks: int
+    fits: list[dict]
+    # Where each fit's state was in the previous pass.
+    slots: list[int]
+    steps: np.ndarray
+    step_starts: list[int]
+    shapes: np.ndarray
+    shape_starts: list[int]
+    tallied: list[bool]
+
+
+def pack_block(rows: pa.Table, cuts: list[np.ndarray]) -> pa.Table:
+    """Bin the rows of a block and store them as one row. Missing values fall into bin 0."""
+    rows = rows.sort_by("row_position")
+    features = np.nan_to_num(to_matrix(rows["features"], len(cuts)), nan=-np.inf)
+    bins = [np.searchsorted(edges, column, "right") for edges, column in zip(cuts, features.T)]
+    block = {
+        "block": rows["block"][0].as_py(),
+        "bins": np.array(bins, dtype=np.uint8).tobytes(),
+        "labels": rows["label"].to_numpy().astype(bool).tobytes(),
+        "base_margins": rows["base_margin"].to_numpy().astype(np.float32).tobytes(),
+    }
+    return pa.Table.from_pylist([block], BLOCK)
+
+
+def run_pass(batches: Iterator[pa.RecordBatch], work: Pass) -> Iterator[pa.RecordBatch]:
+    """Advance every block by one pass, leaving its report in `sums` and `proposals`."""
+    for batch in batches:
+        for block in batch.to_pylist():
+            yield pa.RecordBatch.from_pylist([_advance(block, work)], BLOCK)
+
+
+def merge_reports(reports: pa.Table) -> pa.Table:
+    """Add up reports in block order, so that the totals do not depend on task timing."""
+    reports = reports.sort_by("block").to_pydict()
+    merged = {
+        "block": reports["block"][0],
+        "sums": sum(map(np.frombuffer, reports["sums"])).tobytes(),
+        "proposals": b"".join(reports["proposals"]),
+    }
+    return pa.Table.from_pylist([merged], REPORT)
+
+
+def _advance(block: dict, work: Pass) -> dict:
+    labels = np.frombuffer(block["labels"], dtype=bool)
+    bins = np.frombuffer(block["bins"], dtype=np.uint8).reshape(-1, len(labels))
+    node_sums = np.zeros((2, len(work.shapes)))
+    tallies = np.zeros((len(work.fits), len(TALLIES)))
+    margins, leaves, proposals, draws, cells = [], [], [], {}, None
+
+    def rows_below(position: int) -> int:
+        return max(-((block["block"] - position) // work.n_blocks), 0)
+
+    def sampled(fit: dict, tree_no: int, n_rows: int) -> np.ndarray:
+        key = (fit["seed"], tree_no, block["block"], 0)
+        if key not in draws:
+            draws[key] = np.random.default_rng(key).random(len(labels))
+        return draws[key][:n_rows] < fit["subsample"]
+
+    for index, fit in enumerate(work.fits):
+        n_train, n_rows = rows_below(fit["train_end"]), rows_below(fit["valid_end"])
+        if work.number < 2:
+            margin = np.frombuffer(block["base_margins"], dtype=np.float32)[:n_rows]
+        else:
+            slot = work.slots[index]
+            leaf = np.frombuffer(block["leaves"][slot], dtype=np.int32)
+            step = work.steps[work.step_starts[index] :].take(leaf)
+            margin = np.frombuffer(block["margins"][slot], dtype=np.float32) + step
+        margins.append(margin.tobytes())
+        weight = np.array([1.0, fit["pos_weight"]]).take(labels[:n_rows])
+        if work.tallied[index]:
+            tallies[index] = _tally(margin, labels[:n_rows], weight, n_train)
+        grad, hess = _gradients(margin[:n_train], labels[:n_train], weight[:n_train])
+
+        nodes = slice(work.shape_starts[index], work.shape_starts[index + 1])
+        shape, leaf = work.shapes[nodes], np.empty(0)
+        if len(shape):
+            leaf = find_leaves(shape, bins, n_rows)
+            counted = sampled(fit, work.number - 1, n_train)
+            for sums, values in zip(node_sums, (grad, hess)):
+                sums[nodes] = np.bincount(leaf[:n_train], values * counted, len(shape))
+        leaves.append(leaf.astype(np.int32).tobytes())
+
+        turn = (work.number + fit["first_turn"]) % min(work.n_blocks, max(fit["train_end"], 1))
+        if work.number < fit["n_estimators"] and turn == block["block"]:
+            cells = cells or occupied_cells(bins)
+            shape = _propose(cells, grad, hess, sampled(fit, work.number, n_train), fit, work)
+            proposals.append(np.column_stack([shape, np.full(len(shape), index, np.int32)]))
+
+    return block | {
+        "margins": margins,
+        "leaves": leaves,
+        "sums": node_sums.tobytes() + tallies.tobytes(),
+        "proposals": b"".join(proposal.tobytes() for proposal in proposals),
+    }
+
+
+def _gradients(margin: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    probability = 0.5 + 0.5 * np.tanh(0.5 * margin)
+    return weight * (probability - labels), weight * (probability * (1 - probability))
+
+
+def _tally(margin: np.ndarray, labels: np.ndarray, weight: np.ndarray, n_train: int) -> list[float]:
+    loss = weight * np.logaddexp(0, np.where(labels, -margin, margin), dtype=float)
+    tn, fn, fp, tp = np.bincount(2 * (margin[n_train:] > 0) + labels[n_train:], minlength=4)
+    train, valid = slice(n_train), slice(n_train, None)
+    return [tp, fp, fn, tn, *[sums[part].sum() for part in (train, valid) for sums in (loss, weight)]]
+
+
+def _propose(
+    cells: Cells, grad: np.ndarray, hess: np.ndarray, rows: np.ndarray, fit: dict, work: Pass
+) -> np.ndarray:
+    columns = np.frombuffer(fit["columns"], dtype=np.int32)
+    n_chosen = max(int(len(columns) * fit["colsample_bytree"]), 1)
+    chosen = np.random.default_rng((fit["seed"], work.number, 0, 1)).permutation(columns)[:n_chosen]
+    end = np.searchsorted(cells.row, len(rows))
+    row, slot = cells.row[:end], cells.slot[:end]
+    kept = np.flatnonzero(rows[row] & np.isin(cells.slot_feature, chosen)[slot])
+    cells = cells._replace(row=row[kept], slot=slot[kept])
+    return grow_shape(cells, grad * rows, hess * rows, fit)

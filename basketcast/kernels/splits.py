@@ -1,0 +1,123 @@
+"""Greedy choice of a tree's splits from the gradient histograms of one block of rows."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+# Columns of a tree's shape, which has one row per node in breadth-first order. A row goes to the
+# node at LEFT + 1 if its bin of FEATURE is at least CUT, and else to the node at LEFT.
+NODE_NO, FEATURE, CUT, LEFT = range(4)
+
+# No bin reaches this cut, so a leaf, which is its own LEFT, keeps its rows.
+LEAF_CUT = 255
+
+
+class Cells(NamedTuple):
+    """The cells of a block that are not in bin 0. For indicators that leaves only the ones."""
+
+    row: np.ndarray
+    # Bins of all features, numbered in one sequence.
+    slot: np.ndarray
+    slot_feature: np.ndarray
+    slot_bin: np.ndarray
+
+
+def occupied_cells(bins: np.ndarray) -> Cells:
+    """List the non-zero cells of a features-by-rows bin matrix, in row order."""
+    widths = bins.max(axis=1, initial=0).astype(np.intp)
+    first = widths.cumsum() - widths
+    row, feature = np.nonzero(bins.T)
+    slot_feature = np.repeat(np.arange(len(bins)), widths)
+    slot_bin = np.arange(len(slot_feature)) - first[slot_feature] + 1
+    return Cells(row.copy(), first[feature] + bins[feature, row] - 1, slot_feature, slot_bin)
+
+
+def shrunk(grad: np.ndarray, reg_alpha: np.ndarray | float) -> np.ndarray:
+    """Move gradient sums towards zero by the L1 penalty."""
+    return np.copysign(np.maximum(np.abs(grad) - reg_alpha, 0), grad)
+
+
+def grow_shape(cells: Cells, grad: np.ndarray, hess: np.ndarray, limits: dict) -> np.ndarray:
+    """Split all nodes of a level at once, down to `max_depth` or until no split is allowed."""
+    cell_grad, cell_hess = grad[cells.row], hess[cells.row]
+    n_slots = len(cells.slot_bin)
+    # Rows of finished leaves are parked in one extra node behind the open ones.
+    node_of_row = np.zeros(len(grad), dtype=np.intp)
+    numbers, levels, n_done = np.ones(1, dtype=np.intp), [], 0
+    for depth in range(limits["max_depth"] + 1):
+        n_open = len(numbers)
+        level = np.empty((n_open, 4), dtype=np.int32)
+        level[:, NODE_NO], level[:, LEFT] = numbers, n_done + np.arange(n_open)
+        level[:, FEATURE], level[:, CUT] = 0, LEAF_CUT
+        levels.append(level)
+        n_done += n_open
+        if depth == limits["max_depth"]:
+            break
+
+        key = (node_of_row * n_slots)[cells.row] + cells.slot
+        histogram = [np.bincount(key, values)[: n_open * n_slots] for values in (cell_grad, cell_hess)]
+        totals = [np.bincount(node_of_row, values, n_open) for values in (grad, hess)]
+        node, slot = _best_cuts(histogram, totals, cells.slot_feature, limits)
+        if not node.size:
+            break
+        level[node, FEATURE], level[node, CUT] = cells.slot_feature[slot], cells.slot_bin[slot]
+        level[node, LEFT] = n_done + 2 * np.arange(len(node))
+
+        goes_right = np.zeros((n_open + 1, n_slots), dtype=bool)
+        same_feature = cells.slot_feature == cells.slot_feature[slot, None]
+        goes_right[node] = same_feature & (np.arange(n_slots) >= slot[:, None])
+        left_child = np.full(n_open + 1, 2 * len(node))
+        left_child[node] = 2 * np.arange(len(node))
+        node_of_row = left_child[node_of_row]
+        node_of_row[cells.row[goes_right.ravel()[key]]] += 1
+        numbers = (2 * numbers[node, None] + (0, 1)).ravel()
+    return np.concatenate(levels)
+
+
+def _best_cuts(
+    histogram: list[np.ndarray], totals: list[np.ndarray], slot_feature: np.ndarray, limits: dict
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give the nodes that have an allowed cut, and for each the slot where its right side starts."""
+    occupied = np.flatnonzero(histogram[1] > 0)
+    if not occupied.size:
+        return occupied, occupied
+    node = occupied // len(slot_feature)
+    slot = occupied - node * len(slot_feature)
+    run_end = _run_ends(occupied - slot + slot_feature[slot])
+    right = []
+    for sums in histogram:
+        own = sums[occupied]
+        running = own.cumsum()
+        right.append(running[run_end] - running + own)
+    left = [whole[node] - part for whole, part in zip(totals, right)]
+
+    def score(grad: np.ndarray, hess: np.ndarray) -> np.ndarray:
+        pull = np.maximum(np.abs(grad) - limits["reg_alpha"], 0)
+        return pull * pull / (hess + (limits["reg_lambda"] + 1e-6))
+
+    gain = score(*left) + score(*right) - score(*totals)[node]
+    heavy = np.minimum(left[1], right[1]) >= max(limits["min_child_weight"], 1e-6)
+    allowed = np.flatnonzero(heavy & (gain > max(limits["gamma"], 1e-6)))
+    node, slot, gain = node[allowed], slot[allowed], gain[allowed]
+    best = np.zeros(len(totals[0]))
+    np.maximum.at(best, node, gain)
+    winners = np.flatnonzero(gain == best[node])
+    first = winners[np.diff(node[winners], prepend=-1) > 0]
+    return node[first], slot[first]
+
+
+def _run_ends(labels: np.ndarray) -> np.ndarray:
+    """For each entry, give the last position of its run of equal labels."""
+    changes = labels[1:] != labels[:-1]
+    ends = np.append(np.flatnonzero(changes), len(labels) - 1)
+    return ends[np.append(0, changes.cumsum())]
+
+
+def find_leaves(shape: np.ndarray, bins: np.ndarray, n_rows: int) -> np.ndarray:
+    """Give the leaf that each of the first `n_rows` rows of a block reaches."""
+    start, cut = shape[:, FEATURE] * np.intp(bins.shape[1]), shape[:, CUT].astype(np.uint8)
+    left, cells = shape[:, LEFT].astype(np.intp), bins.ravel()
+    rows, node = np.arange(n_rows), np.zeros(n_rows, dtype=np.intp)
+    for _ in range(int(shape[-1, NODE_NO]).bit_length() - 1):
+        node = left[node] + (cells[start[node] + rows] >= cut[node])
+    return node

@@ -1,0 +1,73 @@
+"""Turning proposed tree shapes into trees, by the gradient sums of all rows."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from basketcast.kernels.splits import CUT, LEAF_CUT, LEFT, NODE_NO, shrunk
+from basketcast.models.parameters import BoostingParams
+
+# A gain this small is floating-point residue, not a reason to split.
+LEAST_GAIN = 1e-6
+
+
+class Settled(NamedTuple):
+    """The verdict on every proposed node."""
+
+    kept: np.ndarray
+    splits: np.ndarray
+    gain: np.ndarray
+    grad_sum: np.ndarray
+    hess_sum: np.ndarray
+    # A leaf's value, which the nodes pruned from below it share.
+    step: np.ndarray
+
+
+def settle(
+    shapes: np.ndarray, starts: Sequence[int], sums: np.ndarray, params: Sequence[BoostingParams]
+) -> Settled:
+    """Prune one tree per fit and set its leaf values.
+
+    With gradient sum G, hessian sum H and T the shrunk G, a node scores `T * T / (H + reg_lambda)`.
+    A split stays if its children outscore it by more than `gamma` and both have at least
+    `min_child_weight`. A leaf takes the Newton step `-T / (H + reg_lambda)`, limited by
+    `max_delta_step`, times the learning rate.
+
+    Args:
+        shapes: The nodes of all trees. Those of fit i start at `starts[i]`.
+        starts: One entry per fit, and the number of nodes behind them.
+        sums: Gradient and hessian sums of the proposed leaves, as two rows.
+        params: One entry per fit.
+    """
+    sizes = np.diff(starts)
+
+    def setting(name: str) -> np.ndarray:
+        return np.repeat([float(getattr(one, name)) for one in params], sizes)
+
+    left = shapes[:, LEFT] + np.repeat(starts[:-1], sizes)
+    inner = np.flatnonzero(shapes[:, CUT] != LEAF_CUT)
+    depth = np.frexp(shapes[inner, NODE_NO])[1]
+    levels = [inner[depth == level] for level in np.unique(depth)]
+
+    grad, hess = totals = sums.copy()
+    for nodes in reversed(levels):
+        totals[:, nodes] = totals[:, left[nodes]] + totals[:, left[nodes] + 1]
+    pull, curvature = shrunk(grad, setting("reg_alpha")), hess + setting("reg_lambda")
+    newton = np.divide(-pull, curvature, out=np.zeros(len(pull)), where=curvature > 0)
+    limit = setting("max_delta_step")
+    step = np.where(limit > 0, np.clip(newton, -limit, limit), newton) * setting("learning_rate")
+
+    score, first, second = -pull * newton, left[inner], left[inner] + 1
+    gain, splits = np.zeros(len(shapes)), np.zeros(len(shapes), dtype=bool)
+    gain[inner] = score[first] + score[second] - score[inner]
+    splits[inner] = np.minimum(hess[first], hess[second]) >= setting("min_child_weight")[inner]
+    splits &= gain > np.maximum(setting("gamma"), LEAST_GAIN)
+
+    kept = shapes[:, NODE_NO] == 1
+    for nodes in levels:
+        splits[nodes] &= kept[nodes]
+        for child in (left[nodes], left[nodes] + 1):
+            kept[child] = splits[nodes]
+            step[child] = np.where(splits[nodes], step[child], step[nodes])
+    return Settled(kept, splits, gain, grad, hess, step)
