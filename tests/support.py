@@ -77,7 +77,7 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 def duckdb_rows(data_dir: Path | str, sql: str) -> list[dict]:
     """Run SQL in an in-process DuckDB, with the folder's tables as views."""
-    with duckdb.connect(config={"temp_directory": ""}) as connection:
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"}) as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         cursor = connection.execute(sql)
