@@ -5,6 +5,7 @@ therefore an even cross-section of the time line, and any fold is a prefix of ev
 """
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -63,11 +64,16 @@ def pack_block(rows: pa.Table, cuts: list[np.ndarray]) -> pa.Table:
     return pa.Table.from_pylist([block], BLOCK)
 
 
-def run_pass(batches: Iterator[pa.RecordBatch], work: Pass) -> Iterator[pa.RecordBatch]:
-    """Advance every block by one pass, leaving its report in `sums` and `proposals`."""
+def run_passes(
+    batches: Iterator[pa.RecordBatch], passes: list[Pass], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Take every block through these passes and report on the last, as `BLOCK` or `REPORT` rows."""
     for batch in batches:
-        for block in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist([_advance(block, work)], BLOCK)
+        for stored in batch.to_pylist():
+            block = _Block(stored, passes[0].n_blocks)
+            for work in passes:
+                block.advance(work)
+            yield pa.RecordBatch.from_pylist([stored | block.report(passes[-1])], schema)
 
 
 def merge_reports(reports: pa.Table) -> pa.Table:
@@ -81,80 +87,90 @@ def merge_reports(reports: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([merged], REPORT)
 
 
-def _advance(block: dict, work: Pass) -> dict:
-    labels = np.frombuffer(block["labels"], dtype=bool)
-    bins = np.frombuffer(block["bins"], dtype=np.uint8).reshape(-1, len(labels))
-    node_sums = np.zeros((2, len(work.shapes)))
-    tallies = np.zeros((len(work.fits), len(TALLIES)))
-    margins, leaves, proposals, draws, cells = [], [], [], {}, None
-
-    def rows_below(position: int) -> int:
-        return max(-((block["block"] - position) // work.n_blocks), 0)
-
-    def sampled(fit: dict, tree_no: int, n_rows: int) -> np.ndarray:
-        key = (fit["seed"], tree_no, block["block"], 0)
-        if key not in draws:
-            draws[key] = np.random.default_rng(key).random(len(labels))
-        return draws[key][:n_rows] < fit["subsample"]
-
-    for index, fit in enumerate(work.fits):
-        n_train, n_rows = rows_below(fit["train_end"]), rows_below(fit["valid_end"])
-        if work.number < 2:
-            margin = np.frombuffer(block["base_margins"], dtype=np.float32)[:n_rows]
-        else:
-            slot = work.slots[index]
-            leaf = np.frombuffer(block["leaves"][slot], dtype=np.int32)
-            step = work.steps[work.step_starts[index] :].take(leaf)
-            margin = np.frombuffer(block["margins"][slot], dtype=np.float32) + step
-        margins.append(margin.tobytes())
-        weight = np.array([1.0, fit["pos_weight"]]).take(labels[:n_rows])
-        if work.tallied[index]:
-            tallies[index] = _tally(margin, labels[:n_rows], weight, n_train)
-        grad, hess = _gradients(margin[:n_train], labels[:n_train], weight[:n_train])
-
-        nodes = slice(work.shape_starts[index], work.shape_starts[index + 1])
-        shape, leaf = work.shapes[nodes], np.empty(0)
-        if len(shape):
-            leaf = find_leaves(shape, bins, n_rows)
-            counted = sampled(fit, work.number - 1, n_train)
-            for sums, values in zip(node_sums, (grad, hess)):
-                sums[nodes] = np.bincount(leaf[:n_train], values * counted, len(shape))
-        leaves.append(leaf.astype(np.int32).tobytes())
-
-        turn = (work.number + fit["first_turn"]) % min(work.n_blocks, max(fit["train_end"], 1))
-        if work.number < fit["n_estimators"] and turn == block["block"]:
-            cells = cells or occupied_cells(bins)
-            shape = _propose(cells, grad, hess, sampled(fit, work.number, n_train), fit, work)
-            proposals.append(np.column_stack([shape, np.full(len(shape), index, np.int32)]))
-
-    return block | {
-        "margins": margins,
-        "leaves": leaves,
-        "sums": node_sums.tobytes() + tallies.tobytes(),
-        "proposals": b"".join(proposal.tobytes() for proposal in proposals),
-    }
-
-
-def _gradients(margin: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-    probability = 0.5 + 0.5 * np.tanh(0.5 * margin)
-    return weight * (probability - labels), weight * (probability * (1 - probability))
-
-
-def _tally(margin: np.ndarray, labels: np.ndarray, weight: np.ndarray, n_train: int) -> list[float]:
-    loss = weight * np.logaddexp(0, np.where(labels, -margin, margin), dtype=float)
-    tn, fn, fp, tp = np.bincount(2 * (margin[n_train:] > 0) + labels[n_train:], minlength=4)
-    train, valid = slice(n_train), slice(n_train, None)
-    return [tp, fp, fn, tn, *[sums[part].sum() for part in (train, valid) for sums in (loss, weight)]]
-
-
-def _propose(
-    cells: Cells, grad: np.ndarray, hess: np.ndarray, rows: np.ndarray, fit: dict, work: Pass
-) -> np.ndarray:
-    columns = np.frombuffer(fit["columns"], dtype=np.int32)
-    n_chosen = max(int(len(columns) * fit["colsample_bytree"]), 1)
-    chosen = np.random.default_rng((fit["seed"], work.number, 0, 1)).permutation(columns)[:n_chosen]
-    end = np.searchsorted(cells.row, len(rows))
-    row, slot = cells.row[:end], cells.slot[:end]
-    kept = np.flatnonzero(rows[row] & np.isin(cells.slot_feature, chosen)[slot])
-    cells = cells._replace(row=row[kept], slot=slot[kept])
-    return grow_shape(cells, grad * rows, hess * rows, fit)
+class _Block:
+    """A block's rows, and per running fit their margins and their leaves in its newest shape."""
+
+    def __init__(self, stored: dict, n_blocks: int):
+        self.number, self.n_blocks = stored["block"], n_blocks
+        self.labels = labels = np.frombuffer(stored["labels"], dtype=bool)
+        self.bins = bins = np.frombuffer(stored["bins"], dtype=np.uint8).reshape(-1, len(labels))
+        self.base_margins = np.frombuffer(stored["base_margins"], dtype=np.float32)
+        self.margins, self.leaves = stored["margins"], stored["leaves"]
+        self.cells = cache(lambda: occupied_cells(bins))
+        self.weights = cache(lambda pos_weight: np.where(labels, pos_weight, 1.0))
+        self.draws = cache(lambda size, *seeds: np.random.default_rng(seeds).random(size))
+
+    def advance(self, work: Pass) -> None:
+        margins, leaves = [], []
+        for index, (fit, slot) in enumerate(zip(work.fits, work.slots)):
+            if work.number < 2:
+                margin = self.base_margins[: self.rows_below(fit["valid_end"])]
+            else:
+                margin, leaf = self.state(fit, slot)
+                margin = margin + work.steps[work.step_starts[index] :][leaf]
+            shape = work.shapes[work.shape_starts[index] : work.shape_starts[index + 1]]
+            leaf = find_leaves(shape, self.bins, len(margin)) if len(shape) else np.empty(0)
+            margins.append(margin.tobytes())
+            leaves.append(leaf.astype(fit["leaf_type"]).tobytes())
+        self.margins, self.leaves = margins, leaves
+
+    def report(self, work: Pass) -> dict:
+        node_sums = np.zeros((2, len(work.shapes)))
+        tallies = np.zeros((len(work.fits), len(TALLIES)))
+        proposals = []
+        for index, fit in enumerate(work.fits):
+            margin, leaf = self.state(fit, index)
+            n_train = self.rows_below(fit["train_end"])
+            if work.tallied[index]:
+                tallies[index] = self.tally(margin, fit, n_train)
+            start, end = work.shape_starts[index : index + 2]
+            if end > start:
+                gradients = self.gradients(margin[:n_train], fit, work.number - 1)
+                for sums, values in zip(node_sums, gradients):
+                    sums[start:end] = np.bincount(leaf[:n_train], values, end - start)
+            turn = (work.number + fit["first_turn"]) % min(work.n_blocks, max(fit["train_end"], 1))
+            if work.number < fit["n_estimators"] and turn == self.number:
+                shape = self.propose(margin[:n_train], fit, work.number)
+                proposals.append(np.column_stack([shape, np.full(len(shape), index, np.int32)]))
+        return {
+            "margins": self.margins,
+            "leaves": self.leaves,
+            "sums": node_sums.tobytes() + tallies.tobytes(),
+            "proposals": b"".join(proposal.tobytes() for proposal in proposals),
+        }
+
+    def state(self, fit: dict, slot: int) -> tuple[np.ndarray, np.ndarray]:
+        leaf = np.frombuffer(self.leaves[slot], dtype=fit["leaf_type"]).astype(np.intp)
+        return np.frombuffer(self.margins[slot], dtype=np.float32), leaf
+
+    def rows_below(self, position: int) -> int:
+        return max(-((self.number - position) // self.n_blocks), 0)
+
+    def gradients(self, margin: np.ndarray, fit: dict, tree_no: int) -> tuple[np.ndarray, ...]:
+        """Give gradient and hessian of the first rows, as 0 for rows outside the tree's sample."""
+        rows = slice(len(margin))
+        draws = self.draws(len(self.labels), fit["seed"], tree_no, 1 + self.number)
+        weight = self.weights(fit["pos_weight"])[rows] * (draws[rows] < fit["subsample"])
+        probability = 0.5 + 0.5 * np.tanh(0.5 * margin)
+        return weight * (probability - self.labels[rows]), weight * (probability * (1 - probability))
+
+    def tally(self, margin: np.ndarray, fit: dict, n_train: int) -> list[float]:
+        labels, weight = self.labels[: len(margin)], self.weights(fit["pos_weight"])[: len(margin)]
+        loss = weight * np.logaddexp(0, np.where(labels, -margin, margin), dtype=float)
+        tn, fn, fp, tp = np.bincount(2 * (margin[n_train:] > 0) + labels[n_train:], minlength=4)
+        parts = slice(n_train), slice(n_train, None)
+        return [tp, fp, fn, tn, *[sums[part].sum() for part in parts for sums in (loss, weight)]]
+
+    def propose(self, margin: np.ndarray, fit: dict, tree_no: int) -> np.ndarray:
+        columns = np.frombuffer(fit["columns"], dtype=np.int32)
+        shuffled = columns[self.draws(len(columns), fit["seed"], tree_no).argsort()]
+        chosen = np.zeros(len(self.bins), dtype=bool)
+        chosen[shuffled[: max(int(len(columns) * fit["colsample_bytree"]), 1)]] = True
+
+        grad, hess = self.gradients(margin, fit, tree_no)
+        cells = self.cells()
+        end = cells.row.searchsorted(len(margin))
+        row, slot = cells.row[:end], cells.slot[:end]
+        kept = ((hess > 0)[row] & chosen[cells.slot_feature][slot]).nonzero()[0]
+        usable = cells._replace(row=row[kept], slot=slot[kept])
+        return grow_shape(self.bins, usable, grad + 1j * hess, fit)

@@ -1,4 +1,8 @@
-"""Greedy choice of a tree's splits from the gradient histograms of one block of rows."""
+"""Greedy choice of a tree's splits from the gradient histograms of one block of rows.
+
+A row's gradient and hessian travel as the two parts of one complex number, so that every sum and
+every lookup handles both at once.
+"""
 
 from typing import NamedTuple
 
@@ -11,6 +15,9 @@ NODE_NO, FEATURE, CUT, LEFT = range(4)
 # No bin reaches this cut, so a leaf, which is its own LEFT, keeps its rows.
 LEAF_CUT = 255
 
+# Gains and hessian sums this small are floating-point residue.
+RESIDUE = 1e-6
+
 
 class Cells(NamedTuple):
     """The cells of a block that are not in bin 0. For indicators that leaves only the ones."""
@@ -32,92 +39,85 @@ def occupied_cells(bins: np.ndarray) -> Cells:
     return Cells(row.copy(), first[feature] + bins[feature, row] - 1, slot_feature, slot_bin)
 
 
-def shrunk(grad: np.ndarray, reg_alpha: np.ndarray | float) -> np.ndarray:
-    """Move gradient sums towards zero by the L1 penalty."""
-    return np.copysign(np.maximum(np.abs(grad) - reg_alpha, 0), grad)
-
+def grow_shape(bins: np.ndarray, cells: Cells, pairs: np.ndarray, limits: dict) -> np.ndarray:
+    """Split all nodes of a level at once, down to `max_depth` or until no split is allowed.
 
-def grow_shape(cells: Cells, grad: np.ndarray, hess: np.ndarray, limits: dict) -> np.ndarray:
-    """Split all nodes of a level at once, down to `max_depth` or until no split is allowed."""
-    cell_grad, cell_hess = grad[cells.row], hess[cells.row]
-    n_slots = len(cells.slot_bin)
-    # Rows of finished leaves are parked in one extra node behind the open ones.
-    node_of_row = np.zeros(len(grad), dtype=np.intp)
-    numbers, levels, n_done = np.ones(1, dtype=np.intp), [], 0
+    `pairs` holds the gradients of the block's first rows, and `cells` those of their cells that
+    splits may use.
+    """
+    cell_pairs, n_slots = pairs[cells.row], len(cells.slot_bin)
+    rows, node_of_row = np.arange(len(pairs)), np.zeros(len(pairs), dtype=np.intp)
+    numbers, totals = np.ones(1, dtype=np.intp), pairs.sum(keepdims=True)
+    levels, n_nodes = [], 0
     for depth in range(limits["max_depth"] + 1):
         n_open = len(numbers)
-        level = np.empty((n_open, 4), dtype=np.int32)
-        level[:, NODE_NO], level[:, LEFT] = numbers, n_done + np.arange(n_open)
-        level[:, FEATURE], level[:, CUT] = 0, LEAF_CUT
-        levels.append(level)
-        n_done += n_open
+        # One extra node behind the open ones holds the rows of finished leaves.
+        level = np.zeros((4, n_open + 1), dtype=np.intp)
+        level[NODE_NO, :-1], level[CUT] = numbers, LEAF_CUT
+        level[LEFT] = np.arange(n_nodes, n_nodes + n_open + 1)
+        levels.append(level[:, :-1])
+        n_nodes += n_open
         if depth == limits["max_depth"]:
             break
 
-        key = (node_of_row * n_slots)[cells.row] + cells.slot
-        histogram = [np.bincount(key, values)[: n_open * n_slots] for values in (cell_grad, cell_hess)]
-        totals = [np.bincount(node_of_row, values, n_open) for values in (grad, hess)]
-        node, slot = _best_cuts(histogram, totals, cells.slot_feature, limits)
+        histogram = np.zeros((n_open + 1) * n_slots, dtype=complex)
+        np.add.at(histogram, (node_of_row * n_slots)[cells.row] + cells.slot, cell_pairs)
+        node, slot, right = _best_cuts(histogram[: n_open * n_slots], totals, cells, limits)
         if not node.size:
             break
-        level[node, FEATURE], level[node, CUT] = cells.slot_feature[slot], cells.slot_bin[slot]
-        level[node, LEFT] = n_done + 2 * np.arange(len(node))
+        first_child = np.full(n_open + 1, 2 * len(node))
+        first_child[node] = np.arange(0, 2 * len(node), 2)
+        level[FEATURE][node], level[CUT][node] = cells.slot_feature[slot], cells.slot_bin[slot]
+        level[LEFT][node] = n_nodes + first_child[node]
 
-        goes_right = np.zeros((n_open + 1, n_slots), dtype=bool)
-        same_feature = cells.slot_feature == cells.slot_feature[slot, None]
-        goes_right[node] = same_feature & (np.arange(n_slots) >= slot[:, None])
-        left_child = np.full(n_open + 1, 2 * len(node))
-        left_child[node] = 2 * np.arange(len(node))
-        node_of_row = left_child[node_of_row]
-        node_of_row[cells.row[goes_right.ravel()[key]]] += 1
-        numbers = (2 * numbers[node, None] + (0, 1)).ravel()
-    return np.concatenate(levels)
+        values = bins.ravel()[(level[FEATURE] * bins.shape[1])[node_of_row] + rows]
+        node_of_row = first_child[node_of_row] + (values >= level[CUT][node_of_row])
+        numbers, totals = (2 * numbers[node]).repeat(2), (totals[node] - right).repeat(2)
+        numbers[1::2] += 1
+        totals[1::2] = right
+    return np.concatenate(levels, axis=1).T.astype(np.int32)
 
 
 def _best_cuts(
-    histogram: list[np.ndarray], totals: list[np.ndarray], slot_feature: np.ndarray, limits: dict
-) -> tuple[np.ndarray, np.ndarray]:
-    """Give the nodes that have an allowed cut, and for each the slot where its right side starts."""
-    occupied = np.flatnonzero(histogram[1] > 0)
-    if not occupied.size:
-        return occupied, occupied
-    node = occupied // len(slot_feature)
-    slot = occupied - node * len(slot_feature)
-    run_end = _run_ends(occupied - slot + slot_feature[slot])
-    right = []
-    for sums in histogram:
-        own = sums[occupied]
-        running = own.cumsum()
-        right.append(running[run_end] - running + own)
-    left = [whole[node] - part for whole, part in zip(totals, right)]
-
-    def score(grad: np.ndarray, hess: np.ndarray) -> np.ndarray:
-        pull = np.maximum(np.abs(grad) - limits["reg_alpha"], 0)
-        return pull * pull / (hess + (limits["reg_lambda"] + 1e-6))
-
-    gain = score(*left) + score(*right) - score(*totals)[node]
-    heavy = np.minimum(left[1], right[1]) >= max(limits["min_child_weight"], 1e-6)
-    allowed = np.flatnonzero(heavy & (gain > max(limits["gamma"], 1e-6)))
-    node, slot, gain = node[allowed], slot[allowed], gain[allowed]
-    best = np.zeros(len(totals[0]))
-    np.maximum.at(best, node, gain)
-    winners = np.flatnonzero(gain == best[node])
-    first = winners[np.diff(node[winners], prepend=-1) > 0]
-    return node[first], slot[first]
-
-
-def _run_ends(labels: np.ndarray) -> np.ndarray:
-    """For each entry, give the last position of its run of equal labels."""
-    changes = labels[1:] != labels[:-1]
-    ends = np.append(np.flatnonzero(changes), len(labels) - 1)
-    return ends[np.append(0, changes.cumsum())]
+    histogram: np.ndarray, totals: np.ndarray, cells: Cells, limits: dict
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the nodes that have an allowed cut, and the first slot and sums of its right side."""
+    occupied = (histogram.imag > 0).nonzero()[0]
+    node = occupied // max(len(cells.slot_bin), 1)
+    slot = occupied - node * len(cells.slot_bin)
+    # The right side of a cut runs from its bin to the last occupied bin of its node and feature.
+    starts = _starts_run(occupied - slot + cells.slot_feature[slot])
+    running = np.zeros(len(occupied) + 1, dtype=complex)
+    histogram[occupied].cumsum(out=running[1:])
+    right = running[starts][starts[:-1].cumsum()] - running[:-1]
+    left = totals[node] - right
+
+    def score(sums: np.ndarray) -> np.ndarray:
+        pull = np.maximum(np.abs(sums.real) - limits["reg_alpha"], 0)
+        return pull * pull / (sums.imag + (limits["reg_lambda"] + RESIDUE))
+
+    heavy = np.minimum(left.imag, right.imag) >= max(limits["min_child_weight"], RESIDUE)
+    scores = (score(left) + score(right)) * heavy
+    best = score(totals) + (limits["gamma"] + RESIDUE)
+    np.maximum.at(best, node, scores)
+    winners = (scores == best[node]).nonzero()[0]
+    first = winners[_starts_run(node[winners])[:-1]]
+    return node[first], slot[first], right[first]
+
+
+def _starts_run(labels: np.ndarray) -> np.ndarray:
+    """Mark where each run of equal labels starts, and the position behind the last one."""
+    starts = np.ones(len(labels) + 1, dtype=bool)
+    np.not_equal(labels[1:], labels[:-1], out=starts[1:-1])
+    return starts
 
 
 def find_leaves(shape: np.ndarray, bins: np.ndarray, n_rows: int) -> np.ndarray:
     """Give the leaf that each of the first `n_rows` rows of a block reaches."""
-    start, cut = shape[:, FEATURE] * np.intp(bins.shape[1]), shape[:, CUT].astype(np.uint8)
-    left, cells = shape[:, LEFT].astype(np.intp), bins.ravel()
-    rows, node = np.arange(n_rows), np.zeros(n_rows, dtype=np.intp)
-    for _ in range(int(shape[-1, NODE_NO]).bit_length() - 1):
+    node_no, feature, cut, left = shape.T.astype(np.intp, order="C")
+    start, cut = feature * bins.shape[1], cut.astype(np.uint8)
+    cells, rows = bins.ravel(), np.arange(n_rows)
+    node = left[0] + (bins[feature[0], :n_rows] >= cut[0])
+    for _ in range(int(node_no[-1]).bit_length() - 2):
         node = left[node] + (cells[start[node] + rows] >= cut[node])
     return node

@@ -16,13 +16,16 @@ rows, at one pass per level, see `basketcast.models.levelwise`.
 """
 
 import math
+import pickle
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -34,7 +37,7 @@ from basketcast.kernels.boosting_blocks import (
     Pass,
     merge_reports,
     pack_block,
-    run_pass,
+    run_passes,
 )
 from basketcast.kernels.splits import CUT, FEATURE, LEAF_CUT, NODE_NO
 from basketcast.models.binning import split_points
@@ -55,9 +58,14 @@ BLOCKS_PER_TASK = 8
 
 # Reports are added up in groups of this size until so few are left.
 REPORT_FAN_IN = 32
-PASSES_PER_CHECKPOINT = 10
 
-_BLOCK_SCHEMA, _REPORT_SCHEMA = from_arrow_schema(BLOCK), from_arrow_schema(REPORT)
+# Margins are stored once a block has moved this many of them. Fewer are quicker to compute again.
+MOVES_PER_STORE = 500_000
+PASSES_PER_STORE = 25
+STORES_PER_CHECKPOINT = 8
+
+# Pickled once instead of for every pass.
+_RUN_PASSES = cloudpickle.dumps(run_passes)
 
 
 @dataclass(frozen=True)
@@ -82,6 +90,7 @@ class Fit:
         valid_end: Rows from `train_end` to just below this position validate.
         features: The features that splits may use, or None for all.
         patience: Stop once this many trees have not lowered the validation loss.
+        interim_sizes: Numbers of trees at which to measure the quality on the way.
         keep_model: Whether to keep the trees. A search needs only the scores.
     """
 
@@ -91,6 +100,7 @@ class Fit:
     valid_end: int
     features: Sequence[str] | None = None
     patience: int | None = None
+    interim_sizes: Sequence[int] = ()
     keep_model: bool = True
 
 
@@ -165,7 +175,7 @@ def bin_rows(
         (F.col("base_margin") if "base_margin" in rows.columns else F.lit(0.0)).alias("base_margin"),
     )
     groups = dealt.repartitionById(n_tasks, "block").groupBy("block")
-    blocks = groups.applyInArrow(lambda block: pack_block(block, cuts), _BLOCK_SCHEMA)
+    blocks = groups.applyInArrow(lambda block: pack_block(block, cuts), from_arrow_schema(BLOCK))
     return BinnedTable(materialize(blocks), n_blocks, n_rows, list(features), cuts)
 
 
@@ -176,28 +186,70 @@ def fit_all(table: BinnedTable, fits: Sequence[Fit]) -> list[FitResult]:
 
 
 def boost(table: BinnedTable, fits: Sequence[Fit]) -> Iterator[tuple[int, FitResult]]:
-    """Run fits side by side, and yield each one's position and result as soon as it is done.
+    """Run fits side by side, and yield a fit's position and result as soon as it is done.
 
-    A fit's result does not depend on the others that run with it.
+    Results without a model are also yielded at a fit's `interim_sizes`. No result depends on the
+    other fits, or on the number of trees that follow.
     """
     running = [_Progress(index, fit, table) for index, fit in enumerate(fits)]
-    state, steps, number = table.blocks, np.empty(0, dtype=np.float32), 0
-    try:
+    steps, number = np.empty(0, dtype=np.float32), 0
+    with closing(_BlockState(table)) as blocks:
         while running:
             work = _plan_pass(number, table.n_blocks, running, steps)
-            previous, state = state, _advance(state, work)
-            node_sums, tallies, proposals = _gather_reports(state, work)
-            previous.unpersist()
-
+            node_sums, tallies, proposals = _read_report(blocks.run(work), work)
             params = [progress.fit.params for progress in running]
             settled = settle(work.shapes, work.shape_starts, node_sums, params)
             for slot, progress in enumerate(running):
                 progress.record(slot, work, settled, tallies[slot], proposals[slot])
-            yield from ((one.index, one.result()) for one in running if one.finished)
+                if progress.finished or number - 1 in progress.fit.interim_sizes:
+                    yield progress.index, progress.result()
             running = [progress for progress in running if not progress.finished]
             steps, number = settled.step.astype(np.float32), number + 1
-    finally:
-        state.unpersist()
+
+
+class _BlockState:
+    """The blocks with their margins: a stored frame, and the passes since it was stored.
+
+    Stored frames are cached, and every few of them checkpointed. The blocks of a lost executor are
+    computed again from the last checkpoint.
+    """
+
+    def __init__(self, table: BinnedTable):
+        self.stored, self.n_blocks = table.blocks, table.n_blocks
+        self.block_rows = table.n_rows // table.n_blocks
+        self.passes, self.n_stores = [], 0
+
+    def run(self, work: Pass) -> dict:
+        """Carry out one more pass and return the sum of all blocks' reports."""
+        self.passes = passes = [*self.passes, work]
+        moves = self.block_rows * sum(len(one.fits) for one in passes)
+        if moves < MOVES_PER_STORE and len(passes) < PASSES_PER_STORE:
+            return self._total(self._after(passes, REPORT))
+        previous, blocks = self.stored, self._after(passes, BLOCK)
+        self.passes, self.n_stores = [], self.n_stores + 1
+        due = self.n_stores % STORES_PER_CHECKPOINT == 0 or moves < MOVES_PER_STORE
+        self.stored = materialize(blocks) if due else blocks.persist()
+        try:
+            return self._total(self.stored.selectExpr(*REPORT.names))
+        finally:
+            previous.unpersist()
+
+    def close(self) -> None:
+        self.stored.unpersist()
+
+    def _after(self, passes: list[Pass], schema: pa.Schema) -> DataFrame:
+        def run(batches):
+            return pickle.loads(_RUN_PASSES)(batches, passes, schema)
+
+        return self.stored.mapInArrow(run, from_arrow_schema(schema))
+
+    def _total(self, reports: DataFrame) -> dict:
+        span = 1
+        while self.n_blocks > span * REPORT_FAN_IN:
+            span *= REPORT_FAN_IN
+            groups = reports.withColumn("group", F.expr(f"block div {span}")).groupBy("group")
+            reports = groups.applyInArrow(merge_reports, from_arrow_schema(REPORT))
+        return merge_reports(reports.toArrow()).to_pylist()[0]
 
 
 @dataclass
@@ -222,12 +274,14 @@ class _Progress:
             "valid_end": fit.valid_end,
             "columns": np.array(columns, dtype=np.int32).tobytes(),
             # Fits start their turns at different blocks, which spreads the proposals over tasks.
-            "first_turn": hash((*fit.params.tuned_values(), fit.train_end)),
+            "first_turn": hash((*fit.params.of_size(0).tuned_values(), fit.train_end)),
+            "leaf_type": np.min_scalar_type(2 ** (fit.params.max_depth + 1) - 1),
         }
 
     def needs_tally(self, number: int) -> bool:
-        n_trees = number - 1
-        return n_trees == self.fit.params.n_estimators or bool(self.fit.patience and n_trees > 0)
+        n_trees, fit = number - 1, self.fit
+        watched = bool(fit.patience) and n_trees > 0
+        return watched or n_trees in (fit.params.n_estimators, *fit.interim_sizes)
 
     def record(
         self, slot: int, work: Pass, settled: Settled, tally: np.ndarray, proposal: np.ndarray
@@ -245,18 +299,21 @@ class _Progress:
 
     @property
     def best(self) -> Quality:
+        if not self.fit.patience:
+            return self.history[-1]
         return min(self.history, key=lambda quality: quality.valid_loss)
 
     @property
     def finished(self) -> bool:
         if not self.history:
             return False
-        n_trees = self.history[-1].n_trees
-        return n_trees in (self.fit.params.n_estimators, self.best.n_trees + (self.fit.patience or 0))
+        n_trees, patience = self.history[-1].n_trees, self.fit.patience or math.inf
+        return n_trees >= min(self.fit.params.n_estimators, self.best.n_trees + patience)
 
     def result(self) -> FitResult:
-        model = self._model().first_trees(self.best.n_trees) if self.fit.keep_model else None
-        return FitResult(model, self.best, self.history)
+        has_model = self.finished and self.fit.keep_model
+        model = self._model().first_trees(self.best.n_trees) if has_model else None
+        return FitResult(model, self.best, list(self.history))
 
     def _model(self) -> TreeEnsemble:
         nodes = np.concatenate(self.trees)
@@ -296,25 +353,10 @@ def _plan_pass(number: int, n_blocks: int, running: list[_Progress], steps: np.n
     )
 
 
-def _advance(state: DataFrame, work: Pass) -> DataFrame:
-    """Run a pass. A lost block is replayed from the last checkpoint, a few passes back."""
-    advanced = state.mapInArrow(lambda batches: run_pass(batches, work), _BLOCK_SCHEMA)
-    due = (work.number + 1) % PASSES_PER_CHECKPOINT == 0
-    return materialize(advanced) if due else advanced.persist()
-
-
-def _gather_reports(state: DataFrame, work: Pass) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Add up the reports of all blocks: node sums, tallies per fit and the proposal per fit."""
-    reports, span = state.selectExpr(*REPORT.names), 1
-    while work.n_blocks > span * REPORT_FAN_IN:
-        span *= REPORT_FAN_IN
-        groups = reports.withColumn("group", F.floor(F.col("block") / span)).groupBy("group")
-        reports = groups.applyInArrow(merge_reports, _REPORT_SCHEMA)
-    fetched = pa.Table.from_pylist([row.asDict() for row in reports.collect()], REPORT)
-    merged = merge_reports(fetched).to_pylist()[0]
-
-    node_sums, tallies = np.split(np.frombuffer(merged["sums"]), [2 * len(work.shapes)])
-    nodes = np.frombuffer(merged["proposals"], dtype=np.int32).reshape(-1, 5)
+def _read_report(report: dict, work: Pass) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Take a report apart into the node sums, the tallies per fit and the proposal per fit."""
+    node_sums, tallies = np.split(np.frombuffer(report["sums"]), [2 * len(work.shapes)])
+    nodes = np.frombuffer(report["proposals"], dtype=np.int32).reshape(-1, 5)
     nodes = nodes[np.argsort(nodes[:, -1], kind="stable")]
     proposals = np.split(nodes[:, :-1], np.searchsorted(nodes[:, -1], range(1, len(work.fits))))
     return node_sums.reshape(2, -1), tallies.reshape(-1, len(TALLIES)), proposals

@@ -1,11 +1,13 @@
 """Settings of a boosted-tree model and the ranges in which they are tuned."""
 
 import math
-import random
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
+# Node numbers double with each level and have to fit 32 bits.
+MAX_DEPTH = 30
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -44,12 +46,18 @@ class BoostingParams:
         for name in ("subsample", "colsample_bytree"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1")
+        if self.max_depth > MAX_DEPTH:
+            raise ValueError(f"max_depth must be at most {MAX_DEPTH}")
 
     @classmethod
     def from_trial(cls, trial: Mapping[str, Any], seed: int = 42) -> "BoostingParams":
         """Take the ten tuned parameters from a row of a trial table."""
         return cls(**{name: trial[name] for name in TUNED_PARAMETERS}, seed=seed)
 
+    def of_size(self, n_estimators: int) -> "BoostingParams":
+        """Return the same settings with another number of trees."""
+        return replace(self, n_estimators=n_estimators)
+
     def tuned_values(self) -> tuple:
         """Return the ten tuned parameters in the order of `TUNED_PARAMETERS`."""
         return tuple(getattr(self, name) for name in TUNED_PARAMETERS)
@@ -62,13 +70,13 @@ class Range(NamedTuple):
     high: float
     scale: str = "linear"
 
-    def draw(self, generator: random.Random) -> float:
-        """Pick one value, uniformly on the range's scale."""
+    def at(self, share: float) -> float:
+        """Give the value this far along the range's scale, for a share from 0 to just below 1."""
         if self.scale == "whole":
-            return generator.randint(self.low, self.high)
+            return self.low + int(share * (self.high - self.low + 1))
         if self.scale == "log":
-            return min(self.low * (self.high / self.low) ** generator.random(), self.high)
-        return generator.uniform(self.low, self.high)
+            return min(self.low * (self.high / self.low) ** share, self.high)
+        return self.low + share * (self.high - self.low)
 
 
 # The ten tuned parameters and their search ranges.

@@ -5,12 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from basketcast.kernels.splits import CUT, LEAF_CUT, LEFT, NODE_NO, shrunk
+from basketcast.kernels.splits import CUT, LEAF_CUT, LEFT, NODE_NO, RESIDUE
 from basketcast.models.parameters import BoostingParams
 
-# A gain this small is floating-point residue, not a reason to split.
-LEAST_GAIN = 1e-6
-
 
 class Settled(NamedTuple):
     """The verdict on every proposed node."""
@@ -53,7 +50,8 @@ def settle(
     grad, hess = totals = sums.copy()
     for nodes in reversed(levels):
         totals[:, nodes] = totals[:, left[nodes]] + totals[:, left[nodes] + 1]
-    pull, curvature = shrunk(grad, setting("reg_alpha")), hess + setting("reg_lambda")
+    pull = np.sign(grad) * np.maximum(np.abs(grad) - setting("reg_alpha"), 0)
+    curvature = hess + setting("reg_lambda")
     newton = np.divide(-pull, curvature, out=np.zeros(len(pull)), where=curvature > 0)
     limit = setting("max_delta_step")
     step = np.where(limit > 0, np.clip(newton, -limit, limit), newton) * setting("learning_rate")
@@ -62,7 +60,7 @@ def settle(
     gain, splits = np.zeros(len(shapes)), np.zeros(len(shapes), dtype=bool)
     gain[inner] = score[first] + score[second] - score[inner]
     splits[inner] = np.minimum(hess[first], hess[second]) >= setting("min_child_weight")[inner]
-    splits &= gain > np.maximum(setting("gamma"), LEAST_GAIN)
+    splits &= gain > np.maximum(setting("gamma"), RESIDUE)
 
     kept = shapes[:, NODE_NO] == 1
     for nodes in levels:
