@@ -14,7 +14,7 @@ PROBABILITY_FLOOR = 1e-15
 
 def is_labelled() -> Column:
     """Tell whether the outcome of a session is known. Never null."""
-    return F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False))
+    return F.col(LABEL).isNotNull() & F.col(LABEL).isin(0, 1)
 
 
 def is_buyer() -> Column:

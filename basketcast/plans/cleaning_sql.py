@@ -16,13 +16,10 @@ _NUMERIC = [*MEASURES, *SEASONAL]
 _VALUES = each(snapped("@") + " AS @", _NUMERIC)
 
 # Two rows differ in two indicators of a factor, or in one if the gap's row has a level without any.
-_FILLED = knn_filled_rows(
-    "encoded",
-    "donors",
-    _NUMERIC,
-    more_squares=each("CASE WHEN g.@ <> d.@ THEN 1 + g.known_@::INT ELSE 0 END", FACTORS, " + "),
-    more_columns="g.n_indicators",
-)
+_INDICATORS = {
+    "more_squares": each("CASE WHEN g.@ <> d.@ THEN 1 + g.known_@::INT ELSE 0 END", FACTORS, " + "),
+    "more_columns": "g.n_indicators",
+}
 
 _CLEANED = f"""
 WITH known AS MATERIALIZED (
@@ -35,7 +32,10 @@ encoded AS MATERIALIZED (
            {each("list_contains(names, '@_' || @) AS known_@", FACTORS)}
     FROM {mode_filled_rows(seasonal_rows(BOTH_DATASETS))} s, known),
 donors AS MATERIALIZED (SELECT * FROM encoded WHERE dataset = 'train'),
-complete AS MATERIALIZED {_FILLED},
+awaiting AS (SELECT * FROM encoded WHERE dataset = 'test'),
+complete AS MATERIALIZED (
+    {knn_filled_rows("donors", "donors", _NUMERIC, **_INDICATORS)}
+    UNION ALL {knn_filled_rows("awaiting", "donors", _NUMERIC, **_INDICATORS)}),
 scaled AS (
     SELECT *, [{each("'@_' || @", FACTORS)}] AS own
     FROM {scaled_rows("complete", "complete WHERE dataset = 'train'", _NUMERIC)}, known),

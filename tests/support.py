@@ -1,6 +1,8 @@
 """Helpers for building session rows and comparing results."""
 
+import csv
 import math
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -22,14 +24,6 @@ FEED = pa.schema(
     ]
 )
 SCORES = pa.schema([("id", pa.int64()), ("purchase_proba", pa.float64())])
-LINES = pa.schema(
-    [
-        ("line_id", pa.int64()),
-        ("file_name", pa.string()),
-        ("line_no", pa.int64()),
-        ("line_text", pa.string()),
-    ]
-)
 
 
 def session(id: int, **changes) -> dict:
@@ -70,6 +64,21 @@ def read_rows(folder: Path | str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def copy_tables(source: Path | str, target: Path) -> None:
+    """Copy the tables of a data folder, so that a test can replace some of them."""
+    for table in Path(source).glob("*.parquet"):
+        shutil.copyfile(table, target / table.name)
+
+
+def read_csv(folder: Path) -> list[dict]:
+    """Read the parts of an export in order, with Python's own CSV reader."""
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines, strict=True)
+    return rows
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     """Fetch a small result."""
     return frame.toArrow().to_pylist()
