@@ -6,9 +6,8 @@ Sorted exports are in order across their parts. A rerun replaces that export and
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basketcast.models.parameters import TUNED_PARAMETERS
 
@@ -26,12 +25,6 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> None:
     _writer(frame).csv(f"{folder}/{name}")
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export back, checking its header against the schema."""
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False)
-    return reader.schema(schema).csv(path)
-
-
 def write_trial_history(trials: DataFrame, folder: str, keys: Sequence[str] = ()) -> None:
     """Write each trial's keys, its ten parameters and its `f1_mean` as `value`."""
     history = trials.select(*keys, *TUNED_PARAMETERS, F.col("f1_mean").alias("value"))

@@ -1,9 +1,9 @@
 """Worked cases for target lists and reports, and the files that they leave."""
 
 import pytest
+from pyarrow import csv
 
 from basketcast.plans import targeting
-from basketcast.sources.exports import read_export
 from tests.support import SCORES, TEST_SESSIONS, read_csv, session, write_rows
 
 AWKWARD_TEXT = ' a, "b"\\\té\nc '
@@ -41,9 +41,13 @@ def test_the_budget_must_be_positive(spark, data_dir, budget):
 
 
 def test_the_exported_list_is_intact_and_replaces_the_last_one(spark, data_dir, tmp_path):
-    listed = targeting.target_list_export(spark, data_dir, data_dir)
-    stored = read_export(spark, f"{data_dir}/target_list", listed.schema)
-    assert sorted(stored.collect()) == sorted(listed.collect())
+    listed = targeting.target_list_export(spark, data_dir, data_dir).orderBy("target_rank").toArrow()
+    exact = csv.ConvertOptions(
+        column_types=listed.schema, strings_can_be_null=True, quoted_strings_can_be_null=False
+    )
+    (part,) = (tmp_path / "target_list").glob("*.csv")
+    stored = csv.read_csv(part, None, csv.ParseOptions(newlines_in_values=True), exact)
+    assert stored.to_pylist() == listed.to_pylist()
 
     targeting.target_list_export(spark, data_dir, data_dir, size=2)
     lines = read_csv(tmp_path / "target_list")
