@@ -1,5 +1,6 @@
 """Nearest donors within one tile of the neighbour join."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,11 @@ FLAGS_PER_WORD = 48
 # Distances are equal if they agree at nine decimals.
 DISTANCE_TICKS = 1e9
 
-_PAIRS_PER_STEP = 1 << 17
+_PAIRS_PER_STEP = 1 << 18
+
+# Single precision: values are clipped so that their squares fit, and this is its relative error.
+_LARGEST_VALUE = 1e16
+_EPSILON = float(np.finfo(np.float32).eps)
 
 
 class Space(NamedTuple):
@@ -34,8 +39,10 @@ class Space(NamedTuple):
 def paired_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Measure row against row over their shared columns, scaled up to the full width."""
     differences = left - right
-    shared = (~np.isnan(differences)).sum(axis=1)
-    return np.sqrt(left.shape[1] / shared * np.nansum(differences**2, axis=1))
+    absent = np.isnan(differences)
+    differences[absent] = 0
+    shared = left.shape[1] - np.count_nonzero(absent, axis=1)
+    return np.sqrt(left.shape[1] / shared * np.einsum("ij,ij->i", differences, differences))
 
 
 def mean_square_limit(distance: np.ndarray, n_columns: int) -> np.ndarray:
@@ -50,60 +57,77 @@ def nearest_donors(
     donors: np.ndarray,
     donor_ids: np.ndarray,
     k: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Find up to `k` donors per probe within its bound, as probe row, donor row and distance.
+) -> tuple[np.ndarray, ...]:
+    """Find up to `k` donors per gap, as probe row, column, donor row and distance, in that order.
 
-    A matrix product gives a slightly low estimate for all pairs. It loses precision near zero, so
-    it only makes a shortlist, which is then measured exactly.
+    `bounds` has the distance to beat or tie for each gap of each probe, and -1 in columns that need
+    no donor. Donors must be sorted by id. A matrix product gives a slightly low estimate for all
+    pairs. It is imprecise near zero, so it only makes a shortlist, which is measured exactly.
     """
-    centre = np.nan_to_num(donors[:1]).sum(axis=0)
-    x, x_present = _centred(probes, centre)
-    y, y_present = _centred(donors, centre)
-    gappy = ~(x_present.all(axis=0) & y_present.all(axis=0))
-    (x_squares, x_mask), (y_squares, y_mask) = _terms(x, x_present, gappy), _terms(y, y_present, gappy)
-    left, right = np.hstack([x_squares, x_mask, -2 * x]), np.hstack([y_mask, y_squares, y]).T
-    counted = (y_mask * np.append(np.ones(gappy.sum()), (~gappy).sum())).T
-
-    found = []
-    step = max(_PAIRS_PER_STEP // max(len(donors), 1), 16)
-    for start in range(0, len(probes), step):
-        rows = slice(start, start + step)
-        # A pair without a shared column gets NaN, which no comparison lets through.
-        with np.errstate(invalid="ignore"):
-            estimate = left[rows] @ right
-            estimate /= x_mask[rows] @ counted
+    width, able = probes.shape[1], ~np.isnan(donors[:, : bounds.shape[1]])
+    found = [(np.empty(0, dtype=np.intp),) * 3 + (np.empty(0),)]
+    for rows, estimate in _estimates(probes, donors) if len(donors) else ():
+        points, limits = probes[rows], bounds[rows]
         if own_ids is not None:
             estimate[own_ids[rows, None] == donor_ids] = np.nan
-        probe, donor = _shortlist(estimate, probes[rows], bounds[rows], donors, k)
-        distance = paired_distances(probes[rows][probe], donors[donor])
-        order = np.lexsort((donor_ids[donor], np.rint(distance * DISTANCE_TICKS), probe))
-        best = order[np.arange(len(order)) - np.searchsorted(probe, probe) < k]
-        found.append((probe[best] + start, donor[best], distance[best]))
+        reach = mean_square_limit(limits.max(axis=1), width)
+        within = estimate <= _as_single(reach)[:, None]
+
+        # With a loose bound, any k donors that have all of a probe's gaps give a tighter one.
+        crowded = np.flatnonzero(within.view(np.uint8).sum(axis=1, dtype=np.uint32) > 8 * k)
+        if crowded.size:
+            lacking = (limits[crowded] >= 0).astype(np.float32) @ (~able.T).astype(np.float32)
+            ranked = np.where(lacking > 0, np.inf, estimate[crowded])
+            ranked[np.isnan(ranked)] = np.inf
+            likely = np.argpartition(ranked, k - 1, axis=1)[:, :k]
+            enough = np.take_along_axis(ranked, likely, axis=1).max(axis=1) < np.inf
+            crowded, likely = crowded[enough], likely[enough]
+            exact = paired_distances(points[crowded.repeat(k)], donors[likely.ravel()])
+            reach = mean_square_limit(exact.reshape(-1, k).max(axis=1), width)
+            within[crowded] &= estimate[crowded] <= _as_single(reach)[:, None]
+
+        probe, donor = np.divmod(np.flatnonzero(within), len(donors))
+        distance = paired_distances(points[probe], donors[donor])
+        ticks = np.rint(distance * DISTANCE_TICKS)
+        beats = ticks[:, None] <= np.rint(limits * DISTANCE_TICKS)[probe]
+        pair, column = np.nonzero(beats & able[donor])
+        gap = probe[pair] * width + column
+        order = np.lexsort((ticks[pair], gap))
+        best = order[np.arange(len(order)) - np.searchsorted(gap[order], gap[order]) < k]
+        pair = pair[best]
+        found.append((probe[pair] + rows.start, column[best], donor[pair], distance[pair]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _centred(points: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.clip(np.nan_to_num(points - centre), -1e150, 1e150), ~np.isnan(points)
-
+def _estimates(probes: np.ndarray, donors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield runs of probes with a lower bound on their mean squared difference from each donor.
 
-def _terms(values: np.ndarray, present: np.ndarray, gappy: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Give squares and presence per column with gaps, and once for all other columns together."""
-    squares = values**2 * (1 - 1e-12)
-    return (
-        np.column_stack([squares[:, gappy], squares[:, ~gappy].sum(axis=1)]),
-        np.column_stack([present[:, gappy], np.ones(len(values))]),
-    )
+    A pair without a shared column gets NaN, which no comparison lets through.
+    """
+    points = np.vstack([probes, donors])
+    present = ~np.isnan(points)
+    centre = np.nan_to_num(np.fmin.reduce(donors[:8]))
+    values = np.where(present, points - centre, 0).clip(-_LARGEST_VALUE, _LARGEST_VALUE)
+    values, gappy = values.astype(np.float32), ~present.all(axis=0)
+    # Columns without gaps share one entry, for their summed squares and for their presence.
+    squares = values**2 * np.float32(1 - 8 * _EPSILON * (points.shape[1] + 2))
+    squares = np.column_stack([squares[:, gappy], squares[:, ~gappy].sum(axis=1)])
+    mask = np.column_stack([present[:, gappy], np.ones(len(points), dtype=np.float32)])
+
+    x, y = slice(len(probes)), slice(len(probes), None)
+    left = np.hstack([squares[x], mask[x], -2 * values[x]])
+    right = np.vstack([mask[y].T, squares[y].T, values[y].T])
+    counted = mask[y].T.copy()
+    counted[-1] = np.count_nonzero(~gappy)
+    step = max(_PAIRS_PER_STEP // len(donors), 32)
+    for start in range(0, len(probes), step):
+        rows = slice(start, min(start + step, len(probes)))
+        with np.errstate(invalid="ignore"):
+            estimate = left[rows] @ right
+            estimate /= mask[rows] @ counted
+        yield rows, estimate
 
 
-def _shortlist(
-    estimate: np.ndarray, probes: np.ndarray, bounds: np.ndarray, donors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    width = probes.shape[1]
-    within = estimate <= mean_square_limit(bounds, width)[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(within, axis=1) > 4 * k)
-    if crowded.size:
-        likely = np.argpartition(estimate[crowded], k - 1, axis=1)[:, :k]
-        exact = paired_distances(probes[crowded.repeat(k)], donors[likely.ravel()])
-        limit = mean_square_limit(exact.reshape(-1, k).max(axis=1), width)
-        within[crowded] &= estimate[crowded] <= limit[:, None]
-    return np.divmod(np.flatnonzero(within), max(len(donors), 1))
+def _as_single(limit: np.ndarray) -> np.ndarray:
+    """Round a limit up to single precision."""
+    return np.minimum(limit * (1 + 4 * _EPSILON), np.finfo(np.float32).max).astype(np.float32)

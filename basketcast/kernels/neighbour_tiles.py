@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from basketcast.kernels.arrays import to_lists, to_matrix
 from basketcast.kernels.distances import Space, mean_square_limit, nearest_donors
@@ -11,49 +12,54 @@ from basketcast.kernels.regions import RegionTree, regions_within
 def search_home(
     probes: pa.Table, donors: pa.Table, space: Space, k: int, tree: RegionTree, slack: float
 ) -> pa.Table:
-    """Give each probe its `neighbours` in this tile, their `bound` and the `regions` to visit."""
-    points = to_matrix(probes["point"], space.width)
-    bounds = np.full(len(points), np.inf)
-    probe, neighbours = _search(probes, bounds, donors, space, k)
-    counts = np.bincount(probe, minlength=len(points))
-    bounds[counts == k] = neighbours.field("distance").to_numpy()[counts.cumsum()[counts == k] - 1]
+    """Give each probe its `candidates` in this tile, their `bounds` and the `regions` to visit."""
+    points, gaps = to_matrix(probes["point"], space.width), _gaps(probes)
+    bounds = np.full((len(points), space.n_numeric), -1.0)
+    bounds[gaps] = np.inf
+    probe, candidates = _search(probes, bounds, donors, space, k)
+    target, distance = (candidates.field(name).to_numpy() for name in ("target", "distance"))
+    gap = probe * space.n_numeric + target
+    kth = np.arange(len(gap)) - np.searchsorted(gap, gap) == k - 1
+    bounds[probe[kth], target[kth]] = distance[kth]
 
     n_columns = space.n_numeric + space.n_flags
     n_present = n_columns - np.isnan(points).sum(axis=1)
-    limit = mean_square_limit(bounds / slack, n_columns)
+    limit = mean_square_limit(bounds.max(axis=1) / slack, n_columns)
     budget = np.where(n_present > 0, limit, -1) * np.maximum(n_present, 1)
-    visitor, region = regions_within(tree, points, probes["target"].to_numpy() + 1, budget)
+    only_gap = np.where((bounds >= 0).sum(axis=1) == 1, 1 + bounds.argmax(axis=1), -1)
+    visitor, region = regions_within(tree, points, only_gap, budget)
     return (
-        probes.append_column("neighbours", to_lists(probe, neighbours, len(points)))
-        .append_column("bound", pa.array(bounds))
+        probes.append_column("candidates", to_lists(probe, candidates, len(points)))
+        .append_column("bounds", to_lists(gaps[0], pa.array(bounds[gaps]), len(points)))
         .append_column("regions", to_lists(visitor, pa.array(region), len(points)))
     )
 
 
 def search_away(probes: pa.Table, donors: pa.Table, space: Space, k: int) -> pa.Table:
     """List the donors of this tile that beat or tie what each probe found at home."""
-    probe, neighbours = _search(probes, probes["bound"].to_numpy(), donors, space, k)
-    return pa.table({"probe_no": probes["probe_no"].take(probe), "neighbour": neighbours})
+    bounds = np.full((len(probes), space.n_numeric), -1.0)
+    bounds[_gaps(probes)] = pc.list_flatten(probes["bounds"]).to_numpy()
+    probe, candidates = _search(probes, bounds, donors, space, k)
+    return pa.table({"probe_no": probes["probe_no"].take(probe), "candidate": candidates})
+
+
+def _gaps(probes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    targets = probes["targets"].combine_chunks()
+    return pc.list_parent_indices(targets).to_numpy(), targets.flatten().to_numpy()
 
 
 def _search(
     probes: pa.Table, bounds: np.ndarray, donors: pa.Table, space: Space, k: int
 ) -> tuple[np.ndarray, pa.StructArray]:
-    points = space.unpack(to_matrix(probes["point"], space.width))
-    targets = probes["target"].to_numpy()
+    donors = donors.sort_by("donor_id")
+    points, pool = (space.unpack(to_matrix(side["point"], space.width)) for side in (probes, donors))
     own_ids = probes["own_id"].to_numpy() if "own_id" in probes.column_names else None
-    pool = space.unpack(to_matrix(donors["point"], space.width))
     pool_ids = donors["donor_id"].to_numpy()
-
-    found = [(np.empty(0, np.int64), pool_ids[:0], bounds[:0], bounds[:0])]
-    for target in np.unique(targets):
-        asking, able = np.flatnonzero(targets == target), np.flatnonzero(~np.isnan(pool[:, target]))
-        own = None if own_ids is None else own_ids[asking]
-        probe, donor, distance = nearest_donors(
-            points[asking], bounds[asking], own, pool[able], pool_ids[able], k
-        )
-        found.append((asking[probe], pool_ids[able[donor]], distance, pool[able[donor], target]))
-    probe, *fields = map(np.concatenate, zip(*found))
-    order = np.argsort(probe, kind="stable")
-    columns = [field[order] for field in fields]
-    return probe[order], pa.StructArray.from_arrays(columns, ["donor_id", "distance", "donor_value"])
+    probe, target, donor, distance = nearest_donors(points, bounds, own_ids, pool, pool_ids, k)
+    fields = {
+        "target": target.astype(np.int32),
+        "donor_id": pool_ids[donor],
+        "distance": distance,
+        "donor_value": pool[donor, target],
+    }
+    return probe, pa.StructArray.from_arrays(list(fields.values()), list(fields))

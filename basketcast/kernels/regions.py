@@ -87,8 +87,8 @@ def regions_within(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pair each point with every region that may hold a donor for it, ordered by point.
 
-    A donor must have a value on `wanted_axis`, and its squared differences from the point must add
-    up to at most `budget`.
+    A donor must have a value on `wanted_axis`, unless that is -1, and its squared differences from
+    the point must add up to at most `budget`.
     """
     point = np.arange(len(points))
     node = np.zeros(len(points), dtype=np.int64)

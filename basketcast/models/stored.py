@@ -13,7 +13,7 @@ from basketcast.functions.metrics import f1_score, is_labelled, log_loss
 from basketcast.functions.numeric import finite, sigmoid
 from basketcast.models.ensemble import NODES, TreeEnsemble, fetch_nodes
 from basketcast.operators.categories import CategoryEncoder, clean_labels
-from basketcast.operators.columns import stack
+from basketcast.operators.columns import pin_columns, stack
 from basketcast.operators.evaluation import DEFAULT_THRESHOLD, outcome_counts
 from basketcast.operators.features import add_seasonality
 from basketcast.schema import FACTORS, LABEL, MEASURES, SEASONAL
@@ -43,7 +43,7 @@ def with_raw_features(sessions: DataFrame, names: Sequence[str]) -> DataFrame:
     """Clean the factors and add the array `features`. An unknown name gives a missing value."""
     vector = F.array(*map(_raw_feature, names)).cast("array<double>")
     seasonal = add_seasonality(clean_labels(sessions, FACTORS))
-    return seasonal.withColumn("features", vector).drop(*SEASONAL)
+    return pin_columns(seasonal, {"features": vector}).drop(*SEASONAL)
 
 
 def score_sessions(sessions: DataFrame, model: TreeEnsemble) -> DataFrame:

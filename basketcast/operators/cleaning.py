@@ -89,5 +89,7 @@ def fit_cleaning(
     encoded = encoder.transform(seasonal)
     imputer = KnnImputer(columns=numeric, indicators=encoder.indicators, k=k).fit(encoded)
     filled = materialize(imputer.transform(encoded))
-    scaler = RangeScaler(columns=[*numeric, *encoder.indicators], snap=True).fit(filled)
+    # An indicator already runs from 0 to 1, unless its level is the only one of its factor.
+    constant = [f"{name}_{only[0]}" for name, only in encoder["levels"].items() if len(only) == 1]
+    scaler = RangeScaler(columns=[*numeric, *constant], snap=True).fit(filled)
     return CleaningState(labels, seasons, encoder, imputer, scaler), filled

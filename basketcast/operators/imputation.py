@@ -1,6 +1,6 @@
 """Filling numeric gaps with the distance-weighted mean of the most similar rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReader, MLWriter
@@ -64,7 +64,7 @@ def find_donors(
     index = DonorIndex(as_donors(donors, similarity), similarity.space, k, tiling=tiling)
     gappy = pin_columns(rows, {"_gappy": any_missing(similarity.columns)}).where("_gappy")
     gappy = gappy.select("id", *_placement(similarity)).distinct()
-    found = materialize(index.search(_probes(gappy, similarity), slack))
+    found = materialize(index.search(_probes(gappy, range(len(similarity.columns))), slack))
     name = F.lit(list(similarity.columns))[F.col("target")].alias("column_name")
     # Both sides are plain shuffles, so adaptive execution can split a point that many rows share.
     return gappy.join(found, ["group", "point"]).select("id", "group", name, "neighbours")
@@ -107,7 +107,7 @@ def holdout_errors(
     index = DonorIndex(donors, similarity.space, max(neighbour_counts), target, tiling)
     blanked = known.withColumns({"truth": finite(column), column: F.lit(None)})
     probes = blanked.groupBy(F.col("id").alias("own_id"), "truth", *_placement(similarity)).count()
-    found = index.search(probes.withColumn("target", F.lit(target)))
+    found = index.search(probes.withColumn("targets", F.lit([target])))
 
     misses = [
         (weighted_fill(F.slice("neighbours", 1, k)) - F.col("truth")).alias(f"miss_{k}")
@@ -176,8 +176,7 @@ class KnnImputerModel(_KnnParams, Model):
         rows = pin_columns(dataset, {"_gappy": any_missing(wanted)})
         gappy = rows.where("_gappy").withColumn("_point", similarity.point())
         placed = gappy.select(similarity.group().alias("group"), F.col("_point").alias("point"))
-        probes = _probes(placed, similarity)
-        found = self._index.search(probes.where(F.col("target").isin(*positions.values())))
+        found = self._index.search(_probes(placed, positions.values()))
         fill = F.struct("target", weighted_fill(F.col("neighbours")))
         # At most one fill per column and point.
         fills = found.groupBy(F.col("point").alias("_point")).agg(
@@ -219,12 +218,11 @@ def _placement(similarity: Similarity) -> list[Column]:
     return [similarity.group().alias("group"), similarity.point().alias("point")]
 
 
-def _probes(gappy: DataFrame, similarity: Similarity) -> DataFrame:
-    """Make one probe per gap of each different point, so that equal rows are searched for once."""
-    values = F.slice("point", 2, len(similarity.columns))
-    cells = gappy.select("group", "point").distinct()
-    cells = cells.select("*", F.posexplode(values).alias("target", "value"))
-    return cells.where(F.isnan("value")).drop("value")
+def _probes(gappy: DataFrame, positions: Iterable[int]) -> DataFrame:
+    """Ask for donors for the gaps at these positions, once for all rows with an equal point."""
+    wanted = ", ".join(map(str, sorted(positions)))
+    targets = F.expr(f"filter(array({wanted}), position -> isnan(point[1 + position]))")
+    return gappy.select("group", "point").distinct().withColumn("targets", targets)
 
 
 def _array_sum(values: Column) -> Column:

@@ -29,12 +29,12 @@ from basketcast.kernels.neighbour_tiles import search_away, search_home
 from basketcast.kernels.regions import RegionTree, build_regions, locate
 from basketcast.workspace import materialize, parallelism, small_frame
 
-NEIGHBOUR = "struct<donor_id: bigint, distance: double, donor_value: double>"
+CANDIDATE = "struct<target: int, donor_id: bigint, distance: double, donor_value: double>"
 
 # The tree is fitted on this many points per region, and has at most about this many regions.
 SAMPLE_PER_REGION = 48
 MAX_REGIONS = 16_384
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class Similarity:
 class Tiling:
     """Sizes that steer the join's cost and never its result."""
 
-    region_donors: int = 2_048
+    region_donors: int = 4_096
     shard_donors: int = 8_192
     lane_probes: int = 8_192
 
@@ -111,11 +111,12 @@ class DonorIndex:
         self.region_sizes = _region_sizes(self.donors)
 
     def search(self, probes: DataFrame, slack: float = 1.0) -> DataFrame:
-        """Add each probe's `neighbours`: the k nearest donors, ties by lower id, nearest first.
+        """Give each probe a row per `target`, with the k nearest donors as its `neighbours`.
 
-        A probe has a `group`, a `point` and a `target`, the position of the column that its donors
-        must have. A `slack` above 1 visits fewer regions, and the last neighbour is then at most
-        that many times as far as the true k-th nearest.
+        A probe has a `group`, a `point` and `targets`, the rising positions of the columns that it
+        needs donors for. Neighbours are listed nearest first, ties by lower id. A `slack` above 1
+        visits fewer regions, and the last neighbour is then at most that many times as far as the
+        true k-th nearest.
         """
         if slack < 1:
             raise ValueError("slack must be at least 1")
@@ -128,7 +129,9 @@ class DonorIndex:
 
         tiles = self._plan_tiles(placed)
         at_home = tiles.assign(placed).withColumn("shard", _pick("shards", "point"))
-        found = StructType.fromDDL(f"neighbours array<{NEIGHBOUR}>, bound double, regions array<int>")
+        found = StructType.fromDDL(
+            f"candidates array<{CANDIDATE}>, bounds array<double>, regions array<int>"
+        )
         home = materialize(
             tiles.apply(
                 at_home,
@@ -137,10 +140,10 @@ class DonorIndex:
             )
         )
 
-        carried = [name for name in ("group", "point", "target", "own_id") if name in probes.columns]
+        carried = [name for name in ("group", "point", "targets", "own_id") if name in probes.columns]
         visits = home.select(
             "probe_no",
-            "bound",
+            "bounds",
             *carried,
             F.struct("region", "shard").alias("home"),
             F.explode("regions").alias("region"),
@@ -150,12 +153,13 @@ class DonorIndex:
         away = tiles.apply(
             visits.where(F.struct("region", "shard") != F.col("home")).drop("home"),
             lambda left, right: search_away(left, right, space, k),
-            f"probe_no bigint, neighbour {NEIGHBOUR}",
+            f"probe_no bigint, candidate {CANDIDATE}",
         )
 
-        candidates = away.union(home.select("probe_no", F.explode("neighbours")))
-        merged = home.join(_merge_candidates(candidates, k), "probe_no", "left")
-        return merged.select(*probes.columns, F.coalesce("best", "neighbours").alias("neighbours"))
+        best = _merge_candidates(away.union(home.select("probe_no", F.explode("candidates"))), k)
+        gaps = home.select(*probes.columns, "probe_no", F.explode("targets").alias("target"))
+        merged = gaps.join(best, ["probe_no", "target"], "left").drop("probe_no", "targets")
+        return merged.withColumn("neighbours", F.coalesce("neighbours", F.array()))
 
     def _region(self, among_donors: bool) -> Column:
         tree, width = self.tree, self.space.width
@@ -251,8 +255,9 @@ def _lowest_ids(donors: DataFrame, count: int, *keys: str) -> DataFrame:
 
 
 def _merge_candidates(candidates: DataFrame, k: int) -> DataFrame:
-    neighbour = F.col("neighbour")
-    nearest_first = Window.partitionBy("probe_no").orderBy(distance_rank(neighbour), neighbour)
-    ranked = candidates.withColumn("rank", F.row_number().over(nearest_first))
-    in_order = F.sort_array(F.collect_list(F.struct("rank", neighbour)))["neighbour"]
-    return ranked.where(F.col("rank") <= k).groupBy("probe_no").agg(in_order.alias("best"))
+    neighbour, gap = F.struct("donor_id", "distance", "donor_value"), ["probe_no", "target"]
+    nearest_first = Window.partitionBy(gap).orderBy(distance_rank(neighbour), "donor_id", "donor_value")
+    ranked = candidates.select("probe_no", "candidate.*")
+    ranked = ranked.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {k}")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", neighbour.alias("donor"))))["donor"]
+    return ranked.groupBy(gap).agg(in_order.alias("neighbours"))

@@ -4,7 +4,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.functions.numeric import double_sql, finite_sql, snap_sql
+from basketcast.functions.numeric import NEGLIGIBLE, double_sql, finite_sql, quoted
 from basketcast.operators.columns import require_columns
 from basketcast.operators.stage import Stage, param
 from basketcast.schema import MEASURES
@@ -43,5 +43,8 @@ class RangeScalerModel(Stage, Model):
     def _scaled(self, name: str, low: float | None, high: float | None) -> Column:
         if low is None:
             return F.lit(None).cast("double")
-        scaled = f"({finite_sql(name)} - {double_sql(low)}) / {double_sql(high - low or 1)}"
-        return F.expr(snap_sql(scaled) if self["snap"] else scaled)
+        span = high - low or 1
+        offset = f"(double({quoted(name)}) - {double_sql(low)})"
+        snapped = f"when abs({offset}) < {double_sql(NEGLIGIBLE * span)} then 0d" * self["snap"]
+        scaled = f"when abs({offset}) < double('inf') then {offset} / {double_sql(span)}"
+        return F.expr(f"case {snapped} {scaled} end")
