@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.metrics import is_labelled, row_weight
 from basketcast.functions.numeric import double_sql, finite_sql
 from basketcast.models.parameters import BoostingParams
+from basketcast.operators.columns import pin_columns
 from basketcast.operators.folds import count_and_weight
 from basketcast.operators.scaling import RangeScaler
 from basketcast.schema import LABEL
@@ -23,14 +24,13 @@ MISSING_BIN = -1
 
 # Gains this close to the highest, relatively, tie with it. Sums in another order differ by less.
 GAIN_TOLERANCE = 1e-9
-TREES_PER_CHECKPOINT = 5
 
 
 def screen_features(
     sessions: DataFrame, features: Sequence[str], params: BoostingParams = BoostingParams()
 ) -> DataFrame:
     """Find each feature's best single cut between buyers and non-buyers, if it has an allowed one."""
-    rows = _binned(sessions, features).withColumn("node_no", F.lit(1))
+    rows = _in_leaves(_with_gradients(_binned(sessions, features)), {})
     best = _best_cuts(_scored_cuts(rows, features, params), "feature").where("gain is not null")
     return best.selectExpr("feature", "split_bin", "gain", "n_left", "n - n_left as n_right")
 
@@ -44,8 +44,7 @@ def grow_trees(sessions: DataFrame, features: Sequence[str], params: BoostingPar
         raise ValueError("level-wise trees use all rows and all features")
     rows, nodes = _binned(sessions, features), []
     for tree_no in range(params.n_estimators):
-        if tree_no % TREES_PER_CHECKPOINT == 0:
-            rows = materialize(rows)
+        rows = materialize(_with_gradients(rows))
         splits, sums = _grow_tree(rows, features, params)
         leaves = {}
         for node_no, (n_rows, grad, hess) in sums.items():
@@ -54,8 +53,8 @@ def grow_trees(sessions: DataFrame, features: Sequence[str], params: BoostingPar
             else:
                 leaves[node_no] = _leaf_value(grad, hess, params)
                 nodes.append((tree_no, node_no, n_rows, None, None, None, leaves[node_no]))
-        values = {node_no: double_sql(value) for node_no, value in leaves.items()}
-        rows = rows.withColumn("margin", F.expr(f"margin + {_descend(splits, values)}"))
+        values = ", ".join(f"{node_no}, {double_sql(value)}" for node_no, value in leaves.items())
+        rows = _in_leaves(rows, splits).withColumn("margin", F.expr(f"margin + map({values})[node_no]"))
     return small_frame(
         sessions.sparkSession,
         nodes,
@@ -86,7 +85,7 @@ def _grow_tree(
     """Give the chosen cut of each split, and the row count and gradient sums of each node."""
     splits, sums = {}, {1: (0, 0.0, 0.0)}
     for depth in range(max(params.max_depth, 1)):
-        level = rows.withColumn("node_no", F.expr(_descend(splits))).where(f"node_no >= {2**depth}")
+        level = _in_leaves(rows, splits).where(f"node_no >= {2**depth}")
         # One row per open node.
         for cut in _best_cuts(_scored_cuts(level, features, params), "node_no").collect():
             sums[cut.node_no] = (cut.n, cut.g, cut.h)
@@ -99,21 +98,36 @@ def _grow_tree(
     return splits, sums
 
 
-def _descend(splits: dict[int, Row], values: dict[int, str] | None = None, node_no: int = 1) -> str:
-    """State in SQL the number of the leaf that a row reaches, or that leaf's entry in `values`."""
-    if node_no not in splits:
-        return str(node_no) if values is None else values[node_no]
-    left, right = (_descend(splits, values, 2 * node_no + side) for side in (0, 1))
-    return f"if(bins[{splits[node_no].position}] <= {splits[node_no].split_bin}, {left}, {right})"
+def _with_gradients(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "1 / (1 + exp(-margin)) as p").selectExpr(
+        LABEL, "weight", "bins", "margin", f"weight * (p - {LABEL}) as g", "weight * p * (1 - p) as h"
+    )
+
+
+def _in_leaves(rows: DataFrame, splits: dict[int, Row]) -> DataFrame:
+    """Add the `node_no` of the leaf that each row reaches.
+
+    The tree goes in as array constants, not as branches. All trees of one depth then share their
+    generated code, which is compiled only once.
+    """
+    nodes = sorted({1, *[2 * node_no + side for node_no in splits for side in (0, 1)]})
+    index = {node_no: place for place, node_no in enumerate(nodes)}
+    steps = [
+        (n, splits[n].position, splits[n].split_bin, index[2 * n]) if n in splits else (n, 0, N_BINS, i)
+        for n, i in index.items()
+    ]
+    number, position, cut, left = (f"array({', '.join(map(str, part))})[at]" for part in zip(*steps))
+    step = F.expr(f"{left} + int(bins[{position}] > {cut})")
+    rows = rows.withColumn("at", F.lit(0))
+    for _ in range(nodes[-1].bit_length() - 1):
+        rows = rows.withColumn("at", step)
+    return pin_columns(rows, {"node_no": F.expr(number)})
 
 
 def _scored_cuts(rows: DataFrame, features: Sequence[str], params: BoostingParams) -> DataFrame:
     """Give the sums on both sides of a cut at every occupied bin, and its gain if it is allowed."""
-    gradients = rows.selectExpr("*", "1 / (1 + exp(-margin)) as p").selectExpr(
-        "node_no", "bins", f"weight * (p - {LABEL}) as g", "weight * p * (1 - p) as h"
-    )
     histogram = (
-        gradients.selectExpr("node_no", "g", "h", "posexplode(bins) as (position, split_bin)")
+        rows.selectExpr("node_no", "g", "h", "posexplode(bins) as (position, split_bin)")
         .groupBy("node_no", "position", "split_bin")
         .agg(*map(F.expr, ["count(*) as n", "sum(g) as g", "sum(h) as h"]))
     )

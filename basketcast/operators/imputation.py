@@ -63,11 +63,11 @@ def find_donors(
     """List every gap as `id`, `group`, `column_name` and the `neighbours` that would fill it."""
     index = DonorIndex(as_donors(donors, similarity), similarity.space, k, tiling=tiling)
     gappy = pin_columns(rows, {"_gappy": any_missing(similarity.columns)}).where("_gappy")
-    gappy = gappy.select("id", *_placement(similarity)).distinct()
-    found = materialize(index.search(_probes(gappy, range(len(similarity.columns))), slack))
+    gappy = materialize(gappy.select("id", *_placement(similarity)).distinct())
+    found = index.search(_probes(gappy, range(len(similarity.columns))), slack)
     name = F.lit(list(similarity.columns))[F.col("target")].alias("column_name")
-    # Both sides are plain shuffles, so adaptive execution can split a point that many rows share.
-    return gappy.join(found, ["group", "point"]).select("id", "group", name, "neighbours")
+    gaps = join_lookup(gappy, found, ["group", "point"], spread_by="id")
+    return gaps.select("id", "group", name, "neighbours")
 
 
 def gap_fills(
@@ -154,8 +154,8 @@ class KnnImputer(_KnnParams, Estimator):
 class KnnImputerModel(_KnnParams, Model):
     """Fills gaps from its donors, which stay in a DataFrame and are saved as Parquet.
 
-    Present values stay, and fills never feed other fills. `transform` reads its input three times,
-    so give it a scan or a materialised frame.
+    Present values stay, and fills never feed other fills. `transform` reads its input twice, so
+    give it a scan or a materialised frame.
     """
 
     means = param("means", "per column to fill, the value for a gap without a usable donor")
@@ -174,7 +174,8 @@ class KnnImputerModel(_KnnParams, Model):
         positions = {name: list(similarity.columns).index(name) for name in wanted}
 
         rows = pin_columns(dataset, {"_gappy": any_missing(wanted)})
-        gappy = rows.where("_gappy").withColumn("_point", similarity.point())
+        added = {"_point": similarity.point(), "_serial": F.monotonically_increasing_id()}
+        gappy = materialize(rows.where("_gappy").withColumns(added))
         placed = gappy.select(similarity.group().alias("group"), F.col("_point").alias("point"))
         found = self._index.search(_probes(placed, positions.values()))
         fill = F.struct("target", weighted_fill(F.col("neighbours")))
@@ -182,9 +183,8 @@ class KnnImputerModel(_KnnParams, Model):
         fills = found.groupBy(F.col("point").alias("_point")).agg(
             F.map_from_entries(F.collect_list(fill)).alias("_fills")
         )
-        # Complete rows skip the join. Materialising the fills leaves it two plain shuffles, so
-        # adaptive execution can split a point that many rows share.
-        joined = gappy.join(materialize(fills), "_point", "left").unionByName(
+        # Complete rows skip the join.
+        joined = join_lookup(gappy, fills, ["_point"], spread_by="_serial").unionByName(
             rows.where("not _gappy"), allowMissingColumns=True
         )
         filled = {}

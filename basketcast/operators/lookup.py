@@ -1,30 +1,27 @@
 """Joining a skewed table to a lookup table of unknown size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.numeric import total
-from basketcast.workspace import materialize
+from basketcast.workspace import materialize, small_frame
 
+BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
-JOIN_SALTS = 32
 
-
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a frame, as JSON text, and tell whether every executor can hold a copy."""
-    size = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return size <= BROADCAST_BYTES
+# A key is split into parts of this many rows. Only so many keys are split, and each of the others
+# then holds less than that fraction of all rows.
+ROWS_PER_SALT = 200_000
+MAX_HOT_KEYS = 10_000
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str
-) -> DataFrame:
-    """Left-join with every key split `JOIN_SALTS` ways, by a hash of `spread_by`."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(JOIN_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a stored frame, in rows and as JSON text, and tell if every executor can hold it."""
+    size = total(F.octet_length(F.to_json(F.struct("*"))))
+    return lookup.count() <= BROADCAST_ROWS and lookup.agg(size).first()[0] <= BROADCAST_BYTES
 
 
 def join_lookup(
@@ -32,9 +29,27 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join a lookup table without gathering the rows of a hot key in one task.
 
-    The lookup is broadcast if it measures small enough, and joined on salted keys otherwise.
+    The lookup is broadcast if it measures small enough. Otherwise the keys are counted, and each
+    hot one is split by a hash of `spread_by` into as many parts as its size calls for.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    return salted_join(rows, lookup, keys, spread_by)
+
+    key = F.xxhash64(*keys).alias("_key")
+    heaviest = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
+    hot = heaviest.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    parts = [(hashed, math.ceil(n_rows / ROWS_PER_SALT)) for hashed, n_rows in hot]
+    salts = F.broadcast(small_frame(rows.sparkSession, parts, "_key long, _salts int"))
+    rows, lookup = (side.select("*", key).join(salts, "_key", "left") for side in (rows, lookup))
+    joined = salted_join(rows, lookup, keys, spread_by, F.coalesce("_salts", F.lit(1)))
+    return joined.drop("_key", "_salts")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, salts: Column
+) -> DataFrame:
+    """Left-join with each key split `salts` ways, by a hash of `spread_by`. Works on a stream."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

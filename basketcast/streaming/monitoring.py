@@ -20,6 +20,9 @@ from basketcast.workspace import new_folder
 
 LATE_AFTER = "interval 1 hour"
 
+# If the known levels are too many to broadcast, each is joined in this many parts.
+LEVEL_SALTS = 32
+
 
 def start_duplicate_audit(
     feed: DataFrame, folder: Folder, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -157,6 +160,6 @@ def _flag_unseen(cleaned: DataFrame, known: DataFrame) -> DataFrame:
         if small:
             cleaned = cleaned.join(F.broadcast(levels), name, "left")
         else:
-            cleaned = salted_join(cleaned, levels, [name], spread_by="feed_id")
+            cleaned = salted_join(cleaned, levels, [name], "feed_id", F.lit(LEVEL_SALTS))
         unseen |= F.expr(f"{name} is not null and known_{name} is null")
     return cleaned.withColumn("unseen", unseen)

@@ -69,6 +69,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, hot, monkeypatch, plan
     names = spark.range(60).selectExpr("id as key", "concat('key ', id) as name")
     broadcast = lookup.join_lookup(hot, names, ["key"], "id")
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 20)
     salted = lookup.join_lookup(hot, names, ["key"], "id")
     assert "_salt" in plan_of(salted) and "_salt" not in plan_of(broadcast)
     assert sorted(salted.collect()) == sorted(broadcast.collect())
