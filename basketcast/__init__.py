@@ -1,3 +1 @@
 """Turn raw shopping sessions into a purchase model, a target list and its return, on Spark."""
-
-__version__ = "0.1.0"

@@ -11,18 +11,24 @@ from basketcast.session import build_session
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run or resume the job, and print its report."""
     defaults = RunSettings()
-    parser = argparse.ArgumentParser(prog="basketcast", description=target_buyers.__doc__.split("\n")[0])
+    parser = argparse.ArgumentParser("basketcast", description="From raw sessions to targets.")
     parser.add_argument("--train", required=True, help="labelled sessions, as Parquet or CSV")
     parser.add_argument("--test", required=True, help="sessions to predict, as Parquet or CSV")
-    parser.add_argument("--output", required=True, help="folder for all results; reuse it to resume")
+    parser.add_argument(
+        "--output", required=True, help="folder for all results; reuse it to resume"
+    )
     parser.add_argument("--trials", type=int, default=defaults.n_trials, help="search trials")
-    parser.add_argument("--list-size", type=int, default=defaults.list_size, help="sessions to target")
+    parser.add_argument(
+        "--list-size", type=int, default=defaults.list_size, help="sessions to target"
+    )
     parser.add_argument("--budget", type=float, default=defaults.budget, help="budget in euros")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("basketcast").setLevel(logging.INFO)
-    settings = RunSettings(n_trials=options.trials, list_size=options.list_size, budget=options.budget)
+    settings = RunSettings(
+        n_trials=options.trials, list_size=options.list_size, budget=options.budget
+    )
     spark = build_session()
     target_buyers(spark, options.train, options.test, options.output, settings)
     for name, value in read_report(spark, options.output).asDict().items():

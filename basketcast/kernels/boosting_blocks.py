@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from basketcast.kernels.arrays import to_matrix
-from basketcast.kernels.splits import Cells, find_leaves, grow_shape, occupied_cells
+from basketcast.kernels.splits import find_leaves, grow_shape, occupied_cells
 
 # What a block adds up for a fit whose quality is asked for.
 TALLIES = ("tp", "fp", "fn", "tn", "train_loss", "train_weight", "valid_loss", "valid_weight")
@@ -151,8 +151,8 @@ class _Block:
         rows = slice(len(margin))
         draws = self.draws(len(self.labels), fit["seed"], tree_no, 1 + self.number)
         weight = self.weights(fit["pos_weight"])[rows] * (draws[rows] < fit["subsample"])
-        probability = 0.5 + 0.5 * np.tanh(0.5 * margin)
-        return weight * (probability - self.labels[rows]), weight * (probability * (1 - probability))
+        p = 0.5 + 0.5 * np.tanh(0.5 * margin)
+        return weight * (p - self.labels[rows]), weight * (p * (1 - p))
 
     def tally(self, margin: np.ndarray, fit: dict, n_train: int) -> list[float]:
         labels, weight = self.labels[: len(margin)], self.weights(fit["pos_weight"])[: len(margin)]

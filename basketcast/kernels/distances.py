@@ -129,5 +129,5 @@ def _estimates(probes: np.ndarray, donors: np.ndarray) -> Iterator[tuple[slice,
 
 
 def _as_single(limit: np.ndarray) -> np.ndarray:
-    """Round a limit up to single precision."""
+    """Give a limit in single precision, erring upwards."""
     return np.minimum(limit * (1 + 4 * _EPSILON), np.finfo(np.float32).max).astype(np.float32)

@@ -24,9 +24,8 @@ def staged_margins(forest: Forest, features: np.ndarray, stages: list[int]) -> n
     n_rows, width = features.shape
     # Each feature is laid out twice, with gaps as +inf and as -inf, so that a node picks the
     # side for missing values by the copy it reads.
-    by_feature = features.T
-    cells = np.concatenate([np.where(np.isnan(by_feature), gap, by_feature) for gap in (np.inf, -np.inf)])
-    cells = np.ascontiguousarray(cells).ravel()
+    by_feature = features.T.ravel()
+    cells = np.concatenate([np.fmin(by_feature, np.inf), np.fmax(by_feature, -np.inf)])
     start = (forest.column + forest.missing_left * width) * n_rows
 
     rows, margin = np.arange(n_rows), np.zeros(n_rows)

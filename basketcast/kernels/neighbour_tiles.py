@@ -52,7 +52,9 @@ def _search(
     probes: pa.Table, bounds: np.ndarray, donors: pa.Table, space: Space, k: int
 ) -> tuple[np.ndarray, pa.StructArray]:
     donors = donors.sort_by("donor_id")
-    points, pool = (space.unpack(to_matrix(side["point"], space.width)) for side in (probes, donors))
+    points, pool = (
+        space.unpack(to_matrix(side["point"], space.width)) for side in (probes, donors)
+    )
     own_ids = probes["own_id"].to_numpy() if "own_id" in probes.column_names else None
     pool_ids = donors["donor_id"].to_numpy()
     probe, target, donor, distance = nearest_donors(points, bounds, own_ids, pool, pool_ids, k)

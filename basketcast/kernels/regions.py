@@ -11,7 +11,7 @@ import numpy as np
 
 GROUP_AXIS = 0
 LEAF = -1
-BELOW, ABOVE, GAP = 0, 1, 2
+GAP_CHILD = 2
 
 
 class RegionTree(NamedTuple):
@@ -75,7 +75,7 @@ def locate(tree: RegionTree, points: np.ndarray, coins: np.ndarray | None = None
     while (moving := np.flatnonzero(tree.axis[node] != LEAF)).size:
         at = node[moving]
         values = points[moving, tree.axis[at]]
-        gap_side = GAP if coins is None else (coins[moving] >> depth % 63) & 1
+        gap_side = GAP_CHILD if coins is None else (coins[moving] >> depth % 63) & 1
         side = np.where(np.isnan(values), gap_side, values >= tree.cut[at])
         node[moving] = tree.first_child[at] + side
         depth += 1
@@ -113,7 +113,8 @@ def regions_within(
             ]
         )
         side, parent = np.nonzero(allowed & ~(cost > budget[point]))
-        point, node, spent = point[parent], tree.first_child[node[parent]] + side, cost[side, parent]
+        point, spent = point[parent], cost[side, parent]
+        node = tree.first_child[node[parent]] + side
     point, region = map(np.concatenate, zip(*found))
     order = np.argsort(point, kind="stable")
     return point[order], region[order].astype(np.int32)

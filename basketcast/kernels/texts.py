@@ -73,4 +73,5 @@ def _lcs_lengths(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         hits = unmatched & as_bits(first == characters[:, None])
         unmatched = ((unmatched + hits) | (unmatched ^ hits)) & in_text
     matched = np.frombuffer((in_text ^ unmatched).to_bytes(first.size // 8 + 1, "little"), np.uint8)
-    return np.unpackbits(matched, count=first.size, bitorder="little").reshape(first.shape).sum(axis=1)
+    bits = np.unpackbits(matched, count=first.size, bitorder="little")
+    return bits.reshape(first.shape).sum(axis=1)

@@ -115,6 +115,13 @@ class Quality(NamedTuple):
     train_loss: float
     valid_loss: float
 
+    @classmethod
+    def from_tally(cls, n_trees: int, tally: np.ndarray) -> "Quality":
+        """Read the `TALLIES` that the blocks have added up."""
+        *outcomes, train_loss, train_weight, valid_loss, valid_weight = tally.tolist()
+        losses = train_loss / (train_weight or math.nan), valid_loss / (valid_weight or math.nan)
+        return cls(n_trees, *map(int, outcomes), *losses)
+
     @property
     def n_valid(self) -> int:
         """Number of validation rows."""
@@ -172,7 +179,7 @@ def bin_rows(
         position,
         "features",
         F.col(LABEL).alias("label"),
-        (F.col("base_margin") if "base_margin" in rows.columns else F.lit(0.0)).alias("base_margin"),
+        "base_margin" if "base_margin" in rows.columns else F.lit(0.0).alias("base_margin"),
     )
     groups = dealt.repartitionById(n_tasks, "block").groupBy("block")
     blocks = groups.applyInArrow(lambda block: pack_block(block, cuts), from_arrow_schema(BLOCK))
@@ -292,9 +299,7 @@ class _Progress:
             tree = np.column_stack([self.shape, np.full(end - start, work.number - 1), *verdicts])
             self.trees.append(tree[settled.kept[start:end]])
         if work.tallied[slot]:
-            *outcomes, train_loss, train_weight, valid_loss, valid_weight = tally.tolist()
-            losses = train_loss / (train_weight or math.nan), valid_loss / (valid_weight or math.nan)
-            self.history.append(Quality(work.number - 1, *map(int, outcomes), *losses))
+            self.history.append(Quality.from_tally(work.number - 1, tally))
         self.slot, self.step_start, self.shape = slot, start, proposal
 
     @property

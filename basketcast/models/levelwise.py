@@ -7,7 +7,7 @@ per level, so it suits feature screening and small models that must be exactly r
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.metrics import is_labelled, row_weight
@@ -29,7 +29,7 @@ GAIN_TOLERANCE = 1e-9
 def screen_features(
     sessions: DataFrame, features: Sequence[str], params: BoostingParams = BoostingParams()
 ) -> DataFrame:
-    """Find each feature's best single cut between buyers and non-buyers, if it has an allowed one."""
+    """Find each feature's best single cut between buyers and non-buyers, if one is allowed."""
     rows = _in_leaves(_with_gradients(_binned(sessions, features)), {})
     best = _best_cuts(_scored_cuts(rows, features, params), "feature").where("gain is not null")
     return best.selectExpr("feature", "split_bin", "gain", "n_left", "n - n_left as n_right")
@@ -54,7 +54,8 @@ def grow_trees(sessions: DataFrame, features: Sequence[str], params: BoostingPar
                 leaves[node_no] = _leaf_value(grad, hess, params)
                 nodes.append((tree_no, node_no, n_rows, None, None, None, leaves[node_no]))
         values = ", ".join(f"{node_no}, {double_sql(value)}" for node_no, value in leaves.items())
-        rows = _in_leaves(rows, splits).withColumn("margin", F.expr(f"margin + map({values})[node_no]"))
+        moved = F.expr(f"margin + map({values})[node_no]")
+        rows = _in_leaves(rows, splits).withColumn("margin", moved)
     return small_frame(
         sessions.sparkSession,
         nodes,
@@ -100,7 +101,12 @@ def _grow_tree(
 
 def _with_gradients(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "1 / (1 + exp(-margin)) as p").selectExpr(
-        LABEL, "weight", "bins", "margin", f"weight * (p - {LABEL}) as g", "weight * p * (1 - p) as h"
+        LABEL,
+        "weight",
+        "bins",
+        "margin",
+        f"weight * (p - {LABEL}) as g",
+        "weight * p * (1 - p) as h",
     )
 
 
@@ -112,11 +118,12 @@ def _in_leaves(rows: DataFrame, splits: dict[int, Row]) -> DataFrame:
     """
     nodes = sorted({1, *[2 * node_no + side for node_no in splits for side in (0, 1)]})
     index = {node_no: place for place, node_no in enumerate(nodes)}
-    steps = [
-        (n, splits[n].position, splits[n].split_bin, index[2 * n]) if n in splits else (n, 0, N_BINS, i)
-        for n, i in index.items()
-    ]
-    number, position, cut, left = (f"array({', '.join(map(str, part))})[at]" for part in zip(*steps))
+    # No bin exceeds a leaf's cut, and its left child is the leaf itself.
+    steps = {node_no: (0, N_BINS, place) for node_no, place in index.items()}
+    steps |= {n: (cut.position, cut.split_bin, index[2 * n]) for n, cut in splits.items()}
+    number, position, cut, left = (
+        f"array({', '.join(map(str, part))})[at]" for part in (nodes, *zip(*steps.values()))
+    )
     step = F.expr(f"{left} + int(bins[{position}] > {cut})")
     rows = rows.withColumn("at", F.lit(0))
     for _ in range(nodes[-1].bit_length() - 1):
@@ -132,16 +139,13 @@ def _scored_cuts(rows: DataFrame, features: Sequence[str], params: BoostingParam
         .agg(*map(F.expr, ["count(*) as n", "sum(g) as g", "sum(h) as h"]))
     )
     # A node has at most one row per feature and bin from here on.
-    bins = "partition by node_no, position order by split_bin rows between"
-    frames = {
-        "": "unbounded preceding and unbounded following",
-        "_left": "unbounded preceding and current row",
-    }
+    up_to = "partition by node_no, position order by split_bin rows between unbounded preceding and"
     sides = histogram.repartition("node_no").selectExpr(
         "node_no",
         "position",
         "split_bin",
-        *[f"sum({x}) over ({bins} {span}) as {x}{side}" for side, span in frames.items() for x in "ngh"],
+        *[f"sum({name}) over ({up_to} unbounded following) as {name}" for name in ("n", "g", "h")],
+        *[f"sum({name}) over ({up_to} current row) as {name}_left" for name in ("n", "g", "h")],
     )
 
     def score(side: str) -> str:

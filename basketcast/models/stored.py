@@ -36,7 +36,8 @@ def newest_model(nodes: DataFrame) -> tuple[int, TreeEnsemble]:
 
 def raw_feature_names(sessions: DataFrame) -> list[str]:
     """Name the measures, the seasonal features and an indicator per level in these sessions."""
-    return [*MEASURES, *SEASONAL, *CategoryEncoder().fit(clean_labels(sessions, FACTORS)).indicators]
+    encoder = CategoryEncoder().fit(clean_labels(sessions, FACTORS))
+    return [*MEASURES, *SEASONAL, *encoder.indicators]
 
 
 def with_raw_features(sessions: DataFrame, names: Sequence[str]) -> DataFrame:

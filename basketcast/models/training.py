@@ -43,7 +43,9 @@ class TrainingSet:
         cls, cleaned: DataFrame, features: Sequence[str], n_folds: int = N_FOLDS
     ) -> "TrainingSet":
         """Build the set from the sessions that `clean_for_training` returns."""
-        vectors = cleaned.select("id", RECORDED_DAY, LABEL, feature_array(features).alias("features"))
+        vectors = cleaned.select(
+            "id", RECORDED_DAY, LABEL, feature_array(features).alias("features")
+        )
         return cls.of_ordered(in_time_order(vectors, [RECORDED_DAY, "id"]), features, n_folds)
 
     @classmethod
@@ -72,7 +74,9 @@ class TrainingSet:
         """Describe a class-weighted fit on one fold, with further `Fit` options. -1 is the last."""
         return Fit(params, self.pos_weight, *self.folds.bounds[fold], **options)
 
-    def on_each_fold(self, params: BoostingParams, features: Sequence[str] | None = None) -> list[Fit]:
+    def on_each_fold(
+        self, params: BoostingParams, features: Sequence[str] | None = None
+    ) -> list[Fit]:
         """Describe a cross-validation, which keeps scores and no trees."""
         return [
             self.on_fold(fold, params, features=features, keep_model=False)
@@ -144,7 +148,8 @@ class PurchaseModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PurchaseModel":
         """Read what `save` stored in this folder."""
-        return cls(TreeEnsemble.load(spark, folder), *read_table(spark, folder, "model_card").first())
+        card = read_table(spark, folder, "model_card").first()
+        return cls(TreeEnsemble.load(spark, folder), *card)
 
 
 def fit_final(

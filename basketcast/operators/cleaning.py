@@ -12,6 +12,7 @@ from basketcast.operators.features import SeasonalFeatures
 from basketcast.operators.imputation import NEIGHBOURS, KnnImputer, KnnImputerModel
 from basketcast.operators.scaling import RangeScaler, RangeScalerModel
 from basketcast.schema import KEYS, LABEL, SEASONAL
+from basketcast.sources.files import Folder
 from basketcast.workspace import materialize
 
 
@@ -62,7 +63,9 @@ class CleaningState:
 
     def save(self, folder: str) -> None:
         """Store the modes, levels, donors and ranges as `<folder>/cleaning_state`."""
-        self.as_model().write().overwrite().save(f"{folder}/cleaning_state")
+        spark = self.imputer.donors.sparkSession
+        path = (Folder(spark, folder) / "cleaning_state").own()
+        self.as_model().write().session(spark).overwrite().save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CleaningState":

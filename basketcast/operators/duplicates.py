@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.numeric import quoted, total
 from basketcast.operators.columns import names_where, null_non_finite
+from basketcast.operators.lookup import join_lookup
 
 
 def count_duplicates(frame: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -30,17 +31,17 @@ def key_conflicts(sources: Mapping[str, DataFrame], key: str = "id") -> DataFram
     tagged = [frame.withColumn("_source", F.lit(name)) for name, frame in sources.items()]
     pooled = null_non_finite(reduce(DataFrame.unionByName, tagged))
     columns = sorted(set(pooled.columns) - {key, "_source"})
-    counts = [f"{name}_rows" for name in sources]
-    versions = pooled.groupBy(key, *columns).agg(
-        *[F.count_if(F.col("_source") == name).alias(f"{name}_rows") for name in sources]
+    counts = [F.count_if(F.col("_source") == name).alias(f"{name}_rows") for name in sources]
+    # The keys alone tell which rows are worth comparing.
+    repeated = pooled.groupBy(key).agg(*counts, (F.count("*") > 1).alias("_repeats")).where(
+        "_repeats"
     )
+    rows = join_lookup(pooled, repeated, [key], spread_by=F.monotonically_increasing_id())
+    versions = rows.where("_repeats").drop("_source").distinct()
     differs = {
         name: F.expr(f"min({x}) < max({x}) or count({x}) between 1 and count(*) - 1")
         for name, x in zip(columns, map(quoted, columns))
     }
-    per_key = versions.groupBy(key).agg(
-        *[F.sum(name).alias(name) for name in counts],
-        F.count("*").alias("n_versions"),
-        names_where(differs).alias("differing_columns"),
+    return versions.groupBy(key, *[f"{name}_rows" for name in sources]).agg(
+        F.count("*").alias("n_versions"), names_where(differs).alias("differing_columns")
     )
-    return per_key.where(sum(map(F.col, counts)) > 1)

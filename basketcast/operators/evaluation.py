@@ -89,7 +89,8 @@ def best_of_sweep(f1: Column, grid: Grid = Grid()) -> tuple[Column, Column]:
     Ties go to the lowest threshold. If no F1 is above 0, the default threshold stays.
     """
     step = F.max_by("step", F.when(f1 > 0, F.struct(f1, -F.col("step"))))
-    return F.coalesce(step / grid.scale, F.lit(DEFAULT_THRESHOLD)), F.coalesce(F.max(f1), F.lit(0.0))
+    threshold = F.coalesce(step / grid.scale, F.lit(DEFAULT_THRESHOLD))
+    return threshold, F.coalesce(F.max(f1), F.lit(0.0))
 
 
 def tune_threshold(scored: DataFrame, keys: Sequence[str] = (), grid: Grid = Grid()) -> DataFrame:

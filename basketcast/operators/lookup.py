@@ -32,7 +32,8 @@ def join_lookup(
     The lookup is broadcast if it measures small enough. Otherwise the keys are counted, and each
     hot one is split by a hash of `spread_by` into as many parts as its size calls for.
     """
-    lookup = materialize(lookup)
+    # Fresh column identities keep a lookup that derives from `rows` from looking like a self-join.
+    lookup = materialize(lookup.toDF(*lookup.columns))
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), "left")
 

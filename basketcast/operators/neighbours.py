@@ -140,7 +140,9 @@ class DonorIndex:
             )
         )
 
-        carried = [name for name in ("group", "point", "targets", "own_id") if name in probes.columns]
+        carried = [
+            name for name in ("group", "point", "targets", "own_id") if name in probes.columns
+        ]
         visits = home.select(
             "probe_no",
             "bounds",
@@ -256,7 +258,8 @@ def _lowest_ids(donors: DataFrame, count: int, *keys: str) -> DataFrame:
 
 def _merge_candidates(candidates: DataFrame, k: int) -> DataFrame:
     neighbour, gap = F.struct("donor_id", "distance", "donor_value"), ["probe_no", "target"]
-    nearest_first = Window.partitionBy(gap).orderBy(distance_rank(neighbour), "donor_id", "donor_value")
+    order = [distance_rank(neighbour), "donor_id", "donor_value"]
+    nearest_first = Window.partitionBy(gap).orderBy(order)
     ranked = candidates.select("probe_no", "candidate.*")
     ranked = ranked.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {k}")
     in_order = F.sort_array(F.collect_list(F.struct("rank", neighbour.alias("donor"))))["donor"]

@@ -1,6 +1,8 @@
 """Checks and profiles of raw sessions, to run before anything is fitted on them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +11,7 @@ from basketcast.functions.calendar import in_campaign
 from basketcast.functions.numeric import as_column, finite, total
 from basketcast.functions.text import SPELLING_RULES, canonical, normalized
 from basketcast.operators.categories import clean_labels, level_counts, stack_levels
-from basketcast.operators.columns import (
-    columns_of_kind,
-    names_where,
-    null_non_finite,
-    pin_columns,
-    stack,
-)
+from basketcast.operators.columns import columns_of_kind, names_where, null_non_finite, stack
 from basketcast.operators.scaling import RangeScaler
 from basketcast.schema import FACTORS, KNOWN_LEVELS, MEASURES, VALUE_RANGES
 from basketcast.sources.tables import stack_datasets
@@ -38,10 +34,12 @@ def validity(sessions: DataFrame) -> dict[str, Column]:
     return {name: checks[name] for name in sessions.columns if name in checks}
 
 
-def flag_violations(sessions: DataFrame) -> DataFrame:
-    """Add `failing_columns`, the names of the columns whose value is not allowed."""
-    failing = names_where({name: ~valid for name, valid in validity(sessions).items()})
-    return pin_columns(sessions, {"failing_columns": failing})
+def split_violations(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the rows without a violation unchanged, and the others with their `failing_columns`."""
+    fails = {name: valid.eqNullSafe(False) for name, valid in validity(sessions).items()}
+    offends = reduce(or_, fails.values())
+    offenders = sessions.where(offends).withColumn("failing_columns", names_where(fails))
+    return sessions.where(~offends), offenders
 
 
 def count_violations(sessions: DataFrame) -> DataFrame:
@@ -129,7 +127,9 @@ def audit_spellings(sessions: DataFrame) -> DataFrame:
     """
     spellings = level_counts(sessions, list(KNOWN_LEVELS)).dropna()
     factor, label, cleaned = F.col("factor"), F.col("label"), F.col("cleaned_value")
-    mapped = [F.when(factor == name, canonical(label, rules)) for name, rules in SPELLING_RULES.items()]
+    mapped = [
+        F.when(factor == name, canonical(label, rules)) for name, rules in SPELLING_RULES.items()
+    ]
     known = [F.when(factor == name, cleaned.isin(*levels)) for name, levels in KNOWN_LEVELS.items()]
     return (
         spellings.withColumn("label", normalized(F.col("level_value")))

@@ -41,7 +41,8 @@ scaled AS (
     FROM {scaled_rows("complete", "complete WHERE dataset = 'train'", _NUMERIC)}, known),
 cleaned AS (
     SELECT *,
-           [list_contains(own, x)::DOUBLE - list_contains(constant, x)::INT FOR x IN names] AS flags,
+           [list_contains(own, x)::DOUBLE - list_contains(constant, x)::INT FOR x IN names]
+               AS flags,
            list_sort([x FOR x IN names IF list_contains(own, x) AND NOT list_contains(constant, x)])
                AS indicators
     FROM scaled)

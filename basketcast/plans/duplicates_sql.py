@@ -3,6 +3,8 @@
 from basketcast.plans.shared_sql import COLUMNS, each, finite_rows
 from basketcast.schema import SESSION_COLUMNS, SESSION_SCHEMA
 
+_COMPARED = {"train_sessions": "*", "test_sessions": "*", "session_feed": COLUMNS}
+
 DUPLICATE_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS n_rows,
@@ -10,7 +12,7 @@ DUPLICATE_COUNTS = " UNION ALL ".join(
                AS duplicate_rows,
            count(*) - count(DISTINCT id) AS duplicate_ids
     FROM {table}"""
-    for table, columns in {"train_sessions": "*", "test_sessions": "*", "session_feed": COLUMNS}.items()
+    for table, columns in _COMPARED.items()
 )
 
 _DIFFERS = "if(count(DISTINCT [@]) > 1, ['@'], [])"

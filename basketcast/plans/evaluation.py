@@ -31,7 +31,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give precision, recall and F1 at each threshold: overall, in campaigns and outside them."""
     flag = F.col("campaign_period")
     steps = evaluation.sweep(scored_train(spark, data_dir, "campaign_period"), ["campaign_period"])
-    segments = evaluation.by_segment(steps, {"all": F.lit(True), "campaign": flag, "regular": ~flag})
+    segments = evaluation.by_segment(
+        steps, {"all": F.lit(True), "campaign": flag, "regular": ~flag}
+    )
     return segments.select(
         "segment",
         F.col("step").alias("threshold_pct"),

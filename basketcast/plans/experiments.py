@@ -9,7 +9,9 @@ from basketcast.sources.tables import read_table
 from basketcast.workspace import materialize, new_folder
 
 
-def trial_history_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trial_history_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Summarise the fold scores of every logged trial, and export them as `trial_history`."""
     log = read_table(spark, data_dir, "search_trials").dropDuplicates(["trial_id"])
     columns = ["trial_id", "study_id", *TUNED_PARAMETERS, "is_complete", "f1_mean", "f1_std"]
@@ -24,7 +26,9 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.best_trials(read_table(spark, data_dir, "search_trials"))
 
 
-def subset_scores_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def subset_scores_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rank the complete subset tests of each run, and export them best first as `subset_scores`."""
     ranked = trials.rank_subsets(read_table(spark, data_dir, "subset_trials"))
     output = output or new_folder(spark, "subset_scores_export")

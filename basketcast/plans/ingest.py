@@ -28,7 +28,9 @@ def load_csv_folder(spark: SparkSession, files: str, output: str) -> DataFrame:
     A file whose header has no label column holds test sessions. A rerun leaves the same tables.
     """
     parsed = session_csv.parse_lines(session_csv.read_lines(spark, files))
-    parsed = materialize(parsed.withColumn("labelled", F.array_contains("names", LABEL)).drop("names"))
+    parsed = materialize(
+        parsed.withColumn("labelled", F.array_contains("names", LABEL)).drop("names")
+    )
     loaded = parsed.where("status = 'loaded'")
     columns = ["file_name", *SESSION_COLUMNS]
     train, test = (loaded.where(side).select(columns) for side in ("labelled", "not labelled"))
@@ -39,15 +41,17 @@ def load_csv_folder(spark: SparkSession, files: str, output: str) -> DataFrame:
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the lines that cannot be loaded, each with its place and reason, for the sender."""
+    """Quarantine the lines that cannot be loaded, with their place and reason, for the sender."""
     lines = session_csv.table_lines(read_spread(spark, data_dir, "session_csv_lines"))
     rejected = session_csv.parse_lines(lines).where("status = 'rejected'")
-    report = rejected.select("line_id", "file_name", "line_no", "reason", "column_name", "line_text")
+    report = rejected.select(
+        "line_id", "file_name", "line_no", "reason", "column_name", "line_text"
+    )
     return write_table(report, output or new_folder(spark, "csv_rejected_lines"), "rejected_lines")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each file's column types from all its values, to spot files that stray from the rest."""
+    """Infer each file's column types from all its values, to spot files that stray."""
     lines = read_spread(spark, data_dir, "session_csv_lines")
     return session_csv.infer_types(session_csv.table_lines(lines))
 

@@ -10,7 +10,8 @@ _IS_BOOLEAN = "lower(text) IN ('true', 'false')"
 _TYPES = {field.name: field.dataType.simpleString() for field in SESSION_SCHEMA}
 _TYPE_ROWS = ", ".join(f"('{name}', '{kind}')" for name, kind in _TYPES.items())
 _PIVOT = ", ".join(
-    f"any_value(as_{kind}) FILTER (column_name = '{name}') AS {name}" for name, kind in _TYPES.items()
+    f"any_value(as_{kind}) FILTER (column_name = '{name}') AS {name}"
+    for name, kind in _TYPES.items()
 )
 
 PARSED_LINES = f"""

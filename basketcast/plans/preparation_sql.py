@@ -34,7 +34,8 @@ FROM {levels_of("filled")} WHERE level_value IS NOT NULL GROUP BY factor, level_
 """
 
 ENCODED = f"""
-WITH known AS (SELECT coalesce(list(feature ORDER BY indicator_no), []) AS names FROM ({VOCABULARY})),
+WITH known AS (
+    SELECT coalesce(list(feature ORDER BY indicator_no), []) AS names FROM ({VOCABULARY})),
 held AS (SELECT dataset, id, [{each("'@_' || @", FACTORS)}] AS own FROM {_FILLED})
 SELECT dataset, id, [list_contains(own, name)::INT FOR name IN names] AS indicators,
        len([name FOR name IN own IF NOT list_contains(names, name)])::INT AS n_unseen

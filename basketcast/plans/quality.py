@@ -1,7 +1,6 @@
 """What is wrong with the raw sessions: ranges, gaps, spellings and drift between tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketcast.operators import quality
 from basketcast.sources.tables import (
@@ -24,9 +23,9 @@ def validate_sessions(spark: SparkSession, data_dir: str, output: str | None = N
     counts = []
     for dataset in ("train", "test"):
         sessions = read_table(spark, data_dir, f"{dataset}_sessions")
-        flagged, fails = quality.flag_violations(sessions), F.size("failing_columns") > 0
-        write_table(flagged.where(fails), output, f"{dataset}_quarantine")
-        write_table(flagged.where(~fails).select(sessions.columns), output, f"{dataset}_checked")
+        checked, offenders = quality.split_violations(sessions)
+        write_table(offenders, output, f"{dataset}_quarantine")
+        write_table(checked, output, f"{dataset}_checked")
         counts.append(quality.count_violations(sessions))
     return stack_datasets(*counts)
 

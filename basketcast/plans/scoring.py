@@ -79,7 +79,9 @@ def stored_model_campaigns(
 
     on_newest = F.max("model_id").over(Window.partitionBy("id")) == max(models)
     marked = lists.withColumn("shared", on_newest).groupBy("model_id")
-    return targeting.report(marked, budget, shared_with_newest=F.count_if("shared"))
+    reports = targeting.report(marked, budget, shared_with_newest=F.count_if("shared"))
+    every_model = small_frame(spark, zip(models), "model_id bigint")
+    return every_model.join(reports, "model_id", "left").fillna(0)
 
 
 def continue_stored_model(

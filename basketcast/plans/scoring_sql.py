@@ -14,7 +14,7 @@ _VALUE = f"""(CASE {each("WHEN feature = '@' THEN s.@::DOUBLE", [*MEASURES, *SEA
 
 
 def scoring(table: str, models: str = f"model_id = {NEWEST}") -> str:
-    """A WITH clause that defines `sessions`, their `leaves` per tree and their `scores` per model."""
+    """A WITH clause for `sessions`, their `leaves` per tree and their `scores` per model."""
     return f"""
 WITH RECURSIVE sessions AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, * FROM {seasonal_rows(table)}),

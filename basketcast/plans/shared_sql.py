@@ -116,4 +116,4 @@ SCORED_TRAIN = f"""(
     JOIN (SELECT DISTINCT * FROM train_scores WHERE isfinite(purchase_proba)) USING (id)
     WHERE purchase IN (0, 1))"""
 
-THRESHOLDS = "(SELECT step::INT AS step, step::DOUBLE / 100 AS threshold FROM range(30, 70) t(step))"
+THRESHOLDS = "(SELECT k::INT AS step, k::DOUBLE / 100 AS threshold FROM range(30, 70) t(k))"

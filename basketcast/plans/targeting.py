@@ -35,7 +35,9 @@ def target_list_export(
 ) -> DataFrame:
     """Export the most valuable sessions with all their columns as `target_list`, best first."""
     valued = null_non_finite(_valued(spark, data_dir))
-    targets = materialize(targeting.target_list(valued, size).select("target_rank", *valued.columns))
+    targets = materialize(
+        targeting.target_list(valued, size).select("target_rank", *valued.columns)
+    )
     exports.write_target_list(targets, output or new_folder(spark, "target_list_export"))
     return targets
 
@@ -43,7 +45,8 @@ def target_list_export(
 def submission_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label the test scores by the threshold tuned on train, and export both prediction files."""
     scored = _valued(spark, data_dir).select("id", "purchase_proba")
-    labelled = materialize(with_prediction(scored, best_threshold(spark, data_dir).first().threshold))
+    threshold = best_threshold(spark, data_dir).first().threshold
+    labelled = materialize(with_prediction(scored, threshold))
     exports.write_submission(labelled, output or new_folder(spark, "submission_export"))
     return labelled.selectExpr(
         "id", "purchase_proba as purchase_probability", "purchase_prediction", "threshold"
@@ -60,11 +63,13 @@ def expected_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputed_campaign_report(
     spark: SparkSession, data_dir: str, size: int = LIST_SIZE, budget: float = BUDGET
 ) -> DataFrame:
-    """Report the campaign after filling prices and discounts, so sessions with gaps can be in it."""
+    """Report the campaign after filling prices and discounts, so that gaps exclude nobody."""
     priced_by = ["price", "discount"]
     imputer = KnnImputer(targets=priced_by).fit(read_table(spark, data_dir, "train_sessions"))
     test = read_table(spark, data_dir, "test_sessions")
-    filled = imputer.transform(test.select("id", *MEASURES, any_missing(priced_by).alias("imputed")))
+    filled = imputer.transform(
+        test.select("id", *MEASURES, any_missing(priced_by).alias("imputed"))
+    )
     scored = targeting.join_predictions(filled, read_table(spark, data_dir, "test_scores"))
     targets = targeting.target_list(targeting.with_expected_value(scored), size)
     imputed = targeting.report_figures(budget, among=F.col("imputed"))
@@ -99,7 +104,9 @@ def daily_target_lists(
     if days is not None:
         valued = valued.where(F.col("day_index").isin(*days))
     ranked = top_rows_per_group(valued, ["day_index"], most_valuable_first(), size, "day_rank")
-    lists = materialize(ranked.select("day_index", "day_rank", "id", "purchase_proba", "expected_value"))
+    lists = materialize(
+        ranked.select("day_index", "day_rank", "id", "purchase_proba", "expected_value")
+    )
     output = output or new_folder(spark, "daily_target_lists")
     exports.write_lists(lists, output, "daily_targets", "day_index", "day_rank", days or ())
     return lists

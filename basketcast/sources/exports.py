@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketcast.models.parameters import TUNED_PARAMETERS
+from basketcast.sources.files import Folder
 
 # Standard CSV: inner quotes are doubled and white space is kept.
 CSV_OPTIONS = {
@@ -22,7 +23,7 @@ CSV_OPTIONS = {
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> None:
     """Write a frame as the export `<folder>/<name>`."""
-    _writer(frame).csv(f"{folder}/{name}")
+    _writer(frame).csv((Folder(frame.sparkSession, folder) / name).own())
 
 
 def write_trial_history(trials: DataFrame, folder: str, keys: Sequence[str] = ()) -> None:
@@ -65,13 +66,14 @@ def write_lists(
 
     An `expected` key without rows gets an empty list, so that no stale one is left in its place.
     """
+    path = (Folder(lists.sparkSession, folder) / name).own()
     ordered = lists.repartition(key).sortWithinPartitions(key, rank)
     writer = _writer(ordered).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(key).csv(f"{folder}/{name}")
+    writer.partitionBy(key).csv(path)
     if expected:
         found = lists.where(F.col(key).isin(*expected)).agg(F.collect_set(key)).first()[0]
         for value in set(expected) - set(found):
-            write_csv(lists.drop(key).limit(0), folder, f"{name}/{key}={value:d}")
+            _writer(lists.drop(key).limit(0)).csv(f"{path}/{key}={value:d}")
 
 
 def _writer(frame: DataFrame) -> DataFrameWriter:

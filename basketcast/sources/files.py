@@ -31,6 +31,20 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def own(self) -> str:
+        """Return the path for writing a result, unless something foreign is already there.
+
+        A hidden marker beside the folder records that this package made it. Only such a folder is
+        ever written over, so a wrong output location cannot destroy an input table.
+        """
+        above, _, name = self.path.rpartition("/")
+        parent, marker = Folder(self.spark, above), f".basketcast.{name}"
+        if not parent.has(marker):
+            if parent.has(name):
+                raise FileExistsError(f"{self.path} exists and is not a result of this package")
+            parent._touch(marker)
+        return self.path
+
     def is_done(self) -> bool:
         """Tell whether the contents were written to the end."""
         return self.has(DONE_MARKER)
@@ -45,9 +59,8 @@ class Folder:
     def fill_once(self, write: Callable[[str], None]) -> "Folder":
         """Call `write(path)` unless an earlier call has finished, then mark the folder as done."""
         if not self.is_done():
-            write(self.path)
-            system, marker = self._locate(DONE_MARKER)
-            system.create(marker).close()
+            write(self.own())
+            self._touch(DONE_MARKER)
         return self
 
     def store_once(self, rows: DataFrame) -> "Folder":
@@ -98,6 +111,10 @@ class Folder:
         system, path = self._locate(name)
         system.setTimes(path, millis, -1)
 
+    def _touch(self, name: str) -> None:
+        system, path = self._locate(name)
+        system.create(path).close()
+
     def _locate(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

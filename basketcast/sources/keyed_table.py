@@ -36,17 +36,22 @@ class KeyedTable:
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Give the current row of every key, with all columns or the keys and these `columns`."""
-        live = self._live_folders()
-        if not live:
+        paths = [folder.path for _, folder in self._live_folders()]
+        if not paths:
             raise ValueError(f"nothing has been stored in {self.folder.path}")
-        rows = self.folder.spark.read.parquet(*[folder.path for _, folder in live])
-        kept = rows.columns if columns is None else [*self.keys, *columns]
-        if len(live) > 1:
-            # A key has at most one row per folder, so no key is hot here.
-            version = F.regexp_extract("_metadata.file_path", r"/version=(\d+)/[^/]*$", 1)
-            newest_first = Window.partitionBy(*self.keys).orderBy(version.cast("bigint").desc())
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*kept)
+        base = self.folder.spark.read.parquet(paths[0])
+        kept = base.columns if columns is None else [*self.keys, *columns]
+        if len(paths) == 1:
+            return base.select(*kept)
+
+        # A key has at most one row per folder, so no key is hot here.
+        version = F.regexp_extract("_metadata.file_path", r"/version=(\d+)/[^/]*$", 1)
+        newest_first = Window.partitionBy(*self.keys).orderBy(version.cast("bigint").desc())
+        changes = self.folder.spark.read.schema(base.schema).parquet(*paths[1:])
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        # While the changed keys are few, Spark broadcasts them and the base is not shuffled at all.
+        same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
+        return base.join(changes, same_key, "anti").select(*kept).union(newest.select(*kept))
 
     def _live_folders(self) -> list[tuple[int, Folder]]:
         snapshot = (self.folder / "snapshots").finished_parts("version")[-1:]

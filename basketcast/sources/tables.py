@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.schema import SESSION_COLUMNS
+from basketcast.sources.files import Folder
 from basketcast.workspace import parallelism
 
 SESSION_TABLES = ("train_sessions", "test_sessions", "session_feed")
@@ -23,9 +24,9 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores. Large scans are not shuffled."""
+    """Deal out a scan whose splits would leave most cores idle. Larger scans are not shuffled."""
     cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
 
 
 def read_both_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +57,6 @@ def per_session_table(
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `<folder>/<name>.parquet` in place of an earlier result and return the stored rows."""
-    path = f"{folder}/{name}.parquet"
+    path = (Folder(frame.sparkSession, folder) / f"{name}.parquet").own()
     frame.write.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -57,7 +57,7 @@ def start_cleaning_state(
 
 
 def read_cleaning_state(folder: Folder) -> DataFrame:
-    """Give each measure's range and mean and each factor's variety and mode, over all rows so far."""
+    """Give each measure's range and mean and each factor's variety and mode, as of now."""
     parts = (folder / "history").rows().unionByName(_feed_state(folder).read())
     counts = [F.sum(name).alias(name) for name in ("n_values", "n_missing")]
     ends = [F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
@@ -72,8 +72,12 @@ def read_cleaning_state(folder: Folder) -> DataFrame:
         categories.most_frequent_level("n_values").alias("mode_value"),
     )
     names = small_frame(folder.spark, zip([*MEASURES, *FACTORS]), "column_name string")
-    state = names.join(columns, "column_name", "left").fillna(0, ["n_values", "n_missing", "n_levels"])
-    return state.withColumn("n_levels", F.when(F.col("column_name").isin(*FACTORS), F.col("n_levels")))
+    state = names.join(columns, "column_name", "left").fillna(
+        0, ["n_values", "n_missing", "n_levels"]
+    )
+    return state.withColumn(
+        "n_levels", F.when(F.col("column_name").isin(*FACTORS), F.col("n_levels"))
+    )
 
 
 def stream_cleaning_state(

@@ -60,9 +60,9 @@ def for_each_batch(
     After a stop the last batch may come again, so `handle` has to be idempotent. The batch is
     computed once beforehand, which also commits its state when `handle` has nothing left to do.
     """
-    writer = stream.writeStream.outputMode("update")
-    return _start(writer.foreachBatch(lambda rows, no: handle(materialize(rows), no)), folder, trigger)
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: handle(materialize(rows), batch))
+    return _start(writer.outputMode("update"), folder, trigger)
 
 
 def _start(writer: DataStreamWriter, folder: Folder, trigger: Trigger) -> StreamingQuery:
-    return writer.option("checkpointLocation", (folder / "checkpoint").path).trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)

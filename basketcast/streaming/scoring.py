@@ -104,7 +104,9 @@ def _still_leading(earlier: DataFrame, changed: DataFrame, size: int) -> DataFra
     """
     marker = earlier.orderBy(F.desc("target_rank")).limit(1).select(_RANKED)
     sessions = earlier.join(changed, "id", "anti").select(_RANKED).union(changed)
-    both = sessions.unionByName(marker.withColumn("is_marker", F.lit(True)), allowMissingColumns=True)
+    both = sessions.unionByName(
+        marker.withColumn("is_marker", F.lit(True)), allowMissingColumns=True
+    )
     merged = materialize(_leaders(both, size))
     place = merged.where("is_marker").first()
     trusted = merged if place is None else merged.where(F.col("target_rank") < place.target_rank)

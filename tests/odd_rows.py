@@ -1,4 +1,4 @@
-"""Rows that real tables rarely hold. All of them, and their corruption, are made up for the tests."""
+"""Rows that real tables rarely hold. They and their corruption are made up for the tests."""
 
 from datetime import datetime
 from math import inf, nan
@@ -29,10 +29,8 @@ SESSIONS = [
 COPIES = [session(11, purchase=1, age=None, price=777.0)] * 12
 LOOK_ALIKES = [session(20 + n, age=40 + n % 2, price=777.0) for n in range(14)]
 
-SCORES = [
-    {"id": id, "purchase_proba": score}
-    for id, score in {1: inf, 2: 0.57, 3: 0.3, 4: 0.5, 5: 0.5, 6: 1.5, 7: -0.2, 8: 1.0, 11: 0.69}.items()
-]
+SCORE_OF = {1: inf, 2: 0.57, 3: 0.3, 4: 0.5, 5: 0.5, 6: 1.5, 7: -0.2, 8: 1.0, 11: 0.69}
+SCORES = [{"id": id, "purchase_proba": score} for id, score in SCORE_OF.items()]
 
 
 def _delivery(feed_id: int, received: str, updated: str, row: dict) -> dict:

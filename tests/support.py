@@ -99,7 +99,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for ours, theirs in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert list(ours) == list(theirs), f"columns {list(ours)}, expected {list(theirs)}"
-        wrong = {key: (ours[key], theirs[key]) for key in ours if not _close(ours[key], theirs[key])}
+        wrong = {
+            key: (ours[key], theirs[key]) for key in ours if not _close(ours[key], theirs[key])
+        }
         assert not wrong, f"(actual, expected) {wrong} in {ours}"
 
 

@@ -32,9 +32,12 @@ def sample():
 
 @pytest.fixture(scope="module")
 def rows(spark, sample):
-    listed = [(n, label, values, *values) for n, (values, label) in enumerate(zip(*map(np.ndarray.tolist, sample)))]
+    x, y = (part.tolist() for part in sample)
+    listed = [(n, y[n], x[n], *x[n]) for n in range(N_ROWS)]
     columns = ", ".join(f"{name} double" for name in NAMES)
-    return small_frame(spark, listed, f"row_position long, purchase long, features array<double>, {columns}")
+    return small_frame(
+        spark, listed, f"row_position long, purchase long, features array<double>, {columns}"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +78,9 @@ def test_every_node_follows_from_the_gradients_of_all_rows(fitted, sample):
                 assert node.node_value == pytest.approx(step * PARAMS.learning_rate, abs=1e-5)
                 margin[members[n]] += node.node_value
             else:
-                assert node.gain == pytest.approx(score[2 * n] + score[2 * n + 1] - score[n], abs=1e-3)
+                assert node.gain == pytest.approx(
+                    score[2 * n] + score[2 * n + 1] - score[n], abs=1e-3
+                )
                 assert node.gain > PARAMS.gamma
                 assert min(hess[2 * n], hess[2 * n + 1]) >= PARAMS.min_child_weight
 
@@ -83,7 +88,9 @@ def test_every_node_follows_from_the_gradients_of_all_rows(fitted, sample):
     outcomes = [(says & truth).sum(), (says & ~truth).sum(), (~says & truth).sum()]
     assert [fitted.quality.tp, fitted.quality.fp, fitted.quality.fn] == outcomes
     losses = np.logaddexp(0, np.where(y, -margin, margin))[N_TRAIN:]
-    assert fitted.quality.valid_loss == pytest.approx(np.average(losses, weights=1 + truth / 2), 1e-5)
+    assert fitted.quality.valid_loss == pytest.approx(
+        np.average(losses, weights=1 + truth / 2), 1e-5
+    )
 
 
 def test_the_planted_signals_are_found(fitted):
@@ -168,7 +175,8 @@ def test_screening_equals_trying_every_cut(rows, sample):
 
 
 def test_levelwise_trees_equal_trying_every_cut(rows, sample):
-    (x, y), params = sample, BoostingParams(n_estimators=3, max_depth=3, learning_rate=0.4, gamma=25)
+    x, y = sample
+    params = BoostingParams(n_estimators=3, max_depth=3, learning_rate=0.4, gamma=25)
     bins, margin, nodes = equal_width_bins(x), np.zeros(N_ROWS), []
     weight = np.where(y, (y == 0).sum() / y.sum(), 1)
     for tree_no in range(params.n_estimators):

@@ -19,7 +19,8 @@ def test_the_remainder_goes_to_the_first_training_set():
     "labels, expected", [([0, 0, 0, 1, None, 2], (1, 3, 2, 3.0)), ([0], (0, 1, 0, None))]
 )
 def test_class_weight(spark, labels, expected):
-    assert tuple(class_balance(small_frame(spark, zip(labels), "purchase long")).first()) == expected
+    sessions = small_frame(spark, zip(labels), "purchase long")
+    assert tuple(class_balance(sessions).first()) == expected
 
 
 @pytest.mark.parametrize(

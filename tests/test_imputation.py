@@ -69,7 +69,11 @@ def test_a_column_without_values_is_named(spark):
 
 @pytest.mark.parametrize(
     "similarity",
-    [Similarity(COLUMNS), Similarity(COLUMNS, indicators=["flag"]), Similarity(COLUMNS, within=["c"])],
+    [
+        Similarity(COLUMNS),
+        Similarity(COLUMNS, indicators=["flag"]),
+        Similarity(COLUMNS, within=["c"]),
+    ],
     ids=["plain", "indicators", "groups"],
 )
 def test_tiled_search_equals_brute_force(spark, scattered, similarity):
@@ -93,7 +97,8 @@ def test_tiled_search_equals_brute_force(spark, scattered, similarity):
 def test_a_hidden_value_is_never_filled_from_its_own_copies(spark, scattered):
     rows = [row[:-1] for row in scattered]
     frame = small_frame(spark, rows, DDL)
-    result = holdout_errors(frame, Similarity(COLUMNS), "a", [1, 3], TINY_TILES).where("k = 1").first()
+    errors = holdout_errors(frame, Similarity(COLUMNS), "a", [1, 3], TINY_TILES)
+    result = errors.where("k = 1").first()
     misses = [
         abs(value - a)
         for id, a, *rest in rows

@@ -129,7 +129,9 @@ def test_a_stopped_search_keeps_its_finished_trials(spark, data_dir, tmp_path, m
 
 def write_trials(folder: Path, like: str, scores: dict[int, list | None]) -> None:
     settings = dict(zip(TUNED_PARAMETERS, SMALL.tuned_values()))
-    trials = [settings | {"trial_id": n, "study_id": n // 10, "fold_f1": f1} for n, f1 in scores.items()]
+    trials = [
+        settings | {"trial_id": n, "study_id": n // 10, "fold_f1": f1} for n, f1 in scores.items()
+    ]
     write_rows(folder, "search_trials", trials * 2, pq.read_schema(f"{like}/search_trials.parquet"))
 
 
@@ -149,7 +151,9 @@ def test_resuming_fits_only_the_open_folds_and_only_once(spark, data_dir, tmp_pa
 
 
 def test_subsets_are_prefixes_of_one_ranking(spark, data_dir, training, tmp_path):
-    result = tuning.feature_subset_search(spark, data_dir, str(tmp_path), (1, 20, 500), SMALL, SMALL)
+    result = tuning.feature_subset_search(
+        spark, data_dir, str(tmp_path), (1, 20, 500), SMALL, SMALL
+    )
     subsets, total = {row.n_features: row for row in result.collect()}, len(training.features)
     assert sorted(subsets) == [1, 20, total, 500]
     assert all(row.features == subsets[500].features[:size] for size, row in subsets.items())
@@ -184,14 +188,17 @@ def test_no_validation_label_reaches_its_own_or_an_earlier_fold(spark, medium_di
     assert {row.threshold for row in before} == {best_threshold(pairs)}
     assert f1_at(before[0].threshold, pairs) > CLEARLY_BETTER
 
-    flipped = {row.id for row in before if row.fold == 2} - {row.id for row in before if row.fold < 2}
+    flipped = {row.id for row in before if row.fold == 2}
+    flipped -= {row.id for row in before if row.fold < 2}
     sessions = [
         row | {"purchase": 1 - row["purchase"]} if row["id"] in flipped else row
         for row in read_rows(medium_dir, "train_sessions")
     ]
     write_rows(tmp_path, "train_sessions", sessions[::-1], SESSIONS)
     after = sorted(modelling.out_of_fold_scores(spark, str(tmp_path), SMALL).collect())
-    moved = {a.fold for a, b in zip(before, after, strict=True) if a.purchase_proba != b.purchase_proba}
+    moved = {
+        a.fold for a, b in zip(before, after, strict=True) if a.purchase_proba != b.purchase_proba
+    }
     assert moved == {3, 4}
 
 
@@ -199,10 +206,16 @@ def test_further_trees_improve_the_stored_model_and_leave_it_intact(spark, mediu
     rows = scoring.continue_stored_model(spark, medium_dir, str(tmp_path)).collect()
 
     def loss(column):
-        return -sum(2.1 * math.log(r[column]) if r.purchase else math.log(1 - r[column]) for r in rows)
+        return -sum(
+            2.1 * math.log(r[column]) if r.purchase else math.log(1 - r[column]) for r in rows
+        )
 
     assert loss("updated_proba") < loss("stored_proba")
-    old = [node | {"model_id": 4} for node in read_rows(medium_dir, "model_nodes") if node["model_id"] == 3]
+    old = [
+        node | {"model_id": 4}
+        for node in read_rows(medium_dir, "model_nodes")
+        if node["model_id"] == 3
+    ]
     kept = [node for node in read_rows(tmp_path, "model_nodes") if node["tree_no"] < 200]
     assert sorted(map(repr, kept)) == sorted(map(repr, old))
 

@@ -38,7 +38,9 @@ def test_columns_are_chosen_by_kind(spark):
 
 
 def test_mode_ties_go_to_the_smallest_level_and_unseen_levels_set_nothing(spark):
-    train = small_frame(spark, [(x, None) for x in ["b", "a", "b", "a", None]], "x string, y string")
+    train = small_frame(
+        spark, [(x, None) for x in ["b", "a", "b", "a", None]], "x string, y string"
+    )
     assert fit_modes(train, ["x", "y"]) == {"x": "a", "y": None}
     encoder = CategoryEncoder(factors=["x", "y"]).fit(train)
     encoded = encoder.transform(train.union(spark.sql("select 'c', 'c'")))
@@ -47,7 +49,9 @@ def test_mode_ties_go_to_the_smallest_level_and_unseen_levels_set_nothing(spark)
 
 def test_an_identifier_is_not_encoded(spark):
     with pytest.raises(ValueError, match="more than 20 levels"):
-        CategoryEncoder(factors=["x"], max_indicators=20).fit(spark.range(21).selectExpr("'' || id x"))
+        CategoryEncoder(factors=["x"], max_indicators=20).fit(
+            spark.range(21).selectExpr("'' || id x")
+        )
 
 
 def test_scaling_keeps_gaps_and_does_not_clip(spark):
@@ -69,16 +73,22 @@ def test_an_absent_input_column_counts_as_zero_but_a_missing_value_does_not(spar
 
 
 def test_stages_compose_in_a_spark_ml_model(spark):
-    rows = [session(1, price=10.0, discount=0), session(2, price=30.0, discount=50, time_of_day="EVE")]
+    rows = [
+        session(1, price=10.0, discount=0),
+        session(2, price=30.0, discount=50, time_of_day="EVE"),
+    ]
     sessions = spark.createDataFrame(rows, SESSION_SCHEMA)
     stages = [LabelCleaner(), CategoryEncoder(), RangeScaler(), InteractionFeatures()]
     second = Pipeline(stages=stages).fit(sessions).transform(sessions).where("id = 2").first()
-    assert (second.price_discount_ratio, second.mobile_evening, second.desktop_morning) == (0.5, 1, 0)
+    assert second.price_discount_ratio == 0.5
+    assert (second.mobile_evening, second.desktop_morning) == (1, 0)
 
 
 def test_cleaning_takes_any_columns_and_survives_saving(spark, tmp_path):
     rows = [(1, "A", 1.0, "Red", "x"), (2, "B", 5.0, "blue", "x"), (3, "C", None, " RED", None)]
-    frame = small_frame(spark, rows, "id long, session_id string, size double, hue string, same string")
+    frame = small_frame(
+        spark, rows, "id long, session_id string, size double, hue string, same string"
+    )
     with pytest.raises(ValueError, match="absent: session_id"):
         fit_cleaning(frame.drop("session_id"))
 

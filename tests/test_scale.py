@@ -1,4 +1,4 @@
-"""Properties that decide whether a job holds up on a cluster: plans, hot keys and shared storage."""
+"""What decides whether a job holds up on a cluster: plans, hot keys and shared storage."""
 
 import re
 from types import SimpleNamespace
@@ -40,7 +40,12 @@ def test_the_label_filter_reaches_the_scan(spark, small_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    "job", [preparation.clean_categories, preparation.seasonality_features, preparation.interaction_features]
+    "job",
+    [
+        preparation.clean_categories,
+        preparation.seasonality_features,
+        preparation.interaction_features,
+    ],
 )
 def test_row_wise_jobs_need_neither_a_shuffle_nor_python(spark, small_dir, plan_of, job):
     assert not re.search("Exchange|Python|Arrow", plan_of(job(spark, small_dir)))

@@ -43,7 +43,9 @@ def texts():
 
 
 @settings(deadline=None, max_examples=60, database=None)
-@given(st.lists(st.tuples(*[st.text("ab\0é\N{HEADPHONE}", max_size=70)] * 2), min_size=1, max_size=6))
+@given(
+    st.lists(st.tuples(*[st.text("ab\0é\N{HEADPHONE}", max_size=70)] * 2), min_size=1, max_size=6)
+)
 def test_batched_scores_equal_the_dynamic_program(pairs):
     left, right = (encode(list(side)) for side in zip(*pairs))
     rows = np.arange(len(pairs))

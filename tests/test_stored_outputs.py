@@ -8,9 +8,9 @@ from basketcast.plans import experiments, ingest, quality, targeting
 from basketcast.sources import session_csv
 from basketcast.sources.files import Folder
 from basketcast.sources.keyed_table import KeyedTable
-from basketcast.sources.tables import read_table
+from basketcast.sources.tables import read_table, write_table
 from basketcast.workspace import small_frame
-from tests.support import assert_same_rows, read_csv, read_rows, rows_of
+from tests.support import assert_same_rows, copy_tables, read_csv, read_rows, rows_of
 
 
 def test_files_cut_into_parts_load_the_same_again_and_again(spark, odd_dir, tmp_path):
@@ -66,7 +66,7 @@ def test_upserts_are_atomic_and_snapshots_keep_the_contents(spark, tmp_path):
     table = KeyedTable(Folder(spark, tmp_path), ["key"], snapshots=2)
     table.upsert(changes(("a", 1), (None, 1)), 0)
     # What a writer leaves if it is stopped just before it marks its folder as done.
-    changes(("a", 99), ("z", 99)).write.parquet(str(tmp_path / "changes/version=9"))
+    changes(("a", 99), ("z", 99)).write.parquet((table.folder / "changes/version=9").own())
     assert dict(table.read().collect()) == {"a": 1, None: 1}
 
     table.upsert(changes(("a", 2)), 9)
@@ -76,6 +76,13 @@ def test_upserts_are_atomic_and_snapshots_keep_the_contents(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 3, "b": None, None: 4}
 
 
+def test_an_input_table_is_never_written_over(spark, small_dir, tmp_path):
+    copy_tables(small_dir, tmp_path)
+    with pytest.raises(FileExistsError, match="train_sessions"):
+        write_table(spark.range(1), str(tmp_path), "train_sessions")
+    assert_same_rows(read_rows(tmp_path, "train_sessions"), read_rows(small_dir, "train_sessions"))
+
+
 def test_prediction_files_hold_the_real_ids(spark, odd_dir, tmp_path):
     rows = sorted(targeting.submission_export(spark, odd_dir, str(tmp_path)).collect())
 

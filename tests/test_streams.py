@@ -22,7 +22,15 @@ from basketcast.streaming import (
     scoring,
     scoring_sql,
 )
-from tests.support import FEED, assert_same_rows, duckdb_rows, read_rows, rows_of, session, write_rows
+from tests.support import (
+    FEED,
+    assert_same_rows,
+    duckdb_rows,
+    read_rows,
+    rows_of,
+    session,
+    write_rows,
+)
 
 UPSERTING = {
     ingest.stream_csv_ingest: ingest_sql.LOAD_LOG,
@@ -104,7 +112,9 @@ def test_corrections_bring_back_sessions_from_beyond_the_reserve(spark, tmp_path
         for number, (id, price) in enumerate(changes)
     ]
     write_rows(tmp_path, "session_feed", deliveries, FEED)
-    even_odds = TreeEnsemble(pd.DataFrame([(0, 1, True, None, 0.0, True, 0.0)], columns=NODES.names))
+    even_odds = TreeEnsemble(
+        pd.DataFrame([(0, 1, True, None, 0.0, True, 0.0)], columns=NODES.names)
+    )
     feed, folder = runner.replay_feed(spark, str(tmp_path), None, "top_buyers")
     scoring.start_top_buyers(feed, even_odds, folder, size=3).awaitTermination()
 

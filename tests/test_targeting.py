@@ -31,7 +31,8 @@ def data_dir(tmp_path):
     "size, expected", [(2, (2, 125, 0.625, 1.3)), (10, (4, 170, 0.85, 2.2)), (0, (0, 0, 0, 0))]
 )
 def test_report(spark, data_dir, size, expected):
-    assert tuple(targeting.campaign_report(spark, data_dir, size).first()) == pytest.approx(expected)
+    report = targeting.campaign_report(spark, data_dir, size)
+    assert tuple(report.first()) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("budget", [0, -1, float("nan")])
@@ -41,7 +42,8 @@ def test_the_budget_must_be_positive(spark, data_dir, budget):
 
 
 def test_the_exported_list_is_intact_and_replaces_the_last_one(spark, data_dir, tmp_path):
-    listed = targeting.target_list_export(spark, data_dir, data_dir).orderBy("target_rank").toArrow()
+    targets = targeting.target_list_export(spark, data_dir, data_dir)
+    listed = targets.orderBy("target_rank").toArrow()
     exact = csv.ConvertOptions(
         column_types=listed.schema, strings_can_be_null=True, quoted_strings_can_be_null=False
     )
