@@ -5,148 +5,148 @@ therefore an even cross-section of the time line, and any fold is a prefix of ev
 """
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from basketcast.kernels.arrays import to_matrix
-from basketcast.kernels.splits import find_leaves, grow_shape, occupied_cells
+from basketcast.kernels.splits import Sample, Slots, find_leaves, grow_shape
 
-# What a block adds up for a fit whose quality is asked for.
-TALLIES = ("tp", "fp", "fn", "tn", "train_loss", "train_weight", "valid_loss", "valid_weight")
-
-REPORT = pa.schema([("block", pa.int64()), ("sums", pa.binary()), ("proposals", pa.binary())])
+# Lists have one entry per running fit.
+_PER_FIT = pa.list_(pa.binary())
+REPORT = pa.schema(
+    [("block", pa.int64()), ("sums", _PER_FIT), ("tallies", _PER_FIT), ("proposals", _PER_FIT)]
+)
 BLOCK = pa.schema(
     [
         *REPORT,
         ("bins", pa.binary()),
         ("labels", pa.binary()),
-        ("base_margins", pa.binary()),
-        # One entry per running fit.
-        ("margins", pa.list_(pa.binary())),
-        ("leaves", pa.list_(pa.binary())),
+        ("margins", _PER_FIT),
+        ("leaves", _PER_FIT),
     ]
 )
 
 
-class Pass(NamedTuple):
-    """The work of one pass. Lists have one entry per running fit.
+class Order(NamedTuple):
+    """What one pass does for one fit.
 
-    Pass t adds the `steps` of tree t - 2 to the margins, sums gradients in the `shapes` proposed
-    for tree t - 1 and proposes the shapes of tree t.
+    Attributes:
+        fit: The fit's parameters, its class weight and where its rows end.
+        state_no: Which of the stored margins and leaves are this fit's.
+        steps: Per node of the stored leaves' tree, the value to add to the margins first.
+        tree_no: The tree that `shape` is meant for.
+        shape: The shape to send the rows down. Their gradients are summed in its leaves.
+        n_open: If not 0, the sums are instead the histograms of so many last nodes.
+        tallied: Whether to measure the quality of the margins.
+        proposer: The block that proposes the shape of the next tree, if any.
     """
 
-    number: int
-    n_blocks: int
-    fits: list[dict]
-    # Where each fit's state was in the previous pass.
-    slots: list[int]
-    steps: np.ndarray
-    step_starts: list[int]
-    shapes: np.ndarray
-    shape_starts: list[int]
-    tallied: list[bool]
+    fit: dict
+    state_no: int
+    steps: np.ndarray | None
+    tree_no: int
+    shape: np.ndarray | None
+    n_open: int
+    tallied: bool
+    proposer: int | None
 
 
 def pack_block(rows: pa.Table, cuts: list[np.ndarray]) -> pa.Table:
     """Bin the rows of a block and store them as one row. Missing values fall into bin 0."""
     rows = rows.sort_by("row_position")
-    features = np.nan_to_num(to_matrix(rows["features"], len(cuts)), nan=-np.inf)
+    features = np.fmax(to_matrix(rows["features"], len(cuts)), -np.inf)
     bins = [np.searchsorted(edges, column, "right") for edges, column in zip(cuts, features.T)]
     block = {
         "block": rows["block"][0].as_py(),
         "bins": np.array(bins, dtype=np.uint8).tobytes(),
         "labels": rows["label"].to_numpy().astype(bool).tobytes(),
-        "base_margins": rows["base_margin"].to_numpy().astype(np.float32).tobytes(),
+        "margins": [rows["base_margin"].to_numpy().astype(np.float32).tobytes()],
     }
     return pa.Table.from_pylist([block], BLOCK)
 
 
 def run_passes(
-    batches: Iterator[pa.RecordBatch], passes: list[Pass], schema: pa.Schema
+    batches: Iterator[pa.RecordBatch],
+    passes: list[list[Order]],
+    n_blocks: int,
+    slots: Slots,
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     """Take every block through these passes and report on the last, as `BLOCK` or `REPORT` rows."""
     for batch in batches:
         for stored in batch.to_pylist():
-            block = _Block(stored, passes[0].n_blocks)
-            for work in passes:
-                block.advance(work)
-            yield pa.RecordBatch.from_pylist([stored | block.report(passes[-1])], schema)
+            block = _Block(stored, n_blocks, slots)
+            for orders in passes:
+                states = [block.advance(order, stored) for order in orders]
+                stored["margins"], stored["leaves"] = zip(*states)
+            reports = [block.report(order, *state) for order, state in zip(orders, states)]
+            stored["sums"], stored["tallies"], stored["proposals"] = zip(*reports)
+            yield pa.RecordBatch.from_pylist([stored], schema)
 
 
 def merge_reports(reports: pa.Table) -> pa.Table:
     """Add up reports in block order, so that the totals do not depend on task timing."""
     reports = reports.sort_by("block").to_pydict()
     merged = {
-        "block": reports["block"][0],
-        "sums": sum(map(np.frombuffer, reports["sums"])).tobytes(),
-        "proposals": b"".join(reports["proposals"]),
+        name: [sum(map(np.frombuffer, parts)).tobytes() for parts in zip(*reports[name])]
+        for name in ("sums", "tallies")
     }
-    return pa.Table.from_pylist([merged], REPORT)
+    merged["proposals"] = [b"".join(parts) for parts in zip(*reports["proposals"])]
+    return pa.Table.from_pylist([merged | {"block": reports["block"][0]}], REPORT)
 
 
 class _Block:
-    """A block's rows, and per running fit their margins and their leaves in its newest shape."""
+    """A block's rows, with what the fits of one pass can share."""
 
-    def __init__(self, stored: dict, n_blocks: int):
-        self.number, self.n_blocks = stored["block"], n_blocks
+    def __init__(self, stored: dict, n_blocks: int, slots: Slots):
+        self.number, self.n_blocks, self.slots = stored["block"], n_blocks, slots
         self.labels = labels = np.frombuffer(stored["labels"], dtype=bool)
-        self.bins = bins = np.frombuffer(stored["bins"], dtype=np.uint8).reshape(-1, len(labels))
-        self.base_margins = np.frombuffer(stored["base_margins"], dtype=np.float32)
-        self.margins, self.leaves = stored["margins"], stored["leaves"]
-        self.cells = cache(lambda: occupied_cells(bins))
+        self.bins = np.frombuffer(stored["bins"], dtype=np.uint8).reshape(-1, len(labels))
         self.weights = cache(lambda pos_weight: np.where(labels, pos_weight, 1.0))
         self.draws = cache(lambda size, *seeds: np.random.default_rng(seeds).random(size))
 
-    def advance(self, work: Pass) -> None:
-        margins, leaves = [], []
-        for index, (fit, slot) in enumerate(zip(work.fits, work.slots)):
-            if work.number < 2:
-                margin = self.base_margins[: self.rows_below(fit["valid_end"])]
-            else:
-                margin, leaf = self.state(fit, slot)
-                margin = margin + work.steps[work.step_starts[index] :][leaf]
-            shape = work.shapes[work.shape_starts[index] : work.shape_starts[index + 1]]
-            leaf = find_leaves(shape, self.bins, len(margin)) if len(shape) else np.empty(0)
-            margins.append(margin.tobytes())
-            leaves.append(leaf.astype(fit["leaf_type"]).tobytes())
-        self.margins, self.leaves = margins, leaves
-
-    def report(self, work: Pass) -> dict:
-        node_sums = np.zeros((2, len(work.shapes)))
-        tallies = np.zeros((len(work.fits), len(TALLIES)))
-        proposals = []
-        for index, fit in enumerate(work.fits):
-            margin, leaf = self.state(fit, index)
-            n_train = self.rows_below(fit["train_end"])
-            if work.tallied[index]:
-                tallies[index] = self.tally(margin, fit, n_train)
-            start, end = work.shape_starts[index : index + 2]
-            if end > start:
-                gradients = self.gradients(margin[:n_train], fit, work.number - 1)
-                for sums, values in zip(node_sums, gradients):
-                    sums[start:end] = np.bincount(leaf[:n_train], values, end - start)
-            turn = (work.number + fit["first_turn"]) % min(work.n_blocks, max(fit["train_end"], 1))
-            if work.number < fit["n_estimators"] and turn == self.number:
-                shape = self.propose(margin[:n_train], fit, work.number)
-                proposals.append(np.column_stack([shape, np.full(len(shape), index, np.int32)]))
-        return {
-            "margins": self.margins,
-            "leaves": self.leaves,
-            "sums": node_sums.tobytes() + tallies.tobytes(),
-            "proposals": b"".join(proposal.tobytes() for proposal in proposals),
-        }
-
-    def state(self, fit: dict, slot: int) -> tuple[np.ndarray, np.ndarray]:
-        leaf = np.frombuffer(self.leaves[slot], dtype=fit["leaf_type"]).astype(np.intp)
-        return np.frombuffer(self.margins[slot], dtype=np.float32), leaf
+    @cached_property
+    def cells(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.slots.cells(self.bins)
 
     def rows_below(self, position: int) -> int:
-        return max(-((self.number - position) // self.n_blocks), 0)
-
-    def gradients(self, margin: np.ndarray, fit: dict, tree_no: int) -> tuple[np.ndarray, ...]:
+        return len(range(self.number, position, self.n_blocks))
+
+    def advance(self, order: Order, stored: dict) -> tuple[bytes, bytes]:
+        """Give a fit's margins after the last settled tree, and its rows' leaves in the new one."""
+        fit, leaf = order.fit, np.empty(0)
+        n_rows = self.rows_below(fit["valid_end"])
+        margin = np.frombuffer(stored["margins"][order.state_no], np.float32)[:n_rows]
+        if order.steps is not None:
+            reached = np.frombuffer(stored["leaves"][order.state_no], fit["leaf_type"])
+            margin = margin + order.steps[reached.astype(np.intp)]
+        if order.shape is not None:
+            leaf = find_leaves(order.shape, self.bins, n_rows)
+        return margin.tobytes(), leaf.astype(fit["leaf_type"]).tobytes()
+
+    def report(self, order: Order, margins: bytes, leaves: bytes) -> tuple[bytes, bytes, bytes]:
+        """Give a fit's sums, tally and proposal. Those that were not asked for are empty."""
+        fit, n_train = order.fit, self.rows_below(order.fit["train_end"])
+        margin = np.frombuffer(margins, np.float32)
+        leaf = np.frombuffer(leaves, fit["leaf_type"])[:n_train].astype(np.intp)
+        sums = tally = proposal = np.empty(0)
+        if order.n_open:
+            sample = self.sample(fit, margin[:n_train], order.tree_no)
+            sums = sample.histogram(leaf, range(len(order.shape))[-order.n_open :], self.slots)
+        elif order.shape is not None:
+            gradients = self.gradients(fit, margin[:n_train], order.tree_no)
+            sums = np.array([np.bincount(leaf, g, len(order.shape)) for g in gradients], float)
+        if order.tallied:
+            tally = self.tally(fit, margin, n_train)
+        if order.proposer == self.number:
+            sample = self.sample(fit, margin[:n_train], order.tree_no + 1)
+            proposal = grow_shape(self.bins, sample, self.slots, fit)
+        return sums.tobytes(), tally.tobytes(), proposal.tobytes()
+
+    def gradients(self, fit: dict, margin: np.ndarray, tree_no: int) -> tuple[np.ndarray, ...]:
         """Give gradient and hessian of the first rows, as 0 for rows outside the tree's sample."""
         rows = slice(len(margin))
         draws = self.draws(len(self.labels), fit["seed"], tree_no, 1 + self.number)
@@ -154,23 +154,23 @@ class _Block:
         p = 0.5 + 0.5 * np.tanh(0.5 * margin)
         return weight * (p - self.labels[rows]), weight * (p * (1 - p))
 
-    def tally(self, margin: np.ndarray, fit: dict, n_train: int) -> list[float]:
+    def sample(self, fit: dict, margin: np.ndarray, tree_no: int) -> Sample:
+        """Give a tree's sampled rows and features. All blocks draw the same features."""
+        columns = fit["columns"][self.draws(len(fit["columns"]), fit["seed"], tree_no).argsort()]
+        chosen = np.zeros(len(self.bins), dtype=bool)
+        chosen[columns[: max(int(len(columns) * fit["colsample_bytree"]), 1)]] = True
+
+        grad, hess = self.gradients(fit, margin, tree_no)
+        row, slot = (part[: self.cells[0].searchsorted(len(margin))] for part in self.cells)
+        kept = ((hess > 0)[row] & chosen[self.slots.feature][slot]).nonzero()[0]
+        gradients, row = grad + 1j * hess, row[kept]
+        return Sample(gradients, row, slot[kept], gradients[row])
+
+    def tally(self, fit: dict, margin: np.ndarray, n_train: int) -> np.ndarray:
+        """Give tp, fp, fn and tn, then summed loss and weight of training and validation rows."""
         labels, weight = self.labels[: len(margin)], self.weights(fit["pos_weight"])[: len(margin)]
         loss = weight * np.logaddexp(0, np.where(labels, -margin, margin), dtype=float)
         tn, fn, fp, tp = np.bincount(2 * (margin[n_train:] > 0) + labels[n_train:], minlength=4)
         parts = slice(n_train), slice(n_train, None)
-        return [tp, fp, fn, tn, *[sums[part].sum() for part in parts for sums in (loss, weight)]]
-
-    def propose(self, margin: np.ndarray, fit: dict, tree_no: int) -> np.ndarray:
-        columns = np.frombuffer(fit["columns"], dtype=np.int32)
-        shuffled = columns[self.draws(len(columns), fit["seed"], tree_no).argsort()]
-        chosen = np.zeros(len(self.bins), dtype=bool)
-        chosen[shuffled[: max(int(len(columns) * fit["colsample_bytree"]), 1)]] = True
-
-        grad, hess = self.gradients(margin, fit, tree_no)
-        cells = self.cells()
-        end = cells.row.searchsorted(len(margin))
-        row, slot = cells.row[:end], cells.slot[:end]
-        kept = ((hess > 0)[row] & chosen[cells.slot_feature][slot]).nonzero()[0]
-        usable = cells._replace(row=row[kept], slot=slot[kept])
-        return grow_shape(self.bins, usable, grad + 1j * hess, fit)
+        totals = [values[part].sum() for part in parts for values in (loss, weight)]
+        return np.array([tp, fp, fn, tn, *totals], dtype=float)

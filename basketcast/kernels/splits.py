@@ -1,4 +1,4 @@
-"""Greedy choice of a tree's splits from the gradient histograms of one block of rows.
+"""Gradient histograms of a block of rows, and the greedy choice of splits from histograms.
 
 A row's gradient and hessian travel as the two parts of one complex number, so that every sum and
 every lookup handles both at once.
@@ -14,81 +14,107 @@ NODE_NO, FEATURE, CUT, LEFT = range(4)
 
 # No bin reaches this cut, so a leaf, which is its own LEFT, keeps its rows.
 LEAF_CUT = 255
+ROOT_ONLY = np.array([[1, 0, LEAF_CUT, 0]], dtype=np.int32)
 
 # Gains and hessian sums this small are floating-point residue.
 RESIDUE = 1e-6
 
 
-class Cells(NamedTuple):
-    """The cells of a block that are not in bin 0. For indicators that leaves only the ones."""
+class Slots(NamedTuple):
+    """The columns of a histogram: every bin but bin 0, feature after feature.
 
-    row: np.ndarray
-    # Bins of all features, numbered in one sequence.
-    slot: np.ndarray
-    slot_feature: np.ndarray
-    slot_bin: np.ndarray
+    Bin 0 follows from the totals. Leaving it out means that an indicator costs only its ones.
+    """
 
+    feature: np.ndarray
+    bin: np.ndarray
+
+    @classmethod
+    def for_cuts(cls, n_cuts: list[int]) -> "Slots":
+        """Lay out the slots of features with so many cuts each."""
+        feature = np.repeat(np.arange(len(n_cuts)), n_cuts)
+        return cls(feature, 1 + np.arange(len(feature)) - np.searchsorted(feature, feature))
+
+    def cells(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give row and slot of the non-zero cells of a features-by-rows matrix, in row order."""
+        row, feature = np.divmod(np.flatnonzero(bins.T), len(bins))
+        first = np.searchsorted(self.feature, np.arange(len(bins)))
+        return row, first[feature] + bins[feature, row] - 1
+
+
+class Sample(NamedTuple):
+    """What one tree sees of a block: gradients by row, and the cells that its splits may use."""
+
+    gradients: np.ndarray
+    cell_row: np.ndarray
+    cell_slot: np.ndarray
+    cell_gradients: np.ndarray
+
+    def histogram(self, node_of_row: np.ndarray, nodes: range, slots: Slots) -> np.ndarray:
+        """Sum the gradients of a shape's last `nodes` by slot, with their totals behind those."""
+        width = len(slots.bin) + 1
+        # Rows of earlier nodes land in one extra line in front.
+        start = np.maximum(node_of_row - (nodes.start - 1), 0) * width
+        sums = np.zeros((len(nodes) + 1) * width, dtype=complex)
+        np.add.at(sums, start[self.cell_row] + self.cell_slot, self.cell_gradients)
+        np.add.at(sums, start + (width - 1), self.gradients)
+        return sums[width:].reshape(-1, width)
+
+
+def grow_shape(bins: np.ndarray, sample: Sample, slots: Slots, limits: dict) -> np.ndarray:
+    """Grow a shape from one block, down to `max_depth` or until no split is allowed."""
+    shape, first_open = ROOT_ONLY, 0
+    node_of_row = np.zeros(len(sample.gradients), dtype=np.intp)
+    for depth in range(limits["max_depth"]):
+        if first_open == len(shape):
+            break
+        if depth:
+            node_of_row = _descend(shape, bins, node_of_row, 1)
+        histogram = sample.histogram(node_of_row, range(first_open, len(shape)), slots)
+        first_open, shape = len(shape), split_level(shape, histogram, slots, limits)
+    return shape
 
-def occupied_cells(bins: np.ndarray) -> Cells:
-    """List the non-zero cells of a features-by-rows bin matrix, in row order."""
-    widths = bins.max(axis=1, initial=0).astype(np.intp)
-    first = widths.cumsum() - widths
-    row, feature = np.nonzero(bins.T)
-    slot_feature = np.repeat(np.arange(len(bins)), widths)
-    slot_bin = np.arange(len(slot_feature)) - first[slot_feature] + 1
-    return Cells(row.copy(), first[feature] + bins[feature, row] - 1, slot_feature, slot_bin)
 
+def split_level(shape: np.ndarray, histogram: np.ndarray, slots: Slots, limits: dict) -> np.ndarray:
+    """Split each of a shape's last nodes, one per histogram line, at its best allowed cut."""
+    node, slot = _best_cuts(histogram, slots, limits)
+    node += len(shape) - len(histogram)
+    grown = np.concatenate([shape, ROOT_ONLY.repeat(2 * len(node), axis=0)])
+    node_no, feature, cut, left = grown.T
+    children = np.arange(len(shape), len(grown))
+    feature[node], cut[node], left[node] = slots.feature[slot], slots.bin[slot], children[::2]
+    node_no[children], left[children] = (2 * node_no[node, None] + (0, 1)).ravel(), children
+    return grown
 
-def grow_shape(bins: np.ndarray, cells: Cells, pairs: np.ndarray, limits: dict) -> np.ndarray:
-    """Split all nodes of a level at once, down to `max_depth` or until no split is allowed.
 
-    `pairs` holds the gradients of the block's first rows, and `cells` those of their cells that
-    splits may use.
-    """
-    cell_pairs, n_slots = pairs[cells.row], len(cells.slot_bin)
-    rows, node_of_row = np.arange(len(pairs)), np.zeros(len(pairs), dtype=np.intp)
-    numbers, totals = np.ones(1, dtype=np.intp), pairs.sum(keepdims=True)
-    levels, n_nodes = [], 0
-    for depth in range(limits["max_depth"] + 1):
-        n_open = len(numbers)
-        # One extra node behind the open ones holds the rows of finished leaves.
-        level = np.zeros((4, n_open + 1), dtype=np.intp)
-        level[NODE_NO, :-1], level[CUT] = numbers, LEAF_CUT
-        level[LEFT] = np.arange(n_nodes, n_nodes + n_open + 1)
-        levels.append(level[:, :-1])
-        n_nodes += n_open
-        if depth == limits["max_depth"]:
-            break
+def find_leaves(shape: np.ndarray, bins: np.ndarray, n_rows: int) -> np.ndarray:
+    """Give the leaf that each of the first `n_rows` rows of a block reaches."""
+    _, feature, cut, left = shape[0].tolist()
+    below_root = np.intp(left) + (bins[feature, :n_rows] >= cut)
+    return _descend(shape, bins, below_root, int(shape[-1, NODE_NO]).bit_length() - 2)
+
+
+def _descend(shape: np.ndarray, bins: np.ndarray, node: np.ndarray, levels: int) -> np.ndarray:
+    _, feature, cut, left = shape.T.astype(np.intp, order="C")
+    start, cut = feature * bins.shape[1], cut.astype(np.uint8)
+    cells, rows = bins.ravel(), np.arange(len(node))
+    for _ in range(levels):
+        node = left[node] + (cells[start[node] + rows] >= cut[node])
+    return node
+
+
+def _best_cuts(histogram: np.ndarray, slots: Slots, limits: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Give the lines that have an allowed cut, and the slot at which its right side starts."""
+    totals, filled = histogram[:, -1], histogram.imag > 0
+    filled[:, -1] = False
+    occupied = filled.ravel().nonzero()[0]
+    node = occupied // histogram.shape[1]
+    slot = occupied - node * histogram.shape[1]
 
-        histogram = np.zeros((n_open + 1) * n_slots, dtype=complex)
-        np.add.at(histogram, (node_of_row * n_slots)[cells.row] + cells.slot, cell_pairs)
-        node, slot, right = _best_cuts(histogram[: n_open * n_slots], totals, cells, limits)
-        if not node.size:
-            break
-        first_child = np.full(n_open + 1, 2 * len(node))
-        first_child[node] = np.arange(0, 2 * len(node), 2)
-        level[FEATURE][node], level[CUT][node] = cells.slot_feature[slot], cells.slot_bin[slot]
-        level[LEFT][node] = n_nodes + first_child[node]
-
-        values = bins.ravel()[(level[FEATURE] * bins.shape[1])[node_of_row] + rows]
-        node_of_row = first_child[node_of_row] + (values >= level[CUT][node_of_row])
-        numbers, totals = (2 * numbers[node]).repeat(2), (totals[node] - right).repeat(2)
-        numbers[1::2] += 1
-        totals[1::2] = right
-    return np.concatenate(levels, axis=1).T.astype(np.int32)
-
-
-def _best_cuts(
-    histogram: np.ndarray, totals: np.ndarray, cells: Cells, limits: dict
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give the nodes that have an allowed cut, and the first slot and sums of its right side."""
-    occupied = (histogram.imag > 0).nonzero()[0]
-    node = occupied // max(len(cells.slot_bin), 1)
-    slot = occupied - node * len(cells.slot_bin)
     # The right side of a cut runs from its bin to the last occupied bin of its node and feature.
-    starts = _starts_run(occupied - slot + cells.slot_feature[slot])
+    starts = _starts_run(occupied - slot + slots.feature[slot])
     running = np.zeros(len(occupied) + 1, dtype=complex)
-    histogram[occupied].cumsum(out=running[1:])
+    histogram.ravel()[occupied].cumsum(out=running[1:])
     right = running[starts][starts[:-1].cumsum()] - running[:-1]
     left = totals[node] - right
 
@@ -102,7 +128,7 @@ def _best_cuts(
     np.maximum.at(best, node, scores)
     winners = (scores == best[node]).nonzero()[0]
     first = winners[_starts_run(node[winners])[:-1]]
-    return node[first], slot[first], right[first]
+    return node[first], slot[first]
 
 
 def _starts_run(labels: np.ndarray) -> np.ndarray:
@@ -110,14 +136,3 @@ def _starts_run(labels: np.ndarray) -> np.ndarray:
     starts = np.ones(len(labels) + 1, dtype=bool)
     np.not_equal(labels[1:], labels[:-1], out=starts[1:-1])
     return starts
-
-
-def find_leaves(shape: np.ndarray, bins: np.ndarray, n_rows: int) -> np.ndarray:
-    """Give the leaf that each of the first `n_rows` rows of a block reaches."""
-    node_no, feature, cut, left = shape.T.astype(np.intp, order="C")
-    start, cut = feature * bins.shape[1], cut.astype(np.uint8)
-    cells, rows = bins.ravel(), np.arange(n_rows)
-    node = left[0] + (bins[feature[0], :n_rows] >= cut[0])
-    for _ in range(int(node_no[-1]).bit_length() - 2):
-        node = left[node] + (cells[start[node] + rows] >= cut[node])
-    return node

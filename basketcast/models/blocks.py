@@ -1,0 +1,143 @@
+"""Training rows as a DataFrame of binned blocks, and the boosting passes over it."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from basketcast.kernels.boosting_blocks import (
+    BLOCK,
+    REPORT,
+    Order,
+    merge_reports,
+    pack_block,
+    run_passes,
+)
+from basketcast.kernels.splits import LEAF_CUT, Slots
+from basketcast.models.binning import split_points
+from basketcast.schema import LABEL
+from basketcast.workspace import materialize, parallelism
+
+MAX_BINS = 64
+
+# Blocks have at most BLOCK_ROWS rows. Smaller tables still get MIN_BLOCKS, as long as each of them
+# has MIN_BLOCK_ROWS.
+BLOCK_ROWS = 65_536
+MIN_BLOCKS = 8
+MIN_BLOCK_ROWS = 400
+BLOCKS_PER_TASK = 8
+
+# Reports are added up in groups of this size until so few are left.
+REPORT_FAN_IN = 32
+
+# Margins are stored once a block has moved this many of them. Fewer are quicker to compute again.
+MOVES_PER_STORE = 500_000
+PASSES_PER_STORE = 25
+STORES_PER_CHECKPOINT = 8
+
+
+@dataclass(frozen=True)
+class BinnedTable:
+    """Labelled rows in time order, binned and dealt into blocks."""
+
+    blocks: DataFrame
+    n_blocks: int
+    n_rows: int
+    features: list[str]
+    cuts: list[np.ndarray]
+    slots: Slots
+
+
+def bin_rows(
+    rows: DataFrame,
+    n_rows: int,
+    features: Sequence[str],
+    cuts_end: int | None = None,
+    max_bins: int = MAX_BINS,
+    block_rows: int = BLOCK_ROWS,
+) -> BinnedTable:
+    """Prepare rows for boosting.
+
+    Args:
+        rows: `row_position` from 0 without gaps, the label, the array `features` and optionally a
+            `base_margin` that the trees add to. They are read twice.
+        n_rows: Their number.
+        features: Names of the array's entries.
+        cuts_end: If given, only rows below this position decide the split points.
+        max_bins: Most bins per feature.
+        block_rows: Most rows per block.
+    """
+    if n_rows < 1:
+        raise ValueError("there are no labelled rows to fit on")
+    if not 2 <= max_bins <= LEAF_CUT:
+        raise ValueError(f"max_bins must be between 2 and {LEAF_CUT}")
+    position = F.col("row_position")
+    cuts = split_points(rows.where(position < (cuts_end or n_rows)), len(features), max_bins)
+
+    n_blocks = max(math.ceil(n_rows / block_rows), min(MIN_BLOCKS, n_rows // MIN_BLOCK_ROWS))
+    n_tasks = min(n_blocks, max(parallelism(rows.sparkSession), n_blocks // BLOCKS_PER_TASK))
+    dealt = rows.select(
+        F.pmod(position, F.lit(n_blocks)).cast("int").alias("block"),
+        position,
+        "features",
+        F.col(LABEL).alias("label"),
+        "base_margin" if "base_margin" in rows.columns else F.lit(0.0).alias("base_margin"),
+    )
+    groups = dealt.repartitionById(n_tasks, "block").groupBy("block")
+    blocks = groups.applyInArrow(lambda block: pack_block(block, cuts), from_arrow_schema(BLOCK))
+    slots = Slots.for_cuts([len(edges) for edges in cuts])
+    return BinnedTable(materialize(blocks), n_blocks, n_rows, list(features), cuts, slots)
+
+
+class BlockPasses:
+    """The blocks with their margins: a stored frame, and the passes since it was stored.
+
+    Stored frames are cached, and every few of them checkpointed. The blocks of a lost executor are
+    computed again from the last checkpoint.
+    """
+
+    def __init__(self, table: BinnedTable):
+        self.table, self.stored = table, table.blocks
+        self.passes, self.n_stores = [], 0
+
+    def run(self, orders: list[Order]) -> dict:
+        """Carry out one more pass and return the sum of all blocks' reports."""
+        self.passes.append(orders)
+        moves = self.table.n_rows // self.table.n_blocks * sum(map(len, self.passes))
+        if moves < MOVES_PER_STORE and len(self.passes) < PASSES_PER_STORE:
+            return self._total(self._after(self.passes, REPORT))
+        previous, blocks = self.stored, self._after(self.passes, BLOCK)
+        self.passes, self.n_stores = [], self.n_stores + 1
+        due = self.n_stores % STORES_PER_CHECKPOINT == 0 or moves < MOVES_PER_STORE
+        self.stored = materialize(blocks) if due else blocks.persist()
+        try:
+            return self._total(self.stored.selectExpr(*REPORT.names))
+        finally:
+            previous.unpersist()
+
+    def peek(self, orders: list[Order]) -> dict:
+        """Return what `run` would, leaving the margins where they are."""
+        return self._total(self._after([*self.passes, orders], REPORT))
+
+    def close(self) -> None:
+        """Release the cached blocks."""
+        self.stored.unpersist()
+
+    def _after(self, passes: list[list[Order]], schema: pa.Schema) -> DataFrame:
+        arguments = list(passes), self.table.n_blocks, self.table.slots, schema
+        return self.stored.mapInArrow(
+            lambda batches: run_passes(batches, *arguments), from_arrow_schema(schema)
+        )
+
+    def _total(self, reports: DataFrame) -> dict:
+        span = 1
+        while self.table.n_blocks > span * REPORT_FAN_IN:
+            span *= REPORT_FAN_IN
+            groups = reports.withColumn("group", F.expr(f"block div {span}")).groupBy("group")
+            reports = groups.applyInArrow(merge_reports, from_arrow_schema(REPORT))
+        return merge_reports(reports.toArrow()).to_pylist()[0]

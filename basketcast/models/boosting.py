@@ -10,73 +10,28 @@ Here it takes at most 452:
   Summing one tree and proposing the next share a pass.
 * Folds, trials and feature subsets differ only in settings, so they all ride on the same passes.
 
-Only node sums and tree shapes leave the executors. Blocks depend on the row positions alone, so the
-same rows and seed give the same model on any cluster. For splits chosen from the histograms of all
-rows, at one pass per level, see `basketcast.models.levelwise`.
+With `exact_splits`, no block proposes. Every split is then the best over the histograms of all
+rows, at the cost of one more pass per tree level.
+
+Only sums and tree shapes leave the executors. Blocks depend on the row positions alone, so the same
+rows and seed give the same model on any cluster.
 """
 
 import math
-import pickle
 from collections.abc import Iterator, Sequence
 from contextlib import closing
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from basketcast.kernels.boosting_blocks import (
-    BLOCK,
-    REPORT,
-    TALLIES,
-    Pass,
-    merge_reports,
-    pack_block,
-    run_passes,
-)
-from basketcast.kernels.splits import CUT, FEATURE, LEAF_CUT, NODE_NO
-from basketcast.models.binning import split_points
+
+from basketcast.kernels.boosting_blocks import Order
+from basketcast.kernels.splits import CUT, FEATURE, NODE_NO, ROOT_ONLY, split_level
+from basketcast.models.blocks import BinnedTable, BlockPasses
 from basketcast.models.ensemble import TreeEnsemble
 from basketcast.models.parameters import BoostingParams
-from basketcast.models.pruning import Settled, settle
-from basketcast.schema import LABEL
-from basketcast.workspace import materialize, parallelism
-
-MAX_BINS = 64
-
-# Blocks have at most BLOCK_ROWS rows. Smaller tables still get MIN_BLOCKS, as long as each of them
-# has MIN_BLOCK_ROWS.
-BLOCK_ROWS = 65_536
-MIN_BLOCKS = 8
-MIN_BLOCK_ROWS = 400
-BLOCKS_PER_TASK = 8
-
-# Reports are added up in groups of this size until so few are left.
-REPORT_FAN_IN = 32
-
-# Margins are stored once a block has moved this many of them. Fewer are quicker to compute again.
-MOVES_PER_STORE = 500_000
-PASSES_PER_STORE = 25
-STORES_PER_CHECKPOINT = 8
-
-# Pickled once instead of for every pass.
-_RUN_PASSES = cloudpickle.dumps(run_passes)
-
-
-@dataclass(frozen=True)
-class BinnedTable:
-    """Labelled rows in time order, binned and dealt into blocks."""
-
-    blocks: DataFrame
-    n_blocks: int
-    n_rows: int
-    features: list[str]
-    cuts: list[np.ndarray]
+from basketcast.models.pruning import Tree, settle
 
 
 @dataclass(frozen=True)
@@ -117,7 +72,7 @@ class Quality(NamedTuple):
 
     @classmethod
     def from_tally(cls, n_trees: int, tally: np.ndarray) -> "Quality":
-        """Read the `TALLIES` that the blocks have added up."""
+        """Read the tally that the blocks have added up."""
         *outcomes, train_loss, train_weight, valid_loss, valid_weight = tally.tolist()
         losses = train_loss / (train_weight or math.nan), valid_loss / (valid_weight or math.nan)
         return cls(n_trees, *map(int, outcomes), *losses)
@@ -146,46 +101,6 @@ class FitResult(NamedTuple):
     history: list[Quality]
 
 
-def bin_rows(
-    rows: DataFrame,
-    n_rows: int,
-    features: Sequence[str],
-    cuts_end: int | None = None,
-    max_bins: int = MAX_BINS,
-    block_rows: int = BLOCK_ROWS,
-) -> BinnedTable:
-    """Prepare rows for boosting.
-
-    Args:
-        rows: `row_position` from 0 without gaps, the label, the array `features` and optionally a
-            `base_margin` that the trees add to. They are read twice.
-        n_rows: Their number.
-        features: Names of the array's entries.
-        cuts_end: If given, only rows below this position decide the split points.
-        max_bins: Most bins per feature.
-        block_rows: Most rows per block.
-    """
-    if n_rows < 1:
-        raise ValueError("there are no labelled rows to fit on")
-    if not 2 <= max_bins <= LEAF_CUT:
-        raise ValueError(f"max_bins must be between 2 and {LEAF_CUT}")
-    position = F.col("row_position")
-    cuts = split_points(rows.where(position < (cuts_end or n_rows)), len(features), max_bins)
-
-    n_blocks = max(math.ceil(n_rows / block_rows), min(MIN_BLOCKS, n_rows // MIN_BLOCK_ROWS))
-    n_tasks = min(n_blocks, max(parallelism(rows.sparkSession), n_blocks // BLOCKS_PER_TASK))
-    dealt = rows.select(
-        F.pmod(position, F.lit(n_blocks)).cast("int").alias("block"),
-        position,
-        "features",
-        F.col(LABEL).alias("label"),
-        "base_margin" if "base_margin" in rows.columns else F.lit(0.0).alias("base_margin"),
-    )
-    groups = dealt.repartitionById(n_tasks, "block").groupBy("block")
-    blocks = groups.applyInArrow(lambda block: pack_block(block, cuts), from_arrow_schema(BLOCK))
-    return BinnedTable(materialize(blocks), n_blocks, n_rows, list(features), cuts)
-
-
 def fit_all(table: BinnedTable, fits: Sequence[Fit]) -> list[FitResult]:
     """Run fits side by side and return their results in the same order."""
     results = dict(boost(table, fits))
@@ -199,108 +114,77 @@ def boost(table: BinnedTable, fits: Sequence[Fit]) -> Iterator[tuple[int, FitRes
     other fits, or on the number of trees that follow.
     """
     running = [_Progress(index, fit, table) for index, fit in enumerate(fits)]
-    steps, number = np.empty(0, dtype=np.float32), 0
-    with closing(_BlockState(table)) as blocks:
+    with closing(BlockPasses(table)) as passes:
         while running:
-            work = _plan_pass(number, table.n_blocks, running, steps)
-            node_sums, tallies, proposals = _read_report(blocks.run(work), work)
-            params = [progress.fit.params for progress in running]
-            settled = settle(work.shapes, work.shape_starts, node_sums, params)
-            for slot, progress in enumerate(running):
-                progress.record(slot, work, settled, tallies[slot], proposals[slot])
-                if progress.finished or number - 1 in progress.fit.interim_sizes:
+            while growing := [progress for progress in running if progress.n_open]:
+                report = passes.peek([progress.order() for progress in growing])
+                for progress, histograms in zip(growing, report["sums"]):
+                    progress.split_open_nodes(histograms)
+
+            report = passes.run([progress.order() for progress in running])
+            results = zip(running, report["sums"], report["tallies"], report["proposals"])
+            for state_no, (progress, sums, tally, proposal) in enumerate(results):
+                progress.record(state_no, sums, tally, proposal)
+                if tally and (progress.finished or not progress.fit.patience):
                     yield progress.index, progress.result()
             running = [progress for progress in running if not progress.finished]
-            steps, number = settled.step.astype(np.float32), number + 1
-
 
-class _BlockState:
-    """The blocks with their margins: a stored frame, and the passes since it was stored.
 
-    Stored frames are cached, and every few of them checkpointed. The blocks of a lost executor are
-    computed again from the last checkpoint.
-    """
-
-    def __init__(self, table: BinnedTable):
-        self.stored, self.n_blocks = table.blocks, table.n_blocks
-        self.block_rows = table.n_rows // table.n_blocks
-        self.passes, self.n_stores = [], 0
-
-    def run(self, work: Pass) -> dict:
-        """Carry out one more pass and return the sum of all blocks' reports."""
-        self.passes = passes = [*self.passes, work]
-        moves = self.block_rows * sum(len(one.fits) for one in passes)
-        if moves < MOVES_PER_STORE and len(passes) < PASSES_PER_STORE:
-            return self._total(self._after(passes, REPORT))
-        previous, blocks = self.stored, self._after(passes, BLOCK)
-        self.passes, self.n_stores = [], self.n_stores + 1
-        due = self.n_stores % STORES_PER_CHECKPOINT == 0 or moves < MOVES_PER_STORE
-        self.stored = materialize(blocks) if due else blocks.persist()
-        try:
-            return self._total(self.stored.selectExpr(*REPORT.names))
-        finally:
-            previous.unpersist()
-
-    def close(self) -> None:
-        self.stored.unpersist()
-
-    def _after(self, passes: list[Pass], schema: pa.Schema) -> DataFrame:
-        def run(batches):
-            return pickle.loads(_RUN_PASSES)(batches, passes, schema)
-
-        return self.stored.mapInArrow(run, from_arrow_schema(schema))
-
-    def _total(self, reports: DataFrame) -> dict:
-        span = 1
-        while self.n_blocks > span * REPORT_FAN_IN:
-            span *= REPORT_FAN_IN
-            groups = reports.withColumn("group", F.expr(f"block div {span}")).groupBy("group")
-            reports = groups.applyInArrow(merge_reports, from_arrow_schema(REPORT))
-        return merge_reports(reports.toArrow()).to_pylist()[0]
-
-
-@dataclass
 class _Progress:
-    """What is known about one fit between two passes."""
-
-    index: int
-    fit: Fit
-    table: BinnedTable
-    slot: int = 0
-    step_start: int = 0
-    shape: np.ndarray = field(default_factory=lambda: np.empty((0, 4), dtype=np.int32))
-    trees: list[np.ndarray] = field(default_factory=list)
-    history: list[Quality] = field(default_factory=list)
-
-    def __post_init__(self):
-        fit, names = self.fit, self.table.features
-        columns = sorted(map(names.index, names if fit.features is None else fit.features))
+    """What is known about one fit between two passes. See `Order` for most of the attributes."""
+
+    def __init__(self, index: int, fit: Fit, table: BinnedTable):
+        self.index, self.fit, self.params, self.table = index, fit, fit.params, table
+        self.state_no, self.steps, self.tree_no, self.shape, self.n_open = 0, None, -1, None, 0
+        self.trees: list[Tree] = []
+        self.history: list[Quality] = []
+        usable = table.features if fit.features is None else fit.features
         self.settings = asdict(fit.params) | {
             "pos_weight": fit.pos_weight,
             "train_end": fit.train_end,
             "valid_end": fit.valid_end,
-            "columns": np.array(columns, dtype=np.int32).tobytes(),
-            # Fits start their turns at different blocks, which spreads the proposals over tasks.
-            "first_turn": hash((*fit.params.of_size(0).tuned_values(), fit.train_end)),
+            "columns": np.array(sorted(map(table.features.index, usable)), dtype=np.int32),
             "leaf_type": np.min_scalar_type(2 ** (fit.params.max_depth + 1) - 1),
         }
-
-    def needs_tally(self, number: int) -> bool:
-        n_trees, fit = number - 1, self.fit
-        watched = bool(fit.patience) and n_trees > 0
-        return watched or n_trees in (fit.params.n_estimators, *fit.interim_sizes)
-
-    def record(
-        self, slot: int, work: Pass, settled: Settled, tally: np.ndarray, proposal: np.ndarray
-    ) -> None:
-        start, end = work.shape_starts[slot : slot + 2]
-        if self.fit.keep_model:
-            verdicts = [values[start:end] for values in settled]
-            tree = np.column_stack([self.shape, np.full(end - start, work.number - 1), *verdicts])
-            self.trees.append(tree[settled.kept[start:end]])
-        if work.tallied[slot]:
-            self.history.append(Quality.from_tally(work.number - 1, tally))
-        self.slot, self.step_start, self.shape = slot, start, proposal
+        # Fits start their turns at different blocks, which spreads the proposals over the tasks.
+        self.first_turn = hash((*fit.params.of_size(1).tuned_values(), fit.train_end))
+
+    def order(self) -> Order:
+        """Say what the next pass has to do. Its margins will hold `tree_no` trees."""
+        fit, tree_no = self.fit, self.tree_no
+        watched = bool(fit.patience) and tree_no > 0
+        tallied = watched or tree_no in (self.params.n_estimators, *fit.interim_sizes)
+        proposer = None
+        if tree_no + 1 < self.params.n_estimators and not self.params.exact_splits:
+            proposer = (self.first_turn + tree_no) % min(self.table.n_blocks, fit.train_end)
+        return Order(
+            fit=self.settings,
+            state_no=self.state_no,
+            steps=self.steps,
+            tree_no=tree_no,
+            shape=self.shape,
+            n_open=self.n_open,
+            tallied=tallied and not self.n_open,
+            proposer=proposer,
+        )
+
+    def split_open_nodes(self, sums: bytes) -> None:
+        histograms = np.frombuffer(sums, dtype=complex).reshape(self.n_open, -1)
+        grown = split_level(self.shape, histograms, self.table.slots, self.settings)
+        self._open(grown, len(grown) - len(self.shape))
+
+    def record(self, state_no: int, sums: bytes, tally: bytes, proposal: bytes) -> None:
+        if tally:
+            self.history.append(Quality.from_tally(self.tree_no, np.frombuffer(tally)))
+        if sums:
+            tree, self.steps = settle(self.shape, np.frombuffer(sums).reshape(2, -1), self.params)
+            if self.fit.keep_model:
+                self.trees.append(tree)
+        self.state_no, self.tree_no, self.shape = state_no, self.tree_no + 1, None
+        if proposal:
+            self.shape = np.frombuffer(proposal, ROOT_ONLY.dtype).reshape(-1, ROOT_ONLY.size)
+        elif self.tree_no < self.params.n_estimators:
+            self._open(ROOT_ONLY, 1)
 
     @property
     def best(self) -> Quality:
@@ -313,55 +197,34 @@ class _Progress:
         if not self.history:
             return False
         n_trees, patience = self.history[-1].n_trees, self.fit.patience or math.inf
-        return n_trees >= min(self.fit.params.n_estimators, self.best.n_trees + patience)
+        return n_trees >= min(self.params.n_estimators, self.best.n_trees + patience)
 
     def result(self) -> FitResult:
         has_model = self.finished and self.fit.keep_model
-        model = self._model().first_trees(self.best.n_trees) if has_model else None
+        model = _ensemble(self.trees[: self.best.n_trees], self.table) if has_model else None
         return FitResult(model, self.best, list(self.history))
 
-    def _model(self) -> TreeEnsemble:
-        nodes = np.concatenate(self.trees)
-        shape, tree_no = nodes[:, :4].astype(np.int64), nodes[:, 4].astype(np.int64)
-        verdict = Settled(*nodes[:, 5:].T)
-        splits = verdict.splits.astype(bool)
-        value, feature = verdict.step.copy(), np.full(len(nodes), None)
-        for column, (name, cuts) in enumerate(zip(self.table.features, self.table.cuts)):
-            uses = splits & (shape[:, FEATURE] == column)
-            value[uses], feature[uses] = cuts[shape[uses, CUT] - 1], name
-        columns = {
-            "tree_no": tree_no,
-            "node_no": shape[:, NODE_NO],
-            "is_leaf": ~splits,
-            "feature": feature,
-            "node_value": value,
-            "missing_left": True,
-            "gain": np.where(splits, verdict.gain, 0.0),
-            "grad_sum": verdict.grad_sum,
-            "hess_sum": verdict.hess_sum,
-        }
-        return TreeEnsemble(pd.DataFrame(columns))
-
-
-def _plan_pass(number: int, n_blocks: int, running: list[_Progress], steps: np.ndarray) -> Pass:
-    shapes = [progress.shape for progress in running]
-    return Pass(
-        number=number,
-        n_blocks=n_blocks,
-        fits=[progress.settings for progress in running],
-        slots=[progress.slot for progress in running],
-        steps=steps,
-        step_starts=[progress.step_start for progress in running],
-        shapes=np.concatenate(shapes),
-        shape_starts=np.cumsum([0, *map(len, shapes)]).tolist(),
-        tallied=[progress.needs_tally(number) for progress in running],
-    )
-
-
-def _read_report(report: dict, work: Pass) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Take a report apart into the node sums, the tallies per fit and the proposal per fit."""
-    node_sums, tallies = np.split(np.frombuffer(report["sums"]), [2 * len(work.shapes)])
-    nodes = np.frombuffer(report["proposals"], dtype=np.int32).reshape(-1, 5)
-    nodes = nodes[np.argsort(nodes[:, -1], kind="stable")]
-    proposals = np.split(nodes[:, :-1], np.searchsorted(nodes[:, -1], range(1, len(work.fits))))
-    return node_sums.reshape(2, -1), tallies.reshape(-1, len(TALLIES)), proposals
+    def _open(self, shape: np.ndarray, n_new: int) -> None:
+        at_full_depth = shape[-1, NODE_NO] >= 2**self.params.max_depth
+        self.shape, self.n_open = shape, 0 if at_full_depth else n_new
+
+
+def _ensemble(trees: Sequence[Tree], table: BinnedTable) -> TreeEnsemble:
+    """Translate trees over bins into a node table over feature names and values."""
+    nodes = Tree(*map(np.concatenate, zip(*trees)))
+    value, feature = nodes.value.copy(), np.full(len(nodes.value), None)
+    for column, (name, cuts) in enumerate(zip(table.features, table.cuts)):
+        uses = nodes.splits & (nodes.shape[:, FEATURE] == column)
+        value[uses], feature[uses] = cuts[nodes.shape[uses, CUT] - 1], name
+    columns = {
+        "tree_no": np.repeat(np.arange(len(trees)), [len(tree.value) for tree in trees]),
+        "node_no": nodes.shape[:, NODE_NO].astype(np.int64),
+        "is_leaf": ~nodes.splits,
+        "feature": feature,
+        "node_value": value,
+        "missing_left": True,
+        "gain": np.where(nodes.splits, nodes.gain, 0.0),
+        "grad_sum": nodes.grad_sum,
+        "hess_sum": nodes.hess_sum,
+    }
+    return TreeEnsemble(pd.DataFrame(columns))

@@ -140,7 +140,7 @@ class TreeEnsemble:
         deepest_split = nodes["node_no"].where(~is_leaf, 0).groupby(tree).max()
         return Forest(
             column=np.append(np.where(column < 0, len(names), column), 0),
-            threshold=np.append(nodes["node_value"], 0.0),
+            threshold=np.append(np.fmax(nodes["node_value"], np.finfo(float).min), 0.0),
             missing_left=np.append(nodes["missing_left"], True),
             children=np.append(np.column_stack(sides).ravel(), [absent, absent]),
             value=np.append(np.where(is_leaf, nodes["node_value"], 0.0), 0.0),

@@ -90,7 +90,7 @@ def _grow_tree(
         # One row per open node.
         for cut in _best_cuts(_scored_cuts(level, features, params), "node_no").collect():
             sums[cut.node_no] = (cut.n, cut.g, cut.h)
-            if depth < params.max_depth and cut.gain is not None and cut.gain > params.gamma:
+            if depth < params.max_depth and cut.top is not None and cut.top > params.gamma:
                 splits[cut.node_no] = cut
                 sums[2 * cut.node_no] = (cut.n_left, cut.g_left, cut.h_left)
                 sums[2 * cut.node_no + 1] = (cut.n - cut.n_left, cut.g_right, cut.h_right)

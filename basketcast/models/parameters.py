@@ -25,6 +25,7 @@ class BoostingParams:
         reg_lambda: L2 penalty on leaf values.
         max_delta_step: Largest leaf value before the learning rate, or 0 for no limit.
         seed: Seed of the row and feature samples.
+        exact_splits: Whether to choose every split from all rows, at one pass per tree level.
     """
 
     n_estimators: int = 100
@@ -38,6 +39,7 @@ class BoostingParams:
     reg_lambda: float = 1.0
     max_delta_step: float = 0
     seed: int = 42
+    exact_splits: bool = False
 
     def __post_init__(self):
         for name in TUNED_PARAMETERS:
@@ -46,6 +48,8 @@ class BoostingParams:
         for name in ("subsample", "colsample_bytree"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1")
+        if self.n_estimators < 1:
+            raise ValueError("n_estimators must be at least 1")
         if self.max_depth > MAX_DEPTH:
             raise ValueError(f"max_depth must be at most {MAX_DEPTH}")
 

@@ -1,6 +1,5 @@
-"""Turning proposed tree shapes into trees, by the gradient sums of all rows."""
+"""Turning a proposed shape into a tree, by the gradient sums of all rows."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,63 +8,51 @@ from basketcast.kernels.splits import CUT, LEAF_CUT, LEFT, NODE_NO, RESIDUE
 from basketcast.models.parameters import BoostingParams
 
 
-class Settled(NamedTuple):
-    """The verdict on every proposed node."""
+class Tree(NamedTuple):
+    """The nodes of a shape that stay, with one entry per node. `value` applies to leaves."""
 
-    kept: np.ndarray
+    shape: np.ndarray
     splits: np.ndarray
     gain: np.ndarray
     grad_sum: np.ndarray
     hess_sum: np.ndarray
-    # A leaf's value, which the nodes pruned from below it share.
-    step: np.ndarray
+    value: np.ndarray
 
 
-def settle(
-    shapes: np.ndarray, starts: Sequence[int], sums: np.ndarray, params: Sequence[BoostingParams]
-) -> Settled:
-    """Prune one tree per fit and set its leaf values.
+def settle(shape: np.ndarray, sums: np.ndarray, params: BoostingParams) -> tuple[Tree, np.ndarray]:
+    """Prune a shape and set its leaf values, given its leaves' gradient and hessian sums.
 
-    With gradient sum G, hessian sum H and T the shrunk G, a node scores `T * T / (H + reg_lambda)`.
-    A split stays if its children outscore it by more than `gamma` and both have at least
-    `min_child_weight`. A leaf takes the Newton step `-T / (H + reg_lambda)`, limited by
-    `max_delta_step`, times the learning rate.
+    With gradient sum G, hessian sum H and T being G shrunk by `reg_alpha`, a node scores
+    `T * T / (H + reg_lambda)`. A split stays if its children outscore it by more than `gamma` and
+    both have at least `min_child_weight`. A leaf takes the Newton step `-T / (H + reg_lambda)`,
+    limited by `max_delta_step`, times the learning rate.
 
-    Args:
-        shapes: The nodes of all trees. Those of fit i start at `starts[i]`.
-        starts: One entry per fit, and the number of nodes behind them.
-        sums: Gradient and hessian sums of the proposed leaves, as two rows.
-        params: One entry per fit.
+    Returns:
+        The tree, and for every leaf of the shape, pruned or not, what its rows' margins gain.
     """
-    sizes = np.diff(starts)
-
-    def setting(name: str) -> np.ndarray:
-        return np.repeat([float(getattr(one, name)) for one in params], sizes)
-
-    left = shapes[:, LEFT] + np.repeat(starts[:-1], sizes)
-    inner = np.flatnonzero(shapes[:, CUT] != LEAF_CUT)
-    depth = np.frexp(shapes[inner, NODE_NO])[1]
-    levels = [inner[depth == level] for level in np.unique(depth)]
+    left, inner = shape[:, LEFT], np.flatnonzero(shape[:, CUT] != LEAF_CUT)
+    depth = np.frexp(shape[inner, NODE_NO])[1]
+    levels = np.split(inner, 1 + np.flatnonzero(depth[1:] != depth[:-1]))
 
     grad, hess = totals = sums.copy()
     for nodes in reversed(levels):
         totals[:, nodes] = totals[:, left[nodes]] + totals[:, left[nodes] + 1]
-    pull = np.sign(grad) * np.maximum(np.abs(grad) - setting("reg_alpha"), 0)
-    curvature = hess + setting("reg_lambda")
+    pull = np.sign(grad) * np.maximum(np.abs(grad) - params.reg_alpha, 0)
+    curvature, limit = hess + params.reg_lambda, params.max_delta_step or np.inf
     newton = np.divide(-pull, curvature, out=np.zeros(len(pull)), where=curvature > 0)
-    limit = setting("max_delta_step")
-    step = np.where(limit > 0, np.clip(newton, -limit, limit), newton) * setting("learning_rate")
+    value = newton.clip(-limit, limit) * params.learning_rate
 
     score, first, second = -pull * newton, left[inner], left[inner] + 1
-    gain, splits = np.zeros(len(shapes)), np.zeros(len(shapes), dtype=bool)
+    gain, splits = np.zeros(len(shape)), np.zeros(len(shape), dtype=bool)
     gain[inner] = score[first] + score[second] - score[inner]
-    splits[inner] = np.minimum(hess[first], hess[second]) >= setting("min_child_weight")[inner]
-    splits &= gain > np.maximum(setting("gamma"), RESIDUE)
+    splits[inner] = np.minimum(hess[first], hess[second]) >= params.min_child_weight
+    splits &= gain > max(params.gamma, RESIDUE)
 
-    kept = shapes[:, NODE_NO] == 1
+    kept = shape[:, NODE_NO] == 1
     for nodes in levels:
         splits[nodes] &= kept[nodes]
-        for child in (left[nodes], left[nodes] + 1):
-            kept[child] = splits[nodes]
-            step[child] = np.where(splits[nodes], step[child], step[nodes])
-    return Settled(kept, splits, gain, grad, hess, step)
+        children = left[nodes] + [[0], [1]]
+        kept[children] = splits[nodes]
+        value[children] = np.where(splits[nodes], value[children], value[nodes])
+    tree = Tree(*[part[kept] for part in (shape, splits, gain, grad, hess, value)])
+    return tree, value.astype(np.float32)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.numeric import sigmoid
-from basketcast.models.boosting import BinnedTable, Fit, FitResult, bin_rows, fit_all
+from basketcast.models.blocks import BinnedTable, bin_rows
+from basketcast.models.boosting import Fit, FitResult, fit_all
 from basketcast.models.ensemble import TreeEnsemble
 from basketcast.models.parameters import BoostingParams
 from basketcast.operators.cleaning import CleaningState, fit_cleaning

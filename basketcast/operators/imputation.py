@@ -44,7 +44,9 @@ def donor_weights(neighbours: Column) -> Column:
 def weighted_fill(neighbours: Column) -> Column:
     """Average the neighbours' values by their `donor_weights`, or give null if there are none."""
     shares = F.zip_with(neighbours, donor_weights(neighbours), lambda n, w: n["donor_value"] * w)
-    return F.when(F.size(neighbours) > 0, _array_sum(shares))
+    values = neighbours["donor_value"]
+    mean = _within(_array_sum(shares), F.array_min(values), F.array_max(values))
+    return F.when(F.size(neighbours) > 0, mean)
 
 
 def as_donors(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -81,7 +83,7 @@ def gap_fills(
 
     A gap without a usable donor gets its column's mean within its group.
     """
-    means = {name: {"mean": F.avg(finite(name))} for name in similarity.columns}
+    means = {name: {"mean": _mean(name)} for name in similarity.columns}
     means = rows.groupBy(similarity.group().alias("group")).agg(stack("column_name", means))
     gaps = find_donors(rows, rows, similarity, k, slack, tiling)
     gaps = join_lookup(gaps, means, ["group", "column_name"], spread_by="id")
@@ -144,7 +146,7 @@ class KnnImputer(_KnnParams, Estimator):
     def _fit(self, dataset: DataFrame) -> "KnnImputerModel":
         require_columns(dataset, ["id", *self["columns"], *self["indicators"]])
         wanted = self["targets"] or self["columns"]
-        means = dict(zip(wanted, dataset.agg(*[F.avg(finite(name)) for name in wanted]).first()))
+        means = dict(zip(wanted, dataset.agg(*[_mean(name) for name in wanted]).first()))
         empty = [name for name, mean in means.items() if mean is None]
         if empty:
             raise ValueError(f"cannot fill columns that have no value at all: {', '.join(empty)}")
@@ -225,5 +227,15 @@ def _probes(gappy: DataFrame, positions: Iterable[int]) -> DataFrame:
     return gappy.select("group", "point").distinct().withColumn("targets", targets)
 
 
+def _mean(name: str) -> Column:
+    value = finite(name)
+    return _within(F.avg(value), F.min(value), F.max(value))
+
+
+def _within(mean: Column, low: Column, high: Column) -> Column:
+    """Keep a mean within its values. Residue would give a constant column a range to scale by."""
+    return F.least(F.greatest(mean, low), high)
+
+
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda running, value: running + value)

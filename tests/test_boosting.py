@@ -7,8 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from basketcast.models import boosting, levelwise
-from basketcast.models.boosting import Fit, bin_rows, boost, fit_all
+from basketcast.models import blocks, levelwise
+from basketcast.models.blocks import bin_rows
+from basketcast.models.boosting import Fit, boost, fit_all
 from basketcast.models.ensemble import TreeEnsemble
 from basketcast.models.parameters import TUNED_PARAMETERS, BoostingParams
 from basketcast.workspace import small_frame
@@ -111,10 +112,35 @@ def test_each_of_the_ten_parameters_acts_and_fits_do_not_disturb_each_other(tabl
     assert subset.model.features == ["flag"]
 
 
+def test_exact_splits_are_the_best_of_all_cuts_and_proposals_predict_as_well(table, sample, fitted):
+    x, y = (part[:N_TRAIN] for part in sample)
+    plain = BoostingParams(n_estimators=2, max_depth=3, min_child_weight=0, exact_splits=True)
+    fits = [replace(FIT, params=params) for params in (plain, replace(PARAMS, exact_splits=True))]
+    small, exact, proposed = fit_all(table, [*fits, FIT])
+    assert proposed.quality == fitted.quality
+    assert proposed.quality.valid_loss < 1.05 * exact.quality.valid_loss
+
+    weight, margin = np.where(y, POS_WEIGHT, 1), np.zeros(N_TRAIN)
+    rights = np.array([values >= cut for values, cuts in zip(x.T, table.cuts) for cut in cuts])
+    for _, tree in small.model.nodes.groupby("tree_no"):
+        p, members = 1 / (1 + np.exp(-margin)), members_by_node(tree, x)
+        assert len(tree) > 7
+        for node in tree.itertuples():
+            own = members[node.node_no]
+            parent, *children = (
+                (rows @ (weight * (p - y))) ** 2 / (rows @ (weight * p * (1 - p)) + 1)
+                for rows in (own, own & rights, own & ~rights)
+            )
+            if node.is_leaf:
+                margin[own] += node.node_value
+            else:
+                assert node.gain == pytest.approx((sum(children) - parent).max(), abs=1e-3)
+
+
 def test_neither_partitioning_nor_lost_caches_change_the_model(spark, rows, fitted, monkeypatch):
-    monkeypatch.setattr(boosting, "MOVES_PER_STORE", 1)
-    monkeypatch.setattr(boosting, "STORES_PER_CHECKPOINT", 3)
-    monkeypatch.setattr(boosting, "REPORT_FAN_IN", 2)
+    monkeypatch.setattr(blocks, "MOVES_PER_STORE", 1)
+    monkeypatch.setattr(blocks, "STORES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(blocks, "REPORT_FAN_IN", 2)
     table = bin_rows(rows.repartition(3, "noise"), N_ROWS, NAMES)
     for _, result in boost(table, [replace(FIT, interim_sizes=[2, 3])]):
         spark.catalog.clearCache()

@@ -61,6 +61,11 @@ def test_distances_scale_with_shared_columns_and_fills_are_not_reused(spark):
     assert result[3][1] == pytest.approx(0.761606)
 
 
+def test_a_constant_column_stays_exactly_constant(spark):
+    rows = [(id, 0.1 if id % 2 else None, id**1.5, id % 7) for id in range(40)]
+    assert {a for a, _, _ in filled(spark, [*rows, (99, None, None, None)]).values()} == {0.1}
+
+
 def test_a_column_without_values_is_named(spark):
     frame = small_frame(spark, [(1, 1, None, 1), (2, 2, math.nan, 2)], DDL)
     with pytest.raises(ValueError, match="no value at all: b"):
