@@ -20,3 +20,8 @@ def to_lists(owner: np.ndarray, values: pa.Array, n_lists: int) -> pa.ListArray:
     """Gather values into the lists that `owner`, which must be sorted, assigns them to."""
     offsets = np.searchsorted(owner, np.arange(n_lists + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
+
+
+def places_in_runs(labels: np.ndarray) -> np.ndarray:
+    """Number the entries of each run of equal, sorted labels from 0."""
+    return np.arange(len(labels)) - np.searchsorted(labels, labels)

@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from basketcast.kernels.arrays import places_in_runs
+
 # Indicators are packed as bits into doubles, which hold this many exactly.
 FLAGS_PER_WORD = 48
 
@@ -64,41 +66,48 @@ def nearest_donors(
     no donor. Donors must be sorted by id. A matrix product gives a slightly low estimate for all
     pairs. It is imprecise near zero, so it only makes a shortlist, which is measured exactly.
     """
-    width, able = probes.shape[1], ~np.isnan(donors[:, : bounds.shape[1]])
+    able = ~np.isnan(donors[:, : bounds.shape[1]])
     found = [(np.empty(0, dtype=np.intp),) * 3 + (np.empty(0),)]
     for rows, estimate in _estimates(probes, donors) if len(donors) else ():
-        points, limits = probes[rows], bounds[rows]
         if own_ids is not None:
             estimate[own_ids[rows, None] == donor_ids] = np.nan
-        reach = mean_square_limit(limits.max(axis=1), width)
-        within = estimate <= _as_single(reach)[:, None]
-
-        # With a loose bound, any k donors that have all of a probe's gaps give a tighter one.
-        crowded = np.flatnonzero(within.view(np.uint8).sum(axis=1, dtype=np.uint32) > 8 * k)
-        if crowded.size:
-            lacking = (limits[crowded] >= 0).astype(np.float32) @ (~able.T).astype(np.float32)
-            ranked = np.where(lacking > 0, np.inf, estimate[crowded])
-            ranked[np.isnan(ranked)] = np.inf
-            likely = np.argpartition(ranked, k - 1, axis=1)[:, :k]
-            enough = np.take_along_axis(ranked, likely, axis=1).max(axis=1) < np.inf
-            crowded, likely = crowded[enough], likely[enough]
-            exact = paired_distances(points[crowded.repeat(k)], donors[likely.ravel()])
-            reach = mean_square_limit(exact.reshape(-1, k).max(axis=1), width)
-            within[crowded] &= estimate[crowded] <= _as_single(reach)[:, None]
-
-        probe, donor = np.divmod(np.flatnonzero(within), len(donors))
-        distance = paired_distances(points[probe], donors[donor])
+        probe, donor = _shortlist(estimate, probes[rows], bounds[rows], donors, able, k)
+        probe += rows.start
+        distance = paired_distances(probes[probe], donors[donor])
         ticks = np.rint(distance * DISTANCE_TICKS)
-        beats = ticks[:, None] <= np.rint(limits * DISTANCE_TICKS)[probe]
+        beats = ticks[:, None] <= np.rint(bounds[probe] * DISTANCE_TICKS)
         pair, column = np.nonzero(beats & able[donor])
-        gap = probe[pair] * width + column
+        # The sort is stable, so tied donors stay in id order.
+        gap = probe[pair] * bounds.shape[1] + column
         order = np.lexsort((ticks[pair], gap))
-        best = order[np.arange(len(order)) - np.searchsorted(gap[order], gap[order]) < k]
-        pair = pair[best]
-        found.append((probe[pair] + rows.start, column[best], donor[pair], distance[pair]))
+        best = order[places_in_runs(gap[order]) < k]
+        found.append((probe[pair[best]], column[best], donor[pair[best]], distance[pair[best]]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _shortlist(
+    estimate: np.ndarray,
+    probes: np.ndarray,
+    bounds: np.ndarray,
+    donors: np.ndarray,
+    able: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give the pairs whose estimate does not rule them out, as probe rows and donor rows."""
+    within = estimate <= _estimate_limit(bounds.max(axis=1), probes.shape[1])
+    # Where a bound is loose, any k donors that can fill all of the probe's gaps give a tighter one.
+    crowded = np.flatnonzero(within.view(np.uint8).sum(axis=1, dtype=np.uint32) > 8 * k)
+    if crowded.size:
+        lacking = (bounds[crowded] >= 0).astype(np.float32) @ (~able.T).astype(np.float32)
+        ranked = np.where(lacking > 0, np.inf, np.fmin(estimate[crowded], np.inf))
+        likely = np.argpartition(ranked, k - 1, axis=1)[:, :k]
+        enough = np.take_along_axis(ranked, likely, axis=1).max(axis=1) < np.inf
+        crowded, likely = crowded[enough], likely[enough]
+        exact = paired_distances(probes[crowded.repeat(k)], donors[likely.ravel()]).reshape(-1, k)
+        within[crowded] &= estimate[crowded] <= _estimate_limit(exact.max(axis=1), probes.shape[1])
+    return np.divmod(np.flatnonzero(within), len(donors))
+
+
 def _estimates(probes: np.ndarray, donors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield runs of probes with a lower bound on their mean squared difference from each donor.
 
@@ -128,6 +137,7 @@ def _estimates(probes: np.ndarray, donors: np.ndarray) -> Iterator[tuple[slice,
         yield rows, estimate
 
 
-def _as_single(limit: np.ndarray) -> np.ndarray:
-    """Give a limit in single precision, erring upwards."""
-    return np.minimum(limit * (1 + 4 * _EPSILON), np.finfo(np.float32).max).astype(np.float32)
+def _estimate_limit(distance: np.ndarray, n_columns: int) -> np.ndarray:
+    """Give the `mean_square_limit` as a single-precision column, erring upwards."""
+    limit = mean_square_limit(distance, n_columns)[:, None] * (1 + 4 * _EPSILON)
+    return np.minimum(limit, np.finfo(np.float32).max).astype(np.float32)

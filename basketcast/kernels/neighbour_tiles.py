@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketcast.kernels.arrays import to_lists, to_matrix
+from basketcast.kernels.arrays import places_in_runs, to_lists, to_matrix
 from basketcast.kernels.distances import Space, mean_square_limit, nearest_donors
 from basketcast.kernels.regions import RegionTree, regions_within
 
@@ -18,14 +18,10 @@ def search_home(
     bounds[gaps] = np.inf
     probe, candidates = _search(probes, bounds, donors, space, k)
     target, distance = (candidates.field(name).to_numpy() for name in ("target", "distance"))
-    gap = probe * space.n_numeric + target
-    kth = np.arange(len(gap)) - np.searchsorted(gap, gap) == k - 1
+    kth = places_in_runs(probe * space.n_numeric + target) == k - 1
     bounds[probe[kth], target[kth]] = distance[kth]
 
-    n_columns = space.n_numeric + space.n_flags
-    n_present = n_columns - np.isnan(points).sum(axis=1)
-    limit = mean_square_limit(bounds.max(axis=1) / slack, n_columns)
-    budget = np.where(n_present > 0, limit, -1) * np.maximum(n_present, 1)
+    budget = _budget(points, bounds.max(axis=1), space, slack)
     only_gap = np.where((bounds >= 0).sum(axis=1) == 1, 1 + bounds.argmax(axis=1), -1)
     visitor, region = regions_within(tree, points, only_gap, budget)
     return (
@@ -43,6 +39,16 @@ def search_away(probes: pa.Table, donors: pa.Table, space: Space, k: int) -> pa.
     return pa.table({"probe_no": probes["probe_no"].take(probe), "candidate": candidates})
 
 
+def _budget(points: np.ndarray, bound: np.ndarray, space: Space, slack: float) -> np.ndarray:
+    """Give the sum of squared differences within which to look further, or -1 for nowhere."""
+    n_columns = space.n_numeric + space.n_flags
+    n_present = n_columns - np.isnan(points).sum(axis=1)
+    reach = np.divide(bound, slack, out=bound.copy(), where=np.isfinite(bound))
+    # At distance 0 only a lower id is left to find, which an approximate search does without.
+    done = (n_present == 0) | ((reach == 0) & (slack > 1))
+    return np.where(done, -1, mean_square_limit(reach, n_columns) * np.maximum(n_present, 1))
+
+
 def _gaps(probes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     targets = probes["targets"].combine_chunks()
     return pc.list_parent_indices(targets).to_numpy(), targets.flatten().to_numpy()

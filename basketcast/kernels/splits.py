@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from basketcast.kernels.arrays import places_in_runs
+
 # Columns of a tree's shape, which has one row per node in breadth-first order. A row goes to the
 # node at LEFT + 1 if its bin of FEATURE is at least CUT, and else to the node at LEFT.
 NODE_NO, FEATURE, CUT, LEFT = range(4)
@@ -33,7 +35,7 @@ class Slots(NamedTuple):
     def for_cuts(cls, n_cuts: list[int]) -> "Slots":
         """Lay out the slots of features with so many cuts each."""
         feature = np.repeat(np.arange(len(n_cuts)), n_cuts)
-        return cls(feature, 1 + np.arange(len(feature)) - np.searchsorted(feature, feature))
+        return cls(feature, 1 + places_in_runs(feature))
 
     def cells(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give row and slot of the non-zero cells of a features-by-rows matrix, in row order."""

@@ -107,7 +107,7 @@ class DonorIndex:
         else:
             donors = materialize(_lowest_ids(_lowest_ids(donors, k, "donor_id"), 2 * k))
         self.tree = _fit_regions(donors, space, hidden, tiling.region_donors)
-        self.donors = materialize(donors.withColumn("region", self._region(among_donors=False)))
+        self.donors = materialize(donors.withColumn("region", self._region(as_home=False)))
         self.region_sizes = _region_sizes(self.donors)
 
     def search(self, probes: DataFrame, slack: float = 1.0) -> DataFrame:
@@ -116,59 +116,53 @@ class DonorIndex:
         A probe has a `group`, a `point` and `targets`, the rising positions of the columns that it
         needs donors for. Neighbours are listed nearest first, ties by lower id. A `slack` above 1
         visits fewer regions, and the last neighbour is then at most that many times as far as the
-        true k-th nearest.
+        true k-th nearest. With infinite slack a probe stays in its home tile if that has k donors,
+        so the cost is linear at any size.
         """
         if slack < 1:
             raise ValueError("slack must be at least 1")
-        space, k, tree = self.space, self.k, self.tree
-        placed = materialize(
-            probes.withColumn("region", self._region(among_donors=True)).withColumn(
-                "probe_no", F.monotonically_increasing_id()
-            )
-        )
+        home = materialize(self._search_home(probes, slack))
+        at_home = home.select("probe_no", F.explode("candidates"))
+        best = _merge_candidates(self._search_away(home).union(at_home), self.k)
+        gaps = home.select(*probes.columns, "probe_no", F.explode("targets").alias("target"))
+        merged = gaps.join(best, ["probe_no", "target"], "left").drop("probe_no", "targets")
+        return merged.withColumn("neighbours", F.coalesce("neighbours", F.array()))
 
+    def _search_home(self, probes: DataFrame, slack: float) -> DataFrame:
+        added = {"region": self._region(as_home=True), "probe_no": F.monotonically_increasing_id()}
+        placed = materialize(probes.withColumns(added))
         tiles = self._plan_tiles(placed)
-        at_home = tiles.assign(placed).withColumn("shard", _pick("shards", "point"))
-        found = StructType.fromDDL(
-            f"candidates array<{CANDIDATE}>, bounds array<double>, regions array<int>"
-        )
-        home = materialize(
-            tiles.apply(
-                at_home,
-                lambda left, right: search_home(left, right, space, k, tree, slack),
-                StructType([*at_home.schema, *found]),
-            )
+        placed = tiles.assign(placed, shard=_pick("shards", "point"))
+        found = f"candidates array<{CANDIDATE}>, bounds array<double>, regions array<int>"
+        settings = self.space, self.k, self.tree, slack
+        return tiles.apply(
+            placed,
+            lambda visitors, donors: search_home(visitors, donors, *settings),
+            StructType([*placed.schema, *StructType.fromDDL(found)]),
         )
 
-        carried = [
-            name for name in ("group", "point", "targets", "own_id") if name in probes.columns
-        ]
+    def _search_away(self, home: DataFrame) -> DataFrame:
+        carried = ("probe_no", "group", "point", "targets", "bounds", "own_id")
         visits = home.select(
-            "probe_no",
-            "bounds",
-            *carried,
+            *[name for name in carried if name in home.columns],
             F.struct("region", "shard").alias("home"),
             F.explode("regions").alias("region"),
         )
         tiles = self._plan_tiles(visits)
-        visits = tiles.assign(visits).withColumn("shard", _each("shards"))
-        away = tiles.apply(
+        visits = tiles.assign(visits, shard=_each("shards"))
+        settings = self.space, self.k
+        return tiles.apply(
             visits.where(F.struct("region", "shard") != F.col("home")).drop("home"),
-            lambda left, right: search_away(left, right, space, k),
+            lambda visitors, donors: search_away(visitors, donors, *settings),
             f"probe_no bigint, candidate {CANDIDATE}",
         )
 
-        best = _merge_candidates(away.union(home.select("probe_no", F.explode("candidates"))), k)
-        gaps = home.select(*probes.columns, "probe_no", F.explode("targets").alias("target"))
-        merged = gaps.join(best, ["probe_no", "target"], "left").drop("probe_no", "targets")
-        return merged.withColumn("neighbours", F.coalesce("neighbours", F.array()))
-
-    def _region(self, among_donors: bool) -> Column:
+    def _region(self, as_home: bool) -> Column:
         tree, width = self.tree, self.space.width
 
         @F.arrow_udf("int")
         def region_of(points: pa.Array, coins: pa.Array) -> pa.Array:
-            tosses = coins.to_numpy() if among_donors else None
+            tosses = coins.to_numpy() if as_home else None
             return pa.array(locate(tree, to_matrix(points, width), tosses))
 
         return region_of("point", F.xxhash64("point", F.lit("side")))
@@ -197,8 +191,9 @@ class _Tiles:
     donors: DataFrame
     n_tasks: int
 
-    def assign(self, probes: DataFrame) -> DataFrame:
-        return probes.join(self.layout, "region").withColumn("lane", _pick("lanes", "probe_no"))
+    def assign(self, probes: DataFrame, shard: Column) -> DataFrame:
+        places = _pick("lanes", "probe_no").alias("lane"), shard.alias("shard")
+        return probes.join(self.layout, "region").select(*probes.columns, *places)
 
     def apply(self, probes: DataFrame, search: Callable, schema: StructType | str) -> DataFrame:
         donors = self.donors.join(self.layout, "region").select(
@@ -210,9 +205,8 @@ class _Tiles:
             _each("lanes").alias("lane"),
         )
         tile = ["region", "shard", "lane", "group"]
-        left, right = (
-            side.repartition(self.n_tasks, *tile).groupBy(*tile) for side in (probes, donors)
-        )
+        sides = probes, donors
+        left, right = (side.repartition(self.n_tasks, *tile).groupBy(*tile) for side in sides)
         return left.cogroup(right).applyInArrow(search, schema)
 
 

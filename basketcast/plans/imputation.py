@@ -13,7 +13,7 @@ from basketcast.sources.tables import read_table
 
 # The approximate search visits a region only if it could hold a donor this many times nearer than
 # the last one found so far.
-APPROXIMATE_SLACK = 2.0
+APPROXIMATE_SLACK = 4.0
 
 
 def impute_knn(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
@@ -27,7 +27,8 @@ def impute_knn_approx(
 ) -> DataFrame:
     """List each gap with a fill from nearly nearest donors, for tables too large to search exactly.
 
-    The last donor is never more than `slack` times as far as that of the exact search.
+    The last donor is never more than `slack` times as far as that of the exact search. With
+    `slack=math.inf` that promise goes, and the cost is linear in the rows.
     """
     train = _measures(spark, data_dir, "train_sessions")
     return imputation.gap_fills(train, Similarity(MEASURES), k, slack).select(

@@ -56,6 +56,12 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_csv.infer_types(session_csv.table_lines(lines))
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the exports without a schema, to look at columns and values that loading would refuse."""
+    lines = read_spread(spark, data_dir, "session_csv_lines")
+    return session_csv.inferred_rows(session_csv.table_lines(lines))
+
+
 def merge_session_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the feed into a stored copy of the training sessions, and return the stored rows.
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with DuckDB on tables that include odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from basketcast.plans import (
@@ -82,6 +84,15 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, request):
+    """Run the selected jobs a few at a time. On small tables one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = [item.callspec.params["job"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(lambda job: rows_of(job(spark, odd_dir)), job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, odd_dir, job):
-    assert_same_rows(rows_of(job(spark, odd_dir)), duckdb_rows(odd_dir, STATED_IN_SQL[job]))
+def test_job_matches_its_sql(results, odd_dir, job):
+    assert_same_rows(results[job].result(), duckdb_rows(odd_dir, STATED_IN_SQL[job]))

@@ -1,10 +1,13 @@
 """The tables and files that jobs leave behind, and what a rerun or a stop does to them."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from basketcast.models.parameters import TUNED_PARAMETERS
 from basketcast.plans import experiments, ingest, quality, targeting
+from basketcast.plans.ingest_sql import INFERRED_TYPES
 from basketcast.sources import session_csv
 from basketcast.sources.files import Folder
 from basketcast.sources.keyed_table import KeyedTable
@@ -42,6 +45,26 @@ def test_a_file_read_in_many_splits_keeps_its_header(spark, tmp_path):
     assert lines.groupBy("header").count().collect() == [("age,id", 501)]
 
 
+def test_inferred_types_hold_the_values_of_all_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,"x.y",flag,mixed,blank\n1,2,TRUE,true,NA\n2,,false,false,\n')
+    (tmp_path / "b.csv").write_text("n,x.y,flag,mixed\n3,0.5,null,7\ncut\n")
+    rows = session_csv.inferred_rows(session_csv.read_lines(spark, str(tmp_path)))
+    assert rows.columns == ["file_name", "n", "x.y", "flag", "mixed", "blank"]
+    assert [kind for _, kind in rows.dtypes[1:]] == "bigint double boolean string double".split()
+    assert sorted(rows.collect()) == [
+        ("a.csv", 1, 2.0, True, "true", None),
+        ("a.csv", 2, None, False, "false", None),
+        ("b.csv", 3, 0.5, None, "7", None),
+    ]
+
+
+def test_a_scan_without_a_schema_loses_no_value(spark, odd_dir):
+    rows = rows_of(ingest.csv_scan(spark, odd_dir).drop("file_name"))
+    found = Counter(name for row in rows for name, value in row.items() if value is not None)
+    counts = f"SELECT column_name, sum(n_values) FROM ({INFERRED_TYPES}) GROUP BY ALL"
+    assert found == dict(row.values() for row in duckdb_rows(odd_dir, counts))
+
+
 def test_every_row_is_either_checked_or_quarantined(spark, odd_dir, tmp_path):
     quality.validate_sessions(spark, odd_dir, str(tmp_path))
     quarantined = read_rows(tmp_path, "train_quarantine")
