@@ -55,8 +55,7 @@ def most_frequent_level(count: str = "n_rows") -> Column:
 
 def fit_modes(frame: DataFrame, factors: Sequence[str] = FACTORS) -> dict[str, str | None]:
     """Find the most frequent level of each factor, or None for one without any value."""
-    modes = level_counts(frame, factors).groupBy("factor").agg(most_frequent_level())
-    return dict.fromkeys(factors) | dict(modes.collect())
+    return _modes(level_counts(frame, factors), factors)
 
 
 def fill_modes(frame: DataFrame, modes: Mapping[str, str | None]) -> DataFrame:
@@ -84,7 +83,7 @@ def vocabulary(frame: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     return levels.join(F.broadcast(fills), "factor").select(
         "factor",
         "level_value",
-        F.concat_ws("_", "factor", level).alias("feature"),
+        _indicator().alias("feature"),
         F.col("indicator_no").cast("int"),
         (F.col("n_rows") + F.when(is_mode, F.col("n_gaps")).otherwise(0)).alias("n_rows"),
         is_mode.alias("is_mode"),
@@ -107,18 +106,19 @@ class CategoryEncoder(Stage, Estimator):
 
     factors = param("factors", "columns to encode")
     max_indicators = param("max_indicators", "most indicator columns to accept")
-    defaults = {"factors": FACTORS, "max_indicators": MAX_INDICATORS}
+    only = param("only", "names of the indicators to make, or None for all")
+    defaults = {"factors": FACTORS, "max_indicators": MAX_INDICATORS, "only": None}
 
     def _fit(self, dataset: DataFrame) -> "CategoryEncoderModel":
-        counts = {factor: {} for factor in self["factors"]}
-        if counts:
-            found = level_counts(dataset, self["factors"]).dropna()
-            what = f"levels to encode in {', '.join(counts)}; is one of them an identifier?"
-            for factor, level, n_rows in collect_bounded(found, self["max_indicators"], what):
-                counts[factor][level] = n_rows
-        levels = {factor: sorted(seen) for factor, seen in counts.items()}
-        modes = {name: max(levels[name], key=counts[name].get, default=None) for name in counts}
-        return CategoryEncoderModel(levels=levels, modes=modes)
+        levels = {factor: [] for factor in self["factors"]}
+        if not levels:
+            return CategoryEncoderModel(levels={}, modes={})
+        counts = materialize(level_counts(dataset, self["factors"]).dropna())
+        wanted = counts if self["only"] is None else counts.where(_indicator().isin(*self["only"]))
+        what = f"levels to encode in {', '.join(levels)}; is one of them an identifier?"
+        for factor, level, _ in sorted(collect_bounded(wanted, self["max_indicators"], what)):
+            levels[factor].append(level)
+        return CategoryEncoderModel(levels=levels, modes=_modes(counts, self["factors"]))
 
 
 class CategoryEncoderModel(Stage, Model):
@@ -152,3 +152,12 @@ class CategoryEncoderModel(Stage, Model):
             for level in self["levels"][name]
         }
         return fill_modes(dataset, self["modes"]).withColumns(indicators).drop(*factors)
+
+
+def _indicator() -> Column:
+    return F.concat_ws("_", "factor", "level_value")
+
+
+def _modes(counts: DataFrame, factors: Sequence[str]) -> dict[str, str | None]:
+    modes = counts.groupBy("factor").agg(most_frequent_level())
+    return dict.fromkeys(factors) | dict(modes.collect())

@@ -17,6 +17,15 @@ SEASONALITY_WEIGHTS = {"day_sin": 0.4, "time_sin": 0.3, "campaign_effect": 0.3}
 # Scaled engagement above this counts as high.
 HIGH_ENGAGEMENT = 0.5
 
+# The indicators that take part in an interaction.
+INTERACTING_INDICATORS = (
+    "campaign_period_true",
+    "device_type_mobile",
+    "device_type_desktop",
+    "time_of_day_evening",
+    "time_of_day_morning",
+)
+
 
 def add_seasonality(frame: DataFrame) -> DataFrame:
     """Add the weekly and daily cycles, the campaign effect and their weighted sum.

@@ -57,7 +57,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the exports without a schema, to look at columns and values that loading would refuse."""
+    """Read the exports without a schema, to see the columns and values that loading refuses."""
     lines = read_spread(spark, data_dir, "session_csv_lines")
     return session_csv.inferred_rows(session_csv.table_lines(lines))
 

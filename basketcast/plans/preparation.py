@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketcast.models.binning import quantile_cuts
 from basketcast.operators import categories
 from basketcast.operators.columns import feature_array, project
-from basketcast.operators.features import add_seasonality, interactions
+from basketcast.operators.features import INTERACTING_INDICATORS, add_seasonality, interactions
 from basketcast.operators.scaling import RangeScaler
 from basketcast.schema import FACTORS, MEASURES, SEASONAL
 from basketcast.sources.tables import read_both_datasets, read_table, stack_datasets, write_table
@@ -66,7 +66,8 @@ def seasonality_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the ratio and product features of train and test sessions, scaled but not filled."""
     scaler = RangeScaler().fit(read_table(spark, data_dir, "train_sessions"))
-    encoder = categories.CategoryEncoder().fit(_cleaned_factors(spark, data_dir, "train"))
+    train = _cleaned_factors(spark, data_dir, "train")
+    encoder = categories.CategoryEncoder(only=INTERACTING_INDICATORS).fit(train)
     cleaned = categories.clean_labels(read_both_datasets(spark, data_dir), FACTORS)
     prepared = encoder.transform(scaler.transform(cleaned))
     features = interactions(prepared)

@@ -9,7 +9,7 @@ from basketcast.functions.numeric import any_missing, finite, total
 from basketcast.operators.categories import clean_labels, level_counts
 from basketcast.operators.columns import null_non_finite, stack
 from basketcast.operators.evaluation import tune_threshold
-from basketcast.operators.lookup import fits_broadcast, join_lookup, salted_join
+from basketcast.operators.lookup import fits_broadcast, salted_join
 from basketcast.schema import FACTORS, LABEL, MEASURES, SESSION_COLUMNS
 from basketcast.sources.files import Folder
 from basketcast.sources.keyed_table import KeyedTable
@@ -125,8 +125,8 @@ def start_threshold_monitor(
 
     def retune(matched: DataFrame, batch: int) -> None:
         matches.upsert(matched, batch)
-        days = matched.select("day_index", F.lit(True).alias("touched")).distinct()
-        rows = join_lookup(matches.read(), days, ["day_index"], spread_by="id").where("touched")
+        days = matched.agg(F.min("day_index"), F.max("day_index")).first()
+        rows = matches.read().where(F.col("day_index").between(*map(F.lit, days)))
         threshold_table(folder).upsert(tune_threshold(rows, ["day_index"]), batch)
 
     return runner.for_each_batch(per_id.dropna(), folder, retune, trigger)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketcast.sources.files import Folder
 from basketcast.sources.tables import read_table
-from basketcast.workspace import materialize, new_folder
+from basketcast.workspace import materialize, new_folder, parallelism
 
 Trigger = Mapping[str, object]
 
@@ -17,7 +17,9 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 REPLAY_BATCHES = 3
-ROWS_PER_FILE = 250_000
+
+# A batch gets a file per core, as long as the files stay within these sizes.
+ROWS_PER_FILE = (10_000, 5_000_000)
 
 
 def replay(
@@ -26,7 +28,9 @@ def replay(
     """Stream a table in the given order. Its rows are laid out once as files in `folder`."""
 
     def lay_out(path: str) -> None:
-        n_files = n_batches * max(math.ceil(table.count() / n_batches / ROWS_PER_FILE), 1)
+        batch_rows = max(table.count(), 1) / n_batches
+        most, fewest = (math.ceil(batch_rows / size) for size in ROWS_PER_FILE)
+        n_files = n_batches * max(min(parallelism(folder.spark), most), fewest)
         table.repartitionByRange(n_files, *order).write.parquet(path, mode="overwrite")
         names, now = folder.names(), int(time.time())
         for age, name in enumerate(reversed(names)):
