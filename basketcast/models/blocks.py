@@ -32,6 +32,10 @@ MIN_BLOCKS = 8
 MIN_BLOCK_ROWS = 400
 BLOCKS_PER_TASK = 8
 
+# A task is worth its fixed cost once it moves this many margins, counted over all fits.
+MOVES_PER_TASK = 20_000
+MIN_TASKS = 4
+
 # Reports are added up in groups of this size until so few are left.
 REPORT_FAN_IN = 32
 
@@ -101,8 +105,9 @@ class BlockPasses:
     computed again from the last checkpoint.
     """
 
-    def __init__(self, table: BinnedTable):
-        self.table, self.stored = table, table.blocks
+    def __init__(self, table: BinnedTable, n_fits: int):
+        n_tasks = min(max(table.n_rows * n_fits // MOVES_PER_TASK, MIN_TASKS), table.n_blocks)
+        self.table, self.stored = table, table.blocks.coalesce(n_tasks)
         self.passes, self.n_stores = [], 0
 
     def run(self, orders: list[Order]) -> dict:

@@ -13,7 +13,7 @@ from basketcast.sources.files import Folder
 from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.tables import read_table, write_table
 from basketcast.workspace import small_frame
-from tests.support import assert_same_rows, copy_tables, read_csv, read_rows, rows_of
+from tests.support import assert_same_rows, copy_tables, duckdb_rows, read_csv, read_rows, rows_of
 
 
 def test_files_cut_into_parts_load_the_same_again_and_again(spark, odd_dir, tmp_path):
