@@ -114,7 +114,7 @@ def boost(table: BinnedTable, fits: Sequence[Fit]) -> Iterator[tuple[int, FitRes
     other fits, or on the number of trees that follow.
     """
     running = [_Progress(index, fit, table) for index, fit in enumerate(fits)]
-    with closing(BlockPasses(table)) as passes:
+    with closing(BlockPasses(table, len(fits))) as passes:
         while running:
             while growing := [progress for progress in running if progress.n_open]:
                 report = passes.peek([progress.order() for progress in growing])
