@@ -71,6 +71,7 @@ FILES = {
         " ",
     ],
     "header_only.csv": ["id,purchase"],
+    "": ["id,session_id", '21,""""', '22,","', '23,"' + '"",' * 3000 + '"'],
     "no_id.csv": ["age", "30", "99999999999999999999"],
     "headless.csv": [None, "id,age", "1,30", ""],
 }
