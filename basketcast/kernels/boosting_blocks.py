@@ -14,6 +14,9 @@ import pyarrow as pa
 from basketcast.kernels.arrays import to_matrix
 from basketcast.kernels.splits import Sample, Slots, find_leaves, grow_shape
 
+# Bins cross between the JVM and Python in every pass, and most of them are 0.
+_CODEC = "zstd"
+
 # Lists have one entry per running fit.
 _PER_FIT = pa.list_(pa.binary())
 REPORT = pa.schema(
@@ -61,7 +64,7 @@ def pack_block(rows: pa.Table, cuts: list[np.ndarray]) -> pa.Table:
     bins = [np.searchsorted(edges, column, "right") for edges, column in zip(cuts, features.T)]
     block = {
         "block": rows["block"][0].as_py(),
-        "bins": np.array(bins, dtype=np.uint8).tobytes(),
+        "bins": pa.compress(np.array(bins, dtype=np.uint8).tobytes(), _CODEC, asbytes=True),
         "labels": rows["label"].to_numpy().astype(bool).tobytes(),
         "margins": [rows["base_margin"].to_numpy().astype(np.float32).tobytes()],
     }
@@ -104,7 +107,8 @@ class _Block:
     def __init__(self, stored: dict, n_blocks: int, slots: Slots):
         self.number, self.n_blocks, self.slots = stored["block"], n_blocks, slots
         self.labels = labels = np.frombuffer(stored["labels"], dtype=bool)
-        self.bins = np.frombuffer(stored["bins"], dtype=np.uint8).reshape(-1, len(labels))
+        bins = pa.input_stream(pa.py_buffer(stored["bins"]), _CODEC).read()
+        self.bins = np.frombuffer(bins, dtype=np.uint8).reshape(-1, len(labels))
         self.weights = cache(lambda pos_weight: np.where(labels, pos_weight, 1.0))
         self.draws = cache(lambda size, *seeds: np.random.default_rng(seeds).random(size))
 

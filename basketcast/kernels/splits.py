@@ -39,9 +39,11 @@ class Slots(NamedTuple):
 
     def cells(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give row and slot of the non-zero cells of a features-by-rows matrix, in row order."""
-        row, feature = np.divmod(np.flatnonzero(bins.T), len(bins))
-        first = np.searchsorted(self.feature, np.arange(len(bins)))
-        return row, first[feature] + bins[feature, row] - 1
+        by_row, n_features = bins.T.ravel(), len(bins)
+        cell = np.flatnonzero(by_row > 0)
+        row = cell // n_features
+        before_first = np.searchsorted(self.feature, np.arange(n_features)) - 1
+        return row, before_first[cell - row * n_features] + by_row[cell]
 
 
 class Sample(NamedTuple):

@@ -31,22 +31,16 @@ def donor_weights(neighbours: Column) -> Column:
 
     If some neighbours are at distance 0, they share equally and the others get nothing.
     """
-    touching = distance_rank(F.get(neighbours, 0)) == 0
-
-    def pull(neighbour: Column) -> Column:
-        at_zero = (distance_rank(neighbour) == 0).cast("double")
-        return F.when(touching, at_zero).otherwise(1 / neighbour["distance"])
-
-    whole = _array_sum(F.transform(neighbours, pull))
-    return F.transform(neighbours, lambda neighbour: F.try_divide(pull(neighbour), whole))
+    pulls = _pulls(neighbours)
+    return F.transform(pulls, lambda pull: F.try_divide(pull, _array_sum(pulls)))
 
 
 def weighted_fill(neighbours: Column) -> Column:
     """Average the neighbours' values by their `donor_weights`, or give null if there are none."""
-    shares = F.zip_with(neighbours, donor_weights(neighbours), lambda n, w: n["donor_value"] * w)
-    values = neighbours["donor_value"]
-    mean = _within(_array_sum(shares), F.array_min(values), F.array_max(values))
-    return F.when(F.size(neighbours) > 0, mean)
+    values, pulls = neighbours["donor_value"], _pulls(neighbours)
+    weighted = F.zip_with(values, pulls, lambda value, pull: value * pull)
+    mean = F.try_divide(_array_sum(weighted), _array_sum(pulls))
+    return _within(mean, F.array_min(values), F.array_max(values))
 
 
 def as_donors(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -227,6 +221,12 @@ def _probes(gappy: DataFrame, positions: Iterable[int]) -> DataFrame:
     return gappy.select("group", "point").distinct().withColumn("targets", targets)
 
 
+def _pulls(neighbours: Column) -> Column:
+    at_zero = F.transform(neighbours, lambda donor: (distance_rank(donor) == 0).cast("double"))
+    inverse = F.transform(neighbours["distance"], lambda distance: 1 / distance)
+    return F.when(distance_rank(F.get(neighbours, 0)) == 0, at_zero).otherwise(inverse)
+
+
 def _mean(name: str) -> Column:
     value = finite(name)
     return _within(F.avg(value), F.min(value), F.max(value))
