@@ -28,7 +28,7 @@ import pandas as pd
 
 from basketcast.kernels.boosting_blocks import Order
 from basketcast.kernels.splits import CUT, FEATURE, NODE_NO, ROOT_ONLY, split_level
-from basketcast.models.blocks import BinnedTable, BlockPasses
+from basketcast.models.blocks import MIN_BLOCKS, BinnedTable, BlockPasses
 from basketcast.models.ensemble import TreeEnsemble
 from basketcast.models.parameters import BoostingParams
 from basketcast.models.pruning import Tree, settle
@@ -146,8 +146,9 @@ class _Progress:
             "columns": np.array(sorted(map(table.features.index, usable)), dtype=np.int32),
             "leaf_type": np.min_scalar_type(2 ** (fit.params.max_depth + 1) - 1),
         }
-        # Fits start their turns at different blocks, which spreads the proposals over the tasks.
-        self.first_turn = hash((*fit.params.of_size(1).tuned_values(), fit.train_end))
+        # Folds and trials start their turns at different blocks, so no task has to propose for all.
+        fold_offset = MIN_BLOCKS * fit.train_end // table.n_rows
+        self.first_turn = hash((*fit.params.of_size(1).tuned_values(), len(usable))) + fold_offset
 
     def order(self) -> Order:
         """Say what the next pass has to do. Its margins will hold `tree_no` trees."""
