@@ -1,5 +1,6 @@
 """Choosing, checking, ordering and stacking columns."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,11 @@ def feature_array(names: Sequence[str]) -> Column:
     return F.expr(f"cast(array({', '.join(map(quoted, names))}) as array<double>)")
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """State a large array or map as one literal, where `lit` would make an expression per entry."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """List the names whose condition holds, in the order given."""
     names = [F.when(condition, name) for name, condition in conditions.items()]

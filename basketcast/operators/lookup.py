@@ -1,13 +1,12 @@
 """Joining a skewed table to a lookup table of unknown size."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.numeric import total
-from basketcast.workspace import materialize, small_frame
+from basketcast.workspace import materialize
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
@@ -21,7 +20,8 @@ MAX_HOT_KEYS = 10_000
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a stored frame, in rows and as JSON text, and tell if every executor can hold it."""
     size = total(F.octet_length(F.to_json(F.struct("*"))))
-    return lookup.count() <= BROADCAST_ROWS and lookup.agg(size).first()[0] <= BROADCAST_BYTES
+    n_rows, n_bytes = lookup.agg(F.count("*"), size).first()
+    return n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES
 
 
 def join_lookup(
@@ -39,9 +39,9 @@ def join_lookup(
 
     key = F.xxhash64(*keys).alias("_key")
     heaviest = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
-    hot = heaviest.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    parts = [(hashed, math.ceil(n_rows / ROWS_PER_SALT)) for hashed, n_rows in hot]
-    salts = F.broadcast(small_frame(rows.sparkSession, parts, "_key long, _salts int"))
+    hot = heaviest.orderBy(F.desc("count"), "_key").limit(MAX_HOT_KEYS)
+    parts = F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("_salts")
+    salts = F.broadcast(materialize(hot.select("_key", parts)))
     rows, lookup = (side.select("*", key).join(salts, "_key", "left") for side in (rows, lookup))
     joined = salted_join(rows, lookup, keys, spread_by, F.coalesce("_salts", F.lit(1)))
     return joined.drop("_key", "_salts")

@@ -1,11 +1,13 @@
 """Row numbers and top lists that never sort a whole table or group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcast.workspace import materialize, small_frame
+from basketcast.operators.columns import constant
+from basketcast.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -26,22 +28,16 @@ def number_rows(
     the size of those before it. Unless the order is `unique`, tied rows get a tie-breaker first, so
     that a large group of copies is cut across partitions like any other range.
     """
-    columns = frame.columns
     if not unique:
         frame = materialize(frame.withColumn("_tie", F.monotonically_increasing_id()))
         order = [*order, "_tie"]
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order).drop("_tie")
     numbered = materialize(ranges.withColumn("_serial", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("_range", F.shiftright("_serial", _ROW_BITS))
-
-    shifts, first = [], start
-    for part, size in sorted(numbered.groupBy("_range").count().collect()):
-        shifts.append((part, first - (part << _ROW_BITS)))
-        first += size
-    # One row per partition.
-    lookup = F.broadcast(small_frame(frame.sparkSession, shifts, "_range long, _shift long"))
-    numbered = numbered.join(lookup, "_range").withColumn(name, F.col("_serial") + F.col("_shift"))
-    return numbered.drop("_range", "_serial", "_shift").toDF(*columns, name)
+    part = F.shiftright("_serial", _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(part).count().collect())
+    firsts = accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=start)
+    number = constant(list(firsts), "array<bigint>")[part] + F.col("_serial") % (1 << _ROW_BITS)
+    return numbered.withColumn(name, number).drop("_serial")
 
 
 def top_rows(frame: DataFrame, order: Order, size: int, rank: str) -> DataFrame:
@@ -50,7 +46,7 @@ def top_rows(frame: DataFrame, order: Order, size: int, rank: str) -> DataFrame:
         raise ValueError("a list cannot have a negative size")
     if size > HEAP_LIMIT:
         ranked = number_rows(frame, order, rank, start=1, unique=True)
-        return ranked.where(F.col(rank) <= size)
+        return ranked.where(F.col(rank) <= size).withColumn(rank, F.col(rank).cast("int"))
     # The window sees only the rows that the limit lets through.
     best = frame.orderBy(*order).limit(size)
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
