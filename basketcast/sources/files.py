@@ -82,8 +82,13 @@ class Folder:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if not system.rename(draft, target):
-            raise OSError(f"could not write {self.path}/{name}")
+        self.rename(f"_{name}.draft", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file that has just been written its final name."""
+        system, path = self._locate(name)
+        if not system.rename(path, self._locate(new_name)[1]):
+            raise OSError(f"could not write {self.path}/{new_name}")
 
     def read_json(self, name: str) -> Any:
         """Read a file made by `write_json`."""
