@@ -1,13 +1,16 @@
 """Byte-level byte-pair encoding and decoding as Spark expressions.
 
-Texts are split into words by the tokenizer's pattern. Each block of documents is rewritten as codes
-into its distinct words, higher-order functions fold the ranked merges over the bytes of each such
-word, and the documents are put together from the results. Nothing is shuffled or broadcast but the
-vocabulary itself, which is a literal in the plan.
+Texts are split into words by the tokenizer's pattern. Higher-order functions then fold the ranked
+merges over the bytes of each distinct word, with the rank map as a literal in the plan.
+
+Words are made distinct within each task, not across the corpus, because joining them back would
+shuffle several times the text. One Arrow step rewrites documents as codes and passes on the words
+that are new to the task, and another looks the codes up among the merged words. Nothing is shuffled.
 """
 
 import base64
 import heapq
+import math
 import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -20,18 +23,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.llm.blocks import CodedWords, in_blocks
-from basketcast.llm.documents import texts, words_of
+from basketcast.llm.documents import text_bytes, texts, words_of
 from basketcast.operators.columns import constant
+from basketcast.workspace import parallelism
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+
+# Small partitions are joined into tasks of about this much text, in which most words repeat.
+TASK_BYTES = 128 << 20
+
+# A task that has come to know more words than this starts afresh.
+KNOWN_WORDS = 1 << 21
 
 # The fold is quadratic in a word's length, so words of this many bytes are merged on a heap.
 LONG_WORD = 256
 
-_BLOCK = "doc_ids array<bigint>, codes array<array<int>>, words array<array<int>>"
+_BLOCK = "doc_ids array<bigint>, codes array<array<int>>, words array<array<int>>, n_known bigint"
 
 
 @dataclass(frozen=True)
@@ -52,6 +62,11 @@ class Vocabulary:
         entries = (line.split() for line in lines if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
+    def keys(self) -> np.ndarray:
+        """Give each rank a stand-in of the same order, with the much-used low ranks spread out."""
+        size = max(self.ranks.values()) + 1
+        return np.array([math.isqrt(4 * size * rank) for rank in range(size)], dtype=np.int32)
+
     def merges(self) -> Iterator[tuple[int, int, int]]:
         """List every two tokens that together spell a third, as (left, right, merged)."""
         for token, rank in self.ranks.items():
@@ -60,54 +75,27 @@ class Vocabulary:
                     yield self.ranks[token[:cut]], self.ranks[token[cut:]], rank
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int = BLOCK_BYTES,
+    known_words: int = KNOWN_WORDS,
+) -> DataFrame:
     """Give `doc_id` and the token `ids` of each row. A null or empty text has none.
 
     The strings of special tokens are ordinary text. Of equally ranked pairs the leftmost merges
-    first. Letters and digits are those of the JVM's Unicode version.
+    first. Letters and digits are those of the JVM's Unicode version. The two sizes bound a task's
+    memory and do not change the result.
     """
+    docs, keys = texts(docs), vocabulary.keys()
+    n_tasks = max(parallelism(docs.sparkSession), text_bytes(docs) // TASK_BYTES)
     words = words_of(F.col("text"), f"(?U){vocabulary.pattern}").alias("words")
-    ranks = vocabulary.ranks
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_code_block(block, ranks) for block in in_blocks(batches, block_bytes))
-
-    def assembled(tokens: Column) -> Column:
-        def document(doc_id: Column, codes: Column) -> Column:
-            ids = F.flatten(F.transform(codes, lambda code: tokens[code]))
-            return F.struct(doc_id.alias("doc_id"), ids.alias("ids"))
-
-        return F.zip_with("doc_ids", "codes", document)
-
-    blocks = texts(docs).select("doc_id", words).mapInArrow(coded, _BLOCK)
-    tokens = F.transform("words", lambda parts: merged(parts, vocabulary))
-    return blocks.select(F.inline(F.transform(F.array(tokens), assembled)[0]))
-
-
-def merged(parts: Column, vocabulary: Vocabulary) -> Column:
-    """Merge the lowest-ranked pair in an array of under `LONG_WORD` ids until none is left.
-
-    Spark searches a map from its start, so the rank map is dealt into an array of tiny ones. Since
-    the bucket and the left id determine the right id, the left one is key enough.
-    """
-    n_buckets = 1 << max(vocabulary.ranks.values()).bit_length()
-    buckets = [{} for _ in range(n_buckets)]
-    for left, right, rank in vocabulary.merges():
-        buckets[(left * 251 + right) % n_buckets][left] = rank * LONG_WORD
-    rank_map = constant(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
-
-    def step(ids: Column, size_if_unfinished: Column) -> Column:
-        def rank_and_place(left: Column, place: Column) -> Column:
-            return rank_map[(left * 251 + F.get(ids, place + 1)) % n_buckets][left] + place
-
-        def apply(best: Column) -> Column:
-            place, token = best % LONG_WORD, F.array((best / LONG_WORD).cast("int"))
-            return F.concat(F.slice(ids, 1, place), token, F.slice(ids, place + 3, LONG_WORD))
-
-        shorter = F.transform(F.array(F.array_min(F.transform(ids, rank_and_place))), apply)[0]
-        return F.coalesce(F.when(F.size(ids) == size_if_unfinished, shorter), ids)
-
-    return F.aggregate(F.sequence(F.size(parts), F.lit(2)), parts, step)
+    blocks = docs.coalesce(n_tasks).select("doc_id", words)
+    blocks = blocks.mapInArrow(
+        lambda rows: _code_blocks(in_blocks(rows, block_bytes), vocabulary, known_words), _BLOCK
+    )
+    folded = blocks.withColumn("words", F.transform("words", lambda one: _merged(one, vocabulary)))
+    return folded.mapInArrow(lambda rows: _look_up(rows, keys), "doc_id bigint, ids array<int>")
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -119,33 +107,86 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(ids, lambda token: pieces[token]), "").cast("binary")
 
 
-def _code_block(block: pa.RecordBatch, ranks: Mapping[bytes, int]) -> pa.RecordBatch:
-    """Make one row of a block: its documents as codes, and its distinct words as unmerged ids."""
-    words = CodedWords.of_lists(block["words"])
-    columns = {
-        "doc_ids": block["doc_id"],
-        "codes": pa.ListArray.from_arrays(words.offsets, words.codes),
-        "words": _starting_ids(words.distinct.cast(pa.binary()), ranks),
-    }
-    return pa.record_batch(
-        {name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()}
-    )
-
+def _merged(word: Column, vocabulary: Vocabulary) -> Column:
+    """Merge the lowest-ranked pair in an array of token keys until none is left.
 
-def _starting_ids(words: pa.BinaryArray, ranks: Mapping[bytes, int]) -> pa.ListArray:
-    """Give each word's bytes as ids. Words that are one token, or too long to fold, come merged."""
+    Spark searches a map from its start, so the rank map is dealt into an array of tiny ones. Since
+    the bucket and the left token determine the right token, the left one is key enough.
+    """
+    keys = vocabulary.keys().tolist()
+    buckets = [{} for _ in range(1 << keys[-1].bit_length())]
+    for left, right, merged in vocabulary.merges():
+        buckets[keys[left] ^ keys[right]][keys[left]] = keys[merged]
+    rank_map = constant([bucket or None for bucket in buckets], "array<map<string, int>>")
+
+    def rank(left: Column, right: Column) -> Column:
+        return rank_map.cast("array<map<int, int>>")[left.bitwiseXOR(right)][left]
+
+    def step(tokens: Column, size_if_unfinished: Column) -> Column:
+        def merge_best(ranks: Column) -> Column:
+            best = F.array_min(ranks)
+            place = F.array_position(ranks, best).cast("int")
+            before, after = F.slice(tokens, 1, place - 1), F.slice(tokens, place + 2, LONG_WORD)
+            return F.concat(before, F.array(best), after)
+
+        ranks = F.zip_with(tokens, F.slice(tokens, 2, LONG_WORD), rank)
+        shorter = F.transform(F.array(ranks), merge_best)[0]
+        return F.coalesce(F.when(F.size(tokens) == size_if_unfinished, shorter), tokens)
+
+    return F.aggregate(F.sequence(F.size(word), F.lit(2)), word, step)
+
+
+def _code_blocks(
+    blocks: Iterator[pa.RecordBatch], vocabulary: Vocabulary, known_words: int
+) -> Iterator[pa.RecordBatch]:
+    """Make one row of each block. Its codes point into the `n_known` earlier words and its own."""
+    known = pa.array([], pa.string())
+    for block in blocks:
+        if len(known) > known_words or known.nbytes > 32 * known_words:
+            known = known[:0]
+        words = CodedWords.of_lists(block["words"])
+        places = pc.index_in(known, words.distinct).fill_null(-1).to_numpy()
+        codes = np.full(len(words.distinct), -1, dtype=np.int32)
+        codes[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.distinct.take(np.flatnonzero(codes < 0))
+        codes[codes < 0] = len(known) + np.arange(len(new))
+        lists = {
+            "doc_ids": block["doc_id"],
+            "codes": pa.ListArray.from_arrays(words.offsets, codes[words.codes]),
+            "words": _first_tokens(new.cast(pa.binary()), vocabulary),
+        }
+        row = {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in lists.items()}
+        yield pa.record_batch(row | {"n_known": [len(known)]})
+        known = pa.concat_arrays([known, new])
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    id_of = np.searchsorted(keys, np.arange(keys[-1] + 1)).astype(np.int32)
+    known = None
+    for batch in batches:
+        for doc_ids, codes, words, n_known in zip(*batch.columns):
+            known = pa.concat_arrays([known, words.values] if n_known.as_py() else [words.values])
+            tokens, bounds = known.take(codes.values.flatten()), codes.values.offsets.to_numpy()
+            offsets, ids = tokens.offsets.take(bounds - bounds[0]), id_of[tokens.values.to_numpy()]
+            lists = pa.ListArray.from_arrays(offsets, ids)
+            yield pa.record_batch({"doc_id": doc_ids.values, "ids": lists})
+
+
+def _first_tokens(words: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
+    """Give the keys of each word's bytes. Whole tokens, and words too long to fold, come merged."""
+    ranks, keys = vocabulary.ranks, vocabulary.keys()
     lengths = pc.binary_length(words).to_numpy()
     offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
     octets = np.frombuffer(words.buffers()[2] or b"", np.uint8, offsets[-1])
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int32)
-    unmerged = pa.ListArray.from_arrays(offsets, byte_ids[octets])
+    byte_keys = keys[[ranks[bytes([byte])] for byte in range(256)]]
+    unmerged = pa.ListArray.from_arrays(offsets, byte_keys[octets])
 
     is_token = pc.is_in(words, pa.array(ranks.keys())).to_numpy(zero_copy_only=False)
     done = np.flatnonzero(is_token | (lengths >= LONG_WORD))
-    finished = [_merge_on_heap(word, ranks) for word in words.take(done).to_pylist()]
+    merged = [keys[_merge_on_heap(word, ranks)] for word in words.take(done).to_pylist()]
     source = np.arange(len(words))
     source[done] = len(words) + np.arange(len(done))
-    return pa.concat_arrays([unmerged, pa.array(finished, unmerged.type)]).take(source)
+    return pa.concat_arrays([unmerged, pa.array(merged, unmerged.type)]).take(source)
 
 
 def _merge_on_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -5,12 +5,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketcast.functions.numeric import total
 from basketcast.operators.lookup import join_lookup
 from basketcast.workspace import parallelism
 
 # On the JVM, a run of anything but the six ASCII white-space characters.
 WORD = r"\S+"
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def whole_text() -> Column:
     """Give the column `text`, with null read as empty."""
@@ -22,6 +26,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """Measure the texts, with an allowance for each row so that empty ones count too."""
+    return docs.agg(total(F.octet_length(whole_text()) + 64)).first()[0]
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else. `lower` is much faster, and agrees on ASCII texts."""
     is_ascii = F.octet_length(text) == F.length(text)
@@ -47,8 +56,15 @@ def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan whose splits would leave most cores idle. Larger scans are not shuffled."""
-    cores = parallelism(scan.sparkSession)
+    """Prepare a scan of long texts for work that is heavy per row.
+
+    It is dealt out if its splits would leave most cores idle; larger scans are not shuffled. Unless
+    the session has chosen a size for Arrow batches, they are kept small, as texts grow in Python.
+    """
+    spark = scan.sparkSession
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    cores = parallelism(spark)
     if len(scan.inputFiles()) > cores // 2:
         return scan
     n_splits = scan.select(F.spark_partition_id()).distinct().count()

@@ -45,10 +45,12 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def with_token_digests(encoded: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Add the number of `ids`, their digest and that of the bytes which they decode to."""
-    return encoded.select(
+    # JSON spells numbers several times faster than a cast does.
+    in_brackets = F.col("json")
+    return encoded.withColumn("json", F.to_json("ids").cast("binary")).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
-        _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2(F.substring(in_brackets, 2, F.length(in_brackets) - 2), 256).alias("ids_sha256"),
         F.sha2(bpe.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
         "ids",
     )

@@ -23,10 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.functions.numeric import total
 from basketcast.kernels.arrays import to_lists
 from basketcast.llm.blocks import CodedWords, scramble
-from basketcast.llm.documents import texts
+from basketcast.llm.documents import text_bytes, texts
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 4
@@ -67,7 +66,7 @@ def remove_repeats(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     docs = texts(docs)
-    n_blocks = docs.agg(total(F.octet_length("text") + 64)).first()[0] // block_bytes + 1
+    n_blocks = text_bytes(docs) // block_bytes + 1
     n_tasks = max(math.ceil(n_blocks / BLOCKS_PER_TASK), min(n_blocks, 8))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     dealt = docs.withColumn("block", block).repartition(n_tasks, "block")
