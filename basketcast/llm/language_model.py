@@ -37,7 +37,7 @@ SMOOTHING = 0.5
 
 # The counts of so many words travel with each task. Rarer words are looked up by a join, in which
 # none of them can then hold more than this fraction of all tokens.
-CARRIED_WORDS = 1 << 17
+CARRIED_WORDS = 1 << 18
 
 _SCORED = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
@@ -60,10 +60,10 @@ class GruSettings:
         seed: Seed of the first weights.
     """
 
-    hidden: int = 16
+    hidden: int = 12
     n_classes: int = 16
-    class_size: int = 32
-    n_shared: int = 192
+    class_size: int = 16
+    n_shared: int = 128
     window: int = 16
     n_stages: int = 4
     learning_rate: float = 0.02
