@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from basketcast.sources.files import Folder
+
 BATCH_BYTES = 4 << 20
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -52,14 +54,19 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return member + gzip.compress(b"", mtime=0) if member[-1] else member
 
 
-def write_members(members: DataFrame, path: str, file_records: int) -> None:
+def write_members(members: DataFrame, path: str, suffix: str, file_records: int = 0) -> None:
     """Write the `gzip_member` values of a one-column frame back to back, into a new folder.
 
-    The text sink writes bytes as they are and adds a separator, which here is the closing zero.
+    The text sink writes bytes as they are and adds a separator, which here is the closing zero. Files
+    have at most `file_records` members, if that is not 0, and get the `suffix` once all are complete.
     """
     member = members[members.columns[0]]
     unclosed = F.substring(member, 1, F.length(member) - 1).cast("string")
-    members.select(unclosed).write.option("maxRecordsPerFile", file_records).text(path, lineSep="\0")
+    writer = members.select(unclosed).write.option("maxRecordsPerFile", file_records)
+    writer.mode("errorifexists").text(path, compression="none", lineSep="\0")
+    folder = Folder(members.sparkSession, path)
+    for name in folder.names():
+        folder.rename(name, name.removesuffix(".txt") + suffix)
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:

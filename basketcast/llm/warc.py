@@ -49,7 +49,7 @@ def write_warc(records: DataFrame, path: str, level: int = 3, file_records: int
                 yield pa.record_batch({"member": [gzip_member(_render(row), level) for row in rows]})
 
     members = records.select(RECORD.names).mapInArrow(render, "member binary")
-    write_members(members, path, file_records)
+    write_members(members, path, ".warc.gz", file_records)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
