@@ -3,6 +3,9 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from basketcast.kernels.arrays import to_matrix
 
 
 class Forest(NamedTuple):
@@ -19,6 +22,11 @@ class Forest(NamedTuple):
     depths: np.ndarray
 
 
+def with_absent_feature(vectors: pa.Array, width: int) -> np.ndarray:
+    """Give feature arrays as a matrix, with a last column of gaps for features that they lack."""
+    return np.column_stack([to_matrix(vectors, width), np.full(len(vectors), np.nan)])
+
+
 def staged_margins(forest: Forest, features: np.ndarray, stages: list[int]) -> np.ndarray:
     """Sum each row's leaf values over the first n trees, with one column per n in `stages`."""
     n_rows, width = features.shape

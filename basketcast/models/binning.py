@@ -1,16 +1,15 @@
 """Cut points that divide features into bins of nearly equal size."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.numeric import finite
-from basketcast.operators.columns import stack
-
-# Values within about 0.07% of each other share a bucket, which no cut divides.
-BUCKETS_PER_DOUBLING = 1024
+from basketcast.operators.columns import constant, stack
+from basketcast.operators.ranking import running_totals
 
 
 def quantile_cuts(
@@ -33,32 +32,38 @@ def quantile_cuts(
     return cuts.withColumn("cut_no", F.col("cut_no") + 1)
 
 
-def split_points(vectors: DataFrame, width: int, max_bins: int) -> list[np.ndarray]:
-    """Choose the points at which trees may split each entry of the array column `features`.
+def split_points(
+    rows: DataFrame, width: int, ends: Sequence[int], max_bins: int
+) -> list[list[np.ndarray]]:
+    """Choose where trees may split each entry of `features`, from the rows below each of the `ends`.
 
-    Values are counted in fixed logarithmic buckets. Unlike a quantile sketch, that gives the same
-    points whatever the row order and partitioning, and so keeps a fit repeatable. A feature with
+    A feature of few values can be split at each of them, and any other at its exact quantiles. Only
+    ranks count, so outliers move no other point, and neither does the partitioning. A feature with
     gaps also gets a point at its lowest value, which separates the gaps from all values.
     """
-    cells = vectors.select(F.posexplode("features").alias("feature", "value"))
-    value = finite("value")
-    bucket = F.floor(F.log2(F.abs(value)) * BUCKETS_PER_DOUBLING)
-    buckets = cells.groupBy("feature", F.signum(value), bucket).agg(
-        F.min(value).alias("point"), F.count("*").alias("n")
-    )
+    cells = rows.select("row_position", F.posexplode("features").alias("feature", "value"))
+    counts = [F.count_if(F.col("row_position") < end).alias(f"n_{end}") for end in ends]
+    values = cells.groupBy("feature", finite("value").alias("value")).agg(*counts)
+    values = running_totals(values, ["feature", "value"], {f"rank_{end}": f"n_{end}" for end in ends})
+
+    n_values, n_gaps = np.zeros((2, len(ends), width), dtype=np.int64)
+    census = [F.count_if(F.col(f"n_{end}") > 0) for end in ends]
+    census += [F.sum(F.col(f"n_{end}") * F.isnull("value").cast("int")) for end in ends]
+    for feature, *found in values.groupBy("feature").agg(*census).collect():
+        n_values[:, feature], n_gaps[:, feature] = np.reshape(found, (2, -1))
+
+    def is_point(end: int, varieties: np.ndarray, gaps: np.ndarray) -> Column:
+        feature, n = F.col("feature"), F.col(f"n_{end}")
+        rank, step = F.col(f"rank_{end}") - feature.cast("bigint") * end, end / (max_bins - 1)
+        has_few = constant((varieties <= max_bins).tolist(), "array<boolean>")[feature]
+        is_lowest = rank == constant(gaps.tolist(), "array<bigint>")[feature]
+        is_quantile = F.ceil(rank / step) < F.least(F.ceil((rank + n) / step), F.lit(max_bins - 1))
+        return (n > 0) & (rank > 0) & (has_few | is_lowest | is_quantile)
 
-    # A feature has at most a few million buckets, however many rows there are.
-    ascending = Window.partitionBy("feature").orderBy(F.asc_nulls_first("point"))
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle = F.sum("n").over(ascending) - F.col("n") / 2
-    few_values = F.count("*").over(whole) < max_bins
-    bin_no = (
-        F.when(F.col("point").isNull(), -1)
-        .when(few_values, F.row_number().over(ascending))
-        .otherwise(F.floor(middle * (max_bins - 1) / F.sum("n").over(whole)))
-    )
-    binned = buckets.withColumn("bin", bin_no)
-    starts = binned.withColumn("starts_bin", F.col("bin") > F.lag("bin").over(ascending))
-    points = starts.where("starts_bin").groupBy("feature").agg(F.collect_list("point"))
-    found = dict(points.collect())
-    return [np.sort(np.array(found.get(feature, []), dtype=float)) for feature in range(width)]
+    marks = F.array(*map(is_point, ends, n_values, n_gaps))
+    chosen = values.select("feature", "value", marks).where(F.array_contains(marks, True))
+    points = [[[] for _ in range(width)] for _ in ends]
+    for feature, value, marked in sorted(chosen.collect()):
+        for own in compress(points, marked):
+            own[feature].append(value)
+    return [[np.array(one, dtype=float) for one in own] for own in points]

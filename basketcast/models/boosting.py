@@ -1,51 +1,48 @@
-"""Regularised gradient boosting with one Spark pass per tree, shared by any number of fits.
+"""Regularised second-order boosting, with every split chosen from all of its node's rows.
 
-MLlib's `GBTClassifier` lacks five of the ten tuned parameters, and it scans the data once per tree
-level and per fit. A search over 40 trials and five folds would take about half a million scans.
-Here it takes at most 452:
-
-* Rows are binned once and dealt into blocks, which stay on the executors with their margins.
-* The blocks take turns to propose a tree's splits. All blocks then sum their gradients in the
-  proposed leaves, and these totals alone decide which splits stay and what the leaves are worth.
-  Summing one tree and proposing the next share a pass.
-* Folds, trials and feature subsets differ only in settings, so they all ride on the same passes.
-
-With `exact_splits`, no block proposes. Every split is then the best over the histograms of all
-rows, at the cost of one more pass per tree level.
-
-Only sums and tree shapes leave the executors. Blocks depend on the row positions alone, so the same
-rows and seed give the same model on any cluster.
+MLlib's `GBTClassifier` lacks five of the ten tuned parameters, so trees are grown by the aggregation
+in `histograms`. That costs a Spark job per tree level, which on a small table is nearly all overhead.
+A table that measures small enough is therefore broadcast, and Spark spreads the fits instead of the
+rows. Sums are exact either way: the same rows and seed give the same trees, to the last bit, under
+both plans and any partitioning.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import closing
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-
-from basketcast.kernels.boosting_blocks import Order
-from basketcast.kernels.splits import CUT, FEATURE, NODE_NO, ROOT_ONLY, split_level
-from basketcast.models.blocks import MIN_BLOCKS, BinnedTable, BlockPasses
-from basketcast.models.ensemble import TreeEnsemble
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from basketcast.kernels.arrays import to_matrix
+from basketcast.kernels.trees import LEAF_CUT, SUMMARY, Batch, grow_alone, to_bins
+from basketcast.models.binning import split_points
+from basketcast.models.ensemble import NODES, RAW, TreeEnsemble
+from basketcast.models.histograms import grow_by_aggregation
 from basketcast.models.parameters import BoostingParams
-from basketcast.models.pruning import Tree, settle
+from basketcast.schema import LABEL
+
+# Tables with at most this many values, 128 MB by default, are broadcast. 0 turns that off.
+BROADCAST_SETTING = "spark.basketcast.boosting.broadcastValues"
+BROADCAST_VALUES = 1 << 24
 
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to fit on a `BinnedTable`.
+    """One model to fit on a `FeatureTable`.
 
     Attributes:
         params: Settings of the trees.
         pos_weight: Weight of a buyer. A non-buyer weighs 1.
-        train_end: Rows at positions below this one train.
+        train_end: Rows at positions below this one train. They alone decide the split points.
         valid_end: Rows from `train_end` to just below this position validate.
         features: The features that splits may use, or None for all.
         patience: Stop once this many trees have not lowered the validation loss.
-        interim_sizes: Numbers of trees at which to measure the quality on the way.
         keep_model: Whether to keep the trees. A search needs only the scores.
     """
 
@@ -55,7 +52,6 @@ class Fit:
     valid_end: int
     features: Sequence[str] | None = None
     patience: int | None = None
-    interim_sizes: Sequence[int] = ()
     keep_model: bool = True
 
 
@@ -71,9 +67,9 @@ class Quality(NamedTuple):
     valid_loss: float
 
     @classmethod
-    def from_tally(cls, n_trees: int, tally: np.ndarray) -> "Quality":
-        """Read the tally that the blocks have added up."""
-        *outcomes, train_loss, train_weight, valid_loss, valid_weight = tally.tolist()
+    def from_tally(cls, n_trees: int, tally: Sequence[float]) -> "Quality":
+        """Read the sum of the batches' tallies."""
+        *outcomes, train_loss, train_weight, valid_loss, valid_weight = tally
         losses = train_loss / (train_weight or math.nan), valid_loss / (valid_weight or math.nan)
         return cls(n_trees, *map(int, outcomes), *losses)
 
@@ -101,131 +97,108 @@ class FitResult(NamedTuple):
     history: list[Quality]
 
 
-def fit_all(table: BinnedTable, fits: Sequence[Fit]) -> list[FitResult]:
-    """Run fits side by side and return their results in the same order."""
-    results = dict(boost(table, fits))
-    return [results[index] for index in range(len(fits))]
+@dataclass(frozen=True)
+class FeatureTable:
+    """Labelled rows in time order, ready for any number of fits.
 
+    Attributes:
+        rows: A stored frame of `row_position` from 0 without gaps, the label, the array `features`
+            and optionally a `base_margin` that the trees add to.
+        n_rows: Their number.
+        features: Names of the array's entries.
+        space: What the features have been through. See `TreeEnsemble`.
+    """
 
-def boost(table: BinnedTable, fits: Sequence[Fit]) -> Iterator[tuple[int, FitResult]]:
-    """Run fits side by side, and yield a fit's position and result as soon as it is done.
+    rows: DataFrame
+    n_rows: int
+    features: list[str]
+    space: str = RAW
+    _cuts: dict = field(default_factory=dict, repr=False)
 
-    Results without a model are also yielded at a fit's `interim_sizes`. No result depends on the
-    other fits, or on the number of trees that follow.
-    """
-    running = [_Progress(index, fit, table) for index, fit in enumerate(fits)]
-    with closing(BlockPasses(table, len(fits))) as passes:
-        while running:
-            while growing := [progress for progress in running if progress.n_open]:
-                report = passes.peek([progress.order() for progress in growing])
-                for progress, histograms in zip(growing, report["sums"]):
-                    progress.split_open_nodes(histograms)
-
-            report = passes.run([progress.order() for progress in running])
-            results = zip(running, report["sums"], report["tallies"], report["proposals"])
-            for state_no, (progress, sums, tally, proposal) in enumerate(results):
-                progress.record(state_no, sums, tally, proposal)
-                if tally and (progress.finished or not progress.fit.patience):
-                    yield progress.index, progress.result()
-            running = [progress for progress in running if not progress.finished]
-
-
-class _Progress:
-    """What is known about one fit between two passes. See `Order` for most of the attributes."""
-
-    def __init__(self, index: int, fit: Fit, table: BinnedTable):
-        self.index, self.fit, self.params, self.table = index, fit, fit.params, table
-        self.state_no, self.steps, self.tree_no, self.shape, self.n_open = 0, None, -1, None, 0
-        self.trees: list[Tree] = []
-        self.history: list[Quality] = []
-        usable = table.features if fit.features is None else fit.features
-        self.settings = asdict(fit.params) | {
-            "pos_weight": fit.pos_weight,
-            "train_end": fit.train_end,
-            "valid_end": fit.valid_end,
-            "columns": np.array(sorted(map(table.features.index, usable)), dtype=np.int32),
-            "leaf_type": np.min_scalar_type(2 ** (fit.params.max_depth + 1) - 1),
-        }
-        # Folds and trials start their turns at different blocks, so no task has to propose for all.
-        fold_offset = MIN_BLOCKS * fit.train_end // table.n_rows
-        self.first_turn = hash((*fit.params.of_size(1).tuned_values(), len(usable))) + fold_offset
-
-    def order(self) -> Order:
-        """Say what the next pass has to do. Its margins will hold `tree_no` trees."""
-        fit, tree_no = self.fit, self.tree_no
-        watched = bool(fit.patience) and tree_no > 0
-        tallied = watched or tree_no in (self.params.n_estimators, *fit.interim_sizes)
-        proposer = None
-        if tree_no + 1 < self.params.n_estimators and not self.params.exact_splits:
-            proposer = (self.first_turn + tree_no) % min(self.table.n_blocks, fit.train_end)
-        return Order(
-            fit=self.settings,
-            state_no=self.state_no,
-            steps=self.steps,
-            tree_no=tree_no,
-            shape=self.shape,
-            n_open=self.n_open,
-            tallied=tallied and not self.n_open,
-            proposer=proposer,
-        )
-
-    def split_open_nodes(self, sums: bytes) -> None:
-        histograms = np.frombuffer(sums, dtype=complex).reshape(self.n_open, -1)
-        grown = split_level(self.shape, histograms, self.table.slots, self.settings)
-        self._open(grown, len(grown) - len(self.shape))
-
-    def record(self, state_no: int, sums: bytes, tally: bytes, proposal: bytes) -> None:
-        if tally:
-            self.history.append(Quality.from_tally(self.tree_no, np.frombuffer(tally)))
-        if sums:
-            tree, self.steps = settle(self.shape, np.frombuffer(sums).reshape(2, -1), self.params)
-            if self.fit.keep_model:
-                self.trees.append(tree)
-        self.state_no, self.tree_no, self.shape = state_no, self.tree_no + 1, None
-        if proposal:
-            self.shape = np.frombuffer(proposal, ROOT_ONLY.dtype).reshape(-1, ROOT_ONLY.size)
-        elif self.tree_no < self.params.n_estimators:
-            self._open(ROOT_ONLY, 1)
+    def __post_init__(self):
+        if self.n_rows < 1:
+            raise ValueError("there are no labelled rows to fit on")
 
-    @property
-    def best(self) -> Quality:
-        if not self.fit.patience:
-            return self.history[-1]
-        return min(self.history, key=lambda quality: quality.valid_loss)
+    def cuts(self, fits: Sequence[Fit]) -> list[list[np.ndarray]]:
+        """Give each fit's split points per feature. They are found once per training range."""
+        keys = [(fit.params.max_bins, fit.train_end) for fit in fits]
+        unknown = set(keys) - set(self._cuts)
+        for max_bins in {size for size, _ in unknown}:
+            ends = sorted(end for size, end in unknown if size == max_bins)
+            found = split_points(self.rows, len(self.features), ends, max_bins)
+            self._cuts.update({(max_bins, end): cuts for end, cuts in zip(ends, found)})
+        return [self._cuts[key] for key in keys]
 
-    @property
-    def finished(self) -> bool:
-        if not self.history:
-            return False
-        n_trees, patience = self.history[-1].n_trees, self.fit.patience or math.inf
-        return n_trees >= min(self.params.n_estimators, self.best.n_trees + patience)
-
-    def result(self) -> FitResult:
-        has_model = self.finished and self.fit.keep_model
-        model = _ensemble(self.trees[: self.best.n_trees], self.table) if has_model else None
-        return FitResult(model, self.best, list(self.history))
-
-    def _open(self, shape: np.ndarray, n_new: int) -> None:
-        at_full_depth = shape[-1, NODE_NO] >= 2**self.params.max_depth
-        self.shape, self.n_open = shape, 0 if at_full_depth else n_new
-
-
-def _ensemble(trees: Sequence[Tree], table: BinnedTable) -> TreeEnsemble:
-    """Translate trees over bins into a node table over feature names and values."""
-    nodes = Tree(*map(np.concatenate, zip(*trees)))
-    value, feature = nodes.value.copy(), np.full(len(nodes.value), None)
-    for column, (name, cuts) in enumerate(zip(table.features, table.cuts)):
-        uses = nodes.splits & (nodes.shape[:, FEATURE] == column)
-        value[uses], feature[uses] = cuts[nodes.shape[uses, CUT] - 1], name
-    columns = {
-        "tree_no": np.repeat(np.arange(len(trees)), [len(tree.value) for tree in trees]),
-        "node_no": nodes.shape[:, NODE_NO].astype(np.int64),
-        "is_leaf": ~nodes.splits,
-        "feature": feature,
-        "node_value": value,
-        "missing_left": True,
-        "gain": np.where(nodes.splits, nodes.gain, 0.0),
-        "grad_sum": nodes.grad_sum,
-        "hess_sum": nodes.hess_sum,
-    }
-    return TreeEnsemble(pd.DataFrame(columns))
+
+def fit_all(table: FeatureTable, fits: Sequence[Fit]) -> list[FitResult]:
+    """Run fits side by side and return their results in the same order."""
+    settings = [_settings(fit, table, cuts) for fit, cuts in zip(fits, table.cuts(fits))]
+    rows = table.rows.select(
+        F.col("row_position").alias("position"),
+        F.col(LABEL).cast("int").alias("label"),
+        "features",
+        (F.col("base_margin") if "base_margin" in table.rows.columns else F.lit(0.0)).alias("margin"),
+    )
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_VALUES)))
+    if table.n_rows * (len(table.features) + 3) <= limit:
+        summaries = _grow_from_broadcast(rows, settings)
+    else:
+        summaries = [growth.summary() for growth in grow_by_aggregation(rows, settings)]
+    return [_result(summary, fit, table) for summary, fit in zip(summaries, settings)]
+
+
+def _settings(fit: Fit, table: FeatureTable, cuts: list[np.ndarray]) -> SimpleNamespace:
+    usable = table.features if fit.features is None else fit.features
+    # Sums of so many multiples of the unit still fit the 53 bits of a double.
+    spare_bits = 52 - math.ceil(math.log2(fit.valid_end * max(fit.pos_weight, 1)))
+    return SimpleNamespace(
+        **asdict(fit.params),
+        **{name: value for name, value in vars(fit).items() if name not in ("params", "features")},
+        columns=np.array(sorted(map(table.features.index, usable)), dtype=np.intp),
+        cuts=cuts,
+        unit=2.0 ** -min(spare_bits, 24),
+    )
+
+
+def _grow_from_broadcast(rows: DataFrame, fits: Sequence[SimpleNamespace]) -> list[pa.RecordBatch]:
+    """Give every fit a task of its own, the longest first."""
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(rows.toArrow().combine_chunks())
+    order = np.argsort([-fit.train_end * fit.n_estimators * fit.max_depth for fit in fits])
+
+    def grow(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit in (fits[order[task]] for part in tasks for task in part["id"].to_numpy()):
+            own = shared.value.filter(shared.value["position"].to_numpy() < fit.valid_end)
+            bins = to_bins(to_matrix(own["features"], len(fit.cuts)), fit.cuts)
+            batch = Batch(own["position"].to_numpy(), own["label"].to_numpy(), bins, fit.cuts)
+            yield grow_alone(batch, own["margin"].to_numpy(), fit).summary()
+
+    tasks = spark.range(len(fits), numPartitions=len(fits))
+    try:
+        summaries = tasks.mapInArrow(grow, from_arrow_schema(SUMMARY)).toArrow()
+    finally:
+        shared.destroy()
+    return summaries.take(np.argsort(order)).to_batches(max_chunksize=1)
+
+
+def _result(summary: pa.RecordBatch, fit: SimpleNamespace, table: FeatureTable) -> FitResult:
+    best_size, sizes, tallies, nodes = (column[0] for column in summary.columns)
+    history = list(map(Quality.from_tally, sizes.as_py(), tallies.as_py()))
+    model = _ensemble(nodes.values, fit, table) if fit.keep_model else None
+    return FitResult(model, history[sizes.as_py().index(best_size.as_py())], history)
+
+
+def _ensemble(binned: pa.StructArray, fit: SimpleNamespace, table: FeatureTable) -> TreeEnsemble:
+    """Translate nodes over bins into nodes over feature names and values."""
+    nodes = pa.RecordBatch.from_struct_array(binned).to_pandas().copy()
+    column, cut = nodes.pop("column"), nodes.pop("cut")
+    nodes = nodes.assign(
+        tree_no=(nodes["node_no"] == 1).cumsum() - 1,
+        is_leaf=cut == LEAF_CUT,
+        feature=None,
+        missing_left=True,
+    )
+    for position, (name, points) in enumerate(zip(table.features, fit.cuts)):
+        uses = (cut != LEAF_CUT) & (column == position)
+        nodes.loc[uses, "node_value"], nodes.loc[uses, "feature"] = points[cut[uses] - 1], name
+    return TreeEnsemble(nodes[[*NODES.names, "grad_sum", "hess_sum"]], table.space)

@@ -1,7 +1,7 @@
 """A tree ensemble as a table of nodes: storing it, ranking its features and scoring with it."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.numeric import sigmoid
-from basketcast.kernels.arrays import from_matrix, to_matrix
-from basketcast.kernels.forest import Forest, staged_margins
+from basketcast.kernels.arrays import from_matrix
+from basketcast.kernels.forest import Forest, staged_margins, with_absent_feature
 from basketcast.operators.columns import feature_array, require_columns
 from basketcast.sources.tables import read_table, write_table
 
 # A model travels to every task. At this size it takes about 200 MB there.
 MAX_NODES = 5_000_000
 
+# The feature space of models that read sessions with nothing filled or scaled.
+RAW = "raw"
+
 NODES = pa.schema(
     [
         ("tree_no", pa.int64()),
@@ -46,9 +49,18 @@ class TreeEnsemble:
     `nodes` has the columns of `NODES`. The root of a tree is node 1. From a split n, a row goes to
     2n if its feature is below `node_value` and else to 2n + 1; a missing value goes to 2n exactly
     if `missing_left`. A leaf adds its `node_value`, and a node that the table lacks adds nothing.
+
+    Split points hold only in the model's feature `space`: `RAW`, or a `CleaningState.signature`.
     """
 
     nodes: pd.DataFrame
+    space: str = RAW
+
+    @classmethod
+    def of_table(cls, nodes: pd.DataFrame) -> "TreeEnsemble":
+        """Read one model's rows of a stored table. Without a `feature_space` they are raw."""
+        spaces = nodes["feature_space"].dropna() if "feature_space" in nodes else []
+        return cls(nodes[NODES.names], next(iter(spaces), RAW))
 
     @property
     def n_trees(self) -> int:
@@ -62,13 +74,13 @@ class TreeEnsemble:
 
     def first_trees(self, count: int) -> "TreeEnsemble":
         """Cut the model after its first `count` trees."""
-        return TreeEnsemble(self.nodes[self.nodes["tree_no"].rank(method="dense") <= count])
+        return replace(self, nodes=self.nodes[self.nodes["tree_no"].rank(method="dense") <= count])
 
     def followed_by(self, other: "TreeEnsemble") -> "TreeEnsemble":
         """Append the trees of another model, leaving these as they are."""
         shift = max(self.nodes["tree_no"], default=-1) + 1
         added = other.nodes.assign(tree_no=other.nodes["tree_no"] + shift)
-        return TreeEnsemble(pd.concat([self.nodes[NODES.names], added[NODES.names]]))
+        return replace(self, nodes=pd.concat([self.nodes[NODES.names], added[NODES.names]]))
 
     def importance(self, features: Sequence[str]) -> list[tuple[str, int, float]]:
         """Rank features as (name, splits, importance), most important first and ties by name.
@@ -87,13 +99,11 @@ class TreeEnsemble:
         `vector` is an `array<double>` of the features in `names`. Nulls, and features that are not
         among the names, are missing.
         """
-        forest, width, stages = self._compile(names), len(names), list(stages)
+        forest, width, stages = self.compile(names), len(names), list(stages)
 
         @F.arrow_udf("array<double>")
         def margins(vectors: pa.Array) -> pa.Array:
-            known = to_matrix(vectors, width)
-            features = np.column_stack([known, np.full(len(known), np.nan)])
-            return from_matrix(staged_margins(forest, features, stages))
+            return from_matrix(staged_margins(forest, with_absent_feature(vectors, width), stages))
 
         return margins(vector)
 
@@ -117,14 +127,17 @@ class TreeEnsemble:
         """Store the model as the table `model_nodes` of a folder."""
         identified = F.lit(model_id).cast("bigint").alias("model_id")
         nodes = self.to_frame(spark).select(identified, *NODES.names)
+        if self.space != RAW:
+            nodes = nodes.withColumn("feature_space", F.lit(self.space))
         write_table(nodes, folder, "model_nodes")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeEnsemble":
         """Read what `save` stored in this folder."""
-        return cls(fetch_nodes(read_table(spark, folder, "model_nodes").select(*NODES.names)))
+        return cls.of_table(fetch_nodes(read_table(spark, folder, "model_nodes")))
 
-    def _compile(self, names: Sequence[str]) -> Forest:
+    def compile(self, names: Sequence[str]) -> Forest:
+        """Lay the trees out for rows of these features, followed by one that is always missing."""
         nodes = self.nodes.drop_duplicates(["tree_no", "node_no"])
         tree, number, is_leaf = (nodes[name].to_numpy() for name in NODES.names[:3])
         places = pd.MultiIndex.from_arrays([tree, number])

@@ -1,8 +1,7 @@
-"""Boosted trees whose every split is the best over the histograms of all rows.
+"""Feature screening and small unsampled models on equal-width bins, wholly in built-in expressions.
 
-Each tree level is one aggregation: gradients are summed per node, feature and bin, and a running
-sum over the bins scores every cut. Nothing is sampled and nothing runs in Python. It costs a pass
-per level, so it suits feature screening and small models that must be exactly reproducible.
+Each tree level is one aggregation, as in `histograms`. Here splits are reported by bin and with
+their row counts, and near ties go to the first feature by name, so a result can be checked by hand.
 """
 
 from collections.abc import Sequence

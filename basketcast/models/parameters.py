@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 # Node numbers double with each level and have to fit 32 bits.
 MAX_DEPTH = 30
+MAX_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class BoostingParams:
         reg_lambda: L2 penalty on leaf values.
         max_delta_step: Largest leaf value before the learning rate, or 0 for no limit.
         seed: Seed of the row and feature samples.
-        exact_splits: Whether to choose every split from all rows, at one pass per tree level.
+        max_bins: Most bins per feature. Splits fall between bins.
     """
 
     n_estimators: int = 100
@@ -39,7 +40,7 @@ class BoostingParams:
     reg_lambda: float = 1.0
     max_delta_step: float = 0
     seed: int = 42
-    exact_splits: bool = False
+    max_bins: int = MAX_BINS
 
     def __post_init__(self):
         for name in TUNED_PARAMETERS:
@@ -52,15 +53,13 @@ class BoostingParams:
             raise ValueError("n_estimators must be at least 1")
         if self.max_depth > MAX_DEPTH:
             raise ValueError(f"max_depth must be at most {MAX_DEPTH}")
+        if not 3 <= self.max_bins < 1 << 15:
+            raise ValueError("max_bins must be between 3 and 32,767")
 
     @classmethod
-    def from_trial(cls, trial: Mapping[str, Any], seed: int = 42) -> "BoostingParams":
+    def from_trial(cls, trial: Mapping[str, Any], **others: int) -> "BoostingParams":
         """Take the ten tuned parameters from a row of a trial table."""
-        return cls(**{name: trial[name] for name in TUNED_PARAMETERS}, seed=seed)
-
-    def of_size(self, n_estimators: int) -> "BoostingParams":
-        """Return the same settings with another number of trees."""
-        return replace(self, n_estimators=n_estimators)
+        return cls(**{name: trial[name] for name in TUNED_PARAMETERS}, **others)
 
     def tuned_values(self) -> tuple:
         """Return the ten tuned parameters in the order of `TUNED_PARAMETERS`."""

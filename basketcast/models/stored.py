@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.metrics import f1_score, is_labelled, log_loss
 from basketcast.functions.numeric import finite, sigmoid
-from basketcast.models.ensemble import NODES, TreeEnsemble, fetch_nodes
+from basketcast.models.ensemble import RAW, TreeEnsemble, fetch_nodes
 from basketcast.operators.categories import CategoryEncoder, clean_labels
 from basketcast.operators.columns import pin_columns, stack
 from basketcast.operators.evaluation import DEFAULT_THRESHOLD, outcome_counts
@@ -22,8 +22,8 @@ from basketcast.workspace import small_frame
 
 def stored_models(nodes: DataFrame) -> dict[int, TreeEnsemble]:
     """Read every model of a node table, by rising `model_id`."""
-    models = fetch_nodes(nodes.select("model_id", *NODES.names)).groupby("model_id")
-    return {int(model_id): TreeEnsemble(own[NODES.names]) for model_id, own in models}
+    models = fetch_nodes(nodes).groupby("model_id")
+    return {int(model_id): _checked(TreeEnsemble.of_table(own)) for model_id, own in models}
 
 
 def newest_model(nodes: DataFrame) -> tuple[int, TreeEnsemble]:
@@ -49,7 +49,7 @@ def with_raw_features(sessions: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def score_sessions(sessions: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Add `purchase_proba` to raw sessions. No shuffle is involved, and streams work too."""
-    probability = sigmoid(model.margin(F.col("features"), model.features))
+    probability = sigmoid(_checked(model).margin(F.col("features"), model.features))
     vectors = with_raw_features(sessions, model.features)
     return vectors.withColumn("purchase_proba", probability).drop("features")
 
@@ -92,10 +92,16 @@ def learning_curves(
     return curves.select("model_id", "n_trees", *counts, "log_loss", f1_score().alias("f1"))
 
 
+def _checked(model: TreeEnsemble) -> TreeEnsemble:
+    if model.space != RAW:
+        raise ValueError("this model needs cleaned and scaled features; load it as a PurchaseModel")
+    return model
+
+
 def _all_features(models: Mapping[int, TreeEnsemble]) -> list[str]:
     if not models:
         raise ValueError("no model is stored")
-    return sorted({name for model in models.values() for name in model.features})
+    return sorted({name for model in models.values() for name in _checked(model).features})
 
 
 def _raw_feature(name: str) -> Column:

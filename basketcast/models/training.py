@@ -6,56 +6,107 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.functions.numeric import sigmoid
-from basketcast.models.blocks import BinnedTable, bin_rows
-from basketcast.models.boosting import Fit, FitResult, fit_all
-from basketcast.models.ensemble import TreeEnsemble
+from basketcast.functions.numeric import as_column, sigmoid
+from basketcast.models.boosting import FeatureTable, Fit, FitResult, fit_all
+from basketcast.models.ensemble import RAW, TreeEnsemble
 from basketcast.models.parameters import BoostingParams
 from basketcast.operators.cleaning import CleaningState, fit_cleaning
-from basketcast.operators.columns import feature_array
+from basketcast.operators.columns import require_columns
 from basketcast.operators.evaluation import tune_threshold, with_prediction
 from basketcast.operators.folds import N_FOLDS, Folds, count_and_weight, in_time_order
-from basketcast.schema import LABEL
+from basketcast.schema import KEYS, LABEL
 from basketcast.sources.tables import read_table, write_table
 from basketcast.workspace import materialize, small_frame
 
-# Cleaning fills and scales `day_index`. Time order needs the day as it was recorded.
-RECORDED_DAY = "recorded_day"
+# Cleaning may fill the time column. Time order needs it as it was recorded.
+RECORDED_TIME = "_recorded_time"
 
 
-def clean_for_training(sessions: DataFrame) -> tuple[CleaningState, DataFrame]:
-    """Fit the cleaning state and return it with the cleaned sessions and their recorded day."""
-    dated = sessions.withColumn(RECORDED_DAY, F.col("day_index"))
-    state, filled = fit_cleaning(dated, carried=[RECORDED_DAY])
-    return state, state.scale(filled)
+@dataclass(frozen=True)
+class Roles:
+    """The columns of a table that have a special part. The defaults are those of sessions.
+
+    Attributes:
+        label: What to predict.
+        positive: The label's value for the positive class.
+        keys: Columns that identify a row. The first also breaks ties in time.
+        time: What orders the rows, nulls first. If it is a number, it is a feature too.
+        negative: The label's value for the other class, or None for anything else but null.
+    """
+
+    label: str = LABEL
+    positive: object = 1
+    keys: Sequence[str] = KEYS
+    time: str = "day_index"
+    negative: object = None
+
+    def outcome(self) -> Column:
+        """Give 1 or 0, or null for a row without a label."""
+        label = as_column(self.label)
+        is_negative = label.isNotNull() if self.negative is None else label == self.negative
+        return F.when(label == self.positive, 1).when(is_negative, 0).cast("bigint")
+
+
+SESSION_ROLES = Roles(negative=0)
+
+
+def clean_for_training(
+    table: DataFrame, roles: Roles = SESSION_ROLES
+) -> tuple[CleaningState, DataFrame]:
+    """Fit the cleaning state and return it with the filled rows and their recorded time."""
+    require_columns(table, [roles.label, *roles.keys, roles.time])
+    dated = table.withColumn(RECORDED_TIME, as_column(roles.time))
+    return fit_cleaning(dated, keys=roles.keys, carried=[roles.label, RECORDED_TIME])
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled sessions, numbered in time order and binned once for any number of fits."""
+    """Labelled rows in time order, with their class weight, their folds and how they were cleaned.
+
+    Whatever the table called them, `rows` has the first key as `id` and the outcome as `purchase`.
+    """
 
-    rows: DataFrame
-    table: BinnedTable
+    table: FeatureTable
     pos_weight: float
     n_folds: int = N_FOLDS
+    state: CleaningState | None = None
 
     @classmethod
-    def of_cleaned(
-        cls, cleaned: DataFrame, features: Sequence[str], n_folds: int = N_FOLDS
+    def of_table(
+        cls, table: DataFrame, roles: Roles = SESSION_ROLES, n_folds: int = N_FOLDS
     ) -> "TrainingSet":
-        """Build the set from the sessions that `clean_for_training` returns."""
-        vectors = cleaned.select(
-            "id", RECORDED_DAY, LABEL, feature_array(features).alias("features")
-        )
-        return cls.of_ordered(in_time_order(vectors, [RECORDED_DAY, "id"]), features, n_folds)
+        """Clean a raw table and build the set from its labelled rows."""
+        return cls.of_filled(*clean_for_training(table, roles), roles, n_folds)
+
+    @classmethod
+    def of_filled(
+        cls,
+        state: CleaningState,
+        filled: DataFrame,
+        roles: Roles = SESSION_ROLES,
+        n_folds: int = N_FOLDS,
+    ) -> "TrainingSet":
+        """Build the set from what `clean_for_training` returns."""
+        rows = ordered_vectors(filled, state.vector(state.features), roles)
+        return cls.of_ordered(rows, state.features, n_folds, state)
 
     @classmethod
     def of_ordered(
-        cls, rows: DataFrame, features: Sequence[str], n_folds: int = N_FOLDS
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        n_folds: int = N_FOLDS,
+        state: CleaningState | None = None,
     ) -> "TrainingSet":
         """Build the set from rows that have their `row_position` and their `features` array."""
         n_rows, pos_weight = count_and_weight(rows)
-        return cls(rows, bin_rows(rows, n_rows, features), pos_weight, n_folds)
+        table = FeatureTable(rows, n_rows, list(features), state.signature if state else RAW)
+        return cls(table, pos_weight, n_folds, state)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The numbered rows."""
+        return self.table.rows
 
     @property
     def features(self) -> list[str]:
@@ -85,7 +136,7 @@ class TrainingSet:
         ]
 
     def run(self, *fits: Fit) -> list[FitResult]:
-        """Carry out fits in shared passes over the rows."""
+        """Carry out fits side by side."""
         return fit_all(self.table, fits)
 
     def validate_and_fit(self, params: BoostingParams) -> tuple[DataFrame, TreeEnsemble]:
@@ -110,6 +161,27 @@ class TrainingSet:
         """Score the `rows` with a model."""
         return sigmoid(model.margin(F.col("features"), self.features))
 
+    def deliver(
+        self, trees: TreeEnsemble, features: Sequence[str] | None = None
+    ) -> tuple["PurchaseModel", DataFrame]:
+        """Tune the threshold of trees fitted here, and give the whole model and the scored rows."""
+        probability = self.probability(trees).alias("purchase_proba")
+        scored = materialize(self.rows.select("row_position", "id", LABEL, probability))
+        tuned = tune_threshold(scored).first()
+        offered = list(self.features if features is None else features)
+        return PurchaseModel(self.state, trees, offered, tuned.threshold, tuned.f1), scored
+
+
+def ordered_vectors(filled: DataFrame, vector: Column, roles: Roles = SESSION_ROLES) -> DataFrame:
+    """Number the labelled rows from `clean_for_training` in time order, with these `features`."""
+    vectors = filled.select(
+        as_column(roles.keys[0]).alias("id"),
+        RECORDED_TIME,
+        roles.outcome().alias(LABEL),
+        vector.alias("features"),
+    )
+    return in_time_order(vectors, [RECORDED_TIME, "id"], stored=True)
+
 
 def importance_table(spark: SparkSession, ranking: Sequence[Sequence]) -> DataFrame:
     """Turn the result of `TreeEnsemble.importance` into a table with a `feature_rank`."""
@@ -121,26 +193,35 @@ def importance_table(spark: SparkSession, ranking: Sequence[Sequence]) -> DataFr
 
 @dataclass(frozen=True)
 class PurchaseModel:
-    """Trees with the features they were offered and their decision threshold.
+    """All that scoring raw rows takes: cleaning state, trees, their features and the threshold.
 
     The threshold is tuned on the training rows, so `train_f1` is optimistic.
     """
 
+    state: CleaningState
     trees: TreeEnsemble
     features: list[str]
     threshold: float
     train_f1: float
 
-    def predict(self, cleaned: DataFrame) -> DataFrame:
-        """Add `purchase_proba`, `threshold` and `purchase_prediction` to cleaned sessions."""
-        return self.label(self.trees.score(cleaned))
+    def __post_init__(self):
+        nested = set(self.trees.features) <= set(self.features) <= set(self.state.features)
+        if not nested or self.trees.space != self.state.signature:
+            raise ValueError("the cleaning state does not match the model's features")
+
+    def predict(self, sessions: DataFrame) -> DataFrame:
+        """Fill raw sessions and add `purchase_proba`, `threshold` and `purchase_prediction`."""
+        return self.predict_filled(self.state.fill(sessions))
 
-    def label(self, scored: DataFrame) -> DataFrame:
-        """Add `threshold` and `purchase_prediction` to rows that have their `purchase_proba`."""
-        return with_prediction(scored, self.threshold)
+    def predict_filled(self, filled: DataFrame) -> DataFrame:
+        """Like `predict`, for sessions that the state has filled. Their columns stay unscaled."""
+        names = self.trees.features
+        margin = self.trees.margin(self.state.vector(names), names)
+        return with_prediction(filled.withColumn("purchase_proba", sigmoid(margin)), self.threshold)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as the tables `model_nodes` and `model_card` of a folder."""
+        """Store the model in a folder, as `cleaning_state`, `model_nodes` and `model_card`."""
+        self.state.save(folder)
         self.trees.save(spark, folder)
         card = [(self.features, self.threshold, self.train_f1)]
         columns = "features array<string>, threshold double, train_f1 double"
@@ -149,16 +230,12 @@ class PurchaseModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PurchaseModel":
         """Read what `save` stored in this folder."""
-        card = read_table(spark, folder, "model_card").first()
-        return cls(TreeEnsemble.load(spark, folder), *card)
+        parts = CleaningState.load(spark, folder), TreeEnsemble.load(spark, folder)
+        return cls(*parts, *read_table(spark, folder, "model_card").first())
 
 
 def fit_final(
-    training: TrainingSet, params: BoostingParams, features: Sequence[str]
+    training: TrainingSet, params: BoostingParams, features: Sequence[str] | None = None
 ) -> tuple[PurchaseModel, DataFrame]:
     """Fit on all rows and tune the threshold. Returns the model and the scored training rows."""
-    trees = training.run(training.on_all_rows(params, features))[0].model
-    probability = training.probability(trees).alias("purchase_proba")
-    scored = materialize(training.rows.select("id", LABEL, probability))
-    tuned = tune_threshold(scored).first()
-    return PurchaseModel(trees, list(features), tuned.threshold, tuned.f1), scored
+    return training.deliver(training.run(training.on_all_rows(params, features))[0].model, features)

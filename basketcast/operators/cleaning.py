@@ -1,11 +1,15 @@
 """The whole cleaning chain, from raw sessions to gap-free, encoded and scaled features."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketcast.functions.numeric import as_column
 from basketcast.operators.categories import CategoryEncoder, CategoryEncoderModel, LabelCleaner
 from basketcast.operators.columns import columns_of_kind, project, require_columns
 from basketcast.operators.features import SeasonalFeatures
@@ -40,18 +44,34 @@ class CleaningState:
         """Names of all features, in the order in which models see them."""
         return [*self.numeric, *self.encoder.indicators]
 
+    @property
+    def signature(self) -> str:
+        """A name for the feature space, which changes with the features, fills and ranges."""
+        fitted = self.features, self.encoder["modes"], self.imputer["means"], self.scaler["ranges"]
+        return hashlib.sha256(json.dumps(fitted, sort_keys=True).encode()).hexdigest()[:16]
+
     def fill(self, sessions: DataFrame) -> DataFrame:
         """Encode raw sessions and fill their gaps, keeping euros and percent as they are."""
         measures = [name for name in self.numeric if name not in SEASONAL]
-        require_columns(sessions, [*KEYS, *measures, *self.encoder["levels"]])
+        require_columns(sessions, [*self.imputer["keys"], *measures, *self.encoder["levels"]])
         seasonal = materialize(self.seasons.transform(self.labels.transform(sessions)))
         return self.imputer.transform(self.encoder.transform(seasonal))
 
     def scale(self, filled: DataFrame) -> DataFrame:
-        """Scale filled sessions and order them: `id`, other columns, features, `session_id`."""
-        placed = {*KEYS, *self.features}
+        """Scale filled sessions and order them: first key, other columns, features, other keys."""
+        first, *further = self.imputer["keys"]
+        placed = {first, *further, *self.features}
         others = [name for name in filled.columns if name not in placed]
-        return project(self.scaler.transform(filled), ["id", *others, *self.features, "session_id"])
+        return project(self.scaler.transform(filled), [first, *others, *self.features, *further])
+
+    def vector(self, names: Sequence[str]) -> Column:
+        """Give these features of filled sessions as a scaled array.
+
+        Unlike `scale`, it keeps tiny values apart. Beside a huge outlier they are all that is left.
+        """
+        ranges, scaled = self.scaler["ranges"], self.scaler.scaled
+        values = [scaled(name) if name in ranges else as_column(name) for name in names]
+        return F.array(*values).cast("array<double>")
 
     def transform(self, sessions: DataFrame) -> DataFrame:
         """Clean raw sessions. Each row's result depends on the training sessions and itself."""
@@ -70,27 +90,34 @@ class CleaningState:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CleaningState":
         """Read what `save` stored in this folder."""
+        if not Folder(spark, folder).has("cleaning_state"):
+            raise ValueError(f"{folder} holds no cleaning state")
         return cls(*PipelineModel.read().session(spark).load(f"{folder}/cleaning_state").stages)
 
 
 def fit_cleaning(
-    sessions: DataFrame, k: int = NEIGHBOURS, carried: Sequence[str] = ()
+    sessions: DataFrame,
+    k: int = NEIGHBOURS,
+    keys: Sequence[str] = KEYS,
+    carried: Sequence[str] = (LABEL,),
 ) -> tuple[CleaningState, DataFrame]:
     """Learn the cleaning state, and return it with the filled but unscaled training sessions.
 
-    Every numeric, string and boolean column is a feature, except the keys, the label and the
-    `carried` columns. Those never enter a distance and are never filled.
+    Every numeric, string and boolean column is a feature, except the `keys` and the `carried`
+    columns, such as the label. Those never enter a distance and are never filled.
     """
-    require_columns(sessions, KEYS)
-    not_features = [*KEYS, LABEL, *carried]
+    require_columns(sessions, keys)
+    not_features = [*keys, *carried]
     factors = columns_of_kind(sessions, "non_numeric", not_features)
-    labels, seasons = LabelCleaner(columns=["session_id", *factors]), SeasonalFeatures()
+    text_keys = [name for name in keys[1:] if name in columns_of_kind(sessions, "string")]
+    labels, seasons = LabelCleaner(columns=[*text_keys, *factors]), SeasonalFeatures()
     seasonal = materialize(seasons.transform(labels.transform(sessions)))
     numeric = columns_of_kind(seasonal, "numeric", not_features)
 
     encoder = CategoryEncoder(factors=factors).fit(seasonal)
     encoded = encoder.transform(seasonal)
-    imputer = KnnImputer(columns=numeric, indicators=encoder.indicators, k=k).fit(encoded)
+    imputer = KnnImputer(columns=numeric, indicators=encoder.indicators, k=k, keys=list(keys))
+    imputer = imputer.fit(encoded)
     filled = materialize(imputer.transform(encoded))
     # An indicator already runs from 0 to 1, unless its level is the only one of its factor.
     constant = [f"{name}_{only[0]}" for name, only in encoder["levels"].items() if len(only) == 1]

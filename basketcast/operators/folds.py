@@ -15,9 +15,11 @@ N_FOLDS = 5
 TIME_ORDER = ("day_index", "id")
 
 
-def in_time_order(sessions: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+def in_time_order(
+    sessions: DataFrame, order: Sequence[str] = TIME_ORDER, stored: bool = False
+) -> DataFrame:
     """Keep the labelled sessions and number them from 0 as `row_position`. Repeats stay."""
-    return number_rows(sessions.where(is_labelled()), order, "row_position")
+    return number_rows(sessions.where(is_labelled()), order, "row_position", stored=stored)
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,8 @@ class Folds:
     n_folds: int = N_FOLDS
 
     def __post_init__(self):
+        if self.n_folds < 2:
+            raise ValueError("cross-validation needs at least two folds")
         if self.n_rows <= self.n_folds:
             raise ValueError(
                 f"{self.n_folds} folds need at least {self.n_folds + 1} labelled rows, "

@@ -6,9 +6,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReader, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from basketcast.functions.numeric import (
     any_missing,
+    as_column,
     double_sql,
     finite,
     finite_sql,
@@ -43,9 +45,14 @@ def weighted_fill(neighbours: Column) -> Column:
     return _within(mean, F.array_min(values), F.array_max(values))
 
 
-def as_donors(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Reduce rows to what a `DonorIndex` needs. Each copy of a repeated row is a donor."""
-    return rows.select(F.col("id").cast("bigint").alias("donor_id"), *_placement(similarity))
+def as_donors(rows: DataFrame, similarity: Similarity, key: str = "id") -> DataFrame:
+    """Reduce rows to what a `DonorIndex` needs. Each copy of a repeated row is a donor.
+
+    Ties between donors go to the lower key or, if keys are not whole numbers, to the lower hash.
+    """
+    is_whole = isinstance(rows.schema[key].dataType, IntegralType)
+    rank = F.coalesce(as_column(key) if is_whole else F.lit(None), F.xxhash64(as_column(key)))
+    return rows.select(rank.alias("donor_id"), *_placement(similarity))
 
 
 def find_donors(
@@ -126,7 +133,14 @@ class _KnnParams(Stage):
     targets = param("targets", "those of them to fill, or None for all")
     indicators = param("indicators", "gap-free 0/1 columns that count in the distance too")
     k = param("k", "number of donors per gap")
-    defaults = {"columns": MEASURES, "targets": None, "indicators": (), "k": NEIGHBOURS}
+    keys = param("keys", "columns that identify a row; the first breaks ties between donors")
+    defaults = {
+        "columns": MEASURES,
+        "targets": None,
+        "indicators": (),
+        "k": NEIGHBOURS,
+        "keys": ("id",),
+    }
 
     @property
     def similarity(self) -> Similarity:
@@ -138,13 +152,14 @@ class KnnImputer(_KnnParams, Estimator):
     """Keeps the rows it is fitted on as donors, and their column means as the last resort."""
 
     def _fit(self, dataset: DataFrame) -> "KnnImputerModel":
-        require_columns(dataset, ["id", *self["columns"], *self["indicators"]])
+        require_columns(dataset, [*self["keys"], *self["columns"], *self["indicators"]])
         wanted = self["targets"] or self["columns"]
         means = dict(zip(wanted, dataset.agg(*[_mean(name) for name in wanted]).first()))
         empty = [name for name, mean in means.items() if mean is None]
         if empty:
             raise ValueError(f"cannot fill columns that have no value at all: {', '.join(empty)}")
-        return self._copyValues(KnnImputerModel(as_donors(dataset, self.similarity), means=means))
+        donors = as_donors(dataset, self.similarity, self["keys"][0])
+        return self._copyValues(KnnImputerModel(donors, means=means))
 
 
 class KnnImputerModel(_KnnParams, Model):

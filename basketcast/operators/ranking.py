@@ -1,6 +1,6 @@
 """Row numbers and top lists that never sort a whole table or group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,17 +20,23 @@ _ROW_BITS = 33
 
 
 def number_rows(
-    frame: DataFrame, order: Order, name: str, start: int = 0, unique: bool = False
+    frame: DataFrame,
+    order: Order,
+    name: str,
+    start: int = 0,
+    unique: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Number all rows in the given order, without gaps.
 
     Rows are range-partitioned and counted within each partition, and each partition is shifted by
     the size of those before it. Unless the order is `unique`, tied rows get a tie-breaker first, so
-    that a large group of copies is cut across partitions like any other range.
+    that a large group of copies is cut across partitions like any other range. That takes a copy of
+    the frame, unless it is read from `stored` rows, which come in the same order every time.
     """
     if not unique:
-        frame = materialize(frame.withColumn("_tie", F.monotonically_increasing_id()))
-        order = [*order, "_tie"]
+        frame, order = frame.withColumn("_tie", F.monotonically_increasing_id()), [*order, "_tie"]
+        frame = frame if stored else materialize(frame)
     ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order).drop("_tie")
     numbered = materialize(ranges.withColumn("_serial", F.monotonically_increasing_id()))
     part = F.shiftright("_serial", _ROW_BITS).cast("int")
@@ -40,6 +46,22 @@ def number_rows(
     return numbered.withColumn(name, number).drop("_serial")
 
 
+def running_totals(frame: DataFrame, order: Order, totals: Mapping[str, str]) -> DataFrame:
+    """Add, as {name: column}, the sums of columns over all earlier rows of an order without ties."""
+    ranges = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = (Window.unboundedPreceding, -1)
+    # One row per partition.
+    before = Window.orderBy("_range").rowsBetween(*earlier)
+    shifts = [F.sum(F.sum(column)).over(before).alias(name) for name, column in totals.items()]
+    shifted = ranges.join(F.broadcast(ranges.groupBy("_range").agg(*shifts)), "_range")
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(*earlier)
+    sums = {
+        name: F.zeroifnull(name) + F.zeroifnull(F.sum(column).over(within))
+        for name, column in totals.items()
+    }
+    return shifted.withColumns(sums).drop("_range")
+
+
 def top_rows(frame: DataFrame, order: Order, size: int, rank: str) -> DataFrame:
     """Keep the first `size` rows of an order without ties, and number them from 1 as `rank`."""
     if size < 0:

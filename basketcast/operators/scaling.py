@@ -36,15 +36,15 @@ class RangeScalerModel(Stage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self["ranges"])
-        return dataset.withColumns(
-            {name: self._scaled(name, *ends) for name, ends in self["ranges"].items()}
-        )
+        return dataset.withColumns({name: self.scaled(name, self["snap"]) for name in self["ranges"]})
 
-    def _scaled(self, name: str, low: float | None, high: float | None) -> Column:
+    def scaled(self, name: str, snap: bool = False) -> Column:
+        """Scale one fitted column."""
+        low, high = self["ranges"][name]
         if low is None:
             return F.lit(None).cast("double")
         span = high - low or 1
         offset = f"(double({quoted(name)}) - {double_sql(low)})"
-        snapped = f"when abs({offset}) < {double_sql(NEGLIGIBLE * span)} then 0d" * self["snap"]
+        snapped = f"when abs({offset}) < {double_sql(NEGLIGIBLE * span)} then 0d" * snap
         scaled = f"when abs({offset}) < double('inf') then {offset} / {double_sql(span)}"
         return F.expr(f"case {snapped} {scaled} end")

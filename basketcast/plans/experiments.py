@@ -6,7 +6,7 @@ from basketcast.models.parameters import TUNED_PARAMETERS
 from basketcast.operators import trials
 from basketcast.sources import exports
 from basketcast.sources.tables import read_table
-from basketcast.workspace import materialize, new_folder
+from basketcast.workspace import materialize, result_folder
 
 
 def trial_history_export(
@@ -16,7 +16,7 @@ def trial_history_export(
     log = read_table(spark, data_dir, "search_trials").dropDuplicates(["trial_id"])
     columns = ["trial_id", "study_id", *TUNED_PARAMETERS, "is_complete", "f1_mean", "f1_std"]
     history = materialize(trials.with_fold_summary(log).select(columns))
-    output = output or new_folder(spark, "trial_history_export")
+    output = output or result_folder(spark, "trial_history_export")
     exports.write_trial_history(history, output, keys=["study_id", "trial_id"])
     return history
 
@@ -31,7 +31,7 @@ def subset_scores_export(
 ) -> DataFrame:
     """Rank the complete subset tests of each run, and export them best first as `subset_scores`."""
     ranked = trials.rank_subsets(read_table(spark, data_dir, "subset_trials"))
-    output = output or new_folder(spark, "subset_scores_export")
+    output = output or result_folder(spark, "subset_scores_export")
     exports.write_subset_scores(ranked, output, keys=["run_id"])
     return ranked.select("subset_id", "run_id", "n_features", "f1_mean", "f1_std", "subset_rank")
 

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketcast.operators.columns import null_non_finite
 from basketcast.operators.versions import load_history, merge_feed
 from basketcast.schema import LABEL, SESSION_COLUMNS
 from basketcast.sources import session_csv
+from basketcast.sources.exports import write_csv
 from basketcast.sources.files import Folder
 from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.tables import read_spread, read_table, write_table
-from basketcast.workspace import materialize, new_folder
+from basketcast.workspace import materialize, new_folder, result_folder
 
 
 def load_session_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -19,15 +21,18 @@ def load_session_csv(spark: SparkSession, data_dir: str, output: str | None = No
     """
     files = new_folder(spark, "session_files")
     session_csv.lay_out_files(read_table(spark, data_dir, "session_csv_lines"), files)
-    return load_csv_folder(spark, files, output or new_folder(spark, "load_session_csv"))
+    return load_csv_folder(spark, files, output or result_folder(spark, "load_session_csv"))
 
 
-def load_csv_folder(spark: SparkSession, files: str, output: str) -> DataFrame:
+def load_csv_folder(
+    spark: SparkSession, files: str, output: str, multiline: bool = False
+) -> DataFrame:
     """Load CSV files into the tables `train_sessions`, `test_sessions` and `rejected_lines`.
 
     A file whose header has no label column holds test sessions. A rerun leaves the same tables.
+    With `multiline`, quoted fields may hold line breaks.
     """
-    parsed = session_csv.parse_lines(session_csv.read_lines(spark, files))
+    parsed = session_csv.parse_lines(session_csv.read_lines(spark, files, multiline))
     parsed = materialize(
         parsed.withColumn("labelled", F.array_contains("names", LABEL)).drop("names")
     )
@@ -40,6 +45,17 @@ def load_csv_folder(spark: SparkSession, files: str, output: str) -> DataFrame:
     )
 
 
+def export_and_reload(sessions: DataFrame, output: str | None = None) -> DataFrame:
+    """Export sessions as the CSV folder `sessions`, and give what a reader of those files gets.
+
+    Text comes back exactly, line breaks included. Only null tokens such as NA turn into nulls.
+    """
+    spark = sessions.sparkSession
+    output = output or result_folder(spark, "export_and_reload")
+    write_csv(null_non_finite(sessions), output, "sessions")
+    return session_csv.read_sessions(spark, f"{output}/sessions", LABEL in sessions.columns, output)
+
+
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the lines that cannot be loaded, with their place and reason, for the sender."""
     lines = session_csv.table_lines(read_spread(spark, data_dir, "session_csv_lines"))
@@ -47,7 +63,7 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None =
     report = rejected.select(
         "line_id", "file_name", "line_no", "reason", "column_name", "line_text"
     )
-    return write_table(report, output or new_folder(spark, "csv_rejected_lines"), "rejected_lines")
+    return write_table(report, output or result_folder(spark, "csv_rejected_lines"), "rejected_lines")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +83,7 @@ def merge_session_feed(spark: SparkSession, data_dir: str, output: str | None =
 
     `merge_action` tells whether a session was inserted by the feed, updated by it or kept.
     """
-    folder = Folder(spark, output or new_folder(spark, "merge_session_feed"))
+    folder = Folder(spark, output or result_folder(spark, "merge_session_feed"))
     table = KeyedTable(folder / "sessions", ["id"])
     feed = read_table(spark, data_dir, "session_feed")
     load_history(table, read_table(spark, data_dir, "train_sessions"), feed)

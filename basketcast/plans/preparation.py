@@ -10,7 +10,7 @@ from basketcast.operators.features import INTERACTING_INDICATORS, add_seasonalit
 from basketcast.operators.scaling import RangeScaler
 from basketcast.schema import FACTORS, MEASURES, SEASONAL
 from basketcast.sources.tables import read_both_datasets, read_table, stack_datasets, write_table
-from basketcast.workspace import new_folder
+from basketcast.workspace import result_folder
 
 
 def clean_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the indicator columns that encoding produces, and store the list as `vocabulary`."""
     vocabulary = categories.vocabulary(_cleaned_factors(spark, data_dir, "train"))
-    return write_table(vocabulary, output or new_folder(spark, "one_hot_vocabulary"), "vocabulary")
+    return write_table(vocabulary, output or result_folder(spark, "one_hot_vocabulary"), "vocabulary")
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None
     `train_encoded` and `test_encoded` are stored with one column per indicator. The result packs
     those into an array, and `n_unseen` counts a row's levels that train lacks.
     """
-    output = output or new_folder(spark, "one_hot_encode")
+    output = output or result_folder(spark, "one_hot_encode")
     encoder = categories.CategoryEncoder().fit(_cleaned_factors(spark, data_dir, "train"))
     tables = []
     for dataset in ("train", "test"):

@@ -10,7 +10,7 @@ from basketcast.sources.tables import (
     stack_datasets,
     write_table,
 )
-from basketcast.workspace import new_folder
+from basketcast.workspace import result_folder
 
 
 def validate_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def validate_sessions(spark: SparkSession, data_dir: str, output: str | None = N
     Rows with such a value go to `<dataset>_quarantine` with the names of their failing columns.
     All others go unchanged to `<dataset>_checked`. A missing value is not a violation.
     """
-    output = output or new_folder(spark, "validate_sessions")
+    output = output or result_folder(spark, "validate_sessions")
     counts = []
     for dataset in ("train", "test"):
         sessions = read_table(spark, data_dir, f"{dataset}_sessions")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.metrics import is_labelled
 from basketcast.functions.numeric import sigmoid
 from basketcast.models import stored
+from basketcast.models.explanation import explain_scores
 from basketcast.models.parameters import BoostingParams
 from basketcast.models.training import TrainingSet
 from basketcast.operators import targeting
@@ -15,7 +16,7 @@ from basketcast.operators.trials import gain_ranking, top_features
 from basketcast.schema import LABEL
 from basketcast.sources.exports import write_lists
 from basketcast.sources.tables import read_both_datasets, read_spread, read_table, write_table
-from basketcast.workspace import materialize, new_folder, small_frame
+from basketcast.workspace import materialize, result_folder, small_frame
 
 FURTHER_TREES = BoostingParams(n_estimators=20, max_depth=6, learning_rate=0.1)
 
@@ -24,11 +25,31 @@ def score_stored_model(spark: SparkSession, data_dir: str, output: str | None =
     """Score all test sessions with the newest stored model, and store them as `predictions`."""
     model_id, model = stored.newest_model(read_table(spark, data_dir, "model_nodes"))
     scored = stored.score_sessions(read_spread(spark, data_dir, "test_sessions"), model)
-    output = output or new_folder(spark, "score_stored_model")
+    output = output or result_folder(spark, "score_stored_model")
     predictions = write_table(scored.select("id", "purchase_proba"), output, "predictions")
     return predictions.selectExpr("id", f"bigint({model_id}) as model_id", "purchase_proba")
 
 
+def explain_session_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Split each test session's score by the newest stored model into its features' contributions.
+
+    They are in order of importance. The names are in the metadata of `contributions`, and stored as
+    the table `feature_names`.
+    """
+    nodes = read_table(spark, data_dir, "model_nodes")
+    model_id, model = stored.newest_model(nodes)
+    ranking = gain_ranking(nodes.where(F.col("model_id") == model_id))
+    names = top_features(ranking, len(model.features))
+    listing = small_frame(spark, enumerate(names), "position int, feature string")
+    write_table(listing, output or result_folder(spark, "explain_session_scores"), "feature_names")
+    test, train = (read_spread(spark, data_dir, f"{name}_sessions") for name in ("test", "train"))
+    return explain_scores(test, train, model, names).selectExpr(
+        "id", f"bigint({model_id}) as model_id", "base_margin", "margin", "contributions"
+    )
+
+
 def project_top_features(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = 20
 ) -> DataFrame:
@@ -40,7 +61,7 @@ def project_top_features(
     newest = nodes.where(F.col("model_id") == nodes.agg(F.max("model_id")).scalar())
     names = top_features(gain_ranking(newest), size)
     listing = small_frame(spark, enumerate(names), "position int, feature string")
-    write_table(listing, output or new_folder(spark, "project_top_features"), "feature_names")
+    write_table(listing, output or result_folder(spark, "project_top_features"), "feature_names")
     return stored.with_raw_features(read_both_datasets(spark, data_dir), names).select(
         "dataset",
         "id",
@@ -74,7 +95,7 @@ def stored_model_campaigns(
     )
     order = targeting.most_valuable_first(decimals=targeting.VALUE_DECIMALS)
     lists = materialize(top_rows_per_group(valued, ["model_id"], order, size, "target_rank"))
-    output = output or new_folder(spark, "stored_model_campaigns")
+    output = output or result_folder(spark, "stored_model_campaigns")
     write_lists(lists, output, "model_targets", "model_id", "target_rank")
 
     on_newest = F.max("model_id").over(Window.partitionBy("id")) == max(models)
@@ -106,7 +127,7 @@ def continue_stored_model(
     training = TrainingSet.of_ordered(in_time_order(vectors), names)
     fit = training.on_fold(-1, params)
     added = training.run(fit)[0].model
-    output = output or new_folder(spark, "continue_stored_model")
+    output = output or result_folder(spark, "continue_stored_model")
     model.followed_by(added).save(spark, output, model_id + 1)
     return training.rows.where(F.col("row_position") >= fit.train_end).select(
         "row_position",

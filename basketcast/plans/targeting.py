@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.functions.numeric import any_missing
+from basketcast.models.calibration import Calibration
 from basketcast.operators import targeting
 from basketcast.operators.columns import null_non_finite
 from basketcast.operators.evaluation import with_prediction
@@ -17,7 +18,7 @@ from basketcast.plans.evaluation import best_threshold, scored_train
 from basketcast.schema import LABEL, MEASURES
 from basketcast.sources import exports
 from basketcast.sources.tables import read_table
-from basketcast.workspace import materialize, new_folder
+from basketcast.workspace import materialize, result_folder
 
 LIST_SIZES = (100, 500, 1000, 2000, 5000, 10_000, 100_000, 1_000_000, 10_000_000)
 STRATEGIES = ("expected_value", "purchase_proba", "price_after_discount")
@@ -38,16 +39,40 @@ def target_list_export(
     targets = materialize(
         targeting.target_list(valued, size).select("target_rank", *valued.columns)
     )
-    exports.write_target_list(targets, output or new_folder(spark, "target_list_export"))
+    exports.write_target_list(targets, output or result_folder(spark, "target_list_export"))
     return targets
 
 
+def calibrated_targeting(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: int = LIST_SIZE,
+    budget: float = BUDGET,
+) -> DataFrame:
+    """Value every test session by the purchase rate that past sessions had at its score.
+
+    The best get a `target_rank` and are exported as `target_list`, and `roi` is their return without
+    the scorer's optimism. The curve is stored as `calibration`, for later scores.
+    """
+    output = output or result_folder(spark, "calibrated_targeting")
+    calibration = Calibration.fit(scored_train(spark, data_dir))
+    calibration.save(spark, output)
+    rated = _valued(spark, data_dir).withColumn("calibrated_proba", calibration.rate(F.col("purchase_proba")))
+    valued = rated.withColumn("expected_value", F.expr("calibrated_proba * price_after_discount"))
+    targets = materialize(targeting.target_list(valued, size, targeting.VALUE_DECIMALS))
+    exports.write_target_list(null_non_finite(targets), output)
+    roi = F.lit(targeting.report(targets, budget).first().roi).alias("roi")
+    ranked = valued.join(targets.select("id", "target_rank"), "id", "left")
+    return ranked.select("id", "purchase_proba", "calibrated_proba", "expected_value", "target_rank", roi)
+
+
 def submission_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label the test scores by the threshold tuned on train, and export both prediction files."""
     scored = _valued(spark, data_dir).select("id", "purchase_proba")
     threshold = best_threshold(spark, data_dir).first().threshold
     labelled = materialize(with_prediction(scored, threshold))
-    exports.write_submission(labelled, output or new_folder(spark, "submission_export"))
+    exports.write_submission(labelled, output or result_folder(spark, "submission_export"))
     return labelled.selectExpr(
         "id", "purchase_proba as purchase_probability", "purchase_prediction", "threshold"
     )
@@ -107,7 +132,7 @@ def daily_target_lists(
     lists = materialize(
         ranked.select("day_index", "day_rank", "id", "purchase_proba", "expected_value")
     )
-    output = output or new_folder(spark, "daily_target_lists")
+    output = output or result_folder(spark, "daily_target_lists")
     exports.write_lists(lists, output, "daily_targets", "day_index", "day_rank", days or ())
     return lists
 
@@ -131,7 +156,7 @@ def target_share_approx(
     """Export about the most valuable tenth of all sessions, for audiences too large to rank."""
     valued = _valued(spark, data_dir).select("id", "purchase_proba", "expected_value")
     chosen = targeting.top_share(valued, share)
-    exports.write_csv(chosen, output or new_folder(spark, "target_share_approx"), "target_list")
+    exports.write_csv(chosen, output or result_folder(spark, "target_share_approx"), "target_list")
     return chosen
 
 

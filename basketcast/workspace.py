@@ -1,6 +1,8 @@
 """Shared scratch space, lineage cuts and the size checks around small data."""
 
+import logging
 import tempfile
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -10,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULTS_SETTING = "spark.basketcast.results.dir"
+
+log = logging.getLogger(__name__)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,6 +39,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def result_folder(spark: SparkSession, job: str) -> str:
+    """Name and log a new folder for the files of a job that was given no `output`."""
+    root = spark.conf.get(RESULTS_SETTING, None) or f"{shared_root(spark)}/results"
+    folder = f"{root.rstrip('/')}/{job}/{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    log.warning("%s was given no output folder and writes to %s", job, folder)
+    return folder
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     shared_root(frame.sparkSession)

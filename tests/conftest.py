@@ -27,13 +27,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Tables with 1,000 training sessions."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Tables with 10,000 training sessions, enough to judge a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +42,9 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     add_odd_rows(Path(small_dir), folder)
     return str(folder)
+
+
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)

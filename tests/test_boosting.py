@@ -7,9 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from basketcast.models import blocks, levelwise
-from basketcast.models.blocks import bin_rows
-from basketcast.models.boosting import Fit, boost, fit_all
+from basketcast.models import histograms, levelwise
+from basketcast.models.binning import split_points
+from basketcast.models.boosting import BROADCAST_SETTING, FeatureTable, Fit, fit_all
 from basketcast.models.ensemble import TreeEnsemble
 from basketcast.models.parameters import TUNED_PARAMETERS, BoostingParams
 from basketcast.workspace import small_frame
@@ -43,7 +43,7 @@ def rows(spark, sample):
 
 @pytest.fixture(scope="module")
 def table(rows):
-    return bin_rows(rows, N_ROWS, NAMES)
+    return FeatureTable(rows, N_ROWS, NAMES)
 
 
 @pytest.fixture(scope="module")
@@ -112,16 +112,14 @@ def test_each_of_the_ten_parameters_acts_and_fits_do_not_disturb_each_other(tabl
     assert subset.model.features == ["flag"]
 
 
-def test_exact_splits_are_the_best_of_all_cuts_and_proposals_predict_as_well(table, sample, fitted):
+def test_every_split_is_the_best_of_all_cuts(table, sample):
     x, y = (part[:N_TRAIN] for part in sample)
-    plain = BoostingParams(n_estimators=2, max_depth=3, min_child_weight=0, exact_splits=True)
-    fits = [replace(FIT, params=params) for params in (plain, replace(PARAMS, exact_splits=True))]
-    small, exact, proposed = fit_all(table, [*fits, FIT])
-    assert proposed.quality == fitted.quality
-    assert proposed.quality.valid_loss < 1.05 * exact.quality.valid_loss
+    plain = BoostingParams(n_estimators=2, max_depth=3, min_child_weight=0)
+    (small,) = fit_all(table, [replace(FIT, params=plain)])
 
     weight, margin = np.where(y, POS_WEIGHT, 1), np.zeros(N_TRAIN)
-    rights = np.array([values >= cut for values, cuts in zip(x.T, table.cuts) for cut in cuts])
+    (points,) = table.cuts([FIT])
+    rights = np.array([values >= cut for values, cuts in zip(x.T, points) for cut in cuts])
     for _, tree in small.model.nodes.groupby("tree_no"):
         p, members = 1 / (1 + np.exp(-margin)), members_by_node(tree, x)
         assert len(tree) > 7
@@ -137,14 +135,47 @@ def test_exact_splits_are_the_best_of_all_cuts_and_proposals_predict_as_well(tab
                 assert node.gain == pytest.approx((sum(children) - parent).max(), abs=1e-3)
 
 
-def test_neither_partitioning_nor_lost_caches_change_the_model(spark, rows, fitted, monkeypatch):
-    monkeypatch.setattr(blocks, "MOVES_PER_STORE", 1)
-    monkeypatch.setattr(blocks, "STORES_PER_CHECKPOINT", 3)
-    monkeypatch.setattr(blocks, "REPORT_FAN_IN", 2)
-    table = bin_rows(rows.repartition(3, "noise"), N_ROWS, NAMES)
-    for _, result in boost(table, [replace(FIT, interim_sizes=[2, 3])]):
-        spark.catalog.clearCache()
-    pd.testing.assert_frame_equal(result.model.nodes, fitted.model.nodes)
+def test_neither_the_plan_nor_the_partitioning_changes_a_model(spark, rows, table, monkeypatch):
+    sampled = replace(PARAMS, n_estimators=4, max_depth=3, subsample=0.7, colsample_bytree=0.8)
+    fits = [
+        replace(FIT, params=sampled, patience=1),
+        replace(FIT, params=BoostingParams(1, 9, min_child_weight=0, reg_lambda=0), train_end=300),
+        replace(FIT, params=BoostingParams(3, 2, max_bins=5), train_end=900, valid_end=1200),
+        replace(FIT, params=BoostingParams(2, 3), features=["constant"]),
+        replace(FIT, params=BoostingParams(2, 0)),
+    ]
+    broadcast = fit_all(table, fits)
+    monkeypatch.setattr(histograms, "TREES_PER_STORE", 2)
+    spark.conf.set(BROADCAST_SETTING, 0)
+    try:
+        aggregated = fit_all(FeatureTable(rows.repartition(3, "noise"), N_ROWS, NAMES), fits)
+    finally:
+        spark.conf.unset(BROADCAST_SETTING)
+    for one, other in zip(broadcast, aggregated):
+        pd.testing.assert_frame_equal(one.model.nodes, other.model.nodes, check_exact=True)
+        assert one.history == other.history
+
+
+def test_a_rare_flag_is_found_because_limits_apply_to_all_rows(spark):
+    rows = spark.range(8000).selectExpr(
+        "id as row_position",
+        "bigint(id % 100 = 0 or pmod(hash(id), 11) = 0) as purchase",
+        "array(double(id % 100 = 0), double(hash(id, 1))) as features",
+    )
+    fit = Fit(BoostingParams(n_estimators=2, min_child_weight=5, gamma=1), 1.0, 8000, 8000)
+    (result,) = fit_all(FeatureTable(rows, 8000, ["flag", "noise"]), [fit])
+    name, _, share = result.model.importance(["flag", "noise"])[0]
+    assert name == "flag" and share > 0.9
+
+
+def test_split_points_follow_the_ranks_of_the_training_rows(spark):
+    rows = spark.range(200).selectExpr(
+        "id as row_position",
+        "array(if(id = 0, -1e12, id), if(id = 7, 1e12, id % 3), if(id < 5, null, 2d)) as features",
+    )
+    early, whole = split_points(rows, 3, [100, 200], max_bins=5)
+    assert [points.tolist() for points in early] == [[25, 50, 75], [1, 2, 1e12], [2]]
+    assert whole[0].tolist() == [50, 100, 150]
 
 
 def test_a_saved_model_scores_the_same(spark, rows, fitted, tmp_path):

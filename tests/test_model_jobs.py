@@ -1,13 +1,17 @@
 """The fitting jobs, with small models: their bookkeeping and their held-out quality."""
 
 import math
+from dataclasses import replace
 from pathlib import Path
 from statistics import fmean, pstdev
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
-from basketcast.models import search, stored
+from basketcast.models import search, stored, validation
 from basketcast.models.ensemble import TreeEnsemble
 from basketcast.models.parameters import SEARCH_SPACE, TUNED_PARAMETERS, BoostingParams, Range
 from basketcast.models.training import PurchaseModel
@@ -33,7 +37,7 @@ def training(spark, medium_dir):
 def data_dir(training, medium_dir, monkeypatch):
     """The medium tables, cleaned once for all jobs of this module."""
     for module in (modelling, tuning):
-        monkeypatch.setattr(module, "read_training_set", lambda spark, data_dir: training)
+        monkeypatch.setattr(module, "read_training_set", lambda *arguments: training)
     return medium_dir
 
 
@@ -61,6 +65,26 @@ def test_baseline_validates_on_the_time_ordered_folds(spark, data_dir, tmp_path)
     assert TreeEnsemble.load(spark, str(tmp_path)).n_trees == SMALL.n_estimators
 
 
+def test_any_classifier_and_score_can_be_cross_validated(spark, training):
+    classifiers = {
+        "boosted": SMALL,
+        "logistic": LogisticRegression(weightCol="weight", maxIter=5),
+        "prior": validation.PriorClassifier(),
+    }
+    scores = validation.standard_scores() | {"pairs": F.collect_list(F.struct("purchase", "purchase_proba"))}
+    three = replace(training, n_folds=3)
+    rows = sorted(validation.cross_validate(three, classifiers, scores).collect())
+    assert [(row.n_train, row.n_train + row.n_valid) for row in rows] == three.folds.bounds * 3
+    assert [row.f1 for row in rows[:3]] == [one.quality.f1 for one in three.run(*three.on_each_fold(SMALL))]
+    for row in rows:
+        others, buyers = (np.array([p for label, p in row.pairs if label == k]) for k in (0, 1))
+        assert row.roc_auc == pytest.approx((np.sign(buyers[:, None] - others).mean() + 1) / 2)
+        assert row.log_loss == pytest.approx(-np.log([*buyers, *(1 - others)]).mean())
+        assert (row.roc_auc > 0.7) == (row.estimator != "prior")
+    with pytest.raises(ValueError, match="at least two folds"):
+        validation.cross_validate(replace(training, n_folds=1), classifiers, scores)
+
+
 def test_importance_ranks_the_cart_above_the_noise(spark, data_dir, training, tmp_path):
     ranking = modelling.feature_importance(spark, data_dir, str(tmp_path), SMALL).collect()
     rank = {row.feature: row.feature_rank for row in ranking}
@@ -96,7 +120,7 @@ def test_early_stopping_delivers_the_best_size(spark, data_dir, tmp_path):
 def test_candidates_are_repeatable_distinct_and_in_range():
     trials = search.draw_trials()
     assert trials[:7] == search.draw_trials(7) != search.draw_trials(7, seed=1)
-    assert len({trial.params for trial in trials}) == 40
+    assert len({trial.params.learning_rate for trial in trials}) == 40
     for name, span in SEARCH_SPACE.items():
         values = {getattr(trial.params, name) for trial in trials}
         assert len(values) > 3 and span.low <= min(values) and max(values) <= span.high

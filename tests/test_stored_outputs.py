@@ -13,7 +13,17 @@ from basketcast.sources.files import Folder
 from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.tables import read_table, write_table
 from basketcast.workspace import small_frame
-from tests.support import assert_same_rows, copy_tables, duckdb_rows, read_csv, read_rows, rows_of
+from tests.support import (
+    SESSIONS,
+    assert_same_rows,
+    copy_tables,
+    duckdb_rows,
+    read_csv,
+    read_rows,
+    rows_of,
+    session,
+    write_rows,
+)
 
 
 def test_files_cut_into_parts_load_the_same_again_and_again(spark, odd_dir, tmp_path):
@@ -45,6 +55,24 @@ def test_a_file_read_in_many_splits_keeps_its_header(spark, tmp_path):
     assert lines.groupBy("header").count().collect() == [("age,id", 501)]
 
 
+def test_line_breaks_in_text_survive_an_export(spark, tmp_path):
+    texts = ["a\nb", "a\r\n\r\nb\n", '\n"x",\\\n""', " é\r", "\n" + "," * 21 + "\n", "plain"]
+    rows = [session(id, payment_method=one, session_id=one[::-1]) for id, one in enumerate(texts)]
+    write_rows(tmp_path, "sessions", rows * 2, SESSIONS)
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    reloaded = ingest.export_and_reload(read_table(splitting, str(tmp_path), "sessions"))
+    assert_same_rows(rows_of(reloaded), rows * 2)
+
+
+def test_an_unclosed_quote_spoils_no_other_record(spark, tmp_path):
+    # The third line is deliberately broken.
+    records = ["a,b", '"x\n","y"', '1,"unclosed', "2,plain", '3,"two\nlines"', '4,"\n"', '5,"\nz"']
+    (tmp_path / "mixed.csv").write_text("\r\n".join(records))
+    found = session_csv.read_lines(spark, str(tmp_path), multiline=True).collect()
+    assert sorted(row.line_text for row in found) == sorted(records)
+
+
 def test_inferred_types_hold_the_values_of_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,"x.y",flag,mixed,blank\n1,2,TRUE,true,NA\n2,,false,false,\n')
     (tmp_path / "b.csv").write_text("n,x.y,flag,mixed\n3,0.5,null,7\ncut\n")
