@@ -4,8 +4,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from basketcast.kernels.arrays import places_in_runs
+from basketcast.kernels.arrays import places_in_runs, to_matrix
 
 # Indicators are packed as bits into doubles, which hold this many exactly.
 FLAGS_PER_WORD = 48
@@ -13,6 +14,8 @@ FLAGS_PER_WORD = 48
 # Distances are equal if they agree at nine decimals.
 DISTANCE_TICKS = 1e9
 
+NOTHING_FOUND = (np.empty(0, dtype=np.intp),) * 3 + (np.empty(0),)
+
 _PAIRS_PER_STEP = 1 << 18
 
 # Single precision: values are clipped so that their squares fit, and this is its relative error.
@@ -31,6 +34,13 @@ class Space(NamedTuple):
         """Length of a packed point."""
         return 1 + self.n_numeric + -(-self.n_flags // FLAGS_PER_WORD)
 
+    def axes(self, points: pa.ChunkedArray, hidden: int | None = None) -> np.ndarray:
+        """Copy the values along which space can be cut, with a `hidden` column as all gaps."""
+        axes = to_matrix(points, self.width)[:, : 1 + self.n_numeric].copy()
+        if hidden is not None:
+            axes[:, 1 + hidden] = np.nan
+        return axes
+
     def unpack(self, points: np.ndarray) -> np.ndarray:
         """Give one column per numeric value and per indicator."""
         word, bit = np.divmod(np.arange(self.n_flags), FLAGS_PER_WORD)
@@ -67,7 +77,7 @@ def nearest_donors(
     pairs. It is imprecise near zero, so it only makes a shortlist, which is measured exactly.
     """
     able = ~np.isnan(donors[:, : bounds.shape[1]])
-    found = [(np.empty(0, dtype=np.intp),) * 3 + (np.empty(0),)]
+    found = [NOTHING_FOUND]
     for rows, estimate in _estimates(probes, donors) if len(donors) else ():
         if own_ids is not None:
             estimate[own_ids[rows, None] == donor_ids] = np.nan

@@ -1,12 +1,22 @@
-"""The two steps of the neighbour join, as functions from Arrow tiles to Arrow rows."""
+"""The steps of the neighbour join, as functions from Arrow tiles to Arrow rows."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from basketcast.kernels.arrays import places_in_runs, to_lists, to_matrix
-from basketcast.kernels.distances import Space, mean_square_limit, nearest_donors
-from basketcast.kernels.regions import RegionTree, regions_within
+from basketcast.kernels.distances import (
+    DISTANCE_TICKS,
+    NOTHING_FOUND,
+    Space,
+    mean_square_limit,
+    nearest_donors,
+)
+from basketcast.kernels.regions import RegionTree, build_regions, locate, regions_within
+from basketcast.kernels.texts import scramble
+
+# Inside a tile, donors are compared in cells of at most about this many.
+CELL_DONORS = 128
 
 
 def search_home(
@@ -17,16 +27,13 @@ def search_home(
     bounds = np.full((len(points), space.n_numeric), -1.0)
     bounds[gaps] = np.inf
     probe, candidates = _search(probes, bounds, donors, space, k)
-    target, distance = (candidates.field(name).to_numpy() for name in ("target", "distance"))
-    kth = places_in_runs(probe * space.n_numeric + target) == k - 1
-    bounds[probe[kth], target[kth]] = distance[kth]
-
-    budget = _budget(points, bounds.max(axis=1), space, slack)
-    only_gap = np.where((bounds >= 0).sum(axis=1) == 1, 1 + bounds.argmax(axis=1), -1)
+    budget, only_gap = _budget(points, bounds, space, slack), _only_gap(bounds)
     visitor, region = regions_within(tree, points, only_gap, budget)
     return (
         probes.append_column("candidates", to_lists(probe, candidates, len(points)))
         .append_column("bounds", to_lists(gaps[0], pa.array(bounds[gaps]), len(points)))
+        .append_column("budget", pa.array(budget))
+        .append_column("only_gap", pa.array(only_gap))
         .append_column("regions", to_lists(visitor, pa.array(region), len(points)))
     )
 
@@ -39,8 +46,37 @@ def search_away(probes: pa.Table, donors: pa.Table, space: Space, k: int) -> pa.
     return pa.table({"probe_no": probes["probe_no"].take(probe), "candidate": candidates})
 
 
-def _budget(points: np.ndarray, bound: np.ndarray, space: Space, slack: float) -> np.ndarray:
+def fit_subtree(sample: pa.Table, space: Space, hidden: int | None, leaf_size: int) -> pa.Table:
+    """Give the nodes of a tree over a sample of one region, or none if it cannot be split."""
+    low, high = (np.array(sample[end][0].as_py(), dtype=float) for end in ("low", "high"))
+    tree = build_regions(space.axes(sample["point"], hidden), low, high, leaf_size)
+    nodes = pa.table({"region": pa.repeat(sample["region"][0], len(tree.axis)), **tree._asdict()})
+    nodes = nodes.append_column("node", pa.array(np.arange(len(nodes))))
+    return nodes if len(nodes) > 1 else nodes.slice(0, 0)
+
+
+def descend_subtree(rows: pa.Table, nodes: pa.Table, space: Space) -> pa.Table:
+    """Move rows from their region into its parts: into all within their `budget`, or else into one."""
+    tree = RegionTree(*[nodes.sort_by("node")[name].to_numpy() for name in RegionTree._fields])
+    points = to_matrix(rows["point"], space.width)
+    if "budget" in rows.column_names:
+        limits = rows["only_gap"].to_numpy(), rows["budget"].to_numpy()
+        visitor, part = regions_within(tree, points, *limits)
+        rows = rows.take(visitor)
+    else:
+        part = locate(tree, points, as_home="probe_no" in rows.column_names)
+    region = scramble(rows["region"].to_numpy().view(np.uint64) + np.uint64(1)).view(np.int64) + part
+    return rows.drop_columns(["lanes", "lane", "region"]).append_column("region", pa.array(region))
+
+
+def _only_gap(bounds: np.ndarray) -> np.ndarray:
+    """Give the axis on which every donor of a probe needs a value, or -1."""
+    return np.where((bounds >= 0).sum(axis=1) == 1, 1 + bounds.argmax(axis=1), -1)
+
+
+def _budget(points: np.ndarray, bounds: np.ndarray, space: Space, slack: float) -> np.ndarray:
     """Give the sum of squared differences within which to look further, or -1 for nowhere."""
+    bound = bounds.max(axis=1)
     n_columns = space.n_numeric + space.n_flags
     n_present = n_columns - np.isnan(points).sum(axis=1)
     reach = np.divide(bound, slack, out=bound.copy(), where=np.isfinite(bound))
@@ -57,13 +93,41 @@ def _gaps(probes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _search(
     probes: pa.Table, bounds: np.ndarray, donors: pa.Table, space: Space, k: int
 ) -> tuple[np.ndarray, pa.StructArray]:
+    """Find each gap's nearest donors in a tile, and lower `bounds` to the k-th of them.
+
+    The tile is cut into cells like the space into regions. A probe searches its own cell, and then
+    the others that are still within its bound.
+    """
     donors = donors.sort_by("donor_id")
-    points, pool = (
-        space.unpack(to_matrix(side["point"], space.width)) for side in (probes, donors)
-    )
+    packed, packed_pool = (to_matrix(side["point"], space.width) for side in (probes, donors))
+    points, pool = space.unpack(packed), space.unpack(packed_pool)
     own_ids = probes["own_id"].to_numpy() if "own_id" in probes.column_names else None
     pool_ids = donors["donor_id"].to_numpy()
-    probe, target, donor, distance = nearest_donors(points, bounds, own_ids, pool, pool_ids, k)
+
+    axes = space.axes(donors["point"])
+    axes[:, np.isnan(packed[:, : axes.shape[1]]).all(axis=0)] = np.nan
+    ends = (extreme.reduce(axes, initial=np.nan) for extreme in (np.fmin, np.fmax))
+    tree = build_regions(axes, *ends, CELL_DONORS)
+    cell_of_donor, home = locate(tree, axes), locate(tree, packed, as_home=True)
+
+    def visit(visitor: np.ndarray, cell_of_visit: np.ndarray, found: list) -> list[np.ndarray]:
+        for cell in np.intersect1d(cell_of_visit, cell_of_donor):
+            who, own = visitor[cell_of_visit == cell], np.flatnonzero(cell_of_donor == cell)
+            ids = None if own_ids is None else own_ids[who]
+            near = nearest_donors(points[who], bounds[who], ids, pool[own], pool_ids[own], k)
+            found.append((who[near[0]], near[1], own[near[2]], near[3]))
+        probe, target, donor, distance = merged = list(map(np.concatenate, zip(*found)))
+        gap = probe * space.n_numeric + target
+        order = np.lexsort((donor, np.rint(distance * DISTANCE_TICKS), gap))
+        place = places_in_runs(gap[order])
+        kth = order[place == k - 1]
+        bounds[probe[kth], target[kth]] = distance[kth]
+        return [column[order[place < k]] for column in merged]
+
+    at_home = visit(np.arange(len(points)), home, [NOTHING_FOUND])
+    visitor, cell = regions_within(tree, packed, _only_gap(bounds), _budget(packed, bounds, space, 1))
+    away = cell != home[visitor]
+    probe, target, donor, distance = visit(visitor[away], cell[away], [at_home])
     fields = {
         "target": target.astype(np.int32),
         "donor_id": pool_ids[donor],

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from basketcast.kernels.texts import scramble
+
 GROUP_AXIS = 0
 LEAF = -1
 GAP_CHILD = 2
@@ -64,18 +66,19 @@ def _choose_split(points: np.ndarray) -> tuple[int, float] | None:
     return axis, max(values[len(values) // 2], values[values > values[0]][0])
 
 
-def locate(tree: RegionTree, points: np.ndarray, coins: np.ndarray | None = None) -> np.ndarray:
+def locate(tree: RegionTree, points: np.ndarray, as_home: bool = False) -> np.ndarray:
     """Find the region of each point.
 
-    With `coins`, one random integer per point, a gap takes either side of the cut. That starts a
-    search among donors that have the missing value, not among those that lack it too.
+    With `as_home`, a gap takes either side of the cut, by a hash of the point. That starts a search
+    among donors that have the missing value, not among those that lack it too.
     """
-    node = np.zeros(len(points), dtype=np.int32)
+    node = np.zeros(len(points), dtype=np.int64)
+    coins = scramble(np.nansum(points, axis=1).view(np.uint64) + np.uint64(len(tree.axis)))
     depth = 0
     while (moving := np.flatnonzero(tree.axis[node] != LEAF)).size:
         at = node[moving]
         values = points[moving, tree.axis[at]]
-        gap_side = GAP_CHILD if coins is None else (coins[moving] >> depth % 63) & 1
+        gap_side = (coins[moving] >> depth % 64 & 1).astype(np.int64) if as_home else GAP_CHILD
         side = np.where(np.isnan(values), gap_side, values >= tree.cut[at])
         node[moving] = tree.first_child[at] + side
         depth += 1
@@ -117,7 +120,7 @@ def regions_within(
         node = tree.first_child[node[parent]] + side
     point, region = map(np.concatenate, zip(*found))
     order = np.argsort(point, kind="stable")
-    return point[order], region[order].astype(np.int32)
+    return point[order], region[order]
 
 
 def _squared_gap(value: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -4,17 +4,18 @@ Two rows are compared over the columns that both have: with `p` of `m` columns s
 distance is `sqrt(m / p * sum of squared differences)`. That is not a metric, so MLlib's LSH cannot
 index it. The join partitions space instead:
 
-1. A k-d tree, fitted on a bounded sample, assigns every donor to a region.
+1. A k-d tree, fitted on a bounded sample, assigns every donor to a region. Regions that are still
+   large get trees of their own, which are fitted and kept on the executors, and so on.
 2. Each probe searches its home region. The k-th donor found there bounds the answer.
-3. It then visits only the regions that the tree cannot rule out under that bound.
+3. It then visits only the regions that the trees cannot rule out under that bound.
 
-Donors and probes meet in cogrouped tiles. A region with many donors is cut into shards and one with
-many visitors into lanes, so a tile stays small however the data is skewed.
+Donors and probes meet in cogrouped tiles. A region that no cut can divide is dealt into shards and
+one with many visitors into lanes, so a tile stays small however the data is skewed.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketcast.functions.numeric import finite_sql, quoted
+from basketcast.functions.numeric import finite_sql, quoted, total
 from basketcast.kernels.arrays import to_matrix
 from basketcast.kernels.distances import DISTANCE_TICKS, FLAGS_PER_WORD, Space
-from basketcast.kernels.neighbour_tiles import search_away, search_home
+from basketcast.kernels.neighbour_tiles import (
+    descend_subtree,
+    fit_subtree,
+    search_away,
+    search_home,
+)
 from basketcast.kernels.regions import RegionTree, build_regions, locate
-from basketcast.workspace import materialize, parallelism, small_frame
+from basketcast.operators.lookup import BROADCAST_ROWS, join_lookup
+from basketcast.workspace import materialize, parallelism
 
 CANDIDATE = "struct<target: int, donor_id: bigint, distance: double, donor_value: double>"
 
-# The tree is fitted on this many points per region, and has at most about this many regions.
+SUBTREE = (
+    "region bigint, axis bigint, cut double, first_child bigint, low double, high double, "
+    "recut boolean, node bigint"
+)
+
+# A tree is fitted on this many points per region.
 SAMPLE_PER_REGION = 48
-MAX_REGIONS = 16_384
 ROWS_PER_TASK = 100_000
 
 
@@ -69,6 +80,7 @@ class Tiling:
     """Sizes that steer the join's cost and never its result."""
 
     region_donors: int = 4_096
+    regions_per_tree: int = 4_096
     shard_donors: int = 8_192
     lane_probes: int = 8_192
 
@@ -106,9 +118,14 @@ class DonorIndex:
             donors = materialize(_lowest_ids(donors, k))
         else:
             donors = materialize(_lowest_ids(_lowest_ids(donors, k, "donor_id"), 2 * k))
-        self.tree = _fit_regions(donors, space, hidden, tiling.region_donors)
-        self.donors = materialize(donors.withColumn("region", self._region(as_home=False)))
-        self.region_sizes = _region_sizes(self.donors)
+        self.tree, self.subtrees = self._fit_tree(donors, hidden), []
+        self.donors = donors.withColumn("region", self._region(as_home=False))
+        while True:
+            self.regions = materialize(self.donors.groupBy("region").agg(*_extent(space)))
+            if (nodes := self._fit_subtrees(hidden)) is None:
+                break
+            self.subtrees.append(nodes)
+            self.donors = self._descend(self.donors, nodes)
 
     def search(self, probes: DataFrame, slack: float = 1.0) -> DataFrame:
         """Give each probe a row per `target`, with the k nearest donors as its `neighbours`.
@@ -131,9 +148,13 @@ class DonorIndex:
     def _search_home(self, probes: DataFrame, slack: float) -> DataFrame:
         added = {"region": self._region(as_home=True), "probe_no": F.monotonically_increasing_id()}
         placed = materialize(probes.withColumns(added))
-        tiles = self._plan_tiles(placed)
+        placed = reduce(self._descend, self.subtrees, placed)
+        tiles = self._plan_tiles(placed, how="left")
         placed = tiles.assign(placed, shard=_pick("shards", "point"))
-        found = f"candidates array<{CANDIDATE}>, bounds array<double>, regions array<int>"
+        found = (
+            f"candidates array<{CANDIDATE}>, bounds array<double>, budget double, only_gap bigint, "
+            "regions array<bigint>"
+        )
         settings = self.space, self.k, self.tree, slack
         return tiles.apply(
             placed,
@@ -142,13 +163,14 @@ class DonorIndex:
         )
 
     def _search_away(self, home: DataFrame) -> DataFrame:
-        carried = ("probe_no", "group", "point", "targets", "bounds", "own_id")
+        carried = ("probe_no", "group", "point", "targets", "bounds", "budget", "only_gap", "own_id")
         visits = home.select(
             *[name for name in carried if name in home.columns],
             F.struct("region", "shard").alias("home"),
             F.explode("regions").alias("region"),
         )
-        tiles = self._plan_tiles(visits)
+        visits = reduce(self._descend, self.subtrees, visits).drop("budget", "only_gap")
+        tiles = self._plan_tiles(visits, how="inner")
         visits = tiles.assign(visits, shard=_each("shards"))
         settings = self.space, self.k
         return tiles.apply(
@@ -157,30 +179,65 @@ class DonorIndex:
             f"probe_no bigint, candidate {CANDIDATE}",
         )
 
+    def _fit_tree(self, donors: DataFrame, hidden: int | None) -> RegionTree:
+        n_donors, *ends = donors.agg(*_extent(self.space)).first()
+        points = pa.array([], pa.list_(pa.float64()))
+        if n_donors > self.tiling.region_donors:
+            most = 2 * self.tiling.regions_per_tree * self._leaf_size
+            drawn = donors.where(self._is_drawn(F.lit(n_donors))).select("point")
+            points = drawn.limit(most).toArrow()["point"]
+        sample = self.space.axes(points, hidden)
+        return build_regions(sample, *np.array(ends, dtype=float), self._leaf_size)
+
+    def _fit_subtrees(self, hidden: int | None) -> DataFrame | None:
+        """Give the nodes of a tree for each large region, or None if none can be divided."""
+        large = self.regions.where(F.col("n_donors") > 2 * self.tiling.region_donors)
+        if large.isEmpty():
+            return None
+        members = join_lookup(self.donors, large, ["region"], spread_by="point")
+        settings = self.space, hidden, self._leaf_size
+        samples = members.where(self._is_drawn(F.col("n_donors"))).groupBy("region")
+        nodes = materialize(samples.applyInArrow(lambda one: fit_subtree(one, *settings), SUBTREE))
+        return None if nodes.isEmpty() else nodes
+
+    @property
+    def _leaf_size(self) -> int:
+        return min(SAMPLE_PER_REGION, self.tiling.region_donors)
+
+    def _is_drawn(self, n_donors: Column) -> Column:
+        n_regions = F.least(n_donors / self.tiling.region_donors, F.lit(self.tiling.regions_per_tree))
+        return F.abs(F.xxhash64("point") / 2.0**63) < n_regions * self._leaf_size / n_donors
+
     def _region(self, as_home: bool) -> Column:
         tree, width = self.tree, self.space.width
 
-        @F.arrow_udf("int")
-        def region_of(points: pa.Array, coins: pa.Array) -> pa.Array:
-            tosses = coins.to_numpy() if as_home else None
-            return pa.array(locate(tree, to_matrix(points, width), tosses))
-
-        return region_of("point", F.xxhash64("point", F.lit("side")))
-
-    def _plan_tiles(self, visits: DataFrame) -> "_Tiles":
-        spark = visits.sparkSession
-        layout, n_rows = [], 0
-        for region, n_visits in _region_sizes(visits).items():
-            n_donors = self.region_sizes.get(region, 0)
-            shards = max(math.ceil(n_donors / self.tiling.shard_donors), 1)
-            lanes = math.ceil(n_visits / self.tiling.lane_probes)
-            # The root is a region only when it is the only one, and then it is every probe's home.
-            if n_donors or region == 0:
-                layout.append((region, shards, lanes))
-                n_rows += n_visits * shards + n_donors * lanes
-        # One row per region, so bounded by the size of the tree.
-        table = F.broadcast(small_frame(spark, layout, "region int, shards int, lanes int"))
-        return _Tiles(table, self.donors, max(parallelism(spark), n_rows // ROWS_PER_TASK))
+        @F.arrow_udf("bigint")
+        def region_of(points: pa.Array) -> pa.Array:
+            return pa.array(locate(tree, to_matrix(points, width), as_home))
+
+        # Marked so that joins on the region do not compute it once more for a null check.
+        return region_of.asNondeterministic()("point")
+
+    def _descend(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Move the rows of each region that has a tree among `nodes` into that tree's regions."""
+        divided = rows.groupBy("region").count().join(nodes, "region", "left_semi")
+        lanes = materialize(divided.select("region", _parts("count", ROWS_PER_TASK).alias("lanes")))
+        marked, space = join_lookup(rows, lanes, ["region"], spread_by="point"), self.space
+        inside = marked.where("lanes is not null").withColumn("lane", _pick("lanes", "point"))
+        copies = nodes.join(lanes, "region").withColumn("lane", _each("lanes"))
+        moved = inside.groupBy("region", "lane").cogroup(copies.groupBy("region", "lane"))
+        moved = moved.applyInArrow(lambda own, tree: descend_subtree(own, tree, space), rows.schema)
+        return materialize(moved.unionByName(marked.where("lanes is null").drop("lanes")))
+
+    def _plan_tiles(self, visits: DataFrame, how: str) -> "_Tiles":
+        counts = visits.groupBy("region").count().join(self.regions, "region", how).fillna(0)
+        shards = _parts("n_donors", self.tiling.shard_donors)
+        lanes = _parts("count", self.tiling.lane_probes)
+        load = (F.col("count") * shards + F.col("n_donors") * lanes).alias("load")
+        layout = materialize(counts.select("region", shards.alias("shards"), lanes.alias("lanes"), load))
+        n_regions, n_rows = layout.agg(F.count("*"), total("load")).first()
+        n_tasks = max(parallelism(visits.sparkSession), n_rows // ROWS_PER_TASK)
+        return _Tiles(layout.drop("load"), n_regions, self.donors, n_tasks)
 
 
 @dataclass(frozen=True)
@@ -188,15 +245,21 @@ class _Tiles:
     """How many shards and lanes each visited region has, and the join over them."""
 
     layout: DataFrame
+    n_regions: int
     donors: DataFrame
     n_tasks: int
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        if self.n_regions <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(self.layout), "region")
+        return join_lookup(rows, self.layout, ["region"], "point").where("shards is not null")
+
     def assign(self, probes: DataFrame, shard: Column) -> DataFrame:
         places = _pick("lanes", "probe_no").alias("lane"), shard.alias("shard")
-        return probes.join(self.layout, "region").select(*probes.columns, *places)
+        return self.laid_out(probes).select(*probes.columns, *places)
 
     def apply(self, probes: DataFrame, search: Callable, schema: StructType | str) -> DataFrame:
-        donors = self.donors.join(self.layout, "region").select(
+        donors = self.laid_out(self.donors).select(
             "donor_id",
             "point",
             "region",
@@ -218,29 +281,15 @@ def _each(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _region_sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("region").count().collect())
-
-
-def _fit_regions(donors: DataFrame, space: Space, hidden: int | None, size: int) -> RegionTree:
-    n_axes = 1 + space.n_numeric
-    values = [f"nanvl(point[{axis}], null)" for axis in range(n_axes)]
-    n_donors, low, high = donors.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'min({value})' for value in values)})",
-        f"array({', '.join(f'max({value})' for value in values)})",
-    ).first()
-
-    sample = np.empty((0, n_axes))
-    if n_donors > size:
-        wanted = math.ceil(min(n_donors / size, MAX_REGIONS) * SAMPLE_PER_REGION)
-        drawn = donors.where(F.abs(F.xxhash64("point") / 2.0**63) < wanted / n_donors)
-        points = drawn.select(F.slice("point", 1, n_axes)).limit(2 * wanted)
-        sample = to_matrix(points.toArrow().column(0), n_axes).copy()
-    if hidden is not None:
-        sample[:, 1 + hidden] = np.nan
-    leaf_size = min(SAMPLE_PER_REGION, size)
-    return build_regions(sample, np.array(low, float), np.array(high, float), leaf_size)
+def _parts(count: str, size: int) -> Column:
+    return F.greatest(F.ceil(F.col(count) / size), F.lit(1)).cast("int")
+
+
+def _extent(space: Space) -> list[Column]:
+    """Aggregate donors to their number, and their lowest and highest value on each axis."""
+    values = [f"nanvl(point[{axis}], null)" for axis in range(1 + space.n_numeric)]
+    low, high = (", ".join(f"{end}({value})" for value in values) for end in ("min", "max"))
+    return [*map(F.expr, ["count(*) as n_donors", f"array({low}) as low", f"array({high}) as high"])]
 
 
 def _lowest_ids(donors: DataFrame, count: int, *keys: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -73,19 +74,21 @@ def test_a_column_without_values_is_named(spark):
 
 
 @pytest.mark.parametrize(
-    "similarity",
+    ("similarity", "tiling"),
     [
-        Similarity(COLUMNS),
-        Similarity(COLUMNS, indicators=["flag"]),
-        Similarity(COLUMNS, within=["c"]),
+        (Similarity(COLUMNS), TINY_TILES),
+        (Similarity(COLUMNS, indicators=["flag"]), TINY_TILES),
+        (Similarity(COLUMNS, within=["c"]), TINY_TILES),
+        (Similarity(COLUMNS), replace(TINY_TILES, regions_per_tree=2)),
+        (Similarity(COLUMNS, indicators=["flag"]), Tiling()),
     ],
-    ids=["plain", "indicators", "groups"],
+    ids=["plain", "indicators", "groups", "nested trees", "cells of one tile"],
 )
-def test_tiled_search_equals_brute_force(spark, scattered, similarity):
+def test_tiled_search_equals_brute_force(spark, scattered, similarity, tiling):
     frame = small_frame(spark, scattered, f"{DDL}, flag double")
     found = {
         (gap.id, gap.column_name): [(round(d, 9), id, value) for id, d, value in gap.neighbours]
-        for gap in find_donors(frame, frame, similarity, k=4, tiling=TINY_TILES).collect()
+        for gap in find_donors(frame, frame, similarity, k=4, tiling=tiling).collect()
     }
     rows = [row if similarity.indicators else row[:-1] for row in scattered]
     expected = {
