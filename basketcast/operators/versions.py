@@ -39,13 +39,15 @@ def load_history(table: KeyedTable, history: DataFrame, feed: DataFrame) -> None
     if not table.versions():
         rows = null_non_finite(history.select(*SESSION_COLUMNS)).dropDuplicates(["id"])
         undated = {name: F.lit(None).cast(feed.schema[name].dataType) for name in RECENCY}
-        table.upsert(rows.withColumns(undated | {"in_history": F.lit(True)}), version=0)
+        origin = {"in_history": F.lit(True), "batch_no": F.lit(-1).cast("bigint")}
+        table.upsert(rows.withColumns(undated | origin), version=0)
 
 
-def merge_feed(table: KeyedTable, feed: DataFrame) -> None:
+def merge_feed(table: KeyedTable, feed: DataFrame, batch: int = 0) -> None:
     """Upsert the deliveries that are more recent than the stored rows, all at once or not at all.
 
-    Only those rows are written. Merging a feed again finds none and leaves the table untouched.
+    Only those rows are written, with this `batch_no`. Merging a feed again finds none and leaves the
+    table untouched.
     """
     latest = latest_deliveries(null_non_finite(feed.select(*RECENCY, *SESSION_COLUMNS)))
     stored = table.read([*RECENCY, "in_history"])
@@ -54,6 +56,7 @@ def merge_feed(table: KeyedTable, feed: DataFrame) -> None:
         F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored"))
     )
     known = F.coalesce("in_history", F.lit(False)).alias("in_history")
-    changes = materialize(newer.select(*SESSION_COLUMNS, *RECENCY, known))
+    batch_no = F.lit(batch).cast("bigint").alias("batch_no")
+    changes = materialize(newer.select(*SESSION_COLUMNS, *RECENCY, known, batch_no))
     if not changes.isEmpty():
         table.upsert(changes, version=table.versions()[-1] + 1)

@@ -1,6 +1,7 @@
 """Loading CSV files as they land, and keeping each session's current version."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.tables import read_table
 from basketcast.streaming import runner
 from basketcast.streaming.runner import UNTIL_CAUGHT_UP, Trigger
-from basketcast.workspace import materialize, new_folder
+from basketcast.workspace import materialize, result_folder
 
 _LINE_COUNTS = ("n_lines", "n_skipped", "n_rejected", "n_loaded", "n_buyers")
 _LOG_DDL = "file_name string, " + ", ".join(
@@ -59,11 +60,18 @@ def read_load_log(folder: Folder) -> DataFrame:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the stored CSV lines as files, load them in several batches and return the load log."""
-    folder = Folder(spark, output or new_folder(spark, "stream_csv_ingest"))
+    """Land the stored CSV files that are new, load them in several batches and give the log."""
+    folder = Folder(spark, output or result_folder(spark, "stream_csv_ingest"))
     lines = read_table(spark, data_dir, "session_csv_lines")
-    landing = (folder / "landing").fill_once(lambda path: session_csv.lay_out_files(lines, path))
-    per_batch = max(math.ceil(len(landing.names()) / runner.REPLAY_BATCHES), 1)
+    landing, deliveries = folder / "landing", folder / "deliveries"
+    earlier = [part.path for _, part in deliveries.finished_parts("delivery")]
+    names = lines.select("file_name").subtract(spark.read.schema("file_name string").parquet(*earlier))
+    if not earlier or not names.isEmpty():
+        (deliveries / f"delivery={len(earlier)}").store_once(names)
+    for number, delivery in deliveries.finished_parts("delivery"):
+        own = lines.join(delivery.rows(), "file_name", "left_semi")
+        newest = (landing / str(number)).fill_once(partial(session_csv.lay_out_files, own))
+    per_batch = max(math.ceil(len(newest.names()) / runner.REPLAY_BATCHES), 1)
     start_csv_ingest(landing.path, folder, per_batch).awaitTermination()
     return read_load_log(folder)
 

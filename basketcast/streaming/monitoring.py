@@ -16,7 +16,7 @@ from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.tables import read_table
 from basketcast.streaming import runner
 from basketcast.streaming.runner import UNTIL_CAUGHT_UP, Trigger
-from basketcast.workspace import new_folder
+from basketcast.workspace import result_folder
 
 LATE_AFTER = "interval 1 hour"
 
@@ -136,7 +136,7 @@ def stream_threshold_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the training sessions and their scores, and give each day's F1 and best threshold."""
-    folder = Folder(spark, output or new_folder(spark, "stream_threshold_monitor"))
+    folder = Folder(spark, output or result_folder(spark, "stream_threshold_monitor"))
     streams = [
         runner.replay(read_table(spark, data_dir, name), folder / name, order)
         for name, order in (("train_sessions", ["day_index", "id"]), ("train_scores", ["id"]))

@@ -1,5 +1,6 @@
 """Retraining the purchase model as outcomes arrive, and switching to it only if it is better."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from basketcast.models.ensemble import TreeEnsemble
 from basketcast.models.parameters import QUICK, BoostingParams
 from basketcast.models.stored import raw_feature_names, with_raw_features
 from basketcast.models.training import TrainingSet
-from basketcast.operators.folds import in_time_order
+from basketcast.operators.ranking import number_rows
 from basketcast.operators.versions import load_history, merge_feed
 from basketcast.schema import LABEL
 from basketcast.sources.files import Folder
@@ -23,9 +24,12 @@ from basketcast.streaming.runner import UNTIL_CAUGHT_UP, Trigger
 from basketcast.streaming.scoring import predict_deliveries
 from basketcast.workspace import small_frame
 
-# A challenger is fitted once this many labelled sessions are later than the current model's.
+# A challenger is fitted once this many labelled sessions have arrived since the last fit.
 MIN_NEW_SESSIONS = 100
 
+# The order in which sessions got their present version. No value inside a session can disturb it.
+ARRIVAL_ORDER = ("batch_no", "received_at", "id")
+
 _DECISION_DDL = (
     "batch_no bigint, n_new bigint, n_train bigint, n_holdout bigint, current_loss double, "
     "challenger_loss double, promoted boolean, serving_model bigint"
@@ -43,12 +47,12 @@ def start_retraining(
     """Score the feed with a model that is challenged whenever enough new outcomes are in.
 
     Model 0 is fitted on the history. Each batch is merged into the stored sessions. Of the labelled
-    sessions later than any that the current model trained on, the latest half is held out, and a
-    challenger trains on everything before it. It takes over if its class-weighted log loss on the
-    holdout is lower. The batch is then scored into `predictions` by whichever model serves.
+    sessions delivered since the last fit, whatever their day, the half that came last is held out.
+    A challenger trains on all others, with the levels known by then, and takes over if its
+    class-weighted log loss on the holdout is lower. The batch is then scored into `predictions` by
+    whichever model serves.
     """
-    features = folder.json_once("features.json", lambda: raw_feature_names(history))
-    job = _Retraining(folder, features, params, max(min_new_sessions, 2))
+    job = _Retraining(folder, params, max(min_new_sessions, 2))
     load_history(job.sessions, history, feed)
     folder.json_once("first_model.json", job.fit_first)
     return runner.for_each_batch(feed, folder, job.handle, trigger)
@@ -73,10 +77,9 @@ def stream_retrain_model(
 
 @dataclass(frozen=True)
 class _Retraining:
-    """A model's `horizon` is the day and id of the last session that it trained on."""
+    """A decision's `fitted_in` is the last batch in which a model was fitted."""
 
     folder: Folder
-    features: list[str]
     params: BoostingParams
     min_new_sessions: int
 
@@ -85,9 +88,9 @@ class _Retraining:
         return KeyedTable(self.folder / "sessions", ["id"])
 
     def fit_first(self) -> dict:
-        training = TrainingSet.of_ordered(self._ordered_rows(), self.features)
-        fit = training.on_all_rows(self.params)
-        return self._install(0, training.run(fit)[0].model, training, fit)
+        training = self._training_set()
+        self._save(0, training.run(training.on_all_rows(self.params))[0].model)
+        return {"serving_model": 0, "fitted_in": -1}
 
     def handle(self, deliveries: DataFrame, batch: int) -> None:
         decisions = self.folder / "decisions"
@@ -95,47 +98,50 @@ class _Retraining:
             before = self.folder.read_json("first_model.json")
         else:
             before = decisions.read_json(f"{batch - 1}.json")
-        merge_feed(self.sessions, deliveries)
+        merge_feed(self.sessions, deliveries, batch)
         decision = decisions.json_once(f"{batch}.json", lambda: self._decide(batch, before))
         serving = decision["serving_model"]
         predictions = predict_deliveries(deliveries, serving, self._load(serving))
         (self.folder / f"predictions/batch={batch}").store_once(predictions)
 
     def _decide(self, batch: int, before: dict) -> dict:
-        horizon = F.array(*[F.lit(part).cast("bigint") for part in before["horizon"]])
-        outcomes = self.sessions.read(["day_index", LABEL]).where(is_labelled())
-        n_new = outcomes.where(F.array("day_index", "id") > horizon).count()
+        outcomes = self.sessions.read(["batch_no", LABEL]).where(is_labelled())
+        n_new = outcomes.where(F.col("batch_no") > before["fitted_in"]).count()
         decision = {"batch_no": batch, "n_new": n_new, "promoted": False}
-        decision |= {name: before[name] for name in ("serving_model", "horizon")}
+        decision |= {name: before[name] for name in ("serving_model", "fitted_in")}
         if n_new < self.min_new_sessions:
             return decision
 
-        training = TrainingSet.of_ordered(self._ordered_rows(), self.features)
+        current = self._load(before["serving_model"])
+        training = self._training_set(current.features)
         n_rows = training.table.n_rows
         fit = Fit(self.params, training.pos_weight, n_rows - n_new // 2, n_rows)
         challenger, quality, _ = training.run(fit)[0]
         weight = row_weight(training.pos_weight)
-        loss = weight * log_loss(training.probability(self._load(before["serving_model"])))
+        loss = weight * log_loss(training.probability(current))
         holdout = training.rows.where(F.col("row_position") >= fit.train_end)
         current_loss = holdout.agg(F.try_divide(F.sum(loss), F.sum(weight))).first()[0]
         decision |= {
+            "fitted_in": batch,
             "n_train": fit.train_end,
             "n_holdout": quality.n_valid,
             "current_loss": current_loss,
             "challenger_loss": quality.valid_loss,
         }
         if current_loss is not None and quality.valid_loss < current_loss:
-            decision |= {"promoted": True} | self._install(batch + 1, challenger, training, fit)
+            self._save(batch + 1, challenger)
+            decision |= {"promoted": True, "serving_model": batch + 1}
         return decision
 
-    def _ordered_rows(self) -> DataFrame:
-        vectors = with_raw_features(self.sessions.read(), self.features)
-        return in_time_order(vectors.select("id", "day_index", LABEL, "features"))
+    def _training_set(self, needed: Sequence[str] = ()) -> TrainingSet:
+        labelled = self.sessions.read().where(is_labelled())
+        names = list(dict.fromkeys([*raw_feature_names(labelled), *needed]))
+        vectors = with_raw_features(labelled, names).select(*ARRIVAL_ORDER, LABEL, "features")
+        rows = number_rows(vectors, ARRIVAL_ORDER, "row_position", unique=True)
+        return TrainingSet.of_ordered(rows, names)
 
-    def _install(self, model_id: int, model: TreeEnsemble, training: TrainingSet, fit: Fit) -> dict:
+    def _save(self, model_id: int, model: TreeEnsemble) -> None:
         model.save(self.folder.spark, (self.folder / f"models/{model_id}").path, model_id)
-        last = training.rows.where(F.col("row_position") == fit.train_end - 1)
-        return {"serving_model": model_id, "horizon": list(last.select("day_index", "id").first())}
 
     def _load(self, model_id: int) -> TreeEnsemble:
         return TreeEnsemble.load(self.folder.spark, (self.folder / f"models/{model_id}").path)

@@ -5,11 +5,12 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketcast.sources.files import Folder
 from basketcast.sources.tables import read_table
-from basketcast.workspace import materialize, new_folder, parallelism
+from basketcast.workspace import materialize, parallelism, result_folder
 
 Trigger = Mapping[str, object]
 
@@ -21,31 +22,53 @@ REPLAY_BATCHES = 3
 # A batch gets a file per core, as long as the files stay within these sizes.
 ROWS_PER_FILE = (10_000, 5_000_000)
 
+# State is kept per session, so it has to live on disk. These apply unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def replay(
     table: DataFrame, folder: Folder, order: Sequence[str], n_batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream a table in the given order. Its rows are laid out once as files in `folder`."""
+    """Stream a table that only grows, in the given order.
 
-    def lay_out(path: str) -> None:
-        batch_rows = max(table.count(), 1) / n_batches
-        most, fewest = (math.ceil(batch_rows / size) for size in ROWS_PER_FILE)
-        n_files = n_batches * max(min(parallelism(folder.spark), most), fewest)
-        table.repartitionByRange(n_files, *order).write.parquet(path, mode="overwrite")
-        names, now = folder.names(), int(time.time())
-        for age, name in enumerate(reversed(names)):
-            folder.set_modified(name, 1000 * (now - age))
+    Its rows are laid out as files in `folder`. Each call adds those that earlier calls did not see,
+    so a resumed query goes on with them.
+    """
+    spark, parts = folder.spark, [part.path for _, part in folder.finished_parts("part")]
 
-    per_batch = math.ceil(len(folder.fill_once(lay_out).names()) / n_batches)
-    reader = folder.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(folder.path)
+    def lay_out(rows: DataFrame, path: str) -> None:
+        batch_rows = max(rows.count(), 1) / n_batches
+        most, fewest = (math.ceil(batch_rows / size) for size in ROWS_PER_FILE)
+        n_files = n_batches * max(min(parallelism(spark), most), fewest)
+        untied = rows.withColumn("_tie", F.monotonically_increasing_id())
+        ranges = untied.repartitionByRange(n_files, *order, "_tie").drop("_tie")
+        ranges.write.parquet(path, mode="overwrite")
+        part, now = Folder(spark, path), time.time_ns() // 10**6
+        for age, name in enumerate(reversed(part.names())):
+            part.set_modified(name, now - age)
+
+    seen = spark.read.schema(table.schema).parquet(*parts)
+    if not parts or table.count() != seen.count():
+        unseen = materialize(table.exceptAll(seen)) if parts else table
+        (folder / f"part={len(parts)}").fill_once(lambda path: lay_out(unseen, path))
+    _, newest = folder.finished_parts("part")[-1]
+    return spark.readStream.schema(table.schema).options(
+        recursiveFileLookup=True,
+        maxFileAge="36500d",
+        maxFilesPerTrigger=math.ceil(len(newest.names()) / n_batches),
+    ).parquet(folder.path)
 
 
 def replay_feed(
     spark: SparkSession, data_dir: str, output: str | None, label: str
 ) -> tuple[DataFrame, Folder]:
     """Give the stored session feed as a stream in order of arrival, and the job's folder."""
-    folder = Folder(spark, output or new_folder(spark, label))
+    folder = Folder(spark, output or result_folder(spark, label))
     feed = read_table(spark, data_dir, "session_feed")
     return replay(feed, folder / "arrivals", ["received_at", "feed_id"]), folder
 
@@ -69,4 +92,6 @@ def for_each_batch(
 
 
 def _start(writer: DataStreamWriter, folder: Folder, trigger: Trigger) -> StreamingQuery:
+    for name, value in STATE_SETTINGS.items():
+        folder.spark.conf.set(name, folder.spark.conf.get(name, value))
     return writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)

@@ -24,6 +24,7 @@ from basketcast.streaming import (
 )
 from tests.support import (
     FEED,
+    SESSIONS,
     assert_same_rows,
     duckdb_rows,
     read_rows,
@@ -81,6 +82,25 @@ def test_a_restart_appends_nothing_twice(spark, odd_dir, tmp_path, job):
     assert_same_rows(rows_of(result), duckdb_rows(odd_dir, APPENDING[job]))
 
 
+def test_a_resumed_stream_takes_up_new_deliveries_with_its_state_on_disk(spark, small_dir, tmp_path):
+    deliveries, feed = read_rows(small_dir, "session_feed"), tmp_path / "session_feed.parquet"
+    feed.mkdir()
+    for name, part in (("first", deliveries[:100]), ("second", deliveries[100:])):
+        write_rows(feed, name, part, FEED)
+        result = ingest.stream_session_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(rows_of(result), duckdb_rows(small_dir, ingest_sql.CURRENT_SESSIONS))
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+
+
+def test_a_resumed_load_takes_up_new_files(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/session_csv_lines.parquet")
+    for kind in ("train", "test"):
+        part = lines.where(lines.file_name.startswith(kind))
+        part.write.parquet(f"{tmp_path}/session_csv_lines.parquet", mode="append")
+        result = ingest.stream_csv_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(rows_of(result), duckdb_rows(small_dir, ingest_sql.LOAD_LOG))
+
+
 def test_files_are_loaded_as_they_land(spark, tmp_path):
     landing, folder = tmp_path / "landing", Folder(spark, tmp_path / "job")
     landing.mkdir()
@@ -127,16 +147,20 @@ def test_corrections_bring_back_sessions_from_beyond_the_reserve(spark, tmp_path
 
 
 def test_scoring_switches_only_to_a_better_model(spark, medium_dir, tmp_path, handled_batches):
-    params = BoostingParams(n_estimators=4, max_depth=3)
+    params, data_dir = BoostingParams(n_estimators=4, max_depth=3), tmp_path / "tables"
+    data_dir.mkdir()
+    history = [*read_rows(medium_dir, "train_sessions"), session(1, day_index=999)]
+    write_rows(data_dir, "train_sessions", history, SESSIONS)
+    write_rows(data_dir, "session_feed", read_rows(medium_dir, "session_feed"), FEED)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        retraining.stream_retrain_model(spark, medium_dir, str(tmp_path), params)
-    decisions = retraining.stream_retrain_model(spark, medium_dir, str(tmp_path), params)
+        retraining.stream_retrain_model(spark, str(data_dir), str(tmp_path), params)
+    decisions = retraining.stream_retrain_model(spark, str(data_dir), str(tmp_path), params)
     predictions = rows_of(spark.read.parquet(str(tmp_path / "predictions")))
 
     serving = 0
     assert decisions.count() == 3
     for decision in decisions.orderBy("batch_no").collect():
-        assert decision.n_holdout == decision.n_new // 2
+        assert decision.n_holdout == decision.n_new // 2 > 100
         assert decision.promoted == (decision.challenger_loss < decision.current_loss)
         serving = decision.batch_no + 1 if decision.promoted else serving
         used = {row["model_id"] for row in predictions if row["batch"] == decision.batch_no}
