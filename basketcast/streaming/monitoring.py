@@ -8,7 +8,7 @@ from basketcast.functions.metrics import is_labelled
 from basketcast.functions.numeric import any_missing, finite, total
 from basketcast.operators.categories import clean_labels, level_counts
 from basketcast.operators.columns import null_non_finite, stack
-from basketcast.operators.evaluation import tune_threshold
+from basketcast.operators.evaluation import Grid, tune_threshold
 from basketcast.operators.lookup import fits_broadcast, salted_join
 from basketcast.schema import FACTORS, LABEL, MEASURES, SESSION_COLUMNS
 from basketcast.sources.files import Folder
@@ -23,6 +23,8 @@ LATE_AFTER = "interval 1 hour"
 # If the known levels are too many to broadcast, each is joined in this many parts.
 LEVEL_SALTS = 32
 
+_COUNTED_BY = ["day_index", LABEL, "purchase_proba"]
+
 
 def start_duplicate_audit(
     feed: DataFrame, folder: Folder, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -113,23 +115,31 @@ def start_threshold_monitor(
     """Match outcomes with scores in whichever order they come, and retune the days they touch.
 
     The streams meet in an aggregation by id instead of a join. Its state is one row per id, however
-    many copies of a session or score arrive.
+    many copies of a session or score arrive. Beyond that, only counts per day, outcome and threshold
+    are kept, so a batch reads nothing that grows with the sessions.
     """
     outcomes = sessions.where(is_labelled()).select("id", LABEL, "day_index").dropna()
     usable = scores.select("id", finite("purchase_proba").alias("purchase_proba")).dropna()
-    per_id = outcomes.unionByName(usable, allowMissingColumns=True).groupBy("id").agg(
-        *[F.max(name).alias(name) for name in ("day_index", LABEL, "purchase_proba")],
+    arrivals = outcomes.unionByName(usable, allowMissingColumns=True)
+    per_id = arrivals.groupBy("id").agg(
+        *[F.max(name).alias(name) for name in _COUNTED_BY],
         F.count(LABEL).alias("copies"),
+        F.count("purchase_proba").alias("n_scores"),
     )
-    matches = KeyedTable(folder / "matches", ["day_index", "id"])
+    counts = KeyedTable(folder / "counts", _COUNTED_BY)
+
+    def retune(rows: DataFrame, batch: int) -> None:
+        added = materialize(_new_matches(rows))
 
-    def retune(matched: DataFrame, batch: int) -> None:
-        matches.upsert(matched, batch)
-        days = matched.agg(F.min("day_index"), F.max("day_index")).first()
-        rows = matches.read().where(F.col("day_index").between(*map(F.lit, days)))
-        threshold_table(folder).upsert(tune_threshold(rows, ["day_index"]), batch)
+        def touched() -> DataFrame:
+            return counts.read().join(added, "day_index", "left_semi")
 
-    return runner.for_each_batch(per_id.dropna(), folder, retune, trigger)
+        both = touched().unionByName(added) if counts.versions() else added
+        counts.upsert(both.groupBy(_COUNTED_BY).agg(F.sum("copies").alias("copies")), batch)
+        threshold_table(folder).upsert(tune_threshold(touched(), ["day_index"]), batch)
+
+    stream = per_id.dropna().unionByName(arrivals, allowMissingColumns=True)
+    return runner.for_each_batch(stream, folder, retune, trigger)
 
 
 def stream_threshold_monitor(
@@ -147,6 +157,19 @@ def stream_threshold_monitor(
     )
 
 
+def _new_matches(rows: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """Count what a batch has matched, from its arrivals and the totals of their matched ids.
+
+    If an id had a score before, only its new sessions count. Scores are rounded down to the grid.
+    """
+    new = F.count(LABEL).alias("new_copies"), F.count("purchase_proba").alias("new_scores")
+    arrived = rows.where("copies is null").groupBy("id").agg(*new)
+    matched = rows.where("copies is not null").join(arrived, "id")
+    rounded = grid.highest_passed(F.col("purchase_proba")) / grid.scale
+    gained = F.expr("sum(if(n_scores > new_scores, new_copies, copies)) as copies")
+    return matched.withColumn("purchase_proba", rounded).groupBy(_COUNTED_BY).agg(gained)
+
+
 def _first_sightings(folder: Folder) -> KeyedTable:
     return KeyedTable(folder / "first_sightings", ["kind", "key"])
 
