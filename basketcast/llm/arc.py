@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from basketcast.llm import warc
 from basketcast.llm.archive_files import read_records, split_http
 
-# Version 2 has five more fields: result code, checksum, location, offset and file name. Old crawlers
-# left spaces in URLs and content types, so the address and the date are what the fields hang on.
+# Version 2 has five more fields: result code, checksum, location, offset and file name. Old
+# crawlers left spaces in URLs and content types, so the address and the date are what the fields
+# hang on.
 _START = rb"(?P<url>\S.*?) (?P<ip_address>\S+) (?P<stamp>\d{12,17}) (?P<media_type>\S.*?) "
 HEADER_LINES = {
     1: re.compile(_START + rb"(?P<length>\d{1,10})\r?\n"),
@@ -45,9 +46,9 @@ RECORD = pa.schema(
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """Read plain or gzipped ARC files into the columns of `RECORD` and their `file`.
 
-    `archive` is the name in the version block, and `offset` counts unpacked bytes. Nothing is dropped:
-    a record that ends before its declared length has the `problem` "truncated", and bytes that belong
-    to no record are rows with the problem "unreadable". Empty files have no rows.
+    `archive` is the name in the version block, and `offset` counts unpacked bytes. Nothing is
+    dropped: a record that ends before its declared length has the `problem` "truncated", and bytes
+    that belong to no record are rows with the problem "unreadable". Empty files have no rows.
     """
     return read_records(spark, path, _parse, RECORD)
 
@@ -56,8 +57,9 @@ def as_warc_records(arc: DataFrame) -> DataFrame:
     """Give each ARC record the WARC fields that describe it.
 
     A version block becomes `warcinfo`, an HTTP or DNS answer `response`, other content `resource`
-    and unreadable bytes `metadata`. An impossible date becomes the start of 1970. Ids are name-based
-    UUIDs of the file's name, the offset and the content, so converting again gives the same ones.
+    and unreadable bytes `metadata`. An impossible date becomes the start of 1970. Ids are
+    name-based UUIDs of the file's name, the offset and the content, so converting again gives the
+    same ones.
     """
     url, is_http = F.col("url"), F.length("http_head") > 0
     is_description = url.startswith("filedesc:")
@@ -98,8 +100,8 @@ def convert_to_warc(
 ) -> None:
     """Convert the ARC files below `source` into WARC files in the new folder `target`.
 
-    Of responses with equal payloads of at least `min_revisit_bytes`, all but one become revisits. The
-    one of lowest `rank`, an expression over the columns of `warc.RECORD`, keeps its payload. By
+    Of responses with equal payloads of at least `min_revisit_bytes`, all but one become revisits.
+    The one of lowest `rank`, an expression over the columns of `warc.RECORD`, keeps its payload. By
     default that is the earliest.
     """
     records = as_warc_records(read_arc(spark, source))
@@ -114,7 +116,9 @@ def _uuid_urn(name: Column) -> Column:
 
 
 def _iso_date(stamp: Column) -> Column:
-    iso = F.regexp_replace(F.rpad(stamp, 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6")
+    iso = F.regexp_replace(
+        F.rpad(stamp, 14, "0"), "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6"
+    )
     possible = F.when(iso.try_cast("timestamp_ntz").isNotNull(), iso)
     return F.concat(possible.otherwise("1970-01-01T00:00:00"), F.lit("Z"))
 
@@ -137,7 +141,9 @@ def _parse(stream: BinaryIO) -> Iterator[tuple[dict, int]]:
             stray, offset = stray + line, offset + len(line)
             continue
 
-        fields = {name: value.decode(errors="replace") for name, value in header.groupdict().items()}
+        fields = {
+            name: value.decode(errors="replace") for name, value in header.groupdict().items()
+        }
         content = _read_up_to(stream, int(fields["length"]))
         if is_description:
             context = {"archive": fields["url"], "version": 2 if content.startswith(b"2 ") else 1}

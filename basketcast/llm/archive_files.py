@@ -57,8 +57,9 @@ def gzip_member(record: bytes, level: int) -> bytes:
 def write_members(members: DataFrame, path: str, suffix: str, file_records: int = 0) -> None:
     """Write the `gzip_member` values of a one-column frame back to back, into a new folder.
 
-    The text sink writes bytes as they are and adds a separator, which here is the closing zero. Files
-    have at most `file_records` members, if that is not 0, and get the `suffix` once all are complete.
+    The text sink writes bytes as they are and adds a separator, which here is the closing zero.
+    Files have at most `file_records` members, if that is not 0, and get the `suffix` once all are
+    complete.
     """
     member = members[members.columns[0]]
     unclosed = F.substring(member, 1, F.length(member) - 1).cast("string")

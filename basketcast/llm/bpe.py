@@ -5,7 +5,8 @@ merges over the bytes of each distinct word, with the rank map as a literal in t
 
 Words are made distinct within each task, not across the corpus, because joining them back would
 shuffle several times the text. One Arrow step rewrites documents as codes and passes on the words
-that are new to the task, and another looks the codes up among the merged words. Nothing is shuffled.
+that are new to the task, and another looks the codes up among the merged words. Nothing is
+shuffled.
 """
 
 import base64

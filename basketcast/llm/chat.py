@@ -1,8 +1,8 @@
 """Formatting conversations as training windows that fit a token budget.
 
-Prefix sums of the turns' tokens cut a conversation between turns. Every window opens with the system
-turn and may repeat a few turns before its own. Repeated turns are context only, so each assistant
-text is under the loss mask exactly once.
+Prefix sums of the turns' tokens cut a conversation between turns. Every window opens with the
+system turn and may repeat a few turns before its own. Repeated turns are context only, so each
+assistant text is under the loss mask exactly once.
 """
 
 import re
@@ -25,8 +25,9 @@ SEGMENT_TURNS = 256
 class Template:
     """How a turn is written: `begin`, the role, `separator`, the text, `end`.
 
-    Inside roles and texts, backslashes are doubled, and a backslash is put after the first character
-    of every marker and `reserved` string. No text can then pose as a turn, and nothing is lost.
+    Inside roles and texts, backslashes are doubled, and a backslash is put after the first
+    character of every marker and `reserved` string. No text can then pose as a turn, and nothing is
+    lost.
     """
 
     begin: str = "<s>"
@@ -38,7 +39,9 @@ class Template:
         openers = {control[:1] for control in self.controls}
         for control in self.controls:
             if len(control) < 2 or "\\" in control or openers & set(control[1:]):
-                raise ValueError(f"{control!r} is too short, or could overlap an escape or a marker")
+                raise ValueError(
+                    f"{control!r} is too short, or could overlap an escape or a marker"
+                )
 
     @property
     def controls(self) -> tuple[str, ...]:
@@ -94,9 +97,9 @@ def format_windows(
         segment_turns: Most new turns that one task gathers. A window starts at each multiple.
 
     Returns:
-        Per window: `conv_id`; `first_turn`, the position of its first new turn from 0; `n_repeated`,
-        the turns before that one; `n_tokens`; `text`; and `loss_spans`, the code point ranges of its
-        new assistant texts.
+        Per window: `conv_id`; `first_turn`, the position of its first new turn from 0;
+        `n_repeated`, the turns before that one; `n_tokens`; `text`; and `loss_spans`, the code
+        point ranges of its new assistant texts.
     """
     if budget < 1 or not 0 <= history_turns < segment_turns:
         raise ValueError("the budget must be positive, and the history shorter than a segment")
@@ -140,14 +143,11 @@ def _in_segments(turns: DataFrame, size: int, history: int) -> DataFrame:
 def _gathered(
     turns: DataFrame, template: Template, count_tokens: Callable[[Column], Column]
 ) -> DataFrame:
-    """Give one row per segment. Each of its `turns` knows the tokens and characters up to its end."""
-    head = F.concat(F.lit(template.begin), template.escape(F.col("role")), F.lit(template.separator))
-    turns = turns.withColumns(
-        {
-            "head": F.length(head),
-            "piece": F.concat(head, template.escape(F.col("text")), F.lit(template.end)),
-        }
-    )
+    """Give one row per segment, whose `turns` carry running sums of tokens and characters."""
+    role, text = template.escape(F.col("role")), template.escape(F.col("text"))
+    head = F.concat(F.lit(template.begin), role, F.lit(template.separator))
+    piece = F.concat(head, text, F.lit(template.end))
+    turns = turns.withColumns({"head": F.length(head), "piece": piece})
     so_far = Window.partitionBy("conv", "segment").orderBy("position", *_turn_order())
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turn = F.struct(
@@ -179,7 +179,7 @@ def _size(first: Column, stop: Column, measure: str = "tokens") -> Column:
 
 
 def _window_starts(budget: int, history: int) -> Column:
-    """List each window's first `repeated` and first `new` turn. A window takes turns while it can."""
+    """List each window's first `repeated` and first `new` turn. Windows are filled greedily."""
 
     def place(starts: Column, turn: Column) -> Column:
         def fits_from(first: Column) -> Column:
@@ -201,7 +201,8 @@ def _window(first: Column, new: Column, stop: Column, end_chars: int) -> Column:
 
     def span(i: Column) -> Column:
         start = _size(first, i, "chars") + turns[i]["head"]
-        return F.struct(start.alias("start"), (_size(first, i + 1, "chars") - end_chars).alias("end"))
+        end = _size(first, i + 1, "chars") - end_chars
+        return F.struct(start.alias("start"), end.alias("end"))
 
     return F.struct(
         (F.col("first_position") + new - F.col("n_context")).cast("bigint").alias("first_turn"),

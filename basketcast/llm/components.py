@@ -40,7 +40,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def _rewire(edges: DataFrame, end: str, node: str, root: str) -> tuple[DataFrame, int]:
-    """Restate each edge, given the `lowest` node that its `end` points to, and count the changes."""
+    """Restate each edge, given the `lowest` node that its `end` points to, and count changes."""
     lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
     joined = join_lookup(edges, lowest, [end], spread_by=F.struct("node", "root"))
     moved = joined.groupBy(F.expr(node).alias("node"), F.expr(root).alias("root"))

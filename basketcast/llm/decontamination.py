@@ -2,8 +2,8 @@
 
 Each window of a benchmark item is a set of shingles, tagged with their offsets. A stretch of a
 document that holds k of a window's n shingles must hold one of any n - k + 1 of them, so only the
-n - k + 1 that are rarest in the corpus are joined (Chaudhuri et al., ICDE 2006). Candidates that fit
-the document by length and position are then verified shingle by shingle.
+n - k + 1 that are rarest in the corpus are joined (Chaudhuri et al., ICDE 2006). Candidates that
+fit the document by length and position are then verified shingle by shingle.
 
 The corpus is read once. Only occurrences of benchmark shingles are kept, and shingles are compared
 as text, so the result is exact.

@@ -1,8 +1,9 @@
 """A gated recurrent unit (Cho et al., 2014) under a class-factored softmax (Goodman, 2001).
 
-These routines run inside a task, on a bounded run of symbols. Symbol s is member `s % size` of class
-`s // size`, and its probability is that of its class times that of the member. Activations are laid
-out as [step, feature, lane], where a lane is one of the sequences that are read side by side.
+These routines run inside a task, on a bounded run of symbols. Symbol s is member `s % size` of
+class `s // size`, and its probability is that of its class times that of the member. Activations
+are laid out as [step, feature, lane], where a lane is one of the sequences that are read side by
+side.
 """
 
 from typing import NamedTuple
@@ -33,14 +34,17 @@ class Weights(NamedTuple):
 
     @classmethod
     def initial(cls, counts: np.ndarray, hidden: int, seed: int) -> "Weights":
-        """Start as the unigram model of these counts, which have one row per class."""
+        """Start as the unigram model of these counts, which have one row per class.
+
+        The update gates start with different biases, so that some units remember for long.
+        """
         random = np.random.default_rng(seed)
         n_classes, size = counts.shape
         parts = (
             random.normal(0, 0.3, (counts.size, hidden)),
             random.normal(0, hidden**-0.5, (3 * hidden, hidden)),
             random.normal(0, 0.5 * hidden**-0.5, (3 * hidden, hidden)),
-            np.concatenate([np.zeros(hidden), np.linspace(-1, 3, hidden), np.zeros(hidden)])[:, None],
+            np.pad(np.linspace(-1, 3, hidden), hidden)[:, None],
             np.zeros((n_classes, hidden)),
             np.log(counts.sum(axis=1, keepdims=True) / counts.sum()),
             np.zeros((n_classes, size, hidden)),
@@ -61,8 +65,8 @@ class Weights(NamedTuple):
 def train(weights: Weights, symbols: np.ndarray, window: int, learning_rate: float) -> Weights:
     """Take one pass of Adam over documents that each close with `END`.
 
-    The run is cut into lanes and the lanes into windows. The state passes from window to window, and
-    gradients stop at a window's start. The rate falls to zero over the pass.
+    The run is cut into lanes and the lanes into windows. The state passes from window to window,
+    and gradients stop at a window's start. The rate falls to zero over the pass.
     """
     n_lanes = min(max(len(symbols) // (window * MIN_UPDATES), 1), MAX_LANES)
     n_steps = -(-len(symbols) // n_lanes)
@@ -109,9 +113,9 @@ def gradients(
 
     slopes.gate_bias[:] = d_gates.sum(axis=0).sum(axis=1, keepdims=True)
     slopes.input[:] = (d_gates @ weights.embedding.take(inputs, axis=0)).sum(axis=0)
-    symbols = inputs.ravel().astype(np.intp)
+    symbols, n_symbols = inputs.ravel().astype(np.intp), len(slopes.embedding)
     for feature, d_embedded in enumerate((weights.input.T @ d_gates).swapaxes(0, 1)):
-        slopes.embedding[:, feature] = np.bincount(symbols, d_embedded.ravel(), len(slopes.embedding))
+        slopes.embedding[:, feature] = np.bincount(symbols, d_embedded.ravel(), n_symbols)
     return slopes, states[-1]
 
 
@@ -168,8 +172,10 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _predict(
     weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """Give the targets' log-probabilities. With `slopes`, fill in those of the output layer and
-    also give the slopes of the states."""
+    """Give the targets' log-probabilities.
+
+    With `slopes`, fill in those of the output layer and also give the slopes of the states.
+    """
     n_classes, size, hidden = weights.members.shape
     order = np.argsort((targets // size).ravel(), kind="stable")
     classes, members = np.divmod(targets.ravel()[order], size)

@@ -3,7 +3,8 @@
 Tokens are the words of a text, with A to Z lower-cased, and then one end. The network reads and
 predicts symbols. A frequent word is a symbol of its own, and all other words share symbols by their
 last two bytes. Within such a symbol, words divide the probability by their smoothed counts, with
-room for one unknown word. So every word of the corpus is in the model, in a table that stays spread.
+room for one unknown word. So every word of the corpus is in the model, in a table that stays
+spread.
 
 Training is one pass over all documents, in a few stages of doubling size. In a stage each task runs
 Adam on its own documents, and Spark then averages the weights (McDonald et al., NAACL 2010).
@@ -36,7 +37,7 @@ BLOCKS_PER_RUN = 4
 SMOOTHING = 0.5
 
 # The counts of so many words travel with each task. Rarer words are looked up by a join, in which
-# none of them can then hold more than this fraction of all tokens.
+# none of them can then hold more than this fraction of the training tokens.
 CARRIED_WORDS = 1 << 18
 
 _SCORED = (

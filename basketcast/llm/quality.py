@@ -59,7 +59,9 @@ def learn_quality_rules(
     usable = usable.groupBy("doc_id").agg((F.max("quality") == 0).alias("is_bad"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = _measured(texts(docs).join(F.broadcast(sample), "doc_id"))
-    examples = materialize(labelled.where("not base_failed").select("doc_id", "is_bad", *STATISTICS))
+    examples = materialize(
+        labelled.where("not base_failed").select("doc_id", "is_bad", *STATISTICS)
+    )
     held_out = F.pmod(F.hash("doc_id"), F.lit(3)) == 0
     return learn_rules(examples, STATISTICS, F.col("is_bad"), held_out, **options)
 

@@ -1,6 +1,7 @@
 """Audit jobs: each runs one operator over a folder's tables and sums up its output per row.
 
-Texts and lists are reported as SHA-256 digests, so that two runs can be compared without moving them.
+Texts and lists are reported as SHA-256 digests, so that two runs can be compared without moving
+them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_documents(docs, rules)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document with the multilingual vocabulary, and decode its ids again."""
     vocabulary = bpe.Vocabulary.load(TOKENIZER_FILE, tokenizer_dir)
     encoded = bpe.encode(_documents(spark, data_dir), vocabulary)
@@ -63,7 +66,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def spelled(spans: Column) -> Column:
-        return F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.transform(
+            spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])
+        )
 
     base = [rule.kind for rule in secret_scan.BASE_RULES]
     return secret_scan.find_secrets(_documents(spark, data_dir)).toDF("doc_id", "found").select(
@@ -76,8 +81,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the 13-word windows that earlier documents have, and show what each one keeps."""
-    kept = F.sha2("text", 256).alias("kept_sha256")
-    return remove_repeats(_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
+    kept = remove_repeats(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +93,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def conversation_digests(windows: DataFrame, template: chat.Template = chat.Template()) -> DataFrame:
+def conversation_digests(
+    windows: DataFrame, template: chat.Template = chat.Template()
+) -> DataFrame:
     """Read formatted windows back, and digest each conversation's turns and its loss-masked text.
 
-    A digest needs all its input in one place, so unlike formatting this gathers whole conversations.
+    A digest needs all its input in one place, so unlike formatting this gathers whole
+    conversations.
     """
     text = F.col("text")
     new_turns = F.filter(template.parse(text), lambda _, i: i >= F.col("n_repeated"))

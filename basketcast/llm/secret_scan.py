@@ -1,7 +1,8 @@
 """Finding and redacting credentials.
 
-A trigram index tells which documents a rule can match at all, and the rule's regular expression runs
-on those alone. A rule that implies no trigram, such as a run of hex digits, reads every document.
+A trigram index tells which documents a rule can match at all, and the rule's regular expression
+runs on those alone. A rule that implies no trigram, such as a run of hex digits, reads every
+document.
 """
 
 import re
@@ -101,7 +102,9 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
     queries = {number: trigrams.query_of(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != trigrams.EVERYTHING}
     unindexed = [number for number in queries if number not in indexed]
-    rows = docs.select(F.struct("*").alias("row"), trigrams.posting_key(), whole_text().alias("text"))
+    rows = docs.select(
+        F.struct("*").alias("row"), trigrams.posting_key(), whole_text().alias("text")
+    )
     if indexed:
         if index is None:
             wanted = set().union(*[query.trigrams() for query in indexed.values()])

@@ -1,9 +1,9 @@
 """A reproducible shuffle of rows into shards.
 
-Rows are numbered in a given order, and a keyed permutation of these numbers gives each row its place.
-The permutation is a Feistel network, which is walked until it lands below the number of rows (Black
-and Rogaway, CT-RSA 2002). It needs no table and can be inverted, so a loader can compute which row
-stands in any slot of any shard.
+Rows are numbered by their identity, and a keyed permutation of these numbers gives each row its
+place. The permutation is a Feistel network, which is walked until it lands below the number of rows
+(Black and Rogaway, CT-RSA 2002). It needs no table and can be inverted, so a loader can compute
+which row stands in any slot of any shard.
 """
 
 import math

@@ -32,8 +32,9 @@ HASHES_AT_ONCE = 65_535
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """Give 2^(radius + 1) - 1 masks, of which one avoids any `radius` bits outside `fixed`.
 
-    Each free bit gets a vector over GF(2), and mask v keeps the bits whose vector has an odd product
-    with v. Any `radius` vectors of length `radius + 1` are orthogonal to some v that is not zero.
+    Each free bit gets a vector over GF(2), and mask v keeps the bits whose vector has an odd
+    product with v. Any `radius` vectors of length `radius + 1` are orthogonal to some v that is not
+    zero.
     """
     n_masks = 2 ** (radius + 1) - 1
     free = [bit for bit in range(N_BITS) if not fixed >> bit & 1]

@@ -6,8 +6,8 @@ they first pass a count-min sketch (Cormode and Muthukrishnan, 2005):
 1. Each block of documents sends its part of the sketch in sparse form, as four bytes per window
    that name one counter in each row. The sketch is cut by hash into shards of bounded size, and so
    grows with the corpus. A shard adds up its parts and tells each block which estimates reach two.
-2. Only those windows are grouped, by a 128-bit key and once per block, to find their first document.
-   A sketch never underestimates, so no repeat is lost.
+2. Only those windows are grouped, by a 128-bit key and once per block, to find their first
+   document. A sketch never underestimates, so no repeat is lost.
 3. Each block removes the words under windows that start in an earlier document.
 
 The texts are shuffled once, into blocks, and all three steps read that shuffle.
@@ -49,8 +49,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each word under a window that also starts in a document with a smaller id.
 
-    Windows are judged on the input. Repeats within a document, or among rows of one id, stay. A null
-    id comes after all others. A text with fewer words than a window, such as a null one, loses none.
+    Windows are judged on the input. Repeats within a document, or among rows of one id, stay. A
+    null id comes after all others. A text with fewer words than a window, such as a null one, loses
+    none.
 
     Args:
         docs: `doc_id` and `text`.
@@ -60,8 +61,8 @@ def remove_repeats(
             grouping, and do not change the result.
 
     Returns:
-        Per row: `doc_id`, `n_words`, `n_removed`, the kept words joined by spaces as `text`, and the
-        `removed` word ranges with exclusive ends.
+        Per row: `doc_id`, `n_words`, `n_removed`, the kept words joined by spaces as `text`, and
+        the `removed` word ranges with exclusive ends.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -146,7 +147,9 @@ class _Windows(NamedTuple):
 
     def rewrite(self, answers: pa.Table) -> pa.Table:
         """Remove what an earlier document has, in this block or, by the answers, in another."""
-        suspected, confirmed = (_in_key_order(answers.filter(pc.field("step") == k)) for k in (1, 2))
+        suspected, confirmed = (
+            _in_key_order(answers.filter(pc.field("step") == k)) for k in (1, 2)
+        )
         seen_elsewhere = np.zeros(len(self.firsts), dtype=bool)
         seen_elsewhere[suspected] = confirmed
         sizes = np.diff(self.firsts, append=len(self.ids))

@@ -71,7 +71,9 @@ def build_index(docs: DataFrame, only: Iterable[bytes] | None = None) -> DataFra
             yield _invert(segment, block, is_wanted)
 
     keyed = docs.select(posting_key(), whole_text().alias("text"))
-    return materialize(keyed.mapInArrow(index, "segment bigint, trigram int, postings array<bigint>"))
+    return materialize(
+        keyed.mapInArrow(index, "segment bigint, trigram int, postings array<bigint>")
+    )
 
 
 def search(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:

@@ -30,7 +30,7 @@ FIELDS = {
 SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD = pa.schema(
-    [*[(name, pa.string()) for name in FIELDS], ("http_head", pa.binary()), ("payload", pa.binary())]
+    dict.fromkeys(FIELDS, pa.string()) | dict.fromkeys(["http_head", "payload"], pa.binary())
 )
 
 _CONTROL = re.compile(r"[\x00-\x1f]")
@@ -39,14 +39,17 @@ _CONTROL = re.compile(r"[\x00-\x1f]")
 def write_warc(records: DataFrame, path: str, level: int = 3, file_records: int = 20_000) -> None:
     """Write rows with the columns of `RECORD` to a new folder, each as a gzip member of its own.
 
-    `payload_digest` is a SHA-1 in hex. Null fields are left out, and a null head or payload is empty.
+    `payload_digest` is a SHA-1 in hex. Null fields are left out, and a null head or payload is
+    empty.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000).to_pylist()
-                yield pa.record_batch({"member": [gzip_member(_render(row), level) for row in rows]})
+                yield pa.record_batch(
+                    {"member": [gzip_member(_render(row), level) for row in rows]}
+                )
 
     members = records.select(RECORD.names).mapInArrow(render, "member binary")
     write_members(members, path, ".warc.gz", file_records)
@@ -55,16 +58,17 @@ def write_warc(records: DataFrame, path: str, level: int = 3, file_records: int
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Read plain or gzipped WARC files into the columns of `RECORD` and their `file`.
 
-    SHA-1 digests come back in hex. A record that is cut short or fails its block digest is an error.
+    SHA-1 digests come back in hex. A record that is cut short or fails its block digest is an
+    error.
     """
     return read_records(spark, path, _parse, RECORD)
 
 
 def fold_revisits(records: DataFrame, rank: Column, min_bytes: int) -> DataFrame:
-    """Of responses with equal payloads of at least `min_bytes`, keep one and make the rest revisits.
+    """Of responses with equal payloads of at least `min_bytes`, make all but one revisits.
 
-    That of the lowest `rank` stays, and on a tie the lowest record id. Only digests are grouped, and
-    only the repeated ones are joined back.
+    That of the lowest `rank` stays, and on a tie the lowest record id. Only digests are grouped,
+    and only the repeated ones are joined back.
     """
     foldable = (F.col("record_type") == "response") & (F.length("payload") >= min_bytes)
     keyed = records.withColumn("shared", F.when(foldable, F.col("payload_digest")))

@@ -20,7 +20,8 @@ HUGE = b"long " * 1_000_000
 
 def record(url, stamp, content, version=1, media_type="text/html"):
     extra = " 200 - - 0 crawl.arc" if version == 2 else ""
-    return f"{url} 192.0.2.1 {stamp} {media_type}{extra} {len(content)}\n".encode() + content + b"\n"
+    line = f"{url} 192.0.2.1 {stamp} {media_type}{extra} {len(content)}\n"
+    return line.encode() + content + b"\n"
 
 
 def description(version):

@@ -25,7 +25,9 @@ def library(vocabulary):
 
 def library_for(vocabulary):
     ranks = dict(vocabulary.ranks)
-    return tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_odd_texts_in_small_blocks_encode_and_decode(spark, vocabulary, library):

@@ -92,7 +92,9 @@ def test_partial_containment_loses_nothing_without_broadcasts(spark, monkeypatch
         return len(hit)
 
     rows = [(doc_id, " ".join(doc)) for doc_id, doc in enumerate(docs)]
-    found = find_overlaps(documents(spark, rows), benchmark(spark, [(1, " ".join(item))]), 8, 2, 0.7)
+    found = find_overlaps(
+        documents(spark, rows), benchmark(spark, [(1, " ".join(item))]), 8, 2, 0.7
+    )
     expected = dict(enumerate(map(n_hit, docs)))
     assert dict(found.select("doc_id", "n_hit").collect()) == expected
     assert 0 < sum(map(bool, expected.values())) < len(docs)

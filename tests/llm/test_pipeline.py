@@ -69,7 +69,9 @@ def test_no_documents_give_no_rows(spark, empty_dir, job):
 def test_built_in_operators_start_no_python_worker(spark, small_dir, capsys, monkeypatch):
     frame_type = type(spark.range(0))
     checkpoint = frame_type.checkpoint
-    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: frame.explain() or checkpoint(frame))
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda frame: frame.explain() or checkpoint(frame)
+    )
     queries.benchmark_overlap(spark, small_dir).explain()
     queries.quality_verdicts(spark, small_dir).explain()
     chat.format_windows(read_table(spark, small_dir, "conversations"), segment_turns=3).explain()

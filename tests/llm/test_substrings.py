@@ -56,7 +56,9 @@ def test_other_widths_on_a_tiny_alphabet(spark, width):
 def test_the_sketch_passes_all_repeats_and_few_others():
     codes = np.random.default_rng(1).choice(2**31, 20_000, replace=False).astype(np.int32)
     parts = pa.table({"block": [0, 1], "shard": [0, 0], "codes": [codes, codes[:500]]})
-    first, second = substrings._estimate(parts, substrings.COUNTERS_PER_WINDOW)["answers"].to_pylist()
+    first, second = substrings._estimate(
+        parts, substrings.COUNTERS_PER_WINDOW
+    )["answers"].to_pylist()
     assert all(first[:500] + second) and sum(first[500:]) < 100
 
 
