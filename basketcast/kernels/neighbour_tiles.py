@@ -56,7 +56,7 @@ def fit_subtree(sample: pa.Table, space: Space, hidden: int | None, leaf_size: i
 
 
 def descend_subtree(rows: pa.Table, nodes: pa.Table, space: Space) -> pa.Table:
-    """Move rows from their region into its parts: into all within their `budget`, or else into one."""
+    """Move rows into their region's parts: into all within their `budget`, or else into one."""
     tree = RegionTree(*[nodes.sort_by("node")[name].to_numpy() for name in RegionTree._fields])
     points = to_matrix(rows["point"], space.width)
     if "budget" in rows.column_names:
@@ -65,7 +65,8 @@ def descend_subtree(rows: pa.Table, nodes: pa.Table, space: Space) -> pa.Table:
         rows = rows.take(visitor)
     else:
         part = locate(tree, points, as_home="probe_no" in rows.column_names)
-    region = scramble(rows["region"].to_numpy().view(np.uint64) + np.uint64(1)).view(np.int64) + part
+    first_id = scramble(rows["region"].to_numpy().view(np.uint64) + np.uint64(1))
+    region = first_id.view(np.int64) + part
     return rows.drop_columns(["lanes", "lane", "region"]).append_column("region", pa.array(region))
 
 
@@ -125,7 +126,8 @@ def _search(
         return [column[order[place < k]] for column in merged]
 
     at_home = visit(np.arange(len(points)), home, [NOTHING_FOUND])
-    visitor, cell = regions_within(tree, packed, _only_gap(bounds), _budget(packed, bounds, space, 1))
+    budget = _budget(packed, bounds, space, slack=1)
+    visitor, cell = regions_within(tree, packed, _only_gap(bounds), budget)
     away = cell != home[visitor]
     probe, target, donor, distance = visit(visitor[away], cell[away], [at_home])
     fields = {

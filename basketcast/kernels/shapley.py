@@ -1,8 +1,9 @@
 """Exact Shapley values of a batch of rows under trees whose unknown splits are averaged by cover.
 
-A leaf's worth is its value times one factor per feature on its path: 1 or 0 if the feature is known,
-as the row follows the path or not, and else the share of the cover that does. The Shapley value of
-such a product is the integral of a polynomial (Owen, 1972), which Gauss-Legendre nodes give exactly.
+A leaf's worth is its value times one factor per feature on its path: 1 or 0 if the feature is
+known, as the row follows the path or not, and else the share of the cover that does. The Shapley
+value of such a product is the integral of a polynomial (Owen, 1972), which Gauss-Legendre nodes
+give exactly.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ TABULATED_DEPTH = 8
 
 
 def side_counts(forest: Forest, features: np.ndarray) -> np.ndarray:
-    """Count the rows that leave each split to the left and to the right, in the order of `children`."""
+    """Count the rows that take each side of each split, in the order of `children`."""
     counts, by_feature = np.zeros(len(forest.children), dtype=np.int64), features.T.copy()
     waiting = [(root, np.arange(len(features))) for root in forest.roots]
     while waiting:
@@ -30,7 +31,7 @@ def side_counts(forest: Forest, features: np.ndarray) -> np.ndarray:
 
 
 def side_shares(forest: Forest, counts: np.ndarray) -> np.ndarray:
-    """Turn `side_counts` into shares. A split that no row reaches goes the way of missing values."""
+    """Turn `side_counts` into shares. A split that no row reaches goes the way of gaps."""
     counts = counts.reshape(-1, 2)
     totals = counts.sum(axis=1, keepdims=True)
     missing = np.column_stack([forest.missing_left, ~forest.missing_left])
@@ -67,7 +68,7 @@ def contributions(forest: Forest, shares: np.ndarray, features: np.ndarray) -> n
 
 
 def _paths(forest: Forest, by_feature: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield each leaf, the sides that lead to it, and per row a bit for each side it does not take."""
+    """Yield each leaf, the sides that lead to it, and per row a bit for each side not taken."""
     start = np.zeros(by_feature.shape[1], dtype=np.int64)
     waiting = [(root, [], start) for root in forest.roots]
     while waiting:

@@ -38,7 +38,7 @@ SUMMARY = pa.schema(
 
 
 class Bins(NamedTuple):
-    """Gradient sums by node, feature and bin: of that bin in a histogram, from it upwards in a cut."""
+    """Sums by node, feature and bin: of that bin in a histogram, and from it upwards in a cut."""
 
     node: np.ndarray
     feature: np.ndarray
@@ -125,7 +125,8 @@ class Batch:
         random = np.random.default_rng([fit.seed, tree_no])
         n_columns = max(int(fit.colsample_bytree * len(fit.columns)), 1)
         usable = np.isin(self.slot_feature, random.permutation(fit.columns)[:n_columns])
-        draws = scramble(scramble(self.position.astype(np.uint64)) + random.bit_generator.random_raw())
+        salt = random.bit_generator.random_raw()
+        draws = scramble(scramble(self.position.astype(np.uint64)) + salt)
         drawn = (draws >> 11 < fit.subsample * 2**53) & (self.position < fit.train_end)
 
         proba, units = 0.5 + 0.5 * np.tanh(0.5 * margin), self._weights(fit) / fit.unit
@@ -136,7 +137,7 @@ class Batch:
         return Sample(self, gradients, rows, self.cell_slot[cells], gradients[rows])
 
     def tally(self, margin: np.ndarray, fit: SimpleNamespace) -> np.ndarray:
-        """Count validation tp, fp, fn and tn, then sum loss and weight of training and validation."""
+        """Give validation tp, fp, fn and tn, then loss and weight of training and validation."""
         trains, says, buys = self.position < fit.train_end, margin > 0, self.label == 1
         outcomes = np.bincount((2 * ~says + ~buys)[~trains], minlength=4)
         losses = np.logaddexp(0, np.where(buys, -margin, margin))
@@ -169,7 +170,8 @@ class Sample(NamedTuple):
         line, slot = np.divmod(distinct if is_sparse else occupied, max(width, 1))
         first = np.searchsorted(line, 1)
         line, slot, sums = line[first:], slot[first:], sums[occupied[first:]]
-        return Bins(line + last_closed, self.batch.slot_feature[slot], self.batch.slot_bin[slot], sums)
+        feature, bin_no = self.batch.slot_feature[slot], self.batch.slot_bin[slot]
+        return Bins(line + last_closed, feature, bin_no, sums)
 
 
 @dataclass

@@ -35,7 +35,7 @@ def quantile_cuts(
 def split_points(
     rows: DataFrame, width: int, ends: Sequence[int], max_bins: int
 ) -> list[list[np.ndarray]]:
-    """Choose where trees may split each entry of `features`, from the rows below each of the `ends`.
+    """Choose where trees may split each entry of `features`, by the rows below each of `ends`.
 
     A feature of few values can be split at each of them, and any other at its exact quantiles. Only
     ranks count, so outliers move no other point, and neither does the partitioning. A feature with
@@ -44,7 +44,9 @@ def split_points(
     cells = rows.select("row_position", F.posexplode("features").alias("feature", "value"))
     counts = [F.count_if(F.col("row_position") < end).alias(f"n_{end}") for end in ends]
     values = cells.groupBy("feature", finite("value").alias("value")).agg(*counts)
-    values = running_totals(values, ["feature", "value"], {f"rank_{end}": f"n_{end}" for end in ends})
+    values = running_totals(
+        values, ["feature", "value"], {f"rank_{end}": f"n_{end}" for end in ends}
+    )
 
     n_values, n_gaps = np.zeros((2, len(ends), width), dtype=np.int64)
     census = [F.count_if(F.col(f"n_{end}") > 0) for end in ends]

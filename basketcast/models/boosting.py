@@ -1,10 +1,10 @@
 """Regularised second-order boosting, with every split chosen from all of its node's rows.
 
-MLlib's `GBTClassifier` lacks five of the ten tuned parameters, so trees are grown by the aggregation
-in `histograms`. That costs a Spark job per tree level, which on a small table is nearly all overhead.
-A table that measures small enough is therefore broadcast, and Spark spreads the fits instead of the
-rows. Sums are exact either way: the same rows and seed give the same trees, to the last bit, under
-both plans and any partitioning.
+MLlib's `GBTClassifier` lacks five of the ten tuned parameters, so trees are grown by the
+aggregation in `histograms`. That costs a Spark job per tree level, which on a small table is nearly
+all overhead. A table that measures small enough is therefore broadcast, and Spark spreads the fits
+instead of the rows. Sums are exact either way: the same rows and seed give the same trees, to the
+last bit, under both plans and any partitioning.
 """
 
 import math
@@ -133,11 +133,12 @@ class FeatureTable:
 def fit_all(table: FeatureTable, fits: Sequence[Fit]) -> list[FitResult]:
     """Run fits side by side and return their results in the same order."""
     settings = [_settings(fit, table, cuts) for fit, cuts in zip(fits, table.cuts(fits))]
+    margin = F.col("base_margin") if "base_margin" in table.rows.columns else F.lit(0.0)
     rows = table.rows.select(
         F.col("row_position").alias("position"),
         F.col(LABEL).cast("int").alias("label"),
         "features",
-        (F.col("base_margin") if "base_margin" in table.rows.columns else F.lit(0.0)).alias("margin"),
+        margin.alias("margin"),
     )
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_VALUES)))
     if table.n_rows * (len(table.features) + 3) <= limit:

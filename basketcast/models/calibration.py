@@ -45,7 +45,9 @@ class Calibration:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the points as the table `calibration` of a folder."""
-        write_table(small_frame(spark, self.points, "score double, rate double"), folder, "calibration")
+        write_table(
+            small_frame(spark, self.points, "score double, rate double"), folder, "calibration"
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Calibration":

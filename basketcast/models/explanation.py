@@ -21,8 +21,8 @@ def explain_scores(
     """Add `base_margin`, `margin` and the `contributions` that lead from the one to the other.
 
     A contribution is a feature's exact Shapley value (Lundberg et al., 2020). A split on an unknown
-    feature averages its sides by how many `background` sessions take them. `names` orders the model's
-    features, and is kept in the metadata of `contributions`.
+    feature averages its sides by how many `background` sessions take them. `names` orders the
+    model's features, and is kept in the metadata of `contributions`.
     """
     forest, width = model.compile(names), len(names)
     shares = _side_shares(with_raw_features(background, names), forest, width)

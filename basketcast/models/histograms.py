@@ -1,8 +1,8 @@
 """Boosting as one Spark aggregation per tree level, shared by any number of fits.
 
-Tasks emit the gradient sums of their rows by fit, node, feature and bin. Spark adds those up, scores
-every cut with a running sum and returns only the winner of each node. The rows stay on the executors
-with their margins, which are stored every few trees.
+Tasks emit the gradient sums of their rows by fit, node, feature and bin. Spark adds those up,
+scores every cut with a running sum and returns only the winner of each node. The rows stay on the
+executors with their margins, which are stored every few trees.
 """
 
 import sys
@@ -42,6 +42,9 @@ class _Member(NamedTuple):
     recent: list[Tree]
 
 
+_Groups = list[list[_Member]]
+
+
 def grow_by_aggregation(rows: DataFrame, fits: Sequence[SimpleNamespace]) -> list[Growth]:
     """Carry out fits side by side on rows of `position`, `label`, `features` and `margin`."""
     growths, sharing = [Growth(fit) for fit in fits], defaultdict(list)
@@ -68,7 +71,7 @@ def grow_by_aggregation(rows: DataFrame, fits: Sequence[SimpleNamespace]) -> lis
 
 
 def best_cuts(sums: DataFrame, fits: Sequence[SimpleNamespace]) -> DataFrame:
-    """Give each node's `total`, and its allowed cut of highest gain as `best`, the first on a tie."""
+    """Give each node's `total` and its `best` allowed cut by gain, the first on a tie."""
 
     def setting(name: str) -> Column:
         return constant([getattr(fit, name) for fit in fits], "array<double>")[F.col("fit")]
@@ -98,7 +101,7 @@ def best_cuts(sums: DataFrame, fits: Sequence[SimpleNamespace]) -> DataFrame:
 
 def _grow_trees(
     binned: DataFrame,
-    groups: list[list[_Member]],
+    groups: _Groups,
     fits: Sequence[SimpleNamespace],
     running: list[int],
     tree_no: int,
@@ -116,11 +119,13 @@ def _grow_trees(
         for index in growing:
             *place, g, h = np.array(winners[index]).reshape(-1, 5).T
             trees[index] = trees[index].split(Bins(*np.array(place, dtype=np.intp), g + 1j * h))
-        growing = {k: one for k, one in trees.items() if one.n_open and one.depth < fits[k].max_depth}
+        growing = {
+            k: one for k, one in trees.items() if one.n_open and one.depth < fits[k].max_depth
+        }
     return trees
 
 
-def _tallies(binned: DataFrame, groups: list[list[_Member]], measured: set[int]) -> DataFrame:
+def _tallies(binned: DataFrame, groups: _Groups, measured: set[int]) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, batch, members, margins in _current(batches, groups):
             for (index, fit, _), margin in zip(members, margins):
@@ -131,7 +136,7 @@ def _tallies(binned: DataFrame, groups: list[list[_Member]], measured: set[int])
     return partial.groupBy("fit").agg(*[F.sum(F.col("tally")[k]) for k in range(8)])
 
 
-def _bin(batches: Iterator[pa.RecordBatch], groups: list[list[_Member]]) -> Iterator[pa.RecordBatch]:
+def _bin(batches: Iterator[pa.RecordBatch], groups: _Groups) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for binning, members in enumerate(groups):
             fit = members[0].fit
@@ -150,12 +155,13 @@ def _bin(batches: Iterator[pa.RecordBatch], groups: list[list[_Member]]) -> Iter
 
 
 def _current(
-    batches: Iterator[pa.RecordBatch], groups: list[list[_Member]]
+    batches: Iterator[pa.RecordBatch], groups: _Groups
 ) -> Iterator[tuple[pa.RecordBatch, Batch, list[_Member], np.ndarray]]:
     """Yield the rows of each binning, with its members and a line of present margins for each."""
     for stored in batches:
         for binning in stored["binning"].unique():
-            rows, members = stored.filter(pc.equal(stored["binning"], binning)), groups[binning.as_py()]
+            rows = stored.filter(pc.equal(stored["binning"], binning))
+            members = groups[binning.as_py()]
             cuts = members[0].fit.cuts
             bins = to_matrix(rows["bins"], len(cuts))
             margins = to_matrix(rows["margins"], len(members)).T.copy()
@@ -167,14 +173,14 @@ def _current(
 
 
 def _advance(
-    batches: Iterator[pa.RecordBatch], groups: list[list[_Member]]
+    batches: Iterator[pa.RecordBatch], groups: _Groups
 ) -> Iterator[pa.RecordBatch]:
     for rows, _, _, margins in _current(batches, groups):
         yield rows.drop_columns("margins").append_column("margins", from_matrix(margins.T))
 
 
 def _partial_sums(
-    batches: Iterator[pa.RecordBatch], groups: list[list[_Member]], trees: dict[int, Tree], tree_no: int
+    batches: Iterator[pa.RecordBatch], groups: _Groups, trees: dict[int, Tree], tree_no: int
 ) -> Iterator[pa.RecordBatch]:
     for _, batch, members, margins in _current(batches, groups):
         for (index, fit, _), margin in zip(members, margins):

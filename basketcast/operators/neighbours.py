@@ -163,9 +163,11 @@ class DonorIndex:
         )
 
     def _search_away(self, home: DataFrame) -> DataFrame:
-        carried = ("probe_no", "group", "point", "targets", "bounds", "budget", "only_gap", "own_id")
+        carried = ("probe_no", "group", "point", "targets", "bounds", "own_id")
         visits = home.select(
             *[name for name in carried if name in home.columns],
+            "budget",
+            "only_gap",
             F.struct("region", "shard").alias("home"),
             F.explode("regions").alias("region"),
         )
@@ -205,7 +207,9 @@ class DonorIndex:
         return min(SAMPLE_PER_REGION, self.tiling.region_donors)
 
     def _is_drawn(self, n_donors: Column) -> Column:
-        n_regions = F.least(n_donors / self.tiling.region_donors, F.lit(self.tiling.regions_per_tree))
+        n_regions = F.least(
+            n_donors / self.tiling.region_donors, F.lit(self.tiling.regions_per_tree)
+        )
         return F.abs(F.xxhash64("point") / 2.0**63) < n_regions * self._leaf_size / n_donors
 
     def _region(self, as_home: bool) -> Column:
@@ -234,7 +238,9 @@ class DonorIndex:
         shards = _parts("n_donors", self.tiling.shard_donors)
         lanes = _parts("count", self.tiling.lane_probes)
         load = (F.col("count") * shards + F.col("n_donors") * lanes).alias("load")
-        layout = materialize(counts.select("region", shards.alias("shards"), lanes.alias("lanes"), load))
+        layout = materialize(
+            counts.select("region", shards.alias("shards"), lanes.alias("lanes"), load)
+        )
         n_regions, n_rows = layout.agg(F.count("*"), total("load")).first()
         n_tasks = max(parallelism(visits.sparkSession), n_rows // ROWS_PER_TASK)
         return _Tiles(layout.drop("load"), n_regions, self.donors, n_tasks)
@@ -289,7 +295,9 @@ def _extent(space: Space) -> list[Column]:
     """Aggregate donors to their number, and their lowest and highest value on each axis."""
     values = [f"nanvl(point[{axis}], null)" for axis in range(1 + space.n_numeric)]
     low, high = (", ".join(f"{end}({value})" for value in values) for end in ("min", "max"))
-    return [*map(F.expr, ["count(*) as n_donors", f"array({low}) as low", f"array({high}) as high"])]
+    return [
+        *map(F.expr, ["count(*) as n_donors", f"array({low}) as low", f"array({high}) as high"])
+    ]
 
 
 def _lowest_ids(donors: DataFrame, count: int, *keys: str) -> DataFrame:

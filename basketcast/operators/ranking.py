@@ -47,8 +47,9 @@ def number_rows(
 
 
 def running_totals(frame: DataFrame, order: Order, totals: Mapping[str, str]) -> DataFrame:
-    """Add, as {name: column}, the sums of columns over all earlier rows of an order without ties."""
-    ranges = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    """Add, as {name: column}, sums over all earlier rows of an order without ties."""
+    ranges = frame.repartitionByRange(*order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     earlier = (Window.unboundedPreceding, -1)
     # One row per partition.
     before = Window.orderBy("_range").rowsBetween(*earlier)

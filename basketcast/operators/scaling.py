@@ -36,7 +36,9 @@ class RangeScalerModel(Stage, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self["ranges"])
-        return dataset.withColumns({name: self.scaled(name, self["snap"]) for name in self["ranges"]})
+        return dataset.withColumns(
+            {name: self.scaled(name, self["snap"]) for name in self["ranges"]}
+        )
 
     def scaled(self, name: str, snap: bool = False) -> Column:
         """Scale one fitted column."""

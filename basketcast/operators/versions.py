@@ -46,8 +46,8 @@ def load_history(table: KeyedTable, history: DataFrame, feed: DataFrame) -> None
 def merge_feed(table: KeyedTable, feed: DataFrame, batch: int = 0) -> None:
     """Upsert the deliveries that are more recent than the stored rows, all at once or not at all.
 
-    Only those rows are written, with this `batch_no`. Merging a feed again finds none and leaves the
-    table untouched.
+    Only those rows are written, with this `batch_no`. Merging a feed again finds none and leaves
+    the table untouched.
     """
     latest = latest_deliveries(null_non_finite(feed.select(*RECENCY, *SESSION_COLUMNS)))
     stored = table.read([*RECENCY, "in_history"])

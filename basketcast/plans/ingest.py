@@ -63,7 +63,9 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None =
     report = rejected.select(
         "line_id", "file_name", "line_no", "reason", "column_name", "line_text"
     )
-    return write_table(report, output or result_folder(spark, "csv_rejected_lines"), "rejected_lines")
+    return write_table(
+        report, output or result_folder(spark, "csv_rejected_lines"), "rejected_lines"
+    )
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

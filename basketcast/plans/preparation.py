@@ -30,7 +30,9 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the indicator columns that encoding produces, and store the list as `vocabulary`."""
     vocabulary = categories.vocabulary(_cleaned_factors(spark, data_dir, "train"))
-    return write_table(vocabulary, output or result_folder(spark, "one_hot_vocabulary"), "vocabulary")
+    return write_table(
+        vocabulary, output or result_folder(spark, "one_hot_vocabulary"), "vocabulary"
+    )
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

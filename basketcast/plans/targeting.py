@@ -52,19 +52,22 @@ def calibrated_targeting(
 ) -> DataFrame:
     """Value every test session by the purchase rate that past sessions had at its score.
 
-    The best get a `target_rank` and are exported as `target_list`, and `roi` is their return without
-    the scorer's optimism. The curve is stored as `calibration`, for later scores.
+    The best get a `target_rank` and are exported as `target_list`, and `roi` is their return
+    without the scorer's optimism. The curve is stored as `calibration`, for later scores.
     """
     output = output or result_folder(spark, "calibrated_targeting")
     calibration = Calibration.fit(scored_train(spark, data_dir))
     calibration.save(spark, output)
-    rated = _valued(spark, data_dir).withColumn("calibrated_proba", calibration.rate(F.col("purchase_proba")))
+    rate = calibration.rate(F.col("purchase_proba"))
+    rated = _valued(spark, data_dir).withColumn("calibrated_proba", rate)
     valued = rated.withColumn("expected_value", F.expr("calibrated_proba * price_after_discount"))
     targets = materialize(targeting.target_list(valued, size, targeting.VALUE_DECIMALS))
     exports.write_target_list(null_non_finite(targets), output)
     roi = F.lit(targeting.report(targets, budget).first().roi).alias("roi")
     ranked = valued.join(targets.select("id", "target_rank"), "id", "left")
-    return ranked.select("id", "purchase_proba", "calibrated_proba", "expected_value", "target_rank", roi)
+    return ranked.select(
+        "id", "purchase_proba", "calibrated_proba", "expected_value", "target_rank", roi
+    )
 
 
 def submission_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

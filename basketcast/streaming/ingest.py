@@ -65,7 +65,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     lines = read_table(spark, data_dir, "session_csv_lines")
     landing, deliveries = folder / "landing", folder / "deliveries"
     earlier = [part.path for _, part in deliveries.finished_parts("delivery")]
-    names = lines.select("file_name").subtract(spark.read.schema("file_name string").parquet(*earlier))
+    names = lines.select("file_name").subtract(
+        spark.read.schema("file_name string").parquet(*earlier)
+    )
     if not earlier or not names.isEmpty():
         (deliveries / f"delivery={len(earlier)}").store_once(names)
     for number, delivery in deliveries.finished_parts("delivery"):

@@ -115,8 +115,8 @@ def start_threshold_monitor(
     """Match outcomes with scores in whichever order they come, and retune the days they touch.
 
     The streams meet in an aggregation by id instead of a join. Its state is one row per id, however
-    many copies of a session or score arrive. Beyond that, only counts per day, outcome and threshold
-    are kept, so a batch reads nothing that grows with the sessions.
+    many copies of a session or score arrive. Beyond that, only counts per day, outcome and
+    threshold are kept, so a batch reads nothing that grows with the sessions.
     """
     outcomes = sessions.where(is_labelled()).select("id", LABEL, "day_index").dropna()
     usable = scores.select("id", finite("purchase_proba").alias("purchase_proba")).dropna()

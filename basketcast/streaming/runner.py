@@ -22,7 +22,8 @@ REPLAY_BATCHES = 3
 # A batch gets a file per core, as long as the files stay within these sizes.
 ROWS_PER_FILE = (10_000, 5_000_000)
 
-# State is kept per session, so it has to live on disk. These apply unless the session says otherwise.
+# State is kept per session, so it has to live on disk. These apply unless the session says
+# otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

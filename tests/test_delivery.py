@@ -25,11 +25,15 @@ def delivered(spark, odd_dir, tmp_path_factory):
 
 def test_a_separate_run_gives_the_probabilities_of_the_fit(delivered, odd_dir):
     output, rows = delivered
-    assert len(rows) == sum(len(read_rows(odd_dir, one)) for one in ("train_sessions", "session_feed"))
+    assert len(rows) == sum(
+        len(read_rows(odd_dir, one)) for one in ("train_sessions", "session_feed")
+    )
     assert len(read_csv(output / "predictions")) == len(rows)
     for row in rows:
         was_fitted = row.feed_id is None and row.purchase in (0, 1)
-        assert row.fit_proba == (pytest.approx(row.purchase_proba, abs=1e-12) if was_fitted else None)
+        assert row.fit_proba == (
+            pytest.approx(row.purchase_proba, abs=1e-12) if was_fitted else None
+        )
         assert row.purchase_prediction == (row.purchase_proba >= row.threshold)
     assert max(row.price for row in rows) > 100
 
@@ -58,7 +62,7 @@ def test_a_table_of_another_schema_is_modelled(spark, tmp_path):
         "timestamp_seconds(600 - id) as opened",
         "if(id % 50 = 0, null, id % 7) as `n.replies`",
         "if(id % 3 = 0, ' URGENT', 'normal') as urgency",
-        "case when id = 599 then null when id % 3 = 0 then 'late' else string(id % 2) end as result",
+        "if(id = 599, null, if(id % 3 = 0, 'late', string(id % 2))) as result",
     )
     roles = Roles("result", "late", keys=["ticket"], time="opened")
     with pytest.raises(ValueError, match="absent: opened"):
@@ -74,7 +78,9 @@ def test_a_table_of_another_schema_is_modelled(spark, tmp_path):
 
 def test_the_full_size_baseline_withstands_outliers(spark, medium_dir, tmp_path):
     outliers = [session(1, items_in_cart=-99_999), session(2, items_in_cart=10**12, price=1e12)]
-    write_rows(tmp_path, "train_sessions", read_rows(medium_dir, "train_sessions") + outliers, SESSIONS)
+    write_rows(
+        tmp_path, "train_sessions", read_rows(medium_dir, "train_sessions") + outliers, SESSIONS
+    )
     folds = modelling.baseline_model(spark, str(tmp_path), str(tmp_path / "out")).collect()
     always_one = fmean(2 * fold.valid_buyers / (fold.valid_buyers + fold.n_valid) for fold in folds)
     assert fmean(fold.f1 for fold in folds) > always_one + 0.18

@@ -60,11 +60,15 @@ def test_contributions_equal_the_mean_over_all_orders(spark, tmp_path):
             for k, name in enumerate(order):
                 expected[name] += (total(row, order[: k + 1]) - total(row, order[:k])) / 24
         assert found.contributions == pytest.approx(list(expected.values()), abs=1e-9)
-        assert (found.base_margin, found.margin) == pytest.approx((total(row, ()), total(row, NAMES)))
+        assert (found.base_margin, found.margin) == pytest.approx(
+            (total(row, ()), total(row, NAMES))
+        )
 
 
 def test_contributions_add_up_to_the_stored_models_score(spark, odd_dir, tmp_path):
-    scores = {row.id: row.purchase_proba for row in scoring.score_stored_model(spark, odd_dir).collect()}
+    scores = {
+        row.id: row.purchase_proba for row in scoring.score_stored_model(spark, odd_dir).collect()
+    }
     rows = scoring.explain_session_scores(spark, odd_dir, str(tmp_path)).collect()
     assert sorted(row.id for row in rows) == sorted(scores)
     assert {len(row.contributions) for row in rows} == {len(read_rows(tmp_path, "feature_names"))}

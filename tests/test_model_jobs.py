@@ -71,11 +71,15 @@ def test_any_classifier_and_score_can_be_cross_validated(spark, training):
         "logistic": LogisticRegression(weightCol="weight", maxIter=5),
         "prior": validation.PriorClassifier(),
     }
-    scores = validation.standard_scores() | {"pairs": F.collect_list(F.struct("purchase", "purchase_proba"))}
+    scores = validation.standard_scores() | {
+        "pairs": F.collect_list(F.struct("purchase", "purchase_proba"))
+    }
     three = replace(training, n_folds=3)
     rows = sorted(validation.cross_validate(three, classifiers, scores).collect())
     assert [(row.n_train, row.n_train + row.n_valid) for row in rows] == three.folds.bounds * 3
-    assert [row.f1 for row in rows[:3]] == [one.quality.f1 for one in three.run(*three.on_each_fold(SMALL))]
+    assert [row.f1 for row in rows[:3]] == [
+        one.quality.f1 for one in three.run(*three.on_each_fold(SMALL))
+    ]
     for row in rows:
         others, buyers = (np.array([p for label, p in row.pairs if label == k]) for k in (0, 1))
         assert row.roc_auc == pytest.approx((np.sign(buyers[:, None] - others).mean() + 1) / 2)

@@ -82,7 +82,7 @@ def test_a_restart_appends_nothing_twice(spark, odd_dir, tmp_path, job):
     assert_same_rows(rows_of(result), duckdb_rows(odd_dir, APPENDING[job]))
 
 
-def test_a_resumed_stream_takes_up_new_deliveries_with_its_state_on_disk(spark, small_dir, tmp_path):
+def test_a_resumed_stream_takes_up_new_deliveries(spark, small_dir, tmp_path):
     deliveries, feed = read_rows(small_dir, "session_feed"), tmp_path / "session_feed.parquet"
     feed.mkdir()
     for name, part in (("first", deliveries[:100]), ("second", deliveries[100:])):

@@ -30,7 +30,9 @@ def data_dir(tmp_path_factory):
     train = [session(id, day_index=day, purchase=bought) for id, (day, bought, _) in PAST.items()]
     test = [session(id, price=10.0 * id, discount=0, day_index=None) for id in range(10, 15)]
     feed = [
-        train[4] | {"feed_id": n, "received_at": noon, "updated_at": noon, "purchase": 1, "price": gap}
+        train[4] | {
+            "feed_id": n, "received_at": noon, "updated_at": noon, "purchase": 1, "price": gap
+        }
         for n, gap in enumerate([None, math.nan])
     ]
     scores = {
@@ -131,7 +133,9 @@ def test_the_smaller_of_two_equal_subsets_is_best(spark, tmp_path):
         for tree, (name, gain) in enumerate(gains)
     ]
     write_rows(tmp_path, "model_nodes", nodes, NODES.append(pa.field("model_id", pa.int64())))
-    assert experiments.best_subset(spark, str(tmp_path)).collect() == [(7, 1, 2, 0.5, ["price", "age"])]
+    assert experiments.best_subset(spark, str(tmp_path)).collect() == [
+        (7, 1, 2, 0.5, ["price", "age"])
+    ]
 
 
 def test_all_interaction_formulas(spark):
