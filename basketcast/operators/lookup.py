@@ -16,6 +16,9 @@ BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 10_000
 
+# A Bloom filter sets this many bits of one 64-bit cell per key.
+BITS_PER_KEY = 4
+
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a stored frame, in rows and as JSON text, and tell if every executor can hold it."""
@@ -24,19 +27,53 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES
 
 
+def may_be_among(lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """Test a row's keys against a blocked Bloom filter of a stored frame's, which have their types.
+
+    Every key of the frame passes, and about one in 5,000 others. The filter is never larger than a
+    broadcast, so beyond a few million keys more and more of the others pass.
+    """
+    n_cells = min(lookup.count() + 1, BROADCAST_BYTES // 8)
+    hashed = F.xxhash64(*keys)
+    cell, bits = F.pmod(F.shiftright(hashed, 32), F.lit(n_cells)), F.lit(0)
+    for k in range(BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * k).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    blank = lookup.sparkSession.range(n_cells).selectExpr("id as cell", "0L as bits")
+    cells = blank.union(lookup.select(cell, bits)).groupBy("cell").agg(F.bit_or("bits").alias("on"))
+    table = cells.agg(F.sort_array(F.collect_list(F.struct("cell", "on")))["on"]).scalar()
+    return F.bitwise_not(table[cell]).bitwiseAND(bits) == 0
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    sparse: bool = False,
 ) -> DataFrame:
     """Left-join a lookup table without gathering the rows of a hot key in one task.
 
     The lookup is broadcast if it measures small enough. Otherwise the keys are counted, and each
     hot one is split by a hash of `spread_by` into as many parts as its size calls for.
+
+    `sparse` suits wide, stored rows of which few have a match. They are then read once more, so
+    that those which cannot match stay out of the shuffle.
     """
     # Fresh column identities keep a lookup that derives from `rows` from looking like a self-join.
     lookup = materialize(lookup.toDF(*lookup.columns))
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), "left")
+    if not sparse:
+        return _join_splitting_hot_keys(rows, lookup, keys, spread_by)
+    may_match = may_be_among(lookup, keys)
+    joined = _join_splitting_hot_keys(rows.where(may_match), lookup, keys, spread_by)
+    return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
 
+def _join_splitting_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str
+) -> DataFrame:
     key = F.xxhash64(*keys).alias("_key")
     heaviest = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SALT)
     hot = heaviest.orderBy(F.desc("count"), "_key").limit(MAX_HOT_KEYS)

@@ -80,6 +80,21 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, hot, monkeypatch, plan
     assert sorted(salted.collect()) == sorted(broadcast.collect())
 
 
+def test_the_bloom_filter_passes_every_key_and_few_others(spark):
+    passing = spark.range(200_000).where(lookup.may_be_among(spark.range(3000), ["id"])).collect()
+    assert {row.id for row in passing} >= set(range(3000)) and len(passing) < 3100
+    assert spark.range(1000).where(lookup.may_be_among(spark.range(0), ["id"])).isEmpty()
+
+
+def test_rows_that_go_around_a_sparse_join_are_not_lost(spark, hot, monkeypatch, plan_of):
+    names = spark.range(45, 60).selectExpr("id as key", "concat('key ', id) as name")
+    rows = hot.withColumn("key", F.nullif("key", F.lit(1)))
+    expected = sorted(rows.join(names, "key", "left").collect(), key=repr)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 16)
+    joined = lookup.join_lookup(rows, names, ["key"], "id", sparse=True)
+    assert "Union" in plan_of(joined) and sorted(joined.collect(), key=repr) == expected
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert workspace.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
