@@ -5,8 +5,8 @@ document that holds k of a window's n shingles must hold one of any n - k + 1 of
 n - k + 1 that are rarest in the corpus are joined (Chaudhuri et al., ICDE 2006). Candidates that
 fit the document by length and position are then verified shingle by shingle.
 
-The corpus is read once. Only occurrences of benchmark shingles are kept, and shingles are compared
-as text, so the result is exact.
+The corpus is read once and never shuffled: a Bloom filter keeps just the positions that may hold a
+benchmark shingle. From there on shingles are compared as text, so the result is exact.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.documents import identity, lower_ascii, whole_text, with_verdicts, words_of
 from basketcast.operators.columns import pin_columns
-from basketcast.operators.lookup import join_lookup
+from basketcast.operators.lookup import join_lookup, may_be_among
 from basketcast.workspace import materialize
 
 # In lower-cased text, a run of digits, letters and non-ASCII characters.
@@ -25,7 +25,7 @@ def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    shingle_words: int = 3,
+    shingle_words: int = 5,
     min_containment: float = 1.0,
 ) -> DataFrame:
     """Find the words of each document that repeat a window of a benchmark item.
@@ -108,7 +108,7 @@ def _shingled(windows: DataFrame, shingle_words: int, min_containment: float) ->
 
 
 def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """List the positions of benchmark shingles, and mark one row per document as `is_first`."""
+    """List the likely positions of benchmark shingles. One row per document `is_first`."""
     widths = [row.width for row in windows.select("width").distinct().collect()] or [1]
     worded = pin_columns(docs.select("doc_id", "text"), {"doc": identity(), "words": _words()})
     shifted = [F.slice("words", k + 1, F.size("words")).alias(f"w{k}") for k in range(max(widths))]
@@ -127,15 +127,10 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
     shingled = positions.select(
         "doc", "n_words", "position", F.posexplode(F.array(*shingles)).alias("kind", "shingle")
     )
-    known = windows.select(F.explode("shingles").alias("shingle"), F.lit(True).alias("is_known"))
-    marked = join_lookup(shingled, known.distinct(), ["shingle"], spread_by="doc")
-    return marked.selectExpr(
-        "doc",
-        "n_words",
-        "position",
-        "if(is_known, shingle, null) as shingle",
-        "kind = 0 and ifnull(position, 0) = 0 as is_first",
-    ).where("is_first or shingle is not null")
+    is_likely = may_be_among(windows.select(F.explode("shingles").alias("shingle")), ["shingle"])
+    is_first = F.expr("kind = 0 and ifnull(position, 0) = 0")
+    columns = {"shingle": F.when(is_likely, F.col("shingle")), "is_first": is_first}
+    return shingled.where(is_first | is_likely).withColumns(columns).drop("kind")
 
 
 def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.numeric import total
 from basketcast.operators.lookup import join_lookup
-from basketcast.workspace import parallelism
+from basketcast.operators.ranking import number_rows
+from basketcast.workspace import materialize, parallelism
 
 # On the JVM, a run of anything but the six ASCII white-space characters.
 WORD = r"\S+"
 
+# An id with more rows than this is hot.
+HOT_ID_ROWS = 1000
+
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 << 20
 
@@ -52,7 +56,22 @@ def identity() -> Column:
 def with_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Left-join verdicts by `identity`. Each document is wrapped as `row`, so no name clashes."""
     wrapped = docs.select(F.struct("*").alias("row"), identity())
-    return join_lookup(wrapped, verdicts, ["doc"], spread_by="doc")
+    return join_lookup(wrapped, verdicts, ["doc"], spread_by="doc", sparse=True)
+
+
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add `copy` beside the identity `doc`, so that hashing both parts even equal rows of a hot id.
+
+    It is 0 for all other ids. If there is no hot id, nothing but the ids is read.
+    """
+    keyed, zero = rows.withColumn("id", F.struct("doc.doc_id")), F.lit(0).cast("bigint")
+    hot = materialize(keyed.groupBy("id").count().where(F.col("count") > HOT_ID_ROWS))
+    if hot.isEmpty():
+        return rows.withColumn("copy", zero)
+    marked = join_lookup(keyed, hot, ["id"], spread_by=F.monotonically_increasing_id())
+    numbered = number_rows(marked.where("count is not null"), ["doc"], "copy")
+    others = marked.where("count is null").withColumn("copy", zero)
+    return others.unionByName(numbered).select(*rows.columns, "copy")
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -109,7 +109,8 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
         if index is None:
             wanted = set().union(*[query.trigrams() for query in indexed.values()])
             index = trigrams.build_index(docs, wanted)
-        rows = join_lookup(rows, trigrams.search(index, indexed), ["key"], spread_by="text")
+        candidates = trigrams.search(index, indexed)
+        rows = join_lookup(rows, candidates, ["key"], spread_by="text", sparse=True)
     else:
         rows = rows.withColumn("queries", F.lit(None).cast("array<int>"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketcast.llm.blocks import scramble
-from basketcast.llm.documents import identity
+from basketcast.llm.documents import identity, with_copy_numbers
 from basketcast.operators.columns import constant
 
 N_PASSES = 8
@@ -98,8 +98,9 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     Unlike ranges, such buckets need no sample, so the texts are shuffled once and never stored.
     """
     n_buckets = min(docs.count() // BUCKET_ROWS + 1, MAX_BUCKETS)
-    rows = docs.select(F.struct("*").alias("row"), identity())
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("doc"), F.lit(n_buckets)).cast("int"))
+    bucket = F.pmod(F.xxhash64("doc", "copy"), F.lit(n_buckets)).cast("int")
+    rows = with_copy_numbers(docs.select(F.struct("*").alias("row"), identity()))
+    rows = rows.withColumn("bucket", bucket)
     sizes = np.zeros(n_buckets, dtype=np.int64)
     counted = rows.groupBy("bucket").count().toArrow()
     sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from basketcast.kernels.arrays import to_lists
 from basketcast.llm.blocks import CodedWords, scramble
-from basketcast.llm.documents import text_bytes, texts
+from basketcast.llm.documents import identity, text_bytes, texts, with_copy_numbers
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 4
@@ -69,8 +69,9 @@ def remove_repeats(
     docs = texts(docs)
     n_blocks = text_bytes(docs) // block_bytes + 1
     n_tasks = max(math.ceil(n_blocks / BLOCKS_PER_TASK), min(n_blocks, 8))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    dealt = docs.withColumn("block", block).repartition(n_tasks, "block")
+    block = F.pmod(F.xxhash64("doc", "copy"), F.lit(n_blocks)).cast("int").alias("block")
+    dealt = with_copy_numbers(docs.select("*", identity())).select("doc_id", "text", block)
+    dealt = dealt.repartition(n_tasks, "block")
 
     def blocks():
         return dealt.toDF(*dealt.columns).groupBy("block")
@@ -102,7 +103,7 @@ def remove_repeats(
 
 
 class _Windows(NamedTuple):
-    """The distinct windows of a block, in the order of their keys, which all three steps agree on."""
+    """The distinct windows of a block in the order of their keys, on which all steps agree."""
 
     rows: pa.Table
     words: CodedWords

@@ -1,5 +1,7 @@
 import pytest
 
+from basketcast.llm import documents
+from basketcast.operators import lookup
 from tests.support import read_rows
 
 
@@ -15,3 +17,15 @@ def few_partitions(spark):
 def stored_rows(small_dir) -> list[tuple[int, str]]:
     """The id and text of every stored document."""
     return [(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")]
+
+
+@pytest.fixture
+def few_rows_make_an_id_hot(monkeypatch):
+    monkeypatch.setattr(documents, "HOT_ID_ROWS", 5)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Run a test as it is, and again with every lookup too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)

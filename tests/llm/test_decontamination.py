@@ -100,7 +100,7 @@ def test_partial_containment_loses_nothing_without_broadcasts(spark, monkeypatch
     assert 0 < sum(map(bool, expected.values())) < len(docs)
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+def test_only_contaminated_rows_are_dropped(spark, either_join):
     clean = [row for row, found in zip(ROWS, overlaps(ROWS, ITEMS)) if not found[2]]
     assert_keeps(drop_contaminated(documents(spark, ROWS), benchmark(spark, ITEMS)), clean)
 

@@ -47,6 +47,15 @@ def test_stored_shards_hold_every_row_in_slot_order(spark, tmp_path, monkeypatch
     assert bag(assign_shards(documents(spark, ROWS[::-1]).repartition(5), 3)) == bag(stored)
 
 
+def test_equal_rows_of_a_hot_id_are_numbered_apart(spark, monkeypatch, few_rows_make_an_id_hot):
+    monkeypatch.setattr(sharding, "BUCKET_ROWS", 7)
+    rows = [*ROWS[:100], *[(None, "hot")] * 50]
+    found = assign_shards(documents(spark, rows), 3).select("row_number", "row.*").collect()
+    assert sorted(row.row_number for row in found) == list(range(150))
+    hot = [row.row_number for row in found if row.text == "hot"]
+    assert len(hot) == 50 and max(hot) - min(hot) > 100
+
+
 def test_the_job_on_stored_tables(spark, small_dir, stored_rows):
     found = queries.shard_assignments(spark, small_dir).collect()
     assert sorted(8 * row.slot + row.shard for row in found) == list(range(len(stored_rows)))

@@ -45,6 +45,12 @@ def test_neither_blocks_nor_a_crowded_sketch_change_the_result(spark, sizes):
     assert [removed[n] for n in (5, 6, 7)] == [[], [(0, 60), (80, 140)], [(0, 60)]]
 
 
+def test_equal_rows_of_a_hot_id_may_lie_in_several_blocks(spark, few_rows_make_an_id_hot):
+    rows = [*ROWS[:8], *[(6, PASSAGE), (3, prose(3, 20))] * 20]
+    found = substrings.remove_repeats(documents(spark, rows), block_bytes=2000)
+    assert bag(found.drop("removed")) == Counter(deduplicated(rows))
+
+
 @pytest.mark.parametrize("width", [1, 6])
 def test_other_widths_on_a_tiny_alphabet(spark, width):
     generator = random.Random(width)
@@ -56,9 +62,8 @@ def test_other_widths_on_a_tiny_alphabet(spark, width):
 def test_the_sketch_passes_all_repeats_and_few_others():
     codes = np.random.default_rng(1).choice(2**31, 20_000, replace=False).astype(np.int32)
     parts = pa.table({"block": [0, 1], "shard": [0, 0], "codes": [codes, codes[:500]]})
-    first, second = substrings._estimate(
-        parts, substrings.COUNTERS_PER_WINDOW
-    )["answers"].to_pylist()
+    estimates = substrings._estimate(parts, substrings.COUNTERS_PER_WINDOW)
+    first, second = estimates["answers"].to_pylist()
     assert all(first[:500] + second) and sum(first[500:]) < 100
 
 
