@@ -18,6 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "--output", required=True, help="folder for all results; reuse it to resume"
     )
     parser.add_argument("--trials", type=int, default=defaults.n_trials, help="search trials")
+    parser.add_argument("--folds", type=int, default=defaults.n_folds, help="validation folds")
     parser.add_argument(
         "--list-size", type=int, default=defaults.list_size, help="sessions to target"
     )
@@ -27,7 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("basketcast").setLevel(logging.INFO)
     settings = RunSettings(
-        n_trials=options.trials, list_size=options.list_size, budget=options.budget
+        n_trials=options.trials,
+        n_folds=options.folds,
+        list_size=options.list_size,
+        budget=options.budget,
     )
     spark = build_session()
     target_buyers(spark, options.train, options.test, options.output, settings)
