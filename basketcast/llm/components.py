@@ -1,7 +1,7 @@
 """Connected components, of one bounded edge list and of a graph that is spread over a cluster."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.operators.lookup import join_lookup
@@ -33,18 +33,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = edges.selectExpr("greatest(node, root) as node", "least(node, root) as root")
     edges = materialize(edges.distinct())
     while True:
-        edges, n_lifted = _rewire(edges, "root", "node", "ifnull(lowest, root)")
-        edges, n_merged = _rewire(edges, "node", "if(root = lowest, node, root)", "lowest")
-        if not n_lifted and not n_merged:
+        edges, lifted = _rewire(edges, "root", "node", "ifnull(lowest, root)")
+        edges, merged = _rewire(edges, "node", "if(root = lowest, node, root)", "lowest")
+        if not lifted and not merged:
             return edges
 
 
-def _rewire(edges: DataFrame, end: str, node: str, root: str) -> tuple[DataFrame, int]:
-    """Restate each edge, given the `lowest` node that its `end` points to, and count changes."""
+def _rewire(edges: DataFrame, end: str, node: str, root: str) -> tuple[DataFrame, bool]:
+    """Restate each edge, given the `lowest` node that its `end` points to. Tell if any moved."""
     lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
     joined = join_lookup(edges, lowest, [end], spread_by=F.struct("node", "root"))
     moved = joined.groupBy(F.expr(node).alias("node"), F.expr(root).alias("root"))
     moved = moved.agg(F.expr(f"max({root} != root) as changed"))
-    changes = Observation()
-    stored = materialize(moved.observe(changes, F.count_if("changed").alias("n")))
-    return stored.drop("changed"), changes.get["n"]
+    stored = materialize(moved)
+    return stored.drop("changed"), not stored.where("changed").isEmpty()
