@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -10,16 +11,16 @@ from tests.odd_rows import add_odd_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.log.level": "ERROR",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.log.level": "ERROR",
+    }
+    # Started elsewhere, the workers cannot import the package, just like executors on a cluster.
+    with chdir(scratch):
+        session = build_session("local[*]", settings)
     yield session
     session.stop()
 
