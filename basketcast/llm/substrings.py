@@ -27,7 +27,10 @@ from basketcast.kernels.arrays import to_lists
 from basketcast.llm.blocks import CodedWords, scramble
 from basketcast.llm.documents import identity, text_bytes, texts, with_copy_numbers
 
-BLOCK_BYTES = 4 << 20
+# Every block sends a part to every shard. So that a part still stands for this much text, blocks
+# grow with the square root of the corpus, within these sizes.
+PART_BYTES = 256
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
 BLOCKS_PER_TASK = 4
 
 SKETCH_DEPTH = 3
@@ -44,7 +47,7 @@ _RESULT = (
 def remove_repeats(
     docs: DataFrame,
     window_words: int = 13,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     counters_per_window: float = COUNTERS_PER_WINDOW,
 ) -> DataFrame:
     """Remove each word under a window that also starts in a document with a smaller id.
@@ -56,7 +59,8 @@ def remove_repeats(
     Args:
         docs: `doc_id` and `text`.
         window_words: Length of a window.
-        block_bytes: Text per block and per shard of the sketch. It bounds a task's memory.
+        block_bytes: Text per block and per shard of the sketch. It bounds a task's memory, and
+            by default follows from the size of the corpus.
         counters_per_window: Width of the sketch. Fewer counters let more windows through to the
             grouping, and do not change the result.
 
@@ -67,7 +71,7 @@ def remove_repeats(
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     docs = texts(docs)
-    n_blocks = text_bytes(docs) // block_bytes + 1
+    n_blocks = _count_blocks(text_bytes(docs), block_bytes)
     n_tasks = max(math.ceil(n_blocks / BLOCKS_PER_TASK), min(n_blocks, 8))
     block = F.pmod(F.xxhash64("doc", "copy"), F.lit(n_blocks)).cast("int").alias("block")
     dealt = with_copy_numbers(docs.select("*", identity())).select("doc_id", "text", block)
@@ -102,6 +106,11 @@ def remove_repeats(
     return results.applyInArrow(lambda rows, answers: windows(rows).rewrite(answers), _RESULT)
 
 
+def _count_blocks(corpus_bytes: int, block_bytes: int | None) -> int:
+    fitting = min(max(math.isqrt(corpus_bytes * PART_BYTES), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    return corpus_bytes // (block_bytes or fitting) + 1
+
+
 class _Windows(NamedTuple):
     """The distinct windows of a block in the order of their keys, on which all steps agree."""
 

@@ -49,6 +49,13 @@ def test_counts_and_fixed_rules(spark):
     assert [row[-1] for row in expected if row[0] in range(32, 36)] == [True, False, False, True]
 
 
+def test_statistics_of_a_short_and_of_a_null_text(spark):
+    docs = documents(spark, [(1, "a 12 #!\na 12 #!\nxyz end."), (2, None)])
+    measured = quality.text_statistics(docs).select(*quality.STATISTICS)
+    short = (8, 17 / 8, 2 / 8, 2 / 8, 3 / 8, 8 / 3, 1 / 3, 6 / 8)
+    assert bag(measured) == Counter([short, (0,) * len(short)])
+
+
 def test_the_job_on_stored_tables(spark, small_dir, stored_rows):
     judged = queries.quality_verdicts(spark, small_dir).drop("kept", "reason")
     assert bag(judged) == Counter(counted(*row) for row in stored_rows)
