@@ -8,6 +8,7 @@ executors with their margins, which are stored every few trees.
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -27,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TREES_PER_STORE = 8
 
+# So many Arrow batches are summed together. The more rows, the fewer sums leave Python per row.
+BATCHES_AT_ONCE = 8
+
 # The feature under which a node's totals are sent.
 TOTALS = -1
 
@@ -158,7 +162,7 @@ def _current(
     batches: Iterator[pa.RecordBatch], groups: _Groups
 ) -> Iterator[tuple[pa.RecordBatch, Batch, list[_Member], np.ndarray]]:
     """Yield the rows of each binning, with its members and a line of present margins for each."""
-    for stored in batches:
+    for stored in map(pa.concat_batches, batched(batches, BATCHES_AT_ONCE)):
         for binning in stored["binning"].unique():
             rows = stored.filter(pc.equal(stored["binning"], binning))
             members = groups[binning.as_py()]
@@ -172,9 +176,7 @@ def _current(
             yield rows, batch, members, margins
 
 
-def _advance(
-    batches: Iterator[pa.RecordBatch], groups: _Groups
-) -> Iterator[pa.RecordBatch]:
+def _advance(batches: Iterator[pa.RecordBatch], groups: _Groups) -> Iterator[pa.RecordBatch]:
     for rows, _, _, margins in _current(batches, groups):
         yield rows.drop_columns("margins").append_column("margins", from_matrix(margins.T))
 
