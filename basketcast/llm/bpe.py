@@ -40,7 +40,8 @@ TASK_BYTES = 128 << 20
 KNOWN_WORDS = 1 << 21
 
 # The fold is quadratic in a word's length, so words of this many bytes are merged on a heap.
-LONG_WORD = 256
+PLACE_BITS = 8
+LONG_WORD = 1 << PLACE_BITS
 
 _BLOCK = "doc_ids array<bigint>, codes array<array<int>>, words array<array<int>>, n_known bigint"
 
@@ -113,25 +114,28 @@ def _merged(word: Column, vocabulary: Vocabulary) -> Column:
 
     Spark searches a map from its start, so the rank map is dealt into an array of tiny ones. Since
     the bucket and the left token determine the right token, the left one is key enough.
+
+    A pair's place is packed below its rank, so that one minimum tells both what to merge and where.
     """
     keys = vocabulary.keys().tolist()
     buckets = [{} for _ in range(1 << keys[-1].bit_length())]
     for left, right, merged in vocabulary.merges():
-        buckets[keys[left] ^ keys[right]][keys[left]] = keys[merged]
+        buckets[keys[left] ^ keys[right]][keys[left]] = keys[merged] << PLACE_BITS
     rank_map = constant([bucket or None for bucket in buckets], "array<map<string, int>>")
 
     def rank(left: Column, right: Column) -> Column:
         return rank_map.cast("array<map<int, int>>")[left.bitwiseXOR(right)][left]
 
     def step(tokens: Column, size_if_unfinished: Column) -> Column:
-        def merge_best(ranks: Column) -> Column:
-            best = F.array_min(ranks)
-            place = F.array_position(ranks, best).cast("int")
-            before, after = F.slice(tokens, 1, place - 1), F.slice(tokens, place + 2, LONG_WORD)
-            return F.concat(before, F.array(best), after)
-
-        ranks = F.zip_with(tokens, F.slice(tokens, 2, LONG_WORD), rank)
-        shorter = F.transform(F.array(ranks), merge_best)[0]
+        def ranked(token: Column, place: Column) -> Column:
+            return rank(token, F.get(tokens, place + 1)).bitwiseOR(place)
+
+        def merge(best: Column) -> Column:
+            place = best.bitwiseAND(LONG_WORD - 1)
+            before, after = F.slice(tokens, 1, place), F.slice(tokens, place + 3, LONG_WORD)
+            return F.concat(before, F.array(F.shiftright(best, PLACE_BITS)), after)
+
+        shorter = F.transform(F.array(F.array_min(F.transform(tokens, ranked))), merge)[0]
         return F.coalesce(F.when(F.size(tokens) == size_if_unfinished, shorter), tokens)
 
     return F.aggregate(F.sequence(F.size(word), F.lit(2)), word, step)
