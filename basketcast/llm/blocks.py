@@ -19,6 +19,8 @@ def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[p
             if size >= block_bytes:
                 block, waiting, size = pa.concat_batches(waiting), [], 0
                 yield block
+                # Arrow would otherwise sit on the scratch space of the blocks that are done.
+                pa.default_memory_pool().release_unused()
     if waiting:
         yield pa.concat_batches(waiting)
 
