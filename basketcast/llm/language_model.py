@@ -36,8 +36,8 @@ BLOCKS_PER_RUN = 4
 # Added to every count.
 SMOOTHING = 0.5
 
-# The counts of so many words travel with each task. Rarer words are looked up by a join, in which
-# none of them can then hold more than this fraction of the training tokens.
+# The counts of up to so many words travel with each task. Rarer words are looked up by a join, in
+# which none of them can then hold much more than this fraction of the training tokens.
 CARRIED_WORDS = 1 << 18
 
 _SCORED = (
@@ -127,8 +127,8 @@ class LanguageModel:
         counts = docs.select("text").mapInArrow(_count_words, "word string, n bigint")
         counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")))
         n_symbols = settings.n_classes * settings.class_size
-        frequent = _most_frequent(counts, n_symbols - settings.n_shared - 1)
-        symbols = Symbols(frequent["word"].combine_chunks(), n_symbols)
+        frequent = counts.orderBy(F.desc("n"), "word").limit(n_symbols - settings.n_shared - 1)
+        symbols = Symbols(frequent.toArrow()["word"].combine_chunks(), n_symbols)
 
         tokens, types = _totals_per_symbol(counts, symbols)
         tokens[gru.END] = docs.count()
@@ -221,7 +221,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(counts: DataFrame, n_words: int) -> pa.Table:
-    return counts.orderBy(F.desc("n"), "word").limit(n_words).toArrow()
+    """Fetch the words above the lowest count that leaves at most `n_words` of them.
+
+    A sorted limit would send that many words from every partition to one task. The count is read
+    off a small histogram instead, whose logarithmic bins are about 1% wide.
+    """
+    bins = counts.groupBy(F.floor(64 * F.log2("n"))).agg(F.max("n"), F.count("*"))
+    _, highest, sizes = np.array(sorted(bins.collect(), reverse=True), np.int64).reshape(-1, 3).T
+    left_out = highest[np.cumsum(sizes) > n_words].max(initial=0)
+    return counts.where(F.col("n") > int(left_out)).toArrow()
 
 
 def _totals_per_symbol(counts: DataFrame, symbols: Symbols) -> np.ndarray:
