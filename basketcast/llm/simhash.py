@@ -19,12 +19,15 @@ from basketcast.llm.components import component_roots, merge_roots
 from basketcast.llm.documents import identity, lower_ascii, whole_text, with_verdicts, words_of
 from basketcast.operators.columns import constant, pin_columns
 from basketcast.operators.lookup import join_lookup
-from basketcast.workspace import materialize
+from basketcast.workspace import materialize, parallelism
 
 N_BITS = 64
 MAX_RADIUS = 7
 CROWDED_BUCKET = 2048
 
+# A fingerprint enters every table, so tasks are sized by the entries they make, not by their input.
+ENTRIES_PER_TASK = 500_000
+
 # Tasks unpack this many hashes into bits at a time.
 HASHES_AT_ONCE = 65_535
 
@@ -74,7 +77,8 @@ def link_fingerprints(prints: DataFrame, radius: int, crowded: int = CROWDED_BUC
     fingerprint = F.col("fingerprint")
 
     tables = F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("table")
-    entries = prints.select(fingerprint).distinct().select(fingerprint, tables)
+    n_tasks = max(parallelism(prints.sparkSession), prints.count() * len(masks) // ENTRIES_PER_TASK)
+    entries = prints.select(fingerprint).distinct().repartition(n_tasks).select(fingerprint, tables)
     entries = entries.withColumn("key", fingerprint.bitwiseAND(mask))
     full = entries.groupBy("table", "key").count().where(F.col("count") > crowded)
     entries = join_lookup(entries, full, ["table", "key"], spread_by=fingerprint)
