@@ -3,7 +3,7 @@
 Each window of a benchmark item is a set of shingles, tagged with their offsets. A stretch of a
 document that holds k of a window's n shingles must hold one of any n - k + 1 of them, so only the
 n - k + 1 that are rarest in the corpus are joined (Chaudhuri et al., ICDE 2006). Candidates that
-fit the document by length and position are then verified shingle by shingle.
+fit the document by length and position are then verified against the shingles around them.
 
 The corpus is read once and never shuffled: a Bloom filter keeps just the positions that may hold a
 benchmark shingle. From there on shingles are compared as text, so the result is exact.
@@ -52,9 +52,10 @@ def find_overlaps(
     windows = _shingled(items.select("window").distinct(), shingle_words, min_containment)
     windows = materialize(windows)
     scanned = materialize(_scan(docs, windows))
-    postings = scanned.where("shingle is not null")
+    postings = scanned.where("shingle is not null").drop("is_first")
 
-    matches = _verified(_candidates(postings, _prefixes(windows, postings)), postings)
+    surrounded = _with_surroundings(postings, reach=max(window_words - shingle_words, 0))
+    matches = _verified(_candidates(surrounded, _prefixes(windows, postings)))
     covered = F.expr("sequence(start, start + length - 1)")
     found = join_lookup(matches, items, ["window"], spread_by="doc").groupBy("doc")
     found = found.agg(
@@ -143,22 +144,28 @@ def _prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
     return prefixes.select("shingle", "offset", "window", "length", "needed", "shingles")
 
 
+def _with_surroundings(postings: DataFrame, reach: int) -> DataFrame:
+    """Give each different posting those of its document that are `nearby`, itself included."""
+    around = Window.partitionBy("doc").orderBy("position").rangeBetween(-reach, reach)
+    nearby = F.collect_list(F.struct("position", "shingle")).over(around)
+    return postings.distinct().withColumn("nearby", nearby)
+
+
 def _candidates(postings: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Align windows with documents at their prefix shingles, where the whole window fits."""
     joined = join_lookup(postings, prefixes, ["shingle"], spread_by="doc")
     aligned = joined.where("length <= n_words").withColumn("start", F.expr("position - offset"))
-    inside = aligned.where("start between 0 and n_words - length")
-    return inside.select("doc", "start", "window", "length", "needed", "shingles")
+    return aligned.where("start between 0 and n_words - length")
 
 
-def _verified(candidates: DataFrame, postings: DataFrame) -> DataFrame:
+def _verified(candidates: DataFrame) -> DataFrame:
     """Keep the candidates whose stretch of the document holds enough of the window's shingles."""
-    candidate = ["doc", "start", "window", "length", "needed"]
-    expected = candidates.select(*candidate, F.posexplode("shingles").alias("offset", "shingle"))
-    expected = expected.withColumn("position", F.expr("start + offset"))
-    present = expected.join(postings, ["doc", "position", "shingle"], "left_semi")
-    overlaps = present.groupBy(*candidate).agg(F.size(F.collect_set("offset")).alias("overlap"))
-    return overlaps.where("overlap >= needed")
+
+    def is_present(shingle: Column, offset: Column) -> Column:
+        position = (F.col("start") + offset).alias("position")
+        return F.array_contains("nearby", F.struct(position, shingle.alias("shingle")))
+
+    return candidates.where(F.size(F.filter("shingles", is_present)) >= F.col("needed"))
 
 
 def _ranges(positions: Column) -> Column:
