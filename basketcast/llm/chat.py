@@ -97,14 +97,14 @@ def format_windows(
         segment_turns: Most new turns that one task gathers. A window starts at each multiple.
 
     Returns:
-        Per window: `conv_id`; `first_turn`, the position of its first new turn from 0;
-        `n_repeated`, the turns before that one; `n_tokens`; `text`; and `loss_spans`, the code
-        point ranges of its new assistant texts.
+        Per window: `conv_id`; `segment`, null unless the conversation has several; `first_turn`,
+        the position of its first new turn from 0; `n_repeated`, the turns before that one;
+        `n_tokens`; `text`; and `loss_spans`, the code point ranges of its new assistant texts.
     """
     if budget < 1 or not 0 <= history_turns < segment_turns:
         raise ValueError("the budget must be positive, and the history shorter than a segment")
     turns = conversations.selectExpr(
-        "struct(conv_id) as conv", "turn", "ifnull(role, '') as role", "ifnull(text, '') as text"
+        "conv_id", "turn", "ifnull(role, '') as role", "ifnull(text, '') as text"
     )
     segments = _gathered(_in_segments(turns, segment_turns, history_turns), template, count_tokens)
     segments = pin_columns(segments, {"starts": _window_starts(budget, history_turns)})
@@ -113,7 +113,7 @@ def format_windows(
         stop = F.coalesce(F.get("starts", i + 1)["new"], F.size("turns"))
         return _window(start["repeated"], start["new"], stop, len(template.end))
 
-    return segments.select("conv.conv_id", F.inline(F.transform("starts", window)))
+    return segments.select("conv_id", "segment", F.inline(F.transform("starts", window)))
 
 
 def _turn_order() -> list[Column]:
@@ -122,8 +122,10 @@ def _turn_order() -> list[Column]:
 
 def _in_segments(turns: DataFrame, size: int, history: int) -> DataFrame:
     """Add the `segment`. Later segments also get copies of the turns that they may repeat."""
+    # Unlike the bare id, a struct can be joined when the id is null.
+    turns = turns.withColumn("conv", F.struct("conv_id"))
     lengths = materialize(turns.groupBy("conv").count().where(F.col("count") > size))
-    whole = {"segment": F.lit(0).cast("bigint"), "position": F.lit(0), "is_new": F.lit(True)}
+    whole = {"segment": F.lit(None).cast("bigint"), "position": F.lit(0), "is_new": F.lit(True)}
     if lengths.isEmpty():
         return turns.withColumns(whole)
     turns = join_lookup(turns, lengths, ["conv"], spread_by=F.struct("turn", "text"))
@@ -148,7 +150,7 @@ def _gathered(
     head = F.concat(F.lit(template.begin), role, F.lit(template.separator))
     piece = F.concat(head, text, F.lit(template.end))
     turns = turns.withColumns({"head": F.length(head), "piece": piece})
-    so_far = Window.partitionBy("conv", "segment").orderBy("position", *_turn_order())
+    so_far = Window.partitionBy("conv_id", "segment").orderBy("position", *_turn_order())
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turn = F.struct(
         F.sum(F.length("piece")).over(so_far).alias("chars"),
@@ -157,7 +159,7 @@ def _gathered(
         "head",
         "piece",
     )
-    return turns.withColumn("summed", turn).groupBy("conv", "segment").agg(
+    return turns.withColumn("summed", turn).groupBy("conv_id", "segment").agg(
         F.sort_array(F.collect_list("summed")).alias("turns"),
         F.count_if(~F.col("is_new")).cast("int").alias("n_context"),
         F.min(F.when(F.col("is_new"), F.col("position"))).alias("first_position"),

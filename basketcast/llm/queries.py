@@ -99,7 +99,7 @@ def conversation_digests(
     """Read formatted windows back, and digest each conversation's turns and its loss-masked text.
 
     A digest needs all its input in one place, so unlike formatting this gathers whole
-    conversations.
+    conversations. Those of one segment lie together already, so only the others are shuffled.
     """
     text = F.col("text")
     new_turns = F.filter(template.parse(text), lambda _, i: i >= F.col("n_repeated"))
@@ -116,11 +116,13 @@ def conversation_digests(
         F.transform(new_turns, spelled).alias("turns"),
         F.array_join(F.transform("loss_spans", target), "").alias("loss"),
     )
-    gathered = windows.groupBy("conv_id").agg(
+    gathered = (
         F.sort_array(F.collect_list(window)).alias("windows"),
         F.sum(F.length(text)).alias("formatted_chars"),
     )
-    return gathered.select(
+    short = windows.where("segment is null").groupBy("conv_id", "segment").agg(*gathered)
+    long = windows.where("segment is not null").groupBy("conv_id").agg(*gathered)
+    return long.unionByName(short.drop("segment")).select(
         "conv_id",
         _count(F.flatten("windows.turns")).alias("n_turns"),
         _digest(F.flatten("windows.turns"), "").alias("turns_sha256"),
