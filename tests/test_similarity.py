@@ -4,16 +4,24 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from basketcast.kernels.text_tiles import FLAG_BITS, match_tile, minhash_keys
 from basketcast.kernels.texts import encode, similarities
 from basketcast.operators.similarity import likely_similar_pairs, similar_pairs
 from basketcast.plans.duplicates import near_duplicate_pairs, near_duplicate_pairs_approx
 from basketcast.workspace import small_frame
 from tests.support import read_rows
 
+# A row text without its id, made up for the test.
+SESSION = (
+    "S-7C1E90B4D2A65F38E04B19C7A3D58F62134152.751521afternoon0DesktopCreditSocial_media"
+    "3.18422.90716441FalseCredit:Social_media0.46"
+)
+
 
 def score(a: str, b: str) -> int:
     row = np.zeros(len(b) + 1, dtype=int)
@@ -30,6 +38,17 @@ def damaged(text: str, edits: int, generator: random.Random) -> str:
     return text
 
 
+def near_copies(n_copies: int, edits: int, removed: int) -> list[tuple[int, str]]:
+    """Copies with their own ids and scattered, deliberate damage, made up for the test."""
+    generator, copies = random.Random(edits), []
+    for number in range(5_000_000_000, 5_000_000_000 + n_copies):
+        text = SESSION
+        for at in generator.sample(range(len(text)), edits):
+            text = text[:at] + generator.choice("ghjkquvwxyzGHJKQUVWXYZ") + text[at + removed :]
+        copies.append((number, f"{number}{text}"))
+    return copies
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Random strings and deliberately damaged copies of them, made up for the test."""
@@ -70,6 +89,26 @@ def test_a_large_cluster_is_found_although_its_grams_are_common(spark):
     assert sorted(pair[:2] for pair in found) == list(combinations(range(60), 2))
 
 
+@pytest.mark.parametrize(
+    ("edits", "removed", "threshold"), [(3, 1, 90), (6, 1, 90), (13, 0, 90), (18, 1, 75)]
+)
+def test_a_large_group_with_scattered_edits_keeps_its_pairs(spark, edits, removed, threshold):
+    frame = small_frame(spark, near_copies(300, edits, removed), "id long, text string")
+    exact = set(similar_pairs(frame, threshold).select("id_a", "id_b", "similarity").collect())
+    found = likely_similar_pairs(frame, threshold, shard_characters=15_000).collect()
+    assert len(set(found)) == len(found) >= 0.9 * len(exact) > 1000
+    assert set(found) <= exact
+
+
+def test_a_pair_is_scored_in_only_one_of_the_buckets_that_it_shares():
+    ids, copies = zip(*near_copies(2, 1, 1))
+    _, keys = minhash_keys(encode(copies), np.zeros(1 << FLAG_BITS - 3, dtype=np.uint8), 0, 20)
+    shared = np.intersect1d(keys[:20], keys[20:]).tolist()
+    rows = {"id": ids, "text": copies, "on_right": [False] * 2}
+    found = [match_tile(pa.table(rows | {"tile": [[key, 0] * 2] * 2}), 90, 20) for key in shared]
+    assert len(shared) > 1 and sum(map(len, found)) == 1
+
+
 def test_the_cheap_search_finds_nearly_all_session_pairs(spark, medium_dir, tmp_path):
     complete = near_duplicate_pairs(spark, medium_dir, str(tmp_path))
     exact = set(complete.select("id_a", "id_b", "similarity").collect())
