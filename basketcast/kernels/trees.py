@@ -217,48 +217,9 @@ def to_bins(features: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
     return bins * np.isfinite(features)
 
 
-def grow_alone(batch: Batch, margin: np.ndarray, fit: SimpleNamespace) -> Growth:
-    """Carry out a fit whose rows are one batch, so that no histograms have to be added up."""
-    growth = Growth(fit)
-    while not growth.finished:
-        sample = batch.sample(margin, fit, len(growth.trees))
-        tree, node = Tree.root(sample.gradients.sum()), np.zeros(len(margin), dtype=np.intp)
-        while tree.n_open and tree.depth < fit.max_depth:
-            tree = tree.split(_best_cuts(sample.histogram(tree, node), tree.sums, fit))
-            node = tree.descend(batch.bins, node) if tree.n_open else node
-        margin = margin + tree.values(fit)[node]
-        growth.trees.append(tree)
-        if growth.needs_tally:
-            growth.tallies[len(growth.trees)] = batch.tally(margin, fit)
-    return growth
-
-
 def _pull(sums: np.ndarray, fit: SimpleNamespace) -> np.ndarray:
     return np.maximum(np.abs(sums.real) - fit.reg_alpha, 0)
 
 
 def _score(sums: np.ndarray, fit: SimpleNamespace) -> np.ndarray:
     return np.square(_pull(sums, fit)) / np.maximum(sums.imag + fit.reg_lambda, fit.unit)
-
-
-def _best_cuts(histogram: Bins, totals: np.ndarray, fit: SimpleNamespace) -> Bins:
-    """Give each node's allowed cut of highest gain, the first on a tie."""
-    node = histogram.node
-    starts = _starts_run(node << 32 | histogram.feature)
-    running = np.append(0, histogram.sums.cumsum())
-    right = running[starts][starts[:-1].cumsum()] - running[:-1]
-    left = totals[node] - right
-    heavy = np.flatnonzero(np.minimum(left.imag, right.imag) >= max(fit.min_child_weight, fit.unit))
-    gain = _score(left[heavy], fit) + _score(right[heavy], fit) - _score(totals, fit)[node[heavy]]
-    best = np.full(len(totals), np.nextafter(max(fit.gamma, LEAST_GAIN), np.inf))
-    np.maximum.at(best, node[heavy], gain)
-    winners = heavy[gain == best[node[heavy]]]
-    first = winners[_starts_run(node[winners])[:-1]]
-    return Bins(node[first], histogram.feature[first], histogram.bin[first], right[first])
-
-
-def _starts_run(labels: np.ndarray) -> np.ndarray:
-    """Mark where each run of equal labels starts, and the position behind the last one."""
-    starts = np.ones(len(labels) + 1, dtype=bool)
-    np.not_equal(labels[1:], labels[:-1], out=starts[1:-1])
-    return starts

@@ -1,14 +1,12 @@
 """Regularised second-order boosting, with every split chosen from all of its node's rows.
 
 MLlib's `GBTClassifier` lacks five of the ten tuned parameters, so trees are grown by the
-aggregation in `histograms`. That costs a Spark job per tree level, which on a small table is nearly
-all overhead. A table that measures small enough is therefore broadcast, and Spark spreads the fits
-instead of the rows. Sums are exact either way: the same rows and seed give the same trees, to the
-last bit, under both plans and any partitioning.
+aggregation in `histograms`, whatever the size of the table. The rows stay on the executors. Sums
+are exact: the same rows and seed give the same trees, to the last bit, under any partitioning.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -17,20 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from basketcast.kernels.arrays import to_matrix
-from basketcast.kernels.trees import LEAF_CUT, SUMMARY, Batch, grow_alone, to_bins
+from basketcast.kernels.trees import LEAF_CUT
 from basketcast.models.binning import split_points
 from basketcast.models.ensemble import NODES, RAW, TreeEnsemble
 from basketcast.models.histograms import grow_by_aggregation
 from basketcast.models.parameters import BoostingParams
 from basketcast.schema import LABEL
 
-# Tables with at most this many values, 128 MB by default, are broadcast. 0 turns that off.
-BROADCAST_SETTING = "spark.basketcast.boosting.broadcastValues"
-BROADCAST_VALUES = 1 << 24
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -140,11 +132,7 @@ def fit_all(table: FeatureTable, fits: Sequence[Fit]) -> list[FitResult]:
         "features",
         margin.alias("margin"),
     )
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_VALUES)))
-    if table.n_rows * (len(table.features) + 3) <= limit:
-        summaries = _grow_from_broadcast(rows, settings)
-    else:
-        summaries = [growth.summary() for growth in grow_by_aggregation(rows, settings)]
+    summaries = [growth.summary() for growth in grow_by_aggregation(rows, settings)]
     return [_result(summary, fit, table) for summary, fit in zip(summaries, settings)]
 
 
@@ -161,27 +149,6 @@ def _settings(fit: Fit, table: FeatureTable, cuts: list[np.ndarray]) -> SimpleNa
     )
 
 
-def _grow_from_broadcast(rows: DataFrame, fits: Sequence[SimpleNamespace]) -> list[pa.RecordBatch]:
-    """Give every fit a task of its own, the longest first."""
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(rows.toArrow().combine_chunks())
-    order = np.argsort([-fit.train_end * fit.n_estimators * fit.max_depth for fit in fits])
-
-    def grow(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit in (fits[order[task]] for part in tasks for task in part["id"].to_numpy()):
-            own = shared.value.filter(shared.value["position"].to_numpy() < fit.valid_end)
-            bins = to_bins(to_matrix(own["features"], len(fit.cuts)), fit.cuts)
-            batch = Batch(own["position"].to_numpy(), own["label"].to_numpy(), bins, fit.cuts)
-            yield grow_alone(batch, own["margin"].to_numpy(), fit).summary()
-
-    tasks = spark.range(len(fits), numPartitions=len(fits))
-    try:
-        summaries = tasks.mapInArrow(grow, from_arrow_schema(SUMMARY)).toArrow()
-    finally:
-        shared.destroy()
-    return summaries.take(np.argsort(order)).to_batches(max_chunksize=1)
-
-
 def _result(summary: pa.RecordBatch, fit: SimpleNamespace, table: FeatureTable) -> FitResult:
     best_size, sizes, tallies, nodes = (column[0] for column in summary.columns)
     history = list(map(Quality.from_tally, sizes.as_py(), tallies.as_py()))

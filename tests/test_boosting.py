@@ -2,17 +2,19 @@
 
 import math
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from basketcast.models import histograms, levelwise
+from basketcast.models import boosting, histograms, levelwise
 from basketcast.models.binning import split_points
-from basketcast.models.boosting import BROADCAST_SETTING, FeatureTable, Fit, fit_all
+from basketcast.models.boosting import FeatureTable, Fit, fit_all
 from basketcast.models.ensemble import TreeEnsemble
 from basketcast.models.parameters import TUNED_PARAMETERS, BoostingParams
 from basketcast.workspace import small_frame
+from tests.single_batch import grow_in_memory
 from tests.support import assert_same_rows, rows_of
 
 NAMES = ["signal", "noise", "flag", "gappy", "constant"]
@@ -144,18 +146,24 @@ def test_neither_the_plan_nor_the_partitioning_changes_a_model(spark, rows, tabl
         replace(FIT, params=BoostingParams(2, 3), features=["constant"]),
         replace(FIT, params=BoostingParams(2, 0)),
     ]
-    broadcast = fit_all(table, fits)
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "grow_by_aggregation", grow_in_memory)
+        in_memory = fit_all(table, fits)
     monkeypatch.setattr(histograms, "TREES_PER_STORE", 2)
-    spark.conf.set(BROADCAST_SETTING, 0)
-    try:
-        aggregated = fit_all(FeatureTable(rows.repartition(3, "noise"), N_ROWS, NAMES), fits)
-    finally:
-        spark.conf.unset(BROADCAST_SETTING)
-    for one, other in zip(broadcast, aggregated):
+    aggregated = fit_all(FeatureTable(rows.repartition(3, "noise"), N_ROWS, NAMES), fits)
+    for one, other in zip(in_memory, aggregated, strict=True):
         pd.testing.assert_frame_equal(one.model.nodes, other.model.nodes, check_exact=True)
         assert one.history == other.history
 
 
+def test_fits_on_a_small_table_share_one_aggregation_per_level(table, monkeypatch):
+    aggregation = Mock(wraps=histograms.best_cuts)
+    monkeypatch.setattr(histograms, "best_cuts", aggregation)
+    fits = [replace(FIT, params=BoostingParams(1, 2), train_end=end) for end in (800, N_TRAIN)]
+    assert [len(result.model.nodes) for result in fit_all(table, fits)] == [7, 7]
+    assert aggregation.call_count == 2
+
+
 def test_a_rare_flag_is_found_because_limits_apply_to_all_rows(spark):
     rows = spark.range(8000).selectExpr(
         "id as row_position",
