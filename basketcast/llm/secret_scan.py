@@ -26,12 +26,14 @@ class SecretRule(NamedTuple):
     """A Python regular expression with ASCII classes, and the group that holds the secret.
 
     Matches are leftmost and do not overlap. One whose secret is below `min_length` is dropped.
+    A span covers the secret or, with `whole_match`, all that the pattern matched.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
@@ -63,6 +65,9 @@ FORMAT_RULES = (
 
 RULES = BASE_RULES + FORMAT_RULES
 
+# An audit points at a whole assignment, where redaction takes out only its value.
+AUDIT_RULES = tuple(rule._replace(whole_match=True) for rule in BASE_RULES) + FORMAT_RULES
+
 
 def find_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
@@ -120,9 +125,10 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | No
 
         def matches(text: str, numbers: list[int]) -> Iterator[tuple[int, int, int]]:
             for number in numbers:
+                rule = rules[number]
                 for match in compiled[number].finditer(text):
-                    start, end = match.span(rules[number].group)
-                    if end - start >= rules[number].min_length:
+                    if match.end(rule.group) - match.start(rule.group) >= rule.min_length:
+                        start, end = match.span(0 if rule.whole_match else rule.group)
                         yield start, number, end
 
         found = [
