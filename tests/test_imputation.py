@@ -2,10 +2,16 @@
 
 import math
 import random
+import tracemalloc
 from dataclasses import replace
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from basketcast.kernels import distances, neighbour_tiles, regions
+from basketcast.kernels.arrays import from_matrix
 from basketcast.operators.imputation import KnnImputer, find_donors, holdout_errors
 from basketcast.operators.neighbours import Similarity, Tiling
 from basketcast.plans.imputation import APPROXIMATE_SLACK, impute_knn_approx
@@ -127,3 +133,70 @@ def test_approximate_donors_are_nearly_the_nearest(spark, medium_dir):
     assert approximate.keys() == exact.keys()
     assert all(approximate[gap] <= APPROXIMATE_SLACK * exact[gap] + 1e-8 for gap in exact)
     assert sum(approximate[gap] <= 1.25 * exact[gap] for gap in exact) >= 0.97 * len(exact)
+
+
+def gappy_points(n_points, seed=3):
+    generator = np.random.default_rng(seed)
+    values = generator.integers(0, 200, (n_points, 3)).astype(float)
+    values[generator.random(values.shape) < 0.02] = np.nan
+    return np.column_stack([np.zeros(n_points), values])
+
+
+def search_tile(probes, donors, targets, k):
+    visitors = {
+        "probe_no": range(len(probes)),
+        "point": from_matrix(probes),
+        "targets": [targets] * len(probes),
+        "bounds": [[math.inf] * len(targets)] * len(probes),
+    }
+    pool = pa.table({"donor_id": range(len(donors)), "point": from_matrix(donors)})
+    return neighbour_tiles.search_away(pa.table(visitors), pool, distances.Space(3, 0), k)
+
+
+def test_a_tile_of_many_cells_equals_brute_force(monkeypatch):
+    monkeypatch.setattr(neighbour_tiles, "CELL_DONORS", 16)
+    monkeypatch.setattr(neighbour_tiles, "PROBES_AT_ONCE", 25)
+    probes, donors = gappy_points(60, seed=4), gappy_points(900)
+    probes[::2, 1] = np.nan
+
+    def as_rows(points):
+        return [(id, *np.where(np.isnan(one), None, one)[1:]) for id, one in enumerate(points)]
+
+    found = search_tile(probes, donors, [0], k=4).flatten()["candidate.donor_id"].to_pylist()
+    pool = as_rows(donors)
+    assert found == [id for row in as_rows(probes) for _, id, _ in brute_force(row, pool, 1, 4)]
+
+
+def test_a_probe_visits_the_donors_with_gaps_together():
+    points = gappy_points(3000)
+    tree = regions.build_regions(points, np.zeros(4), np.full(4, 200.0), leaf_size=200)
+    probes = np.nan_to_num(points) + 0.5
+    visitor, _ = regions.regions_within(tree, probes, np.full(3000, -1), np.zeros(3000))
+    assert np.bincount(visitor).max() <= 3
+
+
+def test_regions_grow_with_the_table_until_a_task_is_full():
+    small, large, huge = (Tiling().fitted_to(n, cores=12) for n in (240_000, 2_400_000, 10**9))
+    assert large.region_donors == 10 * small.region_donors
+    assert huge == Tiling()
+
+
+def test_a_gap_that_no_donor_can_fill_measures_no_pairs(monkeypatch):
+    measured = Mock(wraps=distances.paired_distances)
+    monkeypatch.setattr(distances, "paired_distances", measured)
+    points = gappy_points(1500)
+    points[:, 1] = np.nan
+    found = search_tile(np.nan_to_num(points) + [0, np.nan, np.nan, 0], points, [0, 1], k=2)
+    assert found.flatten()["candidate.target"].to_pylist() == [1] * 3000
+    assert sum(len(call.args[0]) for call in measured.call_args_list) < 50 * len(points)
+
+
+def test_the_walk_does_not_hold_all_visits_at_once():
+    points = gappy_points(4000)
+    tree = regions.build_regions(points, np.zeros(4), np.full(4, 200.0), leaf_size=16)
+    tracemalloc.start()
+    leaves = regions.leaves_within(tree, points, np.full(4000, -1), np.full(4000, np.inf))
+    n_visits = sum(len(visitors) for _, visitors in leaves)
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_visits > 1_000_000 and peak_bytes < 2 * n_visits
