@@ -1,4 +1,4 @@
-"""Gradient histograms of a batch of binned rows, and the trees that are grown from them.
+"""Trees over binned features, and the choice of their splits from gradient histograms.
 
 A row's gradient and hessian travel as the two parts of one complex number. Both are rounded to
 multiples of a power of two, so their sums are exact and do not depend on the order of addition.
@@ -14,9 +14,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from basketcast.kernels.arrays import places_in_runs
-from basketcast.kernels.texts import scramble
-
 # No bin reaches this cut, so a leaf, which is its own left child, keeps its rows.
 LEAF_CUT = np.iinfo(np.int16).max
 
@@ -84,18 +81,6 @@ class Tree(NamedTuple):
         grown.left[cuts.node] = children[::2]
         return grown
 
-    def descend(self, bins: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Move each row one level down."""
-        cells = np.arange(len(node)) * bins.shape[1] + self.feature[node]
-        return self.left[node] + (bins.ravel()[cells] >= self.cut[node])
-
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """Give the leaf that each row reaches."""
-        node = np.zeros(len(bins), dtype=np.intp)
-        for _ in range(self.depth):
-            node = self.descend(bins, node)
-        return node
-
     def values(self, fit: SimpleNamespace) -> np.ndarray:
         """Give what each node adds to the margin if it is a leaf."""
         size = _pull(self.sums, fit) / np.maximum(self.sums.imag + fit.reg_lambda, fit.unit)
@@ -109,74 +94,9 @@ class Tree(NamedTuple):
         return np.where(self.cut == LEAF_CUT, 0.0, gain)
 
 
-class Batch:
-    """Labelled rows with their bins. Gaps are in bin 0, which histograms leave to the totals."""
-
-    def __init__(self, position: np.ndarray, label: np.ndarray, bins: np.ndarray, cuts: list):
-        self.position, self.label, self.bins = position, label, bins
-        self.slot_feature = np.repeat(np.arange(len(cuts)), [len(points) for points in cuts])
-        self.slot_bin = 1 + places_in_runs(self.slot_feature)
-        self.cell_row, feature = np.nonzero(bins)
-        before_first = np.searchsorted(self.slot_feature, np.arange(len(cuts))) - 1
-        self.cell_slot = before_first[feature] + bins[self.cell_row, feature]
-
-    def sample(self, margin: np.ndarray, fit: SimpleNamespace, tree_no: int) -> "Sample":
-        """Draw the rows and features of one tree, by hashes that ignore how rows are batched."""
-        random = np.random.default_rng([fit.seed, tree_no])
-        n_columns = max(int(fit.colsample_bytree * len(fit.columns)), 1)
-        usable = np.isin(self.slot_feature, random.permutation(fit.columns)[:n_columns])
-        salt = random.bit_generator.random_raw()
-        draws = scramble(scramble(self.position.astype(np.uint64)) + salt)
-        drawn = (draws >> 11 < fit.subsample * 2**53) & (self.position < fit.train_end)
-
-        proba, units = 0.5 + 0.5 * np.tanh(0.5 * margin), self._weights(fit) / fit.unit
-        hessians = np.maximum(np.rint(units * proba * (1 - proba)), 1)
-        gradients = (np.rint(units * (proba - self.label)) + 1j * hessians) * (drawn * fit.unit)
-        cells = np.flatnonzero(drawn[self.cell_row] & usable[self.cell_slot])
-        rows = self.cell_row[cells]
-        return Sample(self, gradients, rows, self.cell_slot[cells], gradients[rows])
-
-    def tally(self, margin: np.ndarray, fit: SimpleNamespace) -> np.ndarray:
-        """Give validation tp, fp, fn and tn, then loss and weight of training and validation."""
-        trains, says, buys = self.position < fit.train_end, margin > 0, self.label == 1
-        outcomes = np.bincount((2 * ~says + ~buys)[~trains], minlength=4)
-        losses = np.logaddexp(0, np.where(buys, -margin, margin))
-        terms = np.rint(self._weights(fit) / fit.unit * [losses, np.ones(len(losses))]) * fit.unit
-        return np.concatenate([outcomes, terms @ trains, terms @ ~trains])
-
-    def _weights(self, fit: SimpleNamespace) -> np.ndarray:
-        return np.where(self.label == 1, fit.pos_weight, 1.0)
-
-
-class Sample(NamedTuple):
-    """What one tree sees of a batch: gradients by row, and the cells that its splits may use."""
-
-    batch: Batch
-    gradients: np.ndarray
-    cell_row: np.ndarray
-    cell_slot: np.ndarray
-    cell_gradients: np.ndarray
-
-    def histogram(self, tree: Tree, node_of_row: np.ndarray) -> Bins:
-        """Sum the gradients in the occupied bins of the open nodes, in order."""
-        width, last_closed = len(self.batch.slot_bin), len(tree.number) - tree.n_open - 1
-        # Rows of closed nodes land in one extra line in front.
-        keys = (np.maximum(node_of_row - last_closed, 0) * width)[self.cell_row] + self.cell_slot
-        is_sparse = tree.n_open * width > 32 * len(keys)
-        distinct, keys = np.unique(keys, return_inverse=True) if is_sparse else (None, keys)
-        sums = np.zeros(len(distinct) if is_sparse else (tree.n_open + 1) * width, dtype=complex)
-        np.add.at(sums, keys, self.cell_gradients)
-        occupied = np.flatnonzero(sums.imag > 0)
-        line, slot = np.divmod(distinct if is_sparse else occupied, max(width, 1))
-        first = np.searchsorted(line, 1)
-        line, slot, sums = line[first:], slot[first:], sums[occupied[first:]]
-        feature, bin_no = self.batch.slot_feature[slot], self.batch.slot_bin[slot]
-        return Bins(line + last_closed, feature, bin_no, sums)
-
-
 @dataclass
 class Growth:
-    """The trees of one fit so far, and the `Batch.tally` at the sizes that were measured."""
+    """The trees of one fit so far, and the `Shard.tally` at the sizes that were measured."""
 
     fit: SimpleNamespace
     trees: list[Tree] = field(default_factory=list)
@@ -217,6 +137,29 @@ def to_bins(features: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
     return bins * np.isfinite(features)
 
 
+def choose_cuts(
+    histogram: np.ndarray, first_node: int, columns: np.ndarray, fit: SimpleNamespace
+) -> Bins:
+    """Give each node's allowed cut of highest gain, the first on a tie.
+
+    `histogram` has a line per node from `first_node` on: its total, then for each of the `columns`
+    the sums of its `fit.n_cuts` bins from 1 upwards.
+    """
+    totals, sums, sizes = histogram[:, :1], histogram[:, 1:], fit.n_cuts[columns]
+    ends, right = np.cumsum(sizes), np.empty_like(sums)
+    for start, end in zip((ends - sizes).tolist(), ends.tolist()):
+        right[:, start:end] = sums[:, start:end][:, ::-1].cumsum(axis=1)[:, ::-1]
+    left = totals - right
+    gain = _score(left, fit) + _score(right, fit) - _score(totals, fit)
+    heavy = np.minimum(left.imag, right.imag) >= max(fit.min_child_weight, fit.unit)
+    allowed = (sums.imag > 0) & heavy & (gain > max(fit.gamma, LEAST_GAIN))
+    line = np.flatnonzero(allowed.any(axis=1))
+    slot = np.where(allowed, gain, 0)[line].argmax(axis=1) if line.size else line
+    place = np.searchsorted(ends, slot, side="right")
+    bin_no = slot - (ends - sizes)[place] + 1
+    return Bins(first_node + line, columns[place], bin_no, right[line, slot])
+
+
 def _pull(sums: np.ndarray, fit: SimpleNamespace) -> np.ndarray:
     return np.maximum(np.abs(sums.real) - fit.reg_alpha, 0)
 

@@ -1,197 +1,185 @@
 """Boosting as one Spark aggregation per tree level, shared by any number of fits.
 
-Tasks emit the gradient sums of their rows by fit, node, feature and bin. Spark adds those up,
-scores every cut with a running sum and returns only the winner of each node. The rows stay on the
-executors with their margins, which are stored every few trees.
+Each fit's rows are binned once and shuffled into bounded shards, which stay cached on the executors
+with their margins. For a level, tasks emit the gradient histograms of their shards, Spark adds
+those up by fit and node, and only the winning cuts return to the driver.
+
+A fit takes hundreds of such jobs in a row. They run on an RDD of arrays, because a DataFrame would
+be planned anew and have every row converted for Python each time.
 """
 
+import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
+from operator import add
 from types import SimpleNamespace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
 
-from basketcast.kernels.arrays import from_matrix, to_matrix
-from basketcast.kernels.trees import LEAST_GAIN, Batch, Bins, Growth, Tree, to_bins
-from basketcast.operators.columns import constant
-from basketcast.workspace import materialize
+from basketcast.kernels.arrays import to_matrix
+from basketcast.kernels.shards import Shard, draw_columns, to_records, with_packing
+from basketcast.kernels.trees import Bins, Growth, Tree, choose_cuts, to_bins
+from basketcast.workspace import parallelism, shared_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TREES_PER_STORE = 8
+# After so many trees the shards are checkpointed, so a lost executor repeats no more than those.
+TREES_PER_STORE = 20
+
+SHARD_ROWS = 1 << 17
 
-# So many Arrow batches are summed together. The more rows, the fewer sums leave Python per row.
-BATCHES_AT_ONCE = 8
+# Tasks get at least so many training rows if they can, and at most so many shards.
+LEAST_TASK_ROWS = 1 << 16
+SHARDS_PER_TASK = 24
 
-# The feature under which a node's totals are sent.
-TOTALS = -1
+# Runs of so many positions are dealt to a fit's shards in turn.
+STRIPE_ROWS = 256
 
-_BINNED = "binning int, position bigint, label int, bins array<smallint>, margins array<double>"
-_SUMS = "fit bigint, node bigint, feature bigint, bin bigint, g double, h double"
+# The histograms of so many nodes travel under one key, and a reducing task gets about so many keys.
+NODES_PER_KEY = 16
+KEYS_PER_TASK = 3
 
+_Fits = Sequence[SimpleNamespace]
 
-class _Member(NamedTuple):
-    """A fit among those that share a binning, with the trees that its stored margins lack."""
 
-    index: int
-    fit: SimpleNamespace
-    recent: list[Tree]
+def grow_by_aggregation(rows: DataFrame, fits: _Fits) -> list[Growth]:
+    """Carry out fits side by side on rows of `position`, `label`, `features` and `margin`."""
+    shared_root(rows.sparkSession)
+    growths, packed = [Growth(fit) for fit in fits], [with_packing(fit) for fit in fits]
+    shards = _sharded(rows, fits, packed).persist(StorageLevel.MEMORY_AND_DISK)
+    cached, tree_no = [shards], 0
+    try:
+        while running := [index for index, growth in enumerate(growths) if not growth.finished]:
+            trees = _grow_trees(shards, packed, running, tree_no)
+            for index, tree in trees.items():
+                growths[index].trees.append(tree)
+            tree_no += 1
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+            shards = _advanced(shards, packed, trees).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(shards)
+            if tree_no % TREES_PER_STORE == 0:
+                shards.checkpoint()
+            if measured := {index for index in running if growths[index].needs_tally}:
+                for index, tally in _tallies(shards, packed, measured):
+                    growths[index].tallies[tree_no] = tally
+    finally:
+        for one in cached:
+            one.unpersist()
+    return growths
 
 
-_Groups = list[list[_Member]]
+def best_cuts(sums: RDD, fits: _Fits, columns: dict[int, np.ndarray], n_tasks: int) -> RDD:
+    """Add up histograms by fit and first node, and give that node's total and the best cuts."""
 
+    def choose(entry: tuple) -> tuple:
+        (index, first), histogram = entry
+        cuts = choose_cuts(histogram, first, columns[index], fits[index])
+        return index, first, histogram[0, 0], tuple(cuts)
 
-def grow_by_aggregation(rows: DataFrame, fits: Sequence[SimpleNamespace]) -> list[Growth]:
-    """Carry out fits side by side on rows of `position`, `label`, `features` and `margin`."""
-    growths, sharing = [Growth(fit) for fit in fits], defaultdict(list)
-    members = [_Member(index, fit, []) for index, fit in enumerate(fits)]
-    for member in members:
-        sharing[member.fit.train_end, member.fit.valid_end, member.fit.max_bins].append(member)
-    groups = list(sharing.values())
-    binned = rows.mapInArrow(lambda batches: _bin(batches, groups), _BINNED)
-
-    tree_no = 0
-    while running := [index for index, growth in enumerate(growths) if not growth.finished]:
-        if tree_no % TREES_PER_STORE == 1:
-            binned = materialize(binned.mapInArrow(lambda part: _advance(part, groups), _BINNED))
-            for member in members:
-                member.recent.clear()
-        for index, tree in _grow_trees(binned, groups, fits, running, tree_no).items():
-            growths[index].trees.append(tree)
-            members[index].recent.append(tree)
-        tree_no += 1
-        if measured := {index for index in running if growths[index].needs_tally}:
-            for index, *tally in _tallies(binned, groups, measured).collect():
-                growths[index].tallies[tree_no] = np.array(tally)
-    return growths
+    return sums.reduceByKey(add, n_tasks).map(choose)
 
 
-def best_cuts(sums: DataFrame, fits: Sequence[SimpleNamespace]) -> DataFrame:
-    """Give each node's `total` and its `best` allowed cut by gain, the first on a tie."""
-
-    def setting(name: str) -> Column:
-        return constant([getattr(fit, name) for fit in fits], "array<double>")[F.col("fit")]
-
-    def score(g: Column, h: Column) -> Column:
-        pull = F.greatest(F.abs(g) - alpha, F.lit(0.0))
-        return pull * pull / F.greatest(h + ridge, unit)
-
-    alpha, ridge, unit = map(setting, ("reg_alpha", "reg_lambda", "unit"))
-    histogram = sums.groupBy("fit", "node", "feature", "bin").agg(
-        F.sum("g").alias("g"), F.sum("h").alias("h")
-    )
-    # A node has at most one row per feature and bin from here on.
-    total = F.max(F.when(F.col("feature") == TOTALS, F.struct("g", "h")))
-    upwards = Window.partitionBy("fit", "node", "feature").orderBy(F.desc("bin"))
-    cuts = histogram.withColumn("total", total.over(Window.partitionBy("fit", "node")))
-    cuts = cuts.withColumns({name: F.sum(name).over(upwards) for name in "gh"})
-
-    g, h, all_g, all_h = map(F.col, ("g", "h", "total.g", "total.h"))
-    gain = score(all_g - g, all_h - h) + score(g, h) - score(all_g, all_h)
-    heavy = F.least(h, all_h - h) >= F.greatest(setting("min_child_weight"), unit)
-    allowed = heavy & (F.col("gain") > F.greatest(setting("gamma"), F.lit(LEAST_GAIN)))
-    merit = F.when(allowed, F.struct("gain", -F.col("feature"), -F.col("bin")))
-    best = F.max_by(F.struct("feature", "bin", "g", "h"), merit).alias("best")
-    return cuts.withColumn("gain", gain).groupBy("fit", "node", "total").agg(best)
-
-
-def _grow_trees(
-    binned: DataFrame,
-    groups: _Groups,
-    fits: Sequence[SimpleNamespace],
-    running: list[int],
-    tree_no: int,
-) -> dict[int, Tree]:
+def _grow_trees(shards: RDD, fits: _Fits, running: list[int], tree_no: int) -> dict[int, Tree]:
+    draws = {index: draw_columns(fits[index], tree_no) for index in running}
+    columns = {index: drawn for index, (drawn, _) in draws.items()}
     trees = dict.fromkeys(running, Tree.root())
     growing = dict(trees)
     while growing:
-        sums = binned.mapInArrow(lambda part: _partial_sums(part, groups, growing, tree_no), _SUMS)
+        n_keys = sum(tree.n_open for tree in growing.values()) / NODES_PER_KEY
+        n_tasks = min(math.ceil(n_keys / KEYS_PER_TASK), shards.getNumPartitions())
+        chosen = best_cuts(_partial_sums(shards, fits, growing, draws), fits, columns, n_tasks)
         winners = defaultdict(list)
-        for index, node, total, best in sorted(best_cuts(sums, fits).collect()):
-            if node == 0:
-                trees[index] = Tree.root(complex(*total))
-            if best and fits[index].max_depth:
-                winners[index].append((node, *best))
-        for index in growing:
-            *place, g, h = np.array(winners[index]).reshape(-1, 5).T
-            trees[index] = trees[index].split(Bins(*np.array(place, dtype=np.intp), g + 1j * h))
+        for index, first, total, cuts in sorted(chosen.collect(), key=lambda one: one[:2]):
+            if first == 0:
+                trees[index] = Tree.root(total)
+            winners[index].append(cuts if fits[index].max_depth else [part[:0] for part in cuts])
+        chosen.cleanShuffleDependencies()
+        for index, parts in winners.items():
+            trees[index] = trees[index].split(Bins(*map(np.concatenate, zip(*parts))))
         growing = {
-            k: one for k, one in trees.items() if one.n_open and one.depth < fits[k].max_depth
+            k: trees[k] for k in winners if trees[k].n_open and trees[k].depth < fits[k].max_depth
         }
     return trees
 
 
-def _tallies(binned: DataFrame, groups: _Groups, measured: set[int]) -> DataFrame:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, batch, members, margins in _current(batches, groups):
-            for (index, fit, _), margin in zip(members, margins):
-                if index in measured:
-                    yield pa.record_batch({"fit": [index], "tally": [batch.tally(margin, fit)]})
-
-    partial = binned.mapInArrow(tally, "fit bigint, tally array<double>")
-    return partial.groupBy("fit").agg(*[F.sum(F.col("tally")[k]) for k in range(8)])
-
-
-def _bin(batches: Iterator[pa.RecordBatch], groups: _Groups) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for binning, members in enumerate(groups):
-            fit = members[0].fit
-            own = batch.filter(pc.less(batch["position"], fit.valid_end))
-            bins = to_bins(to_matrix(own["features"], len(fit.cuts)), fit.cuts)
-            margins = own["margin"].to_numpy()[:, None].repeat(len(members), axis=1)
-            yield pa.record_batch(
-                {
-                    "binning": np.full(len(own), binning, dtype=np.int32),
-                    "position": own["position"],
-                    "label": own["label"],
-                    "bins": from_matrix(bins),
-                    "margins": from_matrix(margins),
-                }
-            )
-
-
-def _current(
-    batches: Iterator[pa.RecordBatch], groups: _Groups
-) -> Iterator[tuple[pa.RecordBatch, Batch, list[_Member], np.ndarray]]:
-    """Yield the rows of each binning, with its members and a line of present margins for each."""
-    for stored in map(pa.concat_batches, batched(batches, BATCHES_AT_ONCE)):
-        for binning in stored["binning"].unique():
-            rows = stored.filter(pc.equal(stored["binning"], binning))
-            members = groups[binning.as_py()]
-            cuts = members[0].fit.cuts
-            bins = to_matrix(rows["bins"], len(cuts))
-            margins = to_matrix(rows["margins"], len(members)).T.copy()
-            for (_, fit, recent), margin in zip(members, margins):
-                for tree in recent:
-                    margin += tree.values(fit)[tree.leaves(bins)]
-            batch = Batch(rows["position"].to_numpy(), rows["label"].to_numpy(), bins, cuts)
-            yield rows, batch, members, margins
-
-
-def _advance(batches: Iterator[pa.RecordBatch], groups: _Groups) -> Iterator[pa.RecordBatch]:
-    for rows, _, _, margins in _current(batches, groups):
-        yield rows.drop_columns("margins").append_column("margins", from_matrix(margins.T))
-
-
-def _partial_sums(
-    batches: Iterator[pa.RecordBatch], groups: _Groups, trees: dict[int, Tree], tree_no: int
-) -> Iterator[pa.RecordBatch]:
-    for _, batch, members, margins in _current(batches, groups):
-        for (index, fit, _), margin in zip(members, margins):
-            if tree := trees.get(index):
-                sample, leaves = batch.sample(margin, fit, tree_no), tree.leaves(batch.bins)
-                by_node = np.zeros_like(tree.sums)
-                np.add.at(by_node, leaves, sample.gradients)
-                nodes = np.arange(len(by_node))[-tree.n_open :]
-                totals = Bins(nodes, np.full_like(nodes, TOTALS), 0 * nodes, by_node[nodes])
-                *place, sums = map(np.append, totals, sample.histogram(tree, leaves))
-                columns = [np.full(len(sums), index), *place, sums.real.copy(), sums.imag.copy()]
-                yield pa.record_batch(columns, ["fit", "node", "feature", "bin", "g", "h"])
+def _sharded(rows: DataFrame, fits: _Fits, packed: _Fits) -> RDD:
+    """Give pairs of a fit's index and the fields of one of its shards."""
+    work, cores = sum(fit.train_end for fit in fits), parallelism(rows.sparkSession)
+    waves = math.ceil(work / (cores * SHARDS_PER_TASK * SHARD_ROWS))
+    n_tasks = max(min(work // LEAST_TASK_ROWS, waves * cores), 2)
+    size = max(work / n_tasks / (work // (n_tasks * SHARD_ROWS) + 1), 1)
+    firsts = list(accumulate((max(round(fit.train_end / size), 2) for fit in fits), initial=0))
+    numbers, sharing = [range(*ends) for ends in pairwise(firsts)], defaultdict(list)
+    for index, fit in enumerate(fits):
+        sharing[fit.train_end, fit.valid_end, fit.max_bins].append(index)
+    binnings = [(fits[members[0]].cuts, members) for members in sharing.values()]
+
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cuts, members in binnings:
+                fit = packed[members[0]]
+                own = batch.filter(pc.less(batch["position"], fit.valid_end))
+                if own.num_rows:
+                    bins = to_bins(to_matrix(own["features"], len(cuts)), cuts)
+                    plain = (own[name].to_numpy() for name in ("position", "label", "margin"))
+                    records = to_records(*plain, bins, fit)
+                    yield from (_pieces(records, index, numbers[index]) for index in members)
+
+    def gather(pieces: Iterable[tuple]) -> Iterator[tuple]:
+        gathered = defaultdict(bytearray)
+        for number, (index, records) in pieces:
+            gathered[index, number] += records
+        for index, number in sorted(gathered):
+            yield index, tuple(Shard.of_records(gathered.pop((index, number)), packed[index]))
+
+    pieces = rows.mapInArrow(cut_up, "shard bigint, fit bigint, records binary")
+    keyed = pieces.rdd.map(lambda piece: (piece[0], piece[1:]))
+    return keyed.partitionBy(n_tasks, int).mapPartitions(gather)
+
+
+def _pieces(records: np.ndarray, index: int, numbers: range) -> pa.RecordBatch:
+    shard = numbers.start + records["position"] // STRIPE_ROWS % len(numbers)
+    order = np.argsort(shard, kind="stable")
+    found, starts = np.unique(shard[order], return_index=True)
+    pieces = [piece.tobytes() for piece in np.split(records.take(order), starts[1:])]
+    return pa.record_batch({"shard": found, "fit": np.full(len(found), index), "records": pieces})
+
+
+def _advanced(shards: RDD, fits: _Fits, trees: dict[int, Tree]) -> RDD:
+    """Add each fit's new tree to its margins. The shards of finished fits are dropped."""
+
+    def advance(entries: Iterable[tuple]) -> Iterator[tuple]:
+        for index, fields in entries:
+            if index in trees:
+                yield index, tuple(Shard(*fields).after(trees[index], fits[index]))
+
+    return shards.mapPartitions(advance)
+
+
+def _partial_sums(shards: RDD, fits: _Fits, trees: dict[int, Tree], draws: dict[int, tuple]) -> RDD:
+    def sum_up(entries: Iterable[tuple]) -> Iterator[tuple]:
+        for index, fields in entries:
+            if index in trees:
+                runs = Shard(*fields).histograms(trees[index], *draws[index], fits[index])
+                for first, sums in runs:
+                    for start in range(0, len(sums), NODES_PER_KEY):
+                        yield (index, first + start), sums[start : start + NODES_PER_KEY]
+
+    return shards.mapPartitions(sum_up)
+
+
+def _tallies(shards: RDD, fits: _Fits, measured: set[int]) -> list[tuple[int, np.ndarray]]:
+    def tally(entries: Iterable[tuple]) -> Iterator[tuple]:
+        for index, fields in entries:
+            if index in measured:
+                yield index, Shard(*fields).tally(fits[index])
+
+    n_tasks = min(len(measured), shards.getNumPartitions())
+    return shards.mapPartitions(tally).reduceByKey(add, n_tasks).collect()

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from basketcast.kernels import shards
 from basketcast.models import boosting, histograms, levelwise
 from basketcast.models.binning import split_points
 from basketcast.models.boosting import FeatureTable, Fit, fit_all
@@ -164,6 +165,28 @@ def test_fits_on_a_small_table_share_one_aggregation_per_level(table, monkeypatc
     assert aggregation.call_count == 2
 
 
+def test_a_level_takes_one_job_and_nothing_stays_cached(spark, table):
+    context, fit = spark.sparkContext, replace(FIT, params=BoostingParams(2, 3))
+    table.cuts([fit])
+    cached = set(context._jsc.getPersistentRDDs())
+    context.setJobGroup("levels", "two trees of three levels")
+    fit_all(table, [fit])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("levels")) == 2 * 3 + 1
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_wide_levels_and_more_bins_than_a_byte_holds_change_no_split(table, monkeypatch):
+    deep = BoostingParams(1, 9, min_child_weight=0, reg_lambda=0, max_bins=700)
+    fits = [replace(FIT, params=deep)]
+    monkeypatch.setattr(shards, "NODES_AT_ONCE", 20)
+    (aggregated,) = fit_all(table, fits)
+    monkeypatch.setattr(boosting, "grow_by_aggregation", grow_in_memory)
+    (in_memory,) = fit_all(table, fits)
+    assert aggregated.model.nodes["node_no"].between(256, 511).sum() > 20
+    pd.testing.assert_frame_equal(aggregated.model.nodes, in_memory.model.nodes, check_exact=True)
+
+
 def test_a_rare_flag_is_found_because_limits_apply_to_all_rows(spark):
     rows = spark.range(8000).selectExpr(
         "id as row_position",
