@@ -1,6 +1,7 @@
 """Near-duplicate searches against a plain dynamic program over all pairs."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -116,3 +117,30 @@ def test_the_cheap_search_finds_nearly_all_session_pairs(spark, medium_dir, tmp_
     assert read_rows(tmp_path, "pair_count") == [{"n_pairs": len(exact)}]
     assert len(set(found)) == len(found) >= 0.95 * len(exact) > 0
     assert set(found) <= exact
+
+
+@pytest.mark.parametrize("within", [True, False])
+@pytest.mark.parametrize("longest", [40, 1300])
+def test_texts_that_share_a_product_keep_their_own_pairs(texts, longest, within):
+    rows = [*texts[:6], *texts[10:52], (100, "y" * longest), (101, "y" * (longest * 5 // 6))]
+    ids, strings = zip(*rows)
+    on_right = [not within and id % 2 == 1 for id in ids]
+    tile = [[0, 0, 0, int(not within)]] * len(ids)
+    found = match_tile(pa.table(dict(id=ids, text=strings, tile=tile, on_right=on_right)), 90)
+    assert sorted((pair["id_a"], pair["id_b"]) for pair in found.to_pylist()) == [
+        (i, j)
+        for (i, a), (j, b) in combinations(rows, 2)
+        if (within or (i + j) % 2) and score(a, b) >= 90
+    ]
+
+
+def test_a_tile_needs_few_bytes_per_character():
+    generator, n_texts = random.Random(2), 20_000
+    strings = [generator.randbytes(70).decode("latin-1") * 2 for _ in range(n_texts)]
+    tile = {"tile": [[0, 0, 0, 1]] * n_texts, "on_right": np.arange(n_texts) % 2 == 1}
+    rows = pa.table({"id": range(n_texts), "text": strings} | tile)
+    tracemalloc.start()
+    found = match_tile(rows, 90)
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 0 and peak_bytes < 30 * 140 * n_texts
