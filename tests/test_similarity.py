@@ -3,6 +3,7 @@
 import random
 import tracemalloc
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from basketcast.kernels.text_tiles import FLAG_BITS, match_tile, minhash_keys
 from basketcast.kernels.texts import encode, similarities
+from basketcast.operators import similarity
 from basketcast.operators.similarity import likely_similar_pairs, similar_pairs
 from basketcast.plans.duplicates import near_duplicate_pairs, near_duplicate_pairs_approx
 from basketcast.workspace import small_frame
@@ -144,3 +146,26 @@ def test_a_tile_needs_few_bytes_per_character():
     peak_bytes = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(found) == 0 and peak_bytes < 30 * 140 * n_texts
+
+
+def test_rows_that_share_only_labels_are_not_copied_to_tiles(spark, monkeypatch):
+    # Sessions with equal labels, and deliberately damaged copies of some, made up for the test.
+    generator = random.Random(3)
+    made = [generator.randbytes(35).hex() + SESSION[-65:] for _ in range(2000)]
+    made += [damaged(text, 18, generator) for text in made[:300]]
+    frame = small_frame(spark, enumerate(made), "id long, text string")
+    exact = set(similar_pairs(frame).select("id_a", "id_b", "similarity").collect())
+    tiles = Mock(wraps=similarity._search_tiles)
+    monkeypatch.setattr(similarity, "_search_tiles", tiles)
+    monkeypatch.setattr(similarity, "LANDMARKS", 16, raising=False)
+    found = set(likely_similar_pairs(frame).collect())
+    assert found <= exact and len(found) >= 0.95 * len(exact) > 250
+    assert tiles.call_args.args[0].count() < len(made)
+
+
+def test_heavily_edited_copies_still_meet_a_large_group(spark, monkeypatch):
+    copies = [text for _, text in near_copies(100, 0, 0) + near_copies(100, 22, 0)]
+    frame = small_frame(spark, enumerate(copies), "id long, text string")
+    monkeypatch.setattr(similarity, "LANDMARKS", 16)
+    found = likely_similar_pairs(frame).where("id_a < 100 and id_b >= 100")
+    assert found.count() >= 0.9 * 100 * 100
