@@ -1,12 +1,11 @@
 """Nearest donors within one tile of the neighbour join."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from basketcast.kernels.arrays import places_in_runs, to_matrix
+from basketcast.kernels.arrays import few_nonzero, places_in_runs, to_matrix
 
 # Indicators are packed as bits into doubles, which hold this many exactly.
 FLAGS_PER_WORD = 48
@@ -19,6 +18,9 @@ NOTHING_FOUND = (np.empty(0, dtype=np.intp),) * 3 + (np.empty(0),)
 _PAIRS_PER_STEP = 1 << 18
 _PROBES_PER_STEP = 2048
 
+# Shortlisted pairs wait until they have so many values together, and are then measured at once.
+_VALUES_PER_STEP = 1 << 17
+
 # Single precision: values are clipped so that their squares fit, and this is its relative error.
 _LARGEST_VALUE = 1e16
 _EPSILON = float(np.finfo(np.float32).eps)
@@ -44,9 +46,13 @@ class Space(NamedTuple):
 
     def unpack(self, points: np.ndarray) -> np.ndarray:
         """Give one column per numeric value and per indicator."""
-        word, bit = np.divmod(np.arange(self.n_flags), FLAGS_PER_WORD)
-        flags = (points[:, 1 + self.n_numeric :].astype(np.int64)[:, word] >> bit) & 1
-        return np.hstack([points[:, 1 : 1 + self.n_numeric], flags])
+        numeric, words = np.split(points[:, 1:], [self.n_numeric], axis=1)
+        parts = [numeric]
+        for word, first in zip(words.T, range(0, self.n_flags, FLAGS_PER_WORD)):
+            octets = word.astype("<u8").view(np.uint8).reshape(-1, 8)
+            count = min(self.n_flags - first, FLAGS_PER_WORD)
+            parts.append(np.unpackbits(octets, axis=1, count=count, bitorder="little"))
+        return np.hstack(parts)
 
 
 def paired_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -64,92 +70,162 @@ def mean_square_limit(distance: np.ndarray, n_columns: int) -> np.ndarray:
 
 
 class Probes:
-    """Unpacked points, prepared once for comparison with any number of cells of donors.
+    """Unpacked points that meet any number of cells of donors, and keep `k` of them per gap.
 
-    `gappy` marks the columns in which a donor may have a gap. No probe gets a donor whose id is its
-    entry in `own_ids`.
+    `bounds` has the distance to beat or tie for each gap of each probe, and -1 in columns that need
+    no donor. It is lowered in place as donors are found. `gappy` marks the columns in which a donor
+    may have a gap. No probe gets a donor whose id is its entry in `own_ids`.
     """
 
-    def __init__(self, points: np.ndarray, own_ids: np.ndarray | None, gappy: np.ndarray):
-        self.points, self.own_ids = points, own_ids
+    def __init__(
+        self,
+        points: np.ndarray,
+        own_ids: np.ndarray | None,
+        gappy: np.ndarray,
+        bounds: np.ndarray,
+        k: int,
+    ):
+        self.points, self.own_ids, self.bounds, self.k = points, own_ids, bounds, k
         self.gappy = gappy | np.isnan(points).any(axis=0)
         some = np.sort(points[:: len(points) // 64 + 1], axis=0)
         middle = np.count_nonzero(~np.isnan(some), axis=0) // 2
         self.centre = np.nan_to_num(some[middle, np.arange(points.shape[1])])
-        squares, self.mask, values = self._terms(points)
-        self.left = np.hstack([squares, self.mask, -2 * values])
-
-    def nearest_donors(
-        self, who: np.ndarray, bounds: np.ndarray, donors: np.ndarray, donor_ids: np.ndarray, k: int
-    ) -> tuple[np.ndarray, ...]:
-        """Find up to `k` donors per gap of the rows `who`: probe row, column, donor row, distance.
-
-        `bounds` has the distance to beat or tie for each gap of each probe, and -1 in columns that
-        need no donor. Donors must be sorted by id. A matrix product gives a slightly low estimate
-        for all pairs. It is imprecise near zero, so it only makes a shortlist to measure exactly.
+        squares, mask, values = self._terms(points)
+        self.left, self.counted = np.hstack([squares, mask, -2 * values]), mask
+        self.counted[:, -1] = np.count_nonzero(~self.gappy)
+
+        self.gap_probe, self.gap_column = np.nonzero(bounds >= 0)
+        self.first_gap = self.gap_probe.searchsorted(np.arange(len(points) + 1))
+        self.ticks = np.rint(bounds[self.gap_probe, self.gap_column] * DISTANCE_TICKS)
+        self.shortlist, self.n_listed = [], 0
+        self.found, self.n_new = [NOTHING_FOUND[1:]], 0
+        self.tighten()
+
+    def meet(self, who: np.ndarray, donors: np.ndarray, ranks: np.ndarray, ids: np.ndarray) -> None:
+        """Offer donors to the rows `who`. Their `ranks` name them and break ties.
+
+        A matrix product tells for all pairs whether they may be within the bound. It is imprecise
+        near zero, so it only makes a shortlist to measure exactly.
         """
-        able = ~np.isnan(donors[:, : bounds.shape[1]])
-        found = [NOTHING_FOUND]
-        for rows, estimate in self._estimates(who, donors):
+        squares, mask, values = self._terms(donors)
+        right = np.vstack([mask.T, squares.T, values.T])
+        lacking = np.isnan(donors[:, : self.bounds.shape[1]].T)
+        fillable = ~lacking.all(axis=1)
+        step = min(max(_PAIRS_PER_STEP // len(donors), 32), _PROBES_PER_STEP)
+        for start in range(0, len(who), step):
+            rows = who[start : start + step]
+            if fillable.all():
+                left = self.limited.take(rows, axis=0)
+            else:
+                left = self._limited(rows, np.where(fillable, self.bounds[rows], -1).max(axis=1))
+            within = left @ right < 0
+            if np.count_nonzero(within) > 2 * self.k * len(rows):
+                counts = within.view(np.uint8).sum(axis=1, dtype=np.uint32)
+                crowded = np.flatnonzero(counts > 2 * self.k)
+                reach = self._reach_in_cell(rows[crowded], right, donors, lacking, ids)
+                within[crowded] &= self._limited(rows[crowded], reach) @ right < 0
+            line, donor = np.divmod(few_nonzero(within), len(donors))
+            probe = rows[line]
             if self.own_ids is not None:
-                own = self.own_ids[rows]
-                here = donor_ids.take(donor_ids.searchsorted(own), mode="clip") == own
-                estimate[here] = np.where(own[here, None] == donor_ids, np.nan, estimate[here])
-            probe, donor = self._shortlist(estimate, rows, bounds[rows], donors, able, k)
-            distance = paired_distances(self.points[probe], donors[donor])
-            ticks = np.rint(distance * DISTANCE_TICKS)
-            beats = ticks[:, None] <= np.rint(bounds[probe] * DISTANCE_TICKS)
-            pair, column = np.divmod(np.flatnonzero(beats & able[donor]), bounds.shape[1])
-            # The sort is stable, so tied donors stay in id order.
-            gap = probe[pair] * bounds.shape[1] + column
-            order = np.lexsort((ticks[pair], gap))
-            best = order[places_in_runs(gap[order]) < k]
-            found.append((probe[pair[best]], column[best], donor[pair[best]], distance[pair[best]]))
-        return tuple(map(np.concatenate, zip(*found)))
-
-    def _shortlist(
+                other = self.own_ids[probe] != ids[donor]
+                probe, donor = probe[other], donor[other]
+            self.shortlist.append((probe, ranks[donor], donors.take(donor, axis=0)))
+            self.n_listed += len(probe)
+            if self.n_listed * donors.shape[1] > _VALUES_PER_STEP:
+                self._measure()
+            if self.n_new > self.k * len(self.ticks):
+                self.tighten()
+
+    def tighten(self) -> None:
+        """Drop the finds that k others beat, and lower the bounds and each probe's `reach`."""
+        self._measure()
+        gap, rank, distance = map(np.concatenate, zip(*self.found))
+        # Plain integers sort fastest: the gap, then the distance rounded up to single precision.
+        with np.errstate(over="ignore"):
+            rough = np.nextafter(distance.astype(np.float32), np.float32(np.inf))
+        keys = np.sort(gap << 32 | rough.view(np.int32))
+        counts = np.bincount(gap, minlength=len(self.ticks))
+        full = np.flatnonzero(counts >= self.k)
+        kth = keys[(counts.cumsum() - counts)[full] + self.k - 1].astype(np.int32).view(np.float32)
+        cells = self.gap_probe[full], self.gap_column[full]
+        self.bounds[cells] = np.minimum(self.bounds[cells], kth)
+        self.ticks[full] = np.rint(self.bounds[cells] * DISTANCE_TICKS)
+        kept = np.flatnonzero(np.rint(distance * DISTANCE_TICKS) <= self.ticks[gap])
+        self.found, self.n_new = [(gap[kept], rank[kept], distance[kept])], 0
+        if len(kept) > 2 * self.k * len(self.ticks):
+            self._break_ties()
+        self.reach = self.bounds.max(axis=1)
+        self.limited = self._limited(np.arange(len(self.points)), self.reach)
+
+    def nearest(self) -> tuple[np.ndarray, ...]:
+        """Give the nearest donors of each gap, in order: probe row, column, rank and distance."""
+        self.tighten()
+        self._break_ties()
+        ((gap, rank, distance),) = self.found
+        return self.gap_probe[gap], self.gap_column[gap], rank, distance
+
+    def _break_ties(self) -> None:
+        ((gap, rank, distance),) = self.found
+        order = np.lexsort((rank, np.rint(distance * DISTANCE_TICKS), gap))
+        place = places_in_runs(gap[order])
+        kth, kept = order[place == self.k - 1], order[place < self.k]
+        self.bounds[self.gap_probe[gap[kth]], self.gap_column[gap[kth]]] = distance[kth]
+        self.found = [(gap[kept], rank[kept], distance[kept])]
+
+    def _measure(self) -> None:
+        """Turn the shortlist into finds for each gap whose bound a donor beats or ties."""
+        if not self.shortlist:
+            return
+        probe, rank, donors = map(np.concatenate, zip(*self.shortlist))
+        self.shortlist, self.n_listed = [], 0
+        distance = paired_distances(self.points.take(probe, axis=0), donors)
+        first = self.first_gap[probe]
+        n_gaps = self.first_gap[probe + 1] - first
+        pair = np.arange(len(probe)).repeat(n_gaps)
+        gap = (first + n_gaps - n_gaps.cumsum())[pair] + np.arange(len(pair))
+        beats = np.rint(distance * DISTANCE_TICKS)[pair] <= self.ticks[gap]
+        useful = np.flatnonzero(beats & ~np.isnan(donors[pair, self.gap_column[gap]]))
+        self.found.append((gap[useful], rank[pair[useful]], distance[pair[useful]]))
+        self.n_new += len(useful)
+
+    def _reach_in_cell(
         self,
-        estimate: np.ndarray,
         rows: np.ndarray,
-        bounds: np.ndarray,
+        right: np.ndarray,
         donors: np.ndarray,
-        able: np.ndarray,
-        k: int,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Give the pairs whose estimate does not rule them out, as probe rows and donor rows."""
-        bounds, width = np.where(able.any(axis=0), bounds, -1), donors.shape[1]
-        within = estimate <= _estimate_limit(bounds.max(axis=1), width)
-        # Where a bound is loose, any k donors that can fill all of a probe's gaps tighten it.
-        if np.count_nonzero(within) > 2 * k * len(rows):
-            crowded = np.flatnonzero(within.view(np.uint8).sum(axis=1, dtype=np.uint32) > 2 * k)
-            lacking = (bounds[crowded] >= 0).astype(np.float32) @ (~able.T).astype(np.float32)
-            ranked = np.where(lacking > 0, np.inf, np.fmin(estimate[crowded], np.inf))
-            likely = np.argpartition(ranked, k - 1, axis=1)[:, :k]
-            enough = np.take_along_axis(ranked, likely, axis=1).max(axis=1) < np.inf
-            crowded, likely = crowded[enough], likely[enough]
-            exact = paired_distances(self.points[rows[crowded].repeat(k)], donors[likely.ravel()])
-            limit = _estimate_limit(exact.reshape(-1, k).max(axis=1), width)
-            within[crowded] &= estimate[crowded] <= limit
-        probe, donor = np.divmod(np.flatnonzero(within), len(donors))
-        return rows[probe], donor
-
-    def _estimates(
-        self, who: np.ndarray, donors: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield runs of probes with a lower bound on their mean squared difference from each donor.
-
-        A pair without a shared column gets NaN, which no comparison lets through.
+        lacking: np.ndarray,
+        ids: np.ndarray,
+    ) -> np.ndarray:
+        """Measure how far k likely donors lie that fill all of a probe's gaps that any here can."""
+        k, counted = self.k, self.counted.take(rows, axis=0)
+        with np.errstate(invalid="ignore"):
+            estimate = self.left.take(rows, axis=0) @ right
+            estimate /= counted @ right[: counted.shape[1]]
+        gaps = (self.bounds[rows] >= 0) & ~lacking.all(axis=1)
+        unusable = (gaps.astype(np.float32) @ lacking.astype(np.float32) > 0) | np.isnan(estimate)
+        if self.own_ids is not None:
+            unusable |= self.own_ids[rows, None] == ids
+        estimate[unusable] = np.inf
+        likely = np.argpartition(estimate, k - 1, axis=1)[:, :k]
+        enough = np.take_along_axis(estimate, likely, axis=1).max(axis=1) < np.inf
+        sides = self.points[rows[enough].repeat(k)], donors[likely[enough].ravel()]
+        reach = np.full(len(rows), np.inf)
+        reach[enough] = paired_distances(*sides).reshape(-1, k).max(axis=1)
+        return reach
+
+    def _limited(self, rows: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Give terms whose product with a donor's is negative if it may lie within `reach`.
+
+        The product is the sum of squared differences, less the limit once per shared column. For a
+        pair without a shared column it is 0.
         """
-        squares, mask, values = self._terms(donors)
-        right, counted = np.vstack([mask.T, squares.T, values.T]), mask.T.copy()
-        counted[-1] = np.count_nonzero(~self.gappy)
-        step = min(max(_PAIRS_PER_STEP // len(donors), 32), _PROBES_PER_STEP)
-        for start in range(0, len(who), step):
-            rows = who[start : start + step]
-            with np.errstate(invalid="ignore"):
-                estimate = self.left.take(rows, axis=0) @ right
-                estimate /= self.mask.take(rows, axis=0) @ counted
-            yield rows, estimate
+        width = self.points.shape[1]
+        limit = mean_square_limit(np.maximum(reach, 0), width) * (1 + 8 * _EPSILON * (width + 2))
+        limit = np.where(reach < 0, 0, np.minimum(limit, 10 * _LARGEST_VALUE**2)).astype(np.float32)
+        left, counted = self.left.take(rows, axis=0), self.counted.take(rows, axis=0)
+        left[:, : counted.shape[1]] -= limit[:, None] * counted
+        left[reach < 0] = 0
+        return left
 
     def _terms(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         present, gappy = ~np.isnan(points), self.gappy
@@ -160,9 +236,3 @@ class Probes:
         squares = np.column_stack([squares[:, gappy], squares[:, ~gappy].sum(axis=1)])
         mask = np.column_stack([present[:, gappy], np.ones(len(points), dtype=np.float32)])
         return np.ascontiguousarray(squares), np.ascontiguousarray(mask), values
-
-
-def _estimate_limit(distance: np.ndarray, n_columns: int) -> np.ndarray:
-    """Give the `mean_square_limit` as a single-precision column, erring upwards."""
-    limit = mean_square_limit(distance, n_columns)[:, None] * (1 + 4 * _EPSILON)
-    return np.minimum(limit, np.finfo(np.float32).max).astype(np.float32)

@@ -4,25 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketcast.kernels.arrays import places_in_runs, to_lists, to_matrix
-from basketcast.kernels.distances import (
-    DISTANCE_TICKS,
-    NOTHING_FOUND,
-    Probes,
-    Space,
-    mean_square_limit,
-)
-from basketcast.kernels.regions import (
-    RegionTree,
-    build_regions,
-    leaves_within,
-    locate,
-    regions_within,
-)
+from basketcast.kernels.arrays import to_lists, to_matrix
+from basketcast.kernels.distances import NOTHING_FOUND, Probes, Space, mean_square_limit
+from basketcast.kernels.regions import GROUP_AXIS, RegionTree, build_regions, locate, regions_within
 from basketcast.kernels.texts import scramble
 
 # Inside a tile, donors are compared in cells of at most about this many.
-CELL_DONORS = 512
+CELL_DONORS = 1024
 
 # So many of a tile's probes are searched together, which bounds the scratch memory.
 PROBES_AT_ONCE = 32_768
@@ -141,51 +129,58 @@ class _Cells:
         step = min(len(axes) // (8 * CELL_DONORS) + 1, 8)
         ends = np.fmin.reduce(axes), np.fmax.reduce(axes)
         self.tree = build_regions(axes[::step], *ends, CELL_DONORS // step)
-        self.members = _by_cell(locate(self.tree, axes))
+        self.members = _by_cell(self.tree.pool[locate(self.tree, axes)])
+        cut_axes = np.unique(self.tree.axis[self.tree.axis > GROUP_AXIS]).tolist()
+        self.boxes = {cell: _box(axes[own], cut_axes) for cell, own in self.members.items()}
 
     def search(
         self, packed: np.ndarray, own_ids: np.ndarray | None, bounds: np.ndarray, k: int
-    ) -> list[np.ndarray]:
-        """Search each probe's own cell, and then the others that are still within its bound."""
-        space, found = self.space, [NOTHING_FOUND]
-        probes = Probes(space.unpack(packed), own_ids, self.gappy)
-
-        def visit(cell: int, who: np.ndarray) -> int:
-            if cell not in self.members or not who.size:
-                return 0
-            own = self.members[cell]
-            donors = space.unpack(self.pool[own]), self.ids[own]
-            probe, target, donor, distance = probes.nearest_donors(who, bounds, *donors, k)
-            found.append((probe, target, own[donor], distance))
-            return len(probe)
-
-        def tighten() -> np.ndarray:
-            found[:] = [_keep_nearest(found, bounds, k)]
-            return _budget(packed, bounds, space, slack=1)
-
-        home = locate(self.tree, packed, as_home=True)
-        for cell, who in _by_cell(home).items():
-            visit(cell, who)
-        budget, n_new = tighten(), 0
-        for cell, who in leaves_within(self.tree, packed, _only_gap(bounds), budget):
-            n_new += visit(cell, who[home[who] != cell])
-            if n_new > k * len(packed):
-                budget[:], n_new = tighten(), 0
-        return _keep_nearest(found, bounds, k)
+    ) -> tuple[np.ndarray, ...]:
+        """Search the cells within each probe's bound, after its own cell if it has no bound yet."""
+        space = self.space
+        probes = Probes(space.unpack(packed), own_ids, self.gappy, bounds, k)
+        columns, n_columns = np.ascontiguousarray(packed.T), space.n_numeric + space.n_flags
+        n_present = n_columns - np.isnan(columns).sum(axis=0)
+
+        def visit(cell: int, who: np.ndarray) -> None:
+            if cell in self.members and who.size:
+                own = self.members[cell]
+                probes.meet(who, space.unpack(self.pool.take(own, axis=0)), own, self.ids[own])
+
+        def budget() -> np.ndarray:
+            probes.tighten()
+            limit = mean_square_limit(probes.reach, n_columns) * np.maximum(n_present, 1)
+            return np.where((probes.reach < 0) | (n_present == 0), -1, limit)
+
+        home, unbounded = np.full(len(packed), -1), np.flatnonzero(budget() == np.inf)
+        home[unbounded] = self.tree.pool[locate(self.tree, packed[unbounded], as_home=True)]
+        for cell, who in _by_cell(home[unbounded]).items():
+            visit(cell, unbounded[who])
+        limit = budget()
+        for cell, box in self.boxes.items():
+            who = _near_box(columns, box, limit)
+            visit(cell, who[home[who] != cell])
+        return probes.nearest()
+
+
+def _box(donors: np.ndarray, axes: list[int]) -> list[tuple[int, float, float]]:
+    """Give the range of each of these axes on which all the donors have a value."""
+    ranges = [(axis, donors[:, axis].min(), donors[:, axis].max()) for axis in axes]
+    return [(axis, low, high) for axis, low, high in ranges if not np.isnan(low)]
+
+
+def _near_box(columns: np.ndarray, box: list, budget: np.ndarray) -> np.ndarray:
+    """Give the points whose squared distance from a box is within their budget."""
+    spent = np.zeros(len(budget))
+    for axis, low, high in box:
+        outside = columns[axis].clip(low, high)
+        outside -= columns[axis]
+        outside *= outside
+        spent += np.fmax(outside, 0, out=outside)
+    return np.flatnonzero(spent <= budget)
 
 
 def _by_cell(cells: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(cells, kind="stable")
     starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
     return dict(zip(cells[order[starts]].tolist(), np.split(order, starts[1:])))
-
-
-def _keep_nearest(found: list, bounds: np.ndarray, k: int) -> list[np.ndarray]:
-    """Merge finds into the k nearest per gap, in order, and lower `bounds` to the k-th of them."""
-    probe, target, donor, distance = merged = list(map(np.concatenate, zip(*found)))
-    gap = probe * bounds.shape[1] + target
-    order = np.lexsort((donor, np.rint(distance * DISTANCE_TICKS), gap))
-    place = places_in_runs(gap[order])
-    kth = order[place == k - 1]
-    bounds[probe[kth], target[kth]] = distance[kth]
-    return [column[order[place < k]] for column in merged]

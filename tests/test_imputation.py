@@ -200,3 +200,11 @@ def test_the_walk_does_not_hold_all_visits_at_once():
     peak_bytes = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert n_visits > 1_000_000 and peak_bytes < 2 * n_visits
+
+
+def test_the_shortlists_of_many_cells_are_measured_together(monkeypatch):
+    measured = Mock(wraps=distances.paired_distances)
+    monkeypatch.setattr(distances, "paired_distances", measured)
+    monkeypatch.setattr(neighbour_tiles, "CELL_DONORS", 8)
+    found = search_tile(gappy_points(100, seed=4), gappy_points(900), [0], k=4)
+    assert len(found) == 400 and measured.call_count < 60
