@@ -1,11 +1,19 @@
 """The steps of the neighbour join, as functions from Arrow tiles to Arrow rows."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from basketcast.kernels.arrays import to_lists, to_matrix
-from basketcast.kernels.distances import NOTHING_FOUND, Probes, Space, mean_square_limit
+from basketcast.kernels.arrays import places_in_runs, to_lists, to_matrix
+from basketcast.kernels.distances import (
+    DISTANCE_TICKS,
+    NOTHING_FOUND,
+    Probes,
+    Space,
+    mean_square_limit,
+)
 from basketcast.kernels.regions import GROUP_AXIS, RegionTree, build_regions, locate, regions_within
 from basketcast.kernels.texts import scramble
 
@@ -15,11 +23,14 @@ CELL_DONORS = 1024
 # So many of a tile's probes are searched together, which bounds the scratch memory.
 PROBES_AT_ONCE = 32_768
 
+# All that a probe finds in a tile travels in one value, as a run of these records.
+FIND = np.dtype([("target", "<i4"), ("donor_id", "<i8"), ("distance", "<d"), ("donor_value", "<d")])
+
 
 def search_home(
     probes: pa.Table, donors: pa.Table, space: Space, k: int, tree: RegionTree, slack: float
 ) -> pa.Table:
-    """Give each probe its `candidates` in this tile, their `bounds` and the `regions` to visit."""
+    """Give each probe its `finds` in this tile, their `bounds` and the `regions` to visit."""
     points, gaps = to_matrix(probes["point"], space.width), _gaps(probes)
     bounds = np.full((len(points), space.n_numeric), -1.0)
     bounds[gaps] = np.inf
@@ -27,7 +38,7 @@ def search_home(
     budget, only_gap = _budget(points, bounds, space, slack), _only_gap(bounds)
     visitor, region = regions_within(tree, points, only_gap, budget)
     return (
-        probes.append_column("candidates", to_lists(probe, candidates, len(points)))
+        probes.append_column("finds", _packed(probe, candidates, len(points)))
         .append_column("bounds", to_lists(gaps[0], pa.array(bounds[gaps]), len(points)))
         .append_column("budget", pa.array(budget))
         .append_column("only_gap", pa.array(only_gap))
@@ -43,6 +54,41 @@ def search_away(probes: pa.Table, donors: pa.Table, space: Space, k: int) -> pa.
     return pa.table({"probe_no": probes["probe_no"].take(probe), "candidate": candidates})
 
 
+def pack_finds(found: pa.Table) -> pa.Table:
+    """Turn the result of `search_away` into one row of `finds` per probe."""
+    numbers = found["probe_no"].to_numpy()
+    is_first = np.diff(numbers, prepend=-1) != 0
+    finds = _packed(is_first.cumsum() - 1, found["candidate"].combine_chunks(), int(is_first.sum()))
+    return pa.table({"probe_no": numbers[is_first], "finds": finds})
+
+
+def merge_finds(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Give each row that is `at_home` once per `target`, with its k nearest `neighbours`.
+
+    That row must directly follow its probe's rows from other tiles. However many those are, only k
+    finds per gap are held from one batch to the next.
+    """
+    waiting, fields = np.empty(0, FIND), FIND.names[1:]
+    for batch in batches:
+        at_home = batch["at_home"].to_numpy(zero_copy_only=False)
+        home, (row, finds) = pa.table(batch.filter(at_home)), _unpacked(batch["finds"])
+        probe = np.pad((at_home.cumsum() - at_home)[row], (len(waiting), 0))
+        finds = np.concatenate([waiting, finds])
+        gap, ticks = probe << 32 | finds["target"], np.rint(finds["distance"] * DISTANCE_TICKS)
+        order = np.lexsort((finds["donor_value"], finds["donor_id"], ticks, gap))
+        best = order[places_in_runs(gap[order]) < k]
+        best, unfinished = np.split(best, [probe[best].searchsorted(len(home))])
+        waiting = finds.take(unfinished)
+
+        owner, target = _gaps(home)
+        donors = pa.StructArray.from_arrays([finds[name][best] for name in fields], fields)
+        neighbours = to_lists((owner << 32 | target).searchsorted(gap[best]), donors, len(owner))
+        gaps = home.drop_columns(["finds", "targets"]).take(owner)
+        gaps = gaps.append_column("target", pa.array(target, pa.int32()))
+        gaps = gaps.append_column("neighbours", neighbours)
+        yield from gaps.drop_columns(["probe_no", "at_home"]).to_batches()
+
+
 def fit_subtree(sample: pa.Table, space: Space, hidden: int | None, leaf_size: int) -> pa.Table:
     """Give the nodes of a tree over a sample of one region, or none if it cannot be split."""
     low, high = (np.array(sample[end][0].as_py(), dtype=float) for end in ("low", "high"))
@@ -67,6 +113,20 @@ def descend_subtree(rows: pa.Table, nodes: pa.Table, space: Space) -> pa.Table:
     return rows.drop_columns(["lanes", "lane", "region"]).append_column("region", pa.array(region))
 
 
+def _packed(probe: np.ndarray, candidates: pa.StructArray, n_probes: int) -> pa.Array:
+    finds = np.empty(len(candidates), FIND)
+    for name in FIND.names:
+        finds[name] = candidates.field(name).to_numpy()
+    offsets = pa.array(probe.searchsorted(np.arange(n_probes + 1)) * FIND.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(finds.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), n_probes, buffers)
+
+
+def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    counts = pc.binary_length(values).to_numpy() // FIND.itemsize
+    return np.arange(len(values)).repeat(counts), np.frombuffer(b"".join(values.to_pylist()), FIND)
+
+
 def _only_gap(bounds: np.ndarray) -> np.ndarray:
     """Give the axis on which every donor of a probe needs a value, or -1."""
     return np.where((bounds >= 0).sum(axis=1) == 1, 1 + bounds.argmax(axis=1), -1)

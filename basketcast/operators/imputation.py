@@ -110,7 +110,7 @@ def holdout_errors(
     index = DonorIndex(donors, similarity.space, max(neighbour_counts), target, tiling)
     blanked = known.withColumns({"truth": finite(column), column: F.lit(None)})
     probes = blanked.groupBy(F.col("id").alias("own_id"), "truth", *_placement(similarity)).count()
-    found = index.search(probes.withColumn("targets", F.lit([target])))
+    found = index.search(probes.withColumn("targets", F.lit([target])), keep=["truth", "count"])
 
     misses = [
         (weighted_fill(F.slice("neighbours", 1, k)) - F.col("truth")).alias(f"miss_{k}")

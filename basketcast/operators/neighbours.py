@@ -32,6 +32,8 @@ from basketcast.kernels.distances import DISTANCE_TICKS, FLAGS_PER_WORD, Space
 from basketcast.kernels.neighbour_tiles import (
     descend_subtree,
     fit_subtree,
+    merge_finds,
+    pack_finds,
     search_away,
     search_home,
 )
@@ -39,7 +41,7 @@ from basketcast.kernels.regions import RegionTree, build_regions, locate
 from basketcast.operators.lookup import BROADCAST_ROWS, join_lookup
 from basketcast.workspace import materialize, parallelism
 
-CANDIDATE = "struct<target: int, donor_id: bigint, distance: double, donor_value: double>"
+NEIGHBOUR = "struct<donor_id: bigint, distance: double, donor_value: double>"
 
 SUBTREE = (
     "region bigint, axis bigint, cut double, first_child bigint, low double, high double, "
@@ -143,23 +145,28 @@ class DonorIndex:
             self.subtrees.append(nodes)
             self.donors = self._descend(self.donors, nodes)
 
-    def search(self, probes: DataFrame, slack: float = 1.0) -> DataFrame:
+    def search(
+        self, probes: DataFrame, slack: float = 1.0, keep: Sequence[str] | None = None
+    ) -> DataFrame:
         """Give each probe a row per `target`, with the k nearest donors as its `neighbours`.
 
         A probe has a `group`, a `point` and `targets`, the rising positions of the columns that it
         needs donors for. Neighbours are listed nearest first, ties by lower id. A `slack` above 1
         visits fewer regions, and the last neighbour is then at most that many times as far as the
         true k-th nearest. With infinite slack a probe stays in its home tile if that has k donors,
-        so the cost is linear at any size.
+        so the cost is linear at any size. `keep` names the probes' columns to return, if not all.
         """
         if slack < 1:
             raise ValueError("slack must be at least 1")
         home = materialize(self._search_home(probes, slack))
-        at_home = home.select("probe_no", F.explode("candidates"))
-        best = _merge_candidates(self._search_away(home).union(at_home), self.k)
-        gaps = home.select(*probes.columns, "probe_no", F.explode("targets").alias("target"))
-        merged = gaps.join(best, ["probe_no", "target"], "left").drop("probe_no", "targets")
-        return merged.withColumn("neighbours", F.coalesce("neighbours", F.array()))
+        kept = probes.drop("targets").columns if keep is None else keep
+        at_home = home.select(*kept, "probe_no", "targets", "finds", F.lit(True).alias("at_home"))
+        away = self._search_away(home).withColumn("at_home", F.lit(False))
+        finds = at_home.unionByName(away, allowMissingColumns=True)
+        finds = finds.repartition("probe_no").sortWithinPartitions("probe_no", "at_home")
+        added, k = StructType.fromDDL(f"target int, neighbours array<{NEIGHBOUR}>"), self.k
+        schema = StructType([*[finds.schema[name] for name in kept], *added])
+        return finds.mapInArrow(lambda batches: merge_finds(batches, k), schema)
 
     def _search_home(self, probes: DataFrame, slack: float) -> DataFrame:
         added = {"region": self._region(as_home=True), "probe_no": F.monotonically_increasing_id()}
@@ -168,7 +175,7 @@ class DonorIndex:
         tiles = self._plan_tiles(placed, how="left")
         placed = tiles.assign(placed, shard=_pick("shards", "point"))
         found = (
-            f"candidates array<{CANDIDATE}>, bounds array<double>, budget double, only_gap bigint, "
+            "finds binary, bounds array<double>, budget double, only_gap bigint, "
             "regions array<bigint>"
         )
         settings = self.space, self.k, self.tree, slack
@@ -193,8 +200,8 @@ class DonorIndex:
         settings = self.space, self.k
         return tiles.apply(
             visits.where(F.struct("region", "shard") != F.col("home")).drop("home"),
-            lambda visitors, donors: search_away(visitors, donors, *settings),
-            f"probe_no bigint, candidate {CANDIDATE}",
+            lambda visitors, donors: pack_finds(search_away(visitors, donors, *settings)),
+            "probe_no bigint, finds binary",
         )
 
     def _fit_tree(
@@ -324,13 +331,3 @@ def _lowest_ids(donors: DataFrame, count: int, *keys: str) -> DataFrame:
     equal = Window.partitionBy(F.xxhash64("point"), "group", "point", *keys).orderBy("donor_id")
     numbered = donors.withColumn("copy", F.row_number().over(equal))
     return numbered.where(F.col("copy") <= count).drop("copy")
-
-
-def _merge_candidates(candidates: DataFrame, k: int) -> DataFrame:
-    neighbour, gap = F.struct("donor_id", "distance", "donor_value"), ["probe_no", "target"]
-    order = [distance_rank(neighbour), "donor_id", "donor_value"]
-    nearest_first = Window.partitionBy(gap).orderBy(order)
-    ranked = candidates.select("probe_no", "candidate.*")
-    ranked = ranked.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {k}")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", neighbour.alias("donor"))))["donor"]
-    return ranked.groupBy(gap).agg(in_order.alias("neighbours"))

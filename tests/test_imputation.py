@@ -208,3 +208,25 @@ def test_the_shortlists_of_many_cells_are_measured_together(monkeypatch):
     monkeypatch.setattr(neighbour_tiles, "CELL_DONORS", 8)
     found = search_tile(gappy_points(100, seed=4), gappy_points(900), [0], k=4)
     assert len(found) == 400 and measured.call_count < 60
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 100])
+def test_finds_travel_in_one_row_per_tile_and_merge_across_batches(batch_rows):
+    probes, donors = gappy_points(7, seed=4), gappy_points(90)
+    tiles = [search_tile(probes, part, [0, 2], k=3) for part in np.split(donors, 3)]
+    rows = [
+        row | {"name": row["probe_no"], "targets": [0, 1, 2], "at_home": tile is tiles[-1]}
+        for tile in tiles
+        for row in neighbour_tiles.pack_finds(tile).to_pylist()
+    ]
+    assert len(rows) == 7 * 3
+    batches = pa.Table.from_pylist(rows).sort_by("probe_no").to_batches(batch_rows)
+    merged = pa.Table.from_batches(neighbour_tiles.merge_finds(batches, k=3)).to_pylist()
+
+    expected = {(name, target): [] for name in range(7) for target in range(3)}
+    for row in search_tile(probes, donors, [0, 2], k=3).flatten().to_pylist():
+        expected[row["probe_no"], row["candidate.target"]].append(row["candidate.distance"])
+    assert [
+        ((gap["name"], gap["target"]), [donor["distance"] for donor in gap["neighbours"]])
+        for gap in merged
+    ] == list(expected.items())
