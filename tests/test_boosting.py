@@ -283,3 +283,25 @@ def test_levelwise_trees_equal_trying_every_cut(rows, sample):
     result = levelwise.grow_trees(rows, NAMES, params)
     assert any(node[1] < 8 and node[3] is None for node in nodes)
     assert_same_rows(rows_of(result), [dict(zip(result.columns, node)) for node in nodes])
+
+
+def test_narrow_levels_need_no_shuffle(spark, table):
+    context, fit = spark.sparkContext, replace(FIT, params=BoostingParams(1, 4))
+    table.cuts([fit])
+    context.setJobGroup("narrow", "one tree of four levels")
+    fit_all(table, [fit])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("narrow"))
+    # Each job also lists the stage that made the shards.
+    assert {len(job.stageIds) for job in jobs} == {2}
+
+
+@pytest.mark.parametrize("narrow_bytes", [0, 60_000])
+def test_subtracted_histograms_give_the_model_of_shuffled_ones(table, monkeypatch, narrow_bytes):
+    fits = [replace(FIT, params=BoostingParams(2, depth, subsample=0.7)) for depth in (0, 7)]
+    subtracted = fit_all(table, fits)
+    monkeypatch.setattr(histograms, "NARROW_BYTES", narrow_bytes)
+    for one, other in zip(subtracted, fit_all(table, fits), strict=True):
+        pd.testing.assert_frame_equal(one.model.nodes, other.model.nodes, check_exact=True)
+        assert one.history == other.history
