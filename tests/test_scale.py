@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketcast import workspace
 from basketcast.operators import lookup, ranking
+from basketcast.operators.cleaning import fit_cleaning
 from basketcast.plans import evaluation, preparation, targeting
 
 
@@ -103,3 +104,10 @@ def test_a_cluster_has_to_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_root(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_cleaning_keeps_its_full_size_tables_as_parquet(spark):
+    table = spark.range(60).selectExpr("id", "nullif(id % 9, 0) as `a b`", "string(id % 2) as kind")
+    _, filled = fit_cleaning(table, keys=["id"])
+    assert filled.inputFiles() and all(name.endswith(".parquet") for name in filled.inputFiles())
+    assert filled.where("`a b` is not null and kind_1 = id % 2").count() == 60
