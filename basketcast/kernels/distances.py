@@ -69,6 +69,12 @@ def mean_square_limit(distance: np.ndarray, n_columns: int) -> np.ndarray:
     return (distance * (1 + 1e-12) + 2 / DISTANCE_TICKS) ** 2 / n_columns
 
 
+def _column_bits(flags: np.ndarray) -> np.ndarray:
+    """Fold each row of flags into 32 bits, so that rows which share a column share a bit."""
+    bits = np.uint32(1) << np.arange(flags.shape[1], dtype=np.uint32) % 32
+    return np.bitwise_or.reduce(flags * bits, axis=1)
+
+
 class Probes:
     """Unpacked points that meet any number of cells of donors, and keep `k` of them per gap.
 
@@ -95,6 +101,7 @@ class Probes:
         self.counted[:, -1] = np.count_nonzero(~self.gappy)
 
         self.gap_probe, self.gap_column = np.nonzero(bounds >= 0)
+        self.needs = _column_bits(bounds >= 0)
         self.first_gap = self.gap_probe.searchsorted(np.arange(len(points) + 1))
         self.ticks = np.rint(bounds[self.gap_probe, self.gap_column] * DISTANCE_TICKS)
         self.shortlist, self.n_listed = [], 0
@@ -110,7 +117,7 @@ class Probes:
         squares, mask, values = self._terms(donors)
         right = np.vstack([mask.T, squares.T, values.T])
         lacking = np.isnan(donors[:, : self.bounds.shape[1]].T)
-        fillable = ~lacking.all(axis=1)
+        fillable, offers = ~lacking.all(axis=1), _column_bits(~lacking.T)
         step = min(max(_PAIRS_PER_STEP // len(donors), 32), _PROBES_PER_STEP)
         for start in range(0, len(who), step):
             rows = who[start : start + step]
@@ -120,6 +127,7 @@ class Probes:
                 left = self._limited(rows, np.where(fillable, self.bounds[rows], -1).max(axis=1))
             within = left @ right < 0
             if np.count_nonzero(within) > 2 * self.k * len(rows):
+                within &= self.needs[rows, None] & offers != 0
                 counts = within.view(np.uint8).sum(axis=1, dtype=np.uint32)
                 crowded = np.flatnonzero(counts > 2 * self.k)
                 reach = self._reach_in_cell(rows[crowded], right, donors, lacking, ids)

@@ -28,14 +28,28 @@ FIND = np.dtype([("target", "<i4"), ("donor_id", "<i8"), ("distance", "<d"), ("d
 
 
 def search_home(
-    probes: pa.Table, donors: pa.Table, space: Space, k: int, tree: RegionTree, slack: float
+    probes: pa.Table,
+    donors: pa.Table,
+    scouts: pa.Table,
+    space: Space,
+    k: int,
+    tree: RegionTree,
+    slack: float,
 ) -> pa.Table:
-    """Give each probe its `finds` in this tile, their `bounds` and the `regions` to visit."""
+    """Give each probe its `finds` in this tile, their `bounds` and the `regions` to visit.
+
+    `scouts` are donors from anywhere. They only lower the bounds, and are found in their own tiles.
+    """
     points, gaps = to_matrix(probes["point"], space.width), _gaps(probes)
     bounds = np.full((len(points), space.n_numeric), -1.0)
     bounds[gaps] = np.inf
-    probe, candidates = _search(probes, bounds, donors, space, k)
-    budget, only_gap = _budget(points, bounds, space, slack), _only_gap(bounds)
+    scouted = _scouted(probes, bounds, scouts, space, k)
+    bounds = scouted if slack == 1 else bounds
+    probe, candidates = _search(probes, bounds, donors, space, k, at_home=True)
+    budget, enough = _budget(points, bounds, space, slack), _budget(points, scouted, space, 1)
+    # An approximate search can count on the scouts only if it goes far enough to find them.
+    np.minimum(bounds, scouted, out=bounds, where=(enough <= budget)[:, None])
+    budget, only_gap = np.minimum(budget, enough), _only_gap(bounds)
     visitor, region = regions_within(tree, points, only_gap, budget)
     return (
         probes.append_column("finds", _packed(probe, candidates, len(points)))
@@ -148,8 +162,24 @@ def _gaps(probes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(targets).to_numpy(), targets.flatten().to_numpy()
 
 
+def _scouted(
+    probes: pa.Table, bounds: np.ndarray, scouts: pa.Table, space: Space, k: int
+) -> np.ndarray:
+    """Give bounds just beyond each gap's k-th nearest scout of the tile's group."""
+    lowered = bounds.copy()
+    if len(probes):
+        own = scouts.filter(pc.equal(scouts["group"], probes["group"][0]))
+        _search(probes, lowered, own, space, k)
+    return np.where(lowered < 0, -1, lowered * (1 + 1e-12) + 1 / DISTANCE_TICKS)
+
+
 def _search(
-    probes: pa.Table, bounds: np.ndarray, donors: pa.Table, space: Space, k: int
+    probes: pa.Table,
+    bounds: np.ndarray,
+    donors: pa.Table,
+    space: Space,
+    k: int,
+    at_home: bool = False,
 ) -> tuple[np.ndarray, pa.StructArray]:
     """Find each gap's nearest donors in a tile, and lower `bounds` to the k-th of them."""
     donors = donors.sort_by("donor_id")
@@ -164,7 +194,7 @@ def _search(
             rows = slice(start, start + PROBES_AT_ONCE)
             own_ids = probes["own_id"][rows].to_numpy() if "own_id" in probes.column_names else None
             limits = np.where(fillable, bounds[rows], -1)
-            probe, *others = cells.search(packed[rows], own_ids, limits, k)
+            probe, *others = cells.search(packed[rows], own_ids, limits, k, at_home)
             bounds[rows, fillable] = limits[:, fillable]
             found.append((probe + start, *others))
     probe, target, donor, distance = map(np.concatenate, zip(*found))
@@ -194,9 +224,14 @@ class _Cells:
         self.boxes = {cell: _box(axes[own], cut_axes) for cell, own in self.members.items()}
 
     def search(
-        self, packed: np.ndarray, own_ids: np.ndarray | None, bounds: np.ndarray, k: int
+        self,
+        packed: np.ndarray,
+        own_ids: np.ndarray | None,
+        bounds: np.ndarray,
+        k: int,
+        at_home: bool,
     ) -> tuple[np.ndarray, ...]:
-        """Search the cells within each probe's bound, after its own cell if it has no bound yet."""
+        """Search the cells within each probe's bound, after its own if at home or unbounded."""
         space = self.space
         probes = Probes(space.unpack(packed), own_ids, self.gappy, bounds, k)
         columns, n_columns = np.ascontiguousarray(packed.T), space.n_numeric + space.n_flags
@@ -212,10 +247,10 @@ class _Cells:
             limit = mean_square_limit(probes.reach, n_columns) * np.maximum(n_present, 1)
             return np.where((probes.reach < 0) | (n_present == 0), -1, limit)
 
-        home, unbounded = np.full(len(packed), -1), np.flatnonzero(budget() == np.inf)
-        home[unbounded] = self.tree.pool[locate(self.tree, packed[unbounded], as_home=True)]
-        for cell, who in _by_cell(home[unbounded]).items():
-            visit(cell, unbounded[who])
+        home, starting = np.full(len(packed), -1), np.flatnonzero((budget() == np.inf) | at_home)
+        home[starting] = self.tree.pool[locate(self.tree, packed[starting], as_home=True)]
+        for cell, who in _by_cell(home[starting]).items():
+            visit(cell, starting[who])
         limit = budget()
         for cell, box in self.boxes.items():
             who = _near_box(columns, box, limit)

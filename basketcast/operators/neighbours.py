@@ -6,7 +6,8 @@ index it. The join partitions space instead:
 
 1. A k-d tree, fitted on a bounded sample, assigns every donor to a region. Regions that are still
    large get trees of their own, which are fitted and kept on the executors, and so on.
-2. Each probe searches its home region. The k-th donor found there bounds the answer.
+2. Each probe searches its home region, and a bounded set of scouts: the donors with the most gaps,
+   which can be near any probe. The k-th donor found in either bounds the answer.
 3. It then visits only the regions that the trees cannot rule out under that bound.
 
 Donors and probes meet in cogrouped tiles. A region that no cut can divide is dealt into shards and
@@ -39,7 +40,7 @@ from basketcast.kernels.neighbour_tiles import (
 )
 from basketcast.kernels.regions import RegionTree, build_regions, locate
 from basketcast.operators.lookup import BROADCAST_ROWS, join_lookup
-from basketcast.workspace import materialize, parallelism
+from basketcast.workspace import materialize, parallelism, store_columnar
 
 NEIGHBOUR = "struct<donor_id: bigint, distance: double, donor_value: double>"
 
@@ -56,6 +57,9 @@ ROWS_PER_TASK = 100_000
 REGIONS_PER_CORE = 2
 SMALLEST_REGION = 4_096
 
+# So many of the donors with the most gaps go to every task, to bound its probes' searches.
+SCOUTS = 2_048
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -131,12 +135,13 @@ class DonorIndex:
         self.space, self.k = space, k
         # Of equal points only the lowest ids can be chosen. One id may have to be passed over.
         if hidden is None:
-            donors = materialize(_lowest_ids(donors, k))
+            donors = store_columnar(_lowest_ids(donors, k))
         else:
-            donors = materialize(_lowest_ids(_lowest_ids(donors, k, "donor_id"), 2 * k))
+            donors = store_columnar(_lowest_ids(_lowest_ids(donors, k, "donor_id"), 2 * k))
         n_donors, *ends = donors.agg(*_extent(space)).first()
         self.tiling = tiling.fitted_to(n_donors, parallelism(donors.sparkSession))
         self.tree, self.subtrees = self._fit_tree(donors, n_donors, ends, hidden), []
+        self.scouts = _with_most_gaps(donors, space, SCOUTS if len(self.tree.axis) > 1 else 0)
         self.donors = donors.withColumn("region", self._region(as_home=False))
         while True:
             self.regions = materialize(self.donors.groupBy("region").agg(*_extent(space)))
@@ -178,7 +183,7 @@ class DonorIndex:
             "finds binary, bounds array<double>, budget double, only_gap bigint, "
             "regions array<bigint>"
         )
-        settings = self.space, self.k, self.tree, slack
+        settings = self.scouts, self.space, self.k, self.tree, slack
         return tiles.apply(
             placed,
             lambda visitors, donors: search_home(visitors, donors, *settings),
@@ -326,6 +331,11 @@ def _extent(space: Space) -> list[Column]:
     ]
 
 
+def _with_most_gaps(donors: DataFrame, space: Space, count: int) -> pa.Table:
+    n_gaps = F.expr(" + ".join(f"int(isnan(point[{k}]))" for k in range(1 + space.n_numeric)))
+    return donors.where(n_gaps > 0).orderBy(n_gaps.desc(), "donor_id").limit(count).toArrow()
+
+
 def _lowest_ids(donors: DataFrame, count: int, *keys: str) -> DataFrame:
     # Spark applies this limit before the shuffle too, so a hot point never gathers in one task.
     equal = Window.partitionBy(F.xxhash64("point"), "group", "point", *keys).orderBy("donor_id")

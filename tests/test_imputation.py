@@ -230,3 +230,23 @@ def test_finds_travel_in_one_row_per_tile_and_merge_across_batches(batch_rows):
         ((gap["name"], gap["target"]), [donor["distance"] for donor in gap["neighbours"]])
         for gap in merged
     ] == list(expected.items())
+
+
+def scouted_home(scout_offset, slack):
+    """Search for a probe that is far from its home tile, with two scouts so far from it."""
+    points, probe = np.nan_to_num(gappy_points(3000)), np.array([[0, np.nan, 100.5, 100.5]])
+    tree = regions.build_regions(points, np.zeros(4), np.full(4, 200.0), leaf_size=16)
+    scouts = np.array([[0, 7, 100.5 + scout_offset, np.nan]] * 2)
+    probes, home, scouts = (
+        pa.table({"donor_id": range(len(one)), "group": [""] * len(one), "point": from_matrix(one)})
+        for one in (probe, np.zeros((2, 4)), scouts)
+    )
+    probes = probes.append_column("targets", [[[0]]])
+    settings = distances.Space(3, 0), 2, tree, slack
+    return neighbour_tiles.search_home(probes, home, scouts, *settings).to_pylist()[0]
+
+
+def test_near_scouts_spare_a_probe_most_regions():
+    near, far = scouted_home(1, slack=1), scouted_home(500, slack=1)
+    assert (near["bounds"], far["bounds"]) == (pytest.approx([3**0.5]), pytest.approx([174.0711]))
+    assert len(near["regions"]) < len(far["regions"]) / 5
