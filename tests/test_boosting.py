@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from basketcast.kernels import shards
 from basketcast.models import boosting, histograms, levelwise
@@ -305,3 +306,16 @@ def test_subtracted_histograms_give_the_model_of_shuffled_ones(table, monkeypatc
     for one, other in zip(subtracted, fit_all(table, fits), strict=True):
         pd.testing.assert_frame_equal(one.model.nodes, other.model.nodes, check_exact=True)
         assert one.history == other.history
+
+
+def test_a_level_does_not_send_the_code_again(table, monkeypatch):
+    sizes, partial_sums = [], histograms._partial_sums
+
+    def measured(*arguments):
+        sums = partial_sums(*arguments)
+        sizes.append(len(cloudpickle.dumps(sums.func)))
+        return sums
+
+    monkeypatch.setattr(histograms, "_partial_sums", measured)
+    fit_all(table, [replace(FIT, params=BoostingParams(1, 2))])
+    assert len(sizes) == 2 and max(sizes) < 4000
