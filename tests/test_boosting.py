@@ -1,6 +1,7 @@
 """Both tree learners against sums and splits worked out row by row."""
 
 import math
+import pickle
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -319,3 +320,17 @@ def test_a_level_does_not_send_the_code_again(table, monkeypatch):
     monkeypatch.setattr(histograms, "_partial_sums", measured)
     fit_all(table, [replace(FIT, params=BoostingParams(1, 2))])
     assert len(sizes) == 2 and max(sizes) < 4000
+
+
+def test_fits_on_one_fold_share_its_binned_rows(table, monkeypatch):
+    sizes, best_cuts = [], histograms.best_cuts
+
+    def measured(cached, *arguments):
+        sizes.append(cached.map(lambda entry: len(pickle.dumps(entry))).sum())
+        return best_cuts(cached, *arguments)
+
+    monkeypatch.setattr(histograms, "best_cuts", measured)
+    for n_fits in (1, 6):
+        fit_all(table, [replace(FIT, params=BoostingParams(1, 1, seed=k)) for k in range(n_fits)])
+    alone, together = sizes
+    assert together < 4 * alone
