@@ -3,6 +3,7 @@
 import shutil
 from dataclasses import replace
 from statistics import fmean
+from threading import Barrier
 
 import pytest
 
@@ -85,3 +86,15 @@ def test_the_full_size_baseline_withstands_outliers(spark, medium_dir, tmp_path)
     always_one = fmean(2 * fold.valid_buyers / (fold.valid_buyers + fold.n_valid) for fold in folds)
     assert fmean(fold.f1 for fold in folds) > always_one + 0.18
     assert PurchaseModel.load(spark, str(tmp_path / "out")).trees.n_trees == 200
+
+
+def test_both_tables_are_modelled_at_the_same_time(spark, small_dir, tmp_path, monkeypatch):
+    both_started = Barrier(2, timeout=60)
+
+    def wait_for_the_other(*_):
+        both_started.wait()
+        return spark.range(1)
+
+    monkeypatch.setattr(delivery, "model_table", wait_for_the_other)
+    tasks = delivery.model_any_table(spark, small_dir, str(tmp_path)).collect()
+    assert [row.task for row in tasks] == ["email", "orders"]
