@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from basketcast.functions.metrics import f1_score, is_labelled, log_loss
 from basketcast.functions.numeric import finite, sigmoid
 from basketcast.models.ensemble import RAW, TreeEnsemble, fetch_nodes
-from basketcast.operators.categories import CategoryEncoder, clean_labels
+from basketcast.operators.categories import (
+    MAX_INDICATORS,
+    CategoryEncoder,
+    clean_labels,
+    stack_levels,
+)
 from basketcast.operators.columns import pin_columns, stack
 from basketcast.operators.evaluation import DEFAULT_THRESHOLD, outcome_counts
 from basketcast.operators.features import add_seasonality
 from basketcast.schema import FACTORS, LABEL, MEASURES, SEASONAL
-from basketcast.workspace import small_frame
+from basketcast.workspace import collect_bounded, small_frame
 
 
 def stored_models(nodes: DataFrame) -> dict[int, TreeEnsemble]:
@@ -40,6 +45,19 @@ def raw_feature_names(sessions: DataFrame) -> list[str]:
     return [*MEASURES, *SEASONAL, *encoder.indicators]
 
 
+def raw_feature_names_below(sessions: DataFrame, ends: Sequence[int]) -> list[list[str]]:
+    """Give the `raw_feature_names` of the rows below each `row_position` in `ends`, in one pass."""
+    earlier = clean_labels(sessions.where(F.col("row_position") < max(ends)), FACTORS)
+    levels = earlier.select("row_position", stack_levels()).groupBy("factor", "level_value")
+    what = f"levels to encode in {', '.join(FACTORS)}; is one of them an identifier?"
+    firsts = collect_bounded(levels.agg(F.min("row_position")).dropna(), MAX_INDICATORS, what)
+    firsts.sort(key=lambda row: (FACTORS.index(row.factor), row.level_value))
+    return [
+        [*MEASURES, *SEASONAL, *[f"{name}_{level}" for name, level, first in firsts if first < end]]
+        for end in ends
+    ]
+
+
 def with_raw_features(sessions: DataFrame, names: Sequence[str]) -> DataFrame:
     """Clean the factors and add the array `features`. An unknown name gives a missing value."""
     vector = F.array(*map(_raw_feature, names)).cast("array<double>")

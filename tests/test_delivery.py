@@ -10,6 +10,7 @@ import pytest
 from basketcast.models import stored
 from basketcast.models.parameters import BoostingParams
 from basketcast.models.training import PurchaseModel, Roles
+from basketcast.operators.folds import in_time_order
 from basketcast.operators.scaling import RangeScalerModel
 from basketcast.plans import delivery, modelling
 from basketcast.sources.tables import read_table
@@ -98,3 +99,10 @@ def test_both_tables_are_modelled_at_the_same_time(spark, small_dir, tmp_path, m
     monkeypatch.setattr(delivery, "model_table", wait_for_the_other)
     tasks = delivery.model_any_table(spark, small_dir, str(tmp_path)).collect()
     assert [row.task for row in tasks] == ["email", "orders"]
+
+
+def test_each_fold_is_offered_only_the_levels_of_its_earlier_rows(spark, small_dir):
+    sessions, ends = in_time_order(read_table(spark, small_dir, "train_sessions")), [1, 4, 300]
+    one_by_one = [stored.raw_feature_names(sessions.where(f"row_position < {end}")) for end in ends]
+    assert stored.raw_feature_names_below(sessions, ends) == one_by_one
+    assert len(set(map(len, one_by_one))) == 3
