@@ -243,10 +243,17 @@ def scouted_home(scout_offset, slack):
     )
     probes = probes.append_column("targets", [[[0]]])
     settings = distances.Space(3, 0), 2, tree, slack
-    return neighbour_tiles.search_home(probes, home, scouts, *settings).to_pylist()[0]
+    found = neighbour_tiles.search_home(probes, home, scouts, *settings)
+    return found.drop_columns(probes.column_names).to_pylist()[0]
 
 
 def test_near_scouts_spare_a_probe_most_regions():
     near, far = scouted_home(1, slack=1), scouted_home(500, slack=1)
     assert (near["bounds"], far["bounds"]) == (pytest.approx([3**0.5]), pytest.approx([174.0711]))
     assert len(near["regions"]) < len(far["regions"]) / 5
+
+
+def test_an_approximate_search_trusts_only_the_scouts_that_it_reaches():
+    near, beyond, far = (scouted_home(offset, slack=4) for offset in (1, 50, 500))
+    assert beyond == far
+    assert near["finds"] == far["finds"] and len(near["regions"]) < len(far["regions"])
