@@ -173,6 +173,17 @@ def _scouted(
     return np.where(lowered < 0, -1, lowered * (1 + 1e-12) + 1 / DISTANCE_TICKS)
 
 
+def _by_id(donors: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the points and ids of donors by rising id, copying the points only once."""
+    ids = donors["donor_id"].to_numpy()
+    order, pool = np.argsort(ids, kind="stable"), np.empty((len(ids), width))
+    places = np.argsort(order)
+    for chunk in donors["point"].chunks:
+        own, places = np.split(places, [len(chunk)])
+        pool[own] = to_matrix(chunk, width)
+    return pool, ids[order]
+
+
 def _search(
     probes: pa.Table,
     bounds: np.ndarray,
@@ -182,8 +193,7 @@ def _search(
     at_home: bool = False,
 ) -> tuple[np.ndarray, pa.StructArray]:
     """Find each gap's nearest donors in a tile, and lower `bounds` to the k-th of them."""
-    donors = donors.sort_by("donor_id")
-    pool, pool_ids = to_matrix(donors["point"], space.width), donors["donor_id"].to_numpy()
+    pool, pool_ids = _by_id(donors, space.width)
     found = [NOTHING_FOUND]
     if len(probes) and len(donors):
         packed = to_matrix(probes["point"], space.width)
@@ -214,11 +224,11 @@ class _Cells:
         self.pool, self.ids, self.space = pool, ids, space
         axes = pool[:, : 1 + space.n_numeric]
         self.gappy = np.pad(np.isnan(axes[:, 1:]).any(axis=0), (0, space.n_flags))
-        axes = np.where(unused[: axes.shape[1]], np.nan, axes)
         # The cuts only steer the cost, so in a large tile every few donors suffice to place them.
         step = min(len(axes) // (8 * CELL_DONORS) + 1, 8)
         ends = np.fmin.reduce(axes), np.fmax.reduce(axes)
-        self.tree = build_regions(axes[::step], *ends, CELL_DONORS // step)
+        sample = np.where(unused[: axes.shape[1]], np.nan, axes[::step])
+        self.tree = build_regions(sample, *ends, CELL_DONORS // step)
         self.members = _by_cell(self.tree.pool[locate(self.tree, axes)])
         cut_axes = np.unique(self.tree.axis[self.tree.axis > GROUP_AXIS]).tolist()
         self.boxes = {cell: _box(axes[own], cut_axes) for cell, own in self.members.items()}

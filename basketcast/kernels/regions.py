@@ -93,7 +93,8 @@ def locate(tree: RegionTree, points: np.ndarray, as_home: bool = False) -> np.nd
     among donors that have the missing value, not among those that lack it too.
     """
     node = np.zeros(len(points), dtype=np.int64)
-    coins = scramble(np.nansum(points, axis=1).view(np.uint64) + np.uint64(len(tree.axis)))
+    if as_home:
+        coins = scramble(np.nansum(points, axis=1).view(np.uint64) + np.uint64(len(tree.axis)))
     depth = 0
     while (moving := np.flatnonzero(tree.axis[node] != LEAF)).size:
         at = node[moving]

@@ -257,3 +257,16 @@ def test_an_approximate_search_trusts_only_the_scouts_that_it_reaches():
     near, beyond, far = (scouted_home(offset, slack=4) for offset in (1, 50, 500))
     assert beyond == far
     assert near["finds"] == far["finds"] and len(near["regions"]) < len(far["regions"])
+
+
+def test_a_tile_copies_its_donors_only_once():
+    points = np.random.default_rng(3).random((200_000, 14)) * (np.arange(14) > 0)
+    donors = pa.table({"donor_id": np.arange(len(points))[::-1], "point": from_matrix(points)})
+    probe = {"probe_no": 0, "point": [0, math.nan, *points[0, 2:]], "targets": [0], "bounds": [1.0]}
+    probes = pa.Table.from_pylist([probe])
+    tracemalloc.start()
+    found = neighbour_tiles.search_away(probes, donors, distances.Space(13, 0), k=1)
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.flatten()["candidate.donor_id"].to_pylist() == [len(points) - 1]
+    assert peak_bytes < 2 * points.nbytes
