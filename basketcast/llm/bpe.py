@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding as Spark expressions.
 
 Texts are split into words by the tokenizer's pattern. Higher-order functions then fold the ranked
-merges over the bytes of each distinct word, with the rank map as a literal in the plan.
+merges over the bytes of each distinct word, with the rank map as a constant of each task.
 
 Words are made distinct within each task, not across the corpus, because joining them back would
 shuffle several times the text. One Arrow step rewrites documents as codes and passes on the words
@@ -20,13 +20,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast.llm.blocks import CodedWords, in_blocks
 from basketcast.llm.documents import text_bytes, texts, words_of
 from basketcast.operators.columns import constant
-from basketcast.workspace import parallelism
+from basketcast.workspace import parallelism, small_frame
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,7 +96,9 @@ def encode(
     blocks = blocks.mapInArrow(
         lambda rows: _code_blocks(in_blocks(rows, block_bytes), vocabulary, known_words), _BLOCK
     )
-    folded = blocks.withColumn("words", F.transform("words", lambda one: _merged(one, vocabulary)))
+    ranked = blocks.withColumn("rank_map", _rank_map(docs.sparkSession, vocabulary))
+    merged = F.transform("words", lambda word: _merged(word, F.col("rank_map")))
+    folded = ranked.withColumn("words", merged).drop("rank_map")
     return folded.mapInArrow(lambda rows: _look_up(rows, keys), "doc_id bigint, ids array<int>")
 
 
@@ -109,22 +111,28 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(ids, lambda token: pieces[token]), "").cast("binary")
 
 
-def _merged(word: Column, vocabulary: Vocabulary) -> Column:
-    """Merge the lowest-ranked pair in an array of token keys until none is left.
-
-    Spark searches a map from its start, so the rank map is dealt into an array of tiny ones. Since
-    the bucket and the left token determine the right token, the left one is key enough.
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """Give the key that two tokens merge to, by the XOR of their keys and then by the left one.
 
-    A pair's place is packed below its rank, so that one minimum tells both what to merge and where.
+    Spark searches a map from its start, so the rank map is dealt into an array of tiny ones. It is
+    a subquery, as the driver would keep a literal spelt out in the plans of all past runs.
     """
     keys = vocabulary.keys().tolist()
-    buckets = [{} for _ in range(1 << keys[-1].bit_length())]
+    buckets = [None] * (1 << keys[-1].bit_length())
     for left, right, merged in vocabulary.merges():
-        buckets[keys[left] ^ keys[right]][keys[left]] = keys[merged] << PLACE_BITS
-    rank_map = constant([bucket or None for bucket in buckets], "array<map<string, int>>")
+        bucket, entry = keys[left] ^ keys[right], (keys[left], keys[merged] << PLACE_BITS)
+        buckets[bucket] = [*(buckets[bucket] or ()), entry]
+    return small_frame(spark, [(buckets,)], "rank_map array<map<int, int>>").scalar()
+
+
+def _merged(word: Column, rank_map: Column) -> Column:
+    """Merge the lowest-ranked pair in an array of token keys until none is left.
+
+    A pair's place is packed below its rank, so that one minimum tells both what to merge and where.
+    """
 
     def rank(left: Column, right: Column) -> Column:
-        return rank_map.cast("array<map<int, int>>")[left.bitwiseXOR(right)][left]
+        return rank_map[left.bitwiseXOR(right)][left]
 
     def step(tokens: Column, size_if_unfinished: Column) -> Column:
         def ranked(token: Column, place: Column) -> Column:

@@ -69,3 +69,8 @@ def test_the_heap_merges_like_the_library(vocabulary, library, word):
 def test_a_vocabulary_needs_all_bytes():
     with pytest.raises(ValueError, match="every single byte"):
         bpe.Vocabulary({b"a": 0})
+
+
+def test_the_plan_does_not_spell_out_the_rank_map(spark, vocabulary, capsys):
+    bpe.encode(documents(spark, [(1, "some words")]), vocabulary).explain("formatted")
+    assert len(capsys.readouterr().out) < 50_000
