@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from basketcast.kernels import distances, neighbour_tiles, regions
-from basketcast.kernels.arrays import from_matrix
+from basketcast.kernels.arrays import from_matrix, to_matrix
 from basketcast.operators.imputation import KnnImputer, find_donors, holdout_errors
 from basketcast.operators.neighbours import Similarity, Tiling
 from basketcast.plans.imputation import APPROXIMATE_SLACK, impute_knn_approx
@@ -270,3 +270,15 @@ def test_a_tile_copies_its_donors_only_once():
     tracemalloc.stop()
     assert found.flatten()["candidate.donor_id"].to_pylist() == [len(points) - 1]
     assert peak_bytes < 2 * points.nbytes
+
+
+def test_donors_travel_in_small_blocks_and_arrive_unchanged(monkeypatch):
+    monkeypatch.setattr(neighbour_tiles, "PACKED_AT_ONCE", 100_000)
+    points, ids = gappy_points(6000), np.append(np.arange(5998), [-(2**63), 2**63 - 1])
+    donors = pa.table({"donor_id": ids, "point": from_matrix(points), "region": ids % 3})
+    blocks = pa.Table.from_batches(neighbour_tiles.pack_donors(donors.to_batches(500), width=4))
+    assert len(blocks) == 9 and blocks.nbytes < donors.nbytes / 5
+    for region in range(4):
+        own = neighbour_tiles.unpack_donors(blocks.filter(blocks["region"].to_numpy() == region), 4)
+        assert own["donor_id"].to_pylist() == ids[ids % 3 == region].tolist()
+        assert to_matrix(own["point"], 4).tobytes() == points[ids % 3 == region].tobytes()
