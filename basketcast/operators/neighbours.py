@@ -42,7 +42,8 @@ from basketcast.kernels.neighbour_tiles import (
     unpack_donors,
 )
 from basketcast.kernels.regions import RegionTree, build_regions, locate
-from basketcast.operators.lookup import BROADCAST_ROWS, join_lookup
+from basketcast.operators.columns import pin_columns
+from basketcast.operators.lookup import BROADCAST_ROWS, join_lookup, may_be_among
 from basketcast.workspace import materialize, parallelism, store_columnar
 
 NEIGHBOUR = "struct<donor_id: bigint, distance: double, donor_value: double>"
@@ -117,7 +118,7 @@ class DonorIndex:
     """Donors assigned to regions, ready for any number of searches.
 
     Args:
-        donors: Rows of `donor_id`, `group` and `point`.
+        donors: Rows of `donor_id`, `group` and `point`. They are read more than once.
         space: Layout of the points.
         k: Number of neighbours to find.
         hidden: Position of a column that no probe will have. Regions are not cut along it, and
@@ -136,11 +137,7 @@ class DonorIndex:
         if k < 1:
             raise ValueError("at least one neighbour is needed")
         self.space, self.k = space, k
-        # Of equal points only the lowest ids can be chosen. One id may have to be passed over.
-        if hidden is None:
-            donors = store_columnar(_lowest_ids(donors, k))
-        else:
-            donors = store_columnar(_lowest_ids(_lowest_ids(donors, k, "donor_id"), 2 * k))
+        donors = store_columnar(_eligible(donors, k, skips_own_id=hidden is not None))
         n_donors, *ends = donors.agg(*_extent(space)).first()
         self.tiling = tiling.fitted_to(n_donors, parallelism(donors.sparkSession))
         self.tree, self.subtrees = self._fit_tree(donors, n_donors, ends, hidden), []
@@ -344,6 +341,22 @@ def _with_most_gaps(donors: DataFrame, space: Space, count: int) -> pa.Table:
     return donors.where(n_gaps > 0).orderBy(n_gaps.desc(), "donor_id").limit(count).toArrow()
 
 
+def _eligible(donors: DataFrame, k: int, skips_own_id: bool) -> DataFrame:
+    """Drop the donors that no search can choose, as enough lower ids have the same point.
+
+    Points are counted by their hashes, so only those with over k copies are sorted and shuffled.
+    """
+    hashed = pin_columns(donors, {"hash": F.xxhash64("point")})
+    crowded = materialize(hashed.groupBy("hash").count().where(F.col("count") > k).select("hash"))
+    may_be_crowded = may_be_among(crowded, ["hash"])
+    copies = hashed.where(may_be_crowded)
+    if skips_own_id:
+        copies = _lowest_ids(_lowest_ids(copies, k, "donor_id"), 2 * k)
+    else:
+        copies = _lowest_ids(copies, k)
+    return hashed.where(~may_be_crowded).unionByName(copies).drop("hash")
+
+
 def _lowest_ids(donors: DataFrame, count: int, *keys: str) -> DataFrame:
     # Spark applies this limit before the shuffle too, so a hot point never gathers in one task.
     equal = Window.partitionBy(F.xxhash64("point"), "group", "point", *keys).orderBy("donor_id")

@@ -3,7 +3,10 @@
 import csv
 import math
 import shutil
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -119,3 +122,21 @@ def _close(ours, theirs) -> bool:
         both_nan = math.isnan(ours) and math.isnan(theirs)
         return both_nan or math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
     return ours == theirs
+
+
+@contextmanager
+def measured_work(spark):
+    """Give an object that has the `n_jobs` and `shuffled_bytes` of the block once that has run."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setJobGroup(group, "measured work")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    work.n_jobs = len(jobs)
+    work.shuffled_bytes = sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)

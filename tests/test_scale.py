@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from basketcast import workspace
 from basketcast.operators import lookup, ranking
 from basketcast.operators.cleaning import fit_cleaning
+from basketcast.operators.imputation import as_donors
+from basketcast.operators.neighbours import DonorIndex, Similarity
 from basketcast.plans import evaluation, preparation, targeting
+from tests.support import measured_work
 
 
 @pytest.fixture
@@ -111,3 +114,14 @@ def test_cleaning_keeps_its_full_size_tables_as_parquet(spark):
     _, filled = fit_cleaning(table, keys=["id"])
     assert filled.inputFiles() and all(name.endswith(".parquet") for name in filled.inputFiles())
     assert filled.where("`a b` is not null and kind_1 = id % 2").count() == 60
+
+
+def test_only_points_with_many_copies_are_shuffled_to_index_them(spark):
+    names = [f"x{k}" for k in range(12)]
+    values = [f"double(xxhash64(greatest(id, 99), '{name}')) as {name}" for name in names]
+    similarity, table = Similarity(names), spark.range(4000).selectExpr("id", *values)
+    with measured_work(spark) as work:
+        index = DonorIndex(as_donors(table, similarity), similarity.space, k=3)
+    kept = sorted(row.donor_id for row in index.donors.collect())
+    assert kept == [0, 1, 2, *range(100, 4000)]
+    assert work.shuffled_bytes < 4000 * 12 * 8 / 3
