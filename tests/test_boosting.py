@@ -11,14 +11,14 @@ import pytest
 from pyspark import cloudpickle
 
 from basketcast.kernels import shards
-from basketcast.models import boosting, histograms, levelwise
+from basketcast.models import binning, boosting, histograms, levelwise
 from basketcast.models.binning import split_points
 from basketcast.models.boosting import FeatureTable, Fit, fit_all
 from basketcast.models.ensemble import TreeEnsemble
 from basketcast.models.parameters import TUNED_PARAMETERS, BoostingParams
 from basketcast.workspace import small_frame
 from tests.single_batch import grow_in_memory
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, measured_work, rows_of
 
 NAMES = ["signal", "noise", "flag", "gappy", "constant"]
 N_ROWS, N_TRAIN, POS_WEIGHT = 2000, 1600, 1.5
@@ -334,3 +334,35 @@ def test_fits_on_one_fold_share_its_binned_rows(table, monkeypatch):
         fit_all(table, [replace(FIT, params=BoostingParams(1, 1, seed=k)) for k in range(n_fits)])
     alone, together = sizes
     assert together < 4 * alone
+
+
+def points_by_sorting(values: np.ndarray, max_bins: int) -> list[float]:
+    step, n_gaps = len(values) / (max_bins - 1), np.count_nonzero(~np.isfinite(values))
+    kinds, counts = np.unique(np.where(np.isfinite(values), values, -np.inf), return_counts=True)
+    rank = counts.cumsum() - counts
+    is_quantile = np.ceil(rank / step) < np.minimum(np.ceil((rank + counts) / step), max_bins - 1)
+    return kinds[(rank > 0) & ((len(kinds) <= max_bins) | (rank == n_gaps) | is_quantile)].tolist()
+
+
+@pytest.mark.parametrize(("n_pivots", "max_bins"), [(0, 8), (5, 8), (60, 256), (5000, 50)])
+def test_split_points_are_exact_whatever_the_pivots(spark, monkeypatch, n_pivots, max_bins):
+    generator, ends = np.random.default_rng(5), [1, 7, 510, 1500]
+    x = generator.integers(0, [2, max_bins - 1, max_bins, max_bins + 1, 10**9], (1500, 5)) / 2
+    x = np.column_stack([x, generator.geometric(0.4, 1500), np.full(1500, np.nan)])
+    gaps = generator.choice([np.nan, np.inf, -np.inf], x.shape)
+    x = np.hstack([x, np.where(generator.random(x.shape) < 0.1, gaps, -x)])
+    rows = small_frame(spark, enumerate(x.tolist()), "row_position long, features array<double>")
+    monkeypatch.setattr(binning, "PIVOT_ROWS", n_pivots)
+    found = split_points(rows.repartition(3), x.shape[1], ends, max_bins)
+    for end, own in zip(ends, found, strict=True):
+        expected = [points_by_sorting(values, max_bins) for values in x[:end].T]
+        assert [points.tolist() for points in own] == expected
+
+
+def test_split_points_shuffle_less_than_the_values(spark):
+    rows = spark.range(0, 400_000, 1, 2).selectExpr(
+        "id as row_position", "array(double(xxhash64(id))) as features"
+    )
+    with measured_work(spark) as work:
+        ((points,),) = split_points(rows, 1, [400_000], max_bins=256)
+    assert len(points) == 254 and work.shuffled_bytes < 400_000 * 8 / 2

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcast import workspace
+from basketcast.models.training import Roles, TrainingSet
 from basketcast.operators import lookup, ranking
 from basketcast.operators.cleaning import fit_cleaning
 from basketcast.operators.imputation import as_donors
@@ -125,3 +126,16 @@ def test_only_points_with_many_copies_are_shuffled_to_index_them(spark):
     kept = sorted(row.donor_id for row in index.donors.collect())
     assert kept == [0, 1, 2, *range(100, 4000)]
     assert work.shuffled_bytes < 4000 * 12 * 8 / 3
+
+
+def test_a_training_set_is_stored_by_column_whatever_its_features_are_called(spark):
+    table = spark.range(41).selectExpr(
+        "id as key", "40 - id as id", "id % 2 as purchase", "id % 5 as features", "id % 3 as y"
+    )
+    rows = TrainingSet.of_table(table, Roles("y", keys=["key"], time="id")).rows
+    assert rows.inputFiles() and all(name.endswith(".parquet") for name in rows.inputFiles())
+    found = sorted(map(tuple, rows.select("row_position", "id", "purchase", "features").collect()))
+    assert found == [
+        (40 - key, key, int(key % 3 == 1), [(40 - key) / 40, key % 2, key % 5 / 4, 0])
+        for key in range(40, -1, -1)
+    ]
