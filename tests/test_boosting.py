@@ -366,3 +366,14 @@ def test_split_points_shuffle_less_than_the_values(spark):
     with measured_work(spark) as work:
         ((points,),) = split_points(rows, 1, [400_000], max_bins=256)
     assert len(points) == 254 and work.shuffled_bytes < 400_000 * 8 / 2
+
+
+def test_watching_the_loss_takes_no_job_per_tree(spark, table):
+    plain = replace(FIT, params=BoostingParams(4, 2))
+    (unwatched,) = fit_all(table, [plain])
+    with measured_work(spark) as work:
+        (watched,) = fit_all(table, [replace(plain, patience=4)])
+    assert work.n_jobs == 4 * 2 + 1
+    assert [size.n_trees for size in watched.history] == [1, 2, 3, 4]
+    assert watched.quality == unwatched.quality
+    assert watched.model.nodes.equals(unwatched.model.nodes)
