@@ -124,7 +124,12 @@ class FeatureTable:
 
 def fit_all(table: FeatureTable, fits: Sequence[Fit]) -> list[FitResult]:
     """Run fits side by side and return their results in the same order."""
-    settings = [_settings(fit, table, cuts) for fit, cuts in zip(fits, table.cuts(fits))]
+    # A feature without split points takes no room in the binned rows and no time in a level.
+    used = {name for fit in fits for name in _usable(fit, table)}
+    settings = []
+    for fit, cuts in zip(fits, table.cuts(fits)):
+        cuts = [own if name in used else own[:0] for name, own in zip(table.features, cuts)]
+        settings.append(_settings(fit, table, cuts))
     margin = F.col("base_margin") if "base_margin" in table.rows.columns else F.lit(0.0)
     rows = table.rows.select(
         F.col("row_position").alias("position"),
@@ -136,8 +141,12 @@ def fit_all(table: FeatureTable, fits: Sequence[Fit]) -> list[FitResult]:
     return [_result(summary, fit, table) for summary, fit in zip(summaries, settings)]
 
 
+def _usable(fit: Fit, table: FeatureTable) -> Sequence[str]:
+    return table.features if fit.features is None else fit.features
+
+
 def _settings(fit: Fit, table: FeatureTable, cuts: list[np.ndarray]) -> SimpleNamespace:
-    usable = table.features if fit.features is None else fit.features
+    usable = _usable(fit, table)
     # Sums of so many multiples of the unit still fit the 53 bits of a double.
     spare_bits = 52 - math.ceil(math.log2(fit.valid_end * max(fit.pos_weight, 1)))
     return SimpleNamespace(

@@ -377,3 +377,15 @@ def test_watching_the_loss_takes_no_job_per_tree(spark, table):
     assert [size.n_trees for size in watched.history] == [1, 2, 3, 4]
     assert watched.quality == unwatched.quality
     assert watched.model.nodes.equals(unwatched.model.nodes)
+
+
+def test_features_that_no_fit_may_use_stay_out_of_the_binned_rows(table, monkeypatch):
+    whole = replace(FIT, params=BoostingParams(2, 2))
+    subsets = [replace(whole, features=names) for names in (["gappy"], ["constant"])]
+    *beside_others, _ = fit_all(table, [*subsets, whole])
+    sharded = Mock(wraps=histograms._sharded)
+    monkeypatch.setattr(histograms, "_sharded", sharded)
+    for fit, expected in zip(subsets, beside_others):
+        assert fit_all(table, [fit])[0].model.nodes.equals(expected.model.nodes)
+        (packed,) = sharded.call_args.args[2]
+        assert packed.record["words"].itemsize == 1
