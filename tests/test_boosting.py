@@ -389,3 +389,20 @@ def test_features_that_no_fit_may_use_stay_out_of_the_binned_rows(table, monkeyp
         assert fit_all(table, [fit])[0].model.nodes.equals(expected.model.nodes)
         (packed,) = sharded.call_args.args[2]
         assert packed.record["words"].itemsize == 1
+
+
+def test_a_tree_that_comes_out_as_expected_takes_one_job(spark, table, fitted):
+    with measured_work(spark) as work:
+        (again,) = fit_all(table, [replace(FIT, features=NAMES[:4], resembles=fitted.model)])
+    assert again.model.nodes.equals(fitted.model.nodes) and again.history == fitted.history
+    assert work.n_jobs == PARAMS.n_estimators + 1
+
+
+def test_a_wrong_expectation_changes_no_model(table, fitted):
+    others = [BoostingParams(2, 6, gamma=9), BoostingParams(2, 0), replace(PARAMS, subsample=0.7)]
+    fits = [replace(FIT, features=names) for names in (["signal", "flag", "gappy"], ["flag"])]
+    fits += [replace(fits[0], params=params, patience=2) for params in others]
+    guided = fit_all(table, [replace(fit, resembles=fitted.model) for fit in fits])
+    for one, other in zip(guided, fit_all(table, fits), strict=True):
+        pd.testing.assert_frame_equal(one.model.nodes, other.model.nodes, check_exact=True)
+        assert one.history == other.history
