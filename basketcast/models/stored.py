@@ -41,7 +41,8 @@ def newest_model(nodes: DataFrame) -> tuple[int, TreeEnsemble]:
 
 def raw_feature_names(sessions: DataFrame) -> list[str]:
     """Name the measures, the seasonal features and an indicator per level in these sessions."""
-    encoder = CategoryEncoder().fit(clean_labels(sessions, FACTORS))
+    spellings = sessions.select(*FACTORS).distinct()
+    encoder = CategoryEncoder().fit(clean_labels(spellings, FACTORS))
     return [*MEASURES, *SEASONAL, *encoder.indicators]
 
 

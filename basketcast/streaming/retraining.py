@@ -15,14 +15,14 @@ from basketcast.models.stored import raw_feature_names, with_raw_features
 from basketcast.models.training import TrainingSet
 from basketcast.operators.ranking import number_rows
 from basketcast.operators.versions import load_history, merge_feed
-from basketcast.schema import LABEL
+from basketcast.schema import FACTORS, LABEL, MEASURES
 from basketcast.sources.files import Folder
 from basketcast.sources.keyed_table import KeyedTable
 from basketcast.sources.tables import read_table
 from basketcast.streaming import runner
 from basketcast.streaming.runner import UNTIL_CAUGHT_UP, Trigger
 from basketcast.streaming.scoring import predict_deliveries
-from basketcast.workspace import small_frame
+from basketcast.workspace import materialize, small_frame
 
 # A challenger is fitted once this many labelled sessions have arrived since the last fit.
 MIN_NEW_SESSIONS = 100
@@ -58,6 +58,17 @@ def start_retraining(
     return runner.for_each_batch(feed, folder, job.handle, trigger)
 
 
+def vectors_by_arrival(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Number sessions by arrival, with their raw `features`. Those are built once, when sorted."""
+    inputs = [*MEASURES, *FACTORS]
+
+    def with_vectors(ordered: DataFrame) -> DataFrame:
+        return materialize(with_raw_features(ordered, names).drop(*inputs))
+
+    narrow = labelled.select(*ARRIVAL_ORDER, LABEL, *inputs)
+    return number_rows(narrow, ARRIVAL_ORDER, "row_position", unique=True, keep=with_vectors)
+
+
 def read_decisions(folder: Folder) -> DataFrame:
     """Give one row per batch: the losses if a challenger was fitted, and the model that serves."""
     decisions, names = folder / "decisions", [part.split()[0] for part in _DECISION_DDL.split(",")]
@@ -136,9 +147,7 @@ class _Retraining:
     def _training_set(self, needed: Sequence[str] = ()) -> TrainingSet:
         labelled = self.sessions.read().where(is_labelled())
         names = list(dict.fromkeys([*raw_feature_names(labelled), *needed]))
-        vectors = with_raw_features(labelled, names).select(*ARRIVAL_ORDER, LABEL, "features")
-        rows = number_rows(vectors, ARRIVAL_ORDER, "row_position", unique=True)
-        return TrainingSet.of_ordered(rows, names)
+        return TrainingSet.of_ordered(vectors_by_arrival(labelled, names), names)
 
     def _save(self, model_id: int, model: TreeEnsemble) -> None:
         model.save(self.folder.spark, (self.folder / f"models/{model_id}").path, model_id)

@@ -13,6 +13,8 @@ from basketcast.operators.cleaning import fit_cleaning
 from basketcast.operators.imputation import as_donors
 from basketcast.operators.neighbours import DonorIndex, Similarity
 from basketcast.plans import evaluation, preparation, targeting
+from basketcast.schema import FACTORS, MEASURES
+from basketcast.streaming.retraining import vectors_by_arrival
 from tests.support import measured_work
 
 
@@ -139,3 +141,16 @@ def test_a_training_set_is_stored_by_column_whatever_its_features_are_called(spa
         (40 - key, key, int(key % 3 == 1), [(40 - key) / 40, key % 2, key % 5 / 4, 0])
         for key in range(40, -1, -1)
     ]
+
+
+def test_retraining_sorts_sessions_and_not_their_feature_arrays(spark):
+    cells = [f"id as {name}" for name in MEASURES] + [f"' A' as {name}" for name in FACTORS]
+    arrival = "id", "0 as batch_no", "-id as received_at", "id % 2 as purchase"
+    sessions, shuffled = spark.range(300).selectExpr(*arrival, *cells), []
+    for repeats in (1, 30):
+        with measured_work(spark) as work:
+            rows = vectors_by_arrival(sessions, ["price", "device_type_a"] * repeats)
+        shuffled.append(work.shuffled_bytes)
+        found = dict(rows.select("row_position", "features").collect())
+        assert found == {299 - id: [id, 1] * repeats for id in range(300)}
+    assert shuffled[1] < 1.05 * shuffled[0]
