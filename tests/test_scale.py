@@ -4,9 +4,11 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from basketcast import workspace
+from basketcast.models import validation
 from basketcast.models.training import Roles, TrainingSet
 from basketcast.operators import lookup, ranking
 from basketcast.operators.cleaning import fit_cleaning
@@ -154,3 +156,19 @@ def test_retraining_sorts_sessions_and_not_their_feature_arrays(spark):
         found = dict(rows.select("row_position", "features").collect())
         assert found == {299 - id: [id, 1] * repeats for id in range(300)}
     assert shuffled[1] < 1.05 * shuffled[0]
+
+
+def test_all_folds_of_an_estimator_share_one_pass_over_the_features(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def counted(id):
+        reads.add(1)
+        return [float(id)]
+
+    rows = spark.range(0, 40, 1, 1).selectExpr("id as row_position", "id % 2 as purchase")
+    rows = rows.withColumn("features", counted("row_position"))
+    training = TrainingSet.of_ordered(rows, ["x"], n_folds=2)
+    classifiers = {"logistic": LogisticRegression(maxIter=1)}
+    assert validation.cross_validate(training, classifiers, {}).count() == 2
+    assert reads.value == 40
