@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
-from basketcast.kernels import shards
+from basketcast.kernels import shards, trees
 from basketcast.models import binning, boosting, histograms, levelwise
 from basketcast.models.binning import split_points
 from basketcast.models.boosting import FeatureTable, Fit, fit_all
@@ -406,3 +406,12 @@ def test_a_wrong_expectation_changes_no_model(table, fitted):
     for one, other in zip(guided, fit_all(table, fits), strict=True):
         pd.testing.assert_frame_equal(one.model.nodes, other.model.nodes, check_exact=True)
         assert one.history == other.history
+
+
+def test_only_features_of_many_cuts_are_binned_by_binary_search(monkeypatch):
+    values = np.array([np.nan, np.inf, -np.inf, -1, 0, 1.5, 99])
+    search = Mock(wraps=np.searchsorted)
+    monkeypatch.setattr(np, "searchsorted", search)
+    bins = trees.to_bins(np.column_stack([values] * 3), [np.arange(n) for n in (0.0, 3.0, 50.0)])
+    assert bins.T.tolist() == [[0] * 7, [0, 0, 0, 0, 1, 2, 3], [0, 0, 0, 0, 1, 2, 50]]
+    assert search.call_count == 1
